@@ -1,0 +1,198 @@
+"""Structure among patients that is found without the label: principal axes and clusters."""
+
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
+from functools import partial
+from itertools import combinations_with_replacement
+from typing import Self
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+from stayrisk.columns import STAY
+from stayrisk.functions.randomness import uniform
+from stayrisk.functions.sql import derive, doubles, literal, summarise, total
+from stayrisk.operators.matrices import as_matrix, row_chunks, squared_distances, sum_over_batches
+from stayrisk.policy import SEED
+from stayrisk.runtime import checkpoint, task_count
+
+CORESET_POINTS = 6000
+SILHOUETTE_PROBES = 3000
+RESTARTS = 12
+MAX_STEPS = 100
+# Clusters count as settled when a step moves no more than this share of the rows.
+SETTLED_SHARE = 0.005
+
+
+@dataclass(frozen=True)
+class StandardSpace:
+    """Rows as points: nulls become 0, then each column is centred and divided by its population deviation."""
+
+    coordinates: list[str]
+    covariance: np.ndarray
+    rows: int
+
+    @classmethod
+    def fit(cls, df: DataFrame, columns: Sequence[str]) -> Self:
+        values = [f"coalesce(double({name}), 0D)" for name in columns]
+        rows, means, products = summarise(df, [], {
+            "rows": "count(*)",
+            "means": doubles(f"coalesce(avg({x}), 0)" for x in values),
+            "products": doubles(f"coalesce(covar_pop({x}, {y}), 0)" for x, y in combinations_with_replacement(values, 2)),
+        }).first()
+        covariance = np.zeros((len(columns), len(columns)))
+        covariance[np.triu_indices(len(columns))] = covariance.T[np.triu_indices(len(columns))] = products
+        spreads = np.sqrt(np.where(covariance.diagonal() > 0, covariance.diagonal(), 1))
+        coordinates = [
+            f"(({x} - {literal(mean)}) / {literal(spread)})" for x, mean, spread in zip(values, means, spreads, strict=True)
+        ]
+        return cls(coordinates, covariance / np.outer(spreads, spreads), rows)
+
+    def dot(self, direction: np.ndarray) -> str:
+        return total([f"{literal(weight)} * {x}" for weight, x in zip(direction, self.coordinates, strict=True)])
+
+
+def with_principal_components(df: DataFrame, columns: Sequence[str], components: int = 2) -> DataFrame:
+    """Add ``pc<i>`` and the share of variance ``explained_<i>``. An axis's largest entry is made positive."""
+    space = StandardSpace.fit(df, columns)
+    variances, axes = np.linalg.eigh(space.covariance)
+    projections, shares = {}, {}
+    for number in range(1, components + 1):
+        axis = axes[:, -number]
+        projections[f"pc{number}"] = space.dot(axis * np.sign(axis[np.abs(axis).argmax()]))
+        shares[f"explained_{number}"] = f"try_divide({literal(variances[-number])}, {literal(variances.sum())})"
+    return derive(df, projections | shares)
+
+
+@dataclass(frozen=True)
+class Clustering:
+    """The centres of the best k-means solution, and the mean silhouette of every k that was tried."""
+
+    space: StandardSpace
+    centres: np.ndarray
+    silhouettes: dict[int, float]
+
+    @classmethod
+    def fit(cls, df: DataFrame, columns: Sequence[str], sizes: Iterable[int] = range(2, 7), seed: int = SEED) -> Self:
+        """Cluster ``df``, which is read several times, and keep the k with the highest Euclidean silhouette.
+
+        Starting centres are the best of many restarts on a weighted sample of fixed size that favours outlying
+        points (a lightweight coreset; Bachem et al., 2018). Lloyd's steps then run over all rows, for every k
+        in the same pass.
+        """
+        space = StandardSpace.fit(df, columns)
+        vector = f"{doubles(space.coordinates)} AS vector"
+        distinct = summarise(df, columns, {"weight": "double(count(*))", "id": f"min({STAY})"})
+        points = checkpoint(distinct.selectExpr("id", "weight", vector).repartition(task_count(df.sparkSession), "id"))
+
+        coreset, weights = _coreset(points, space, seed)
+        rng, variety = np.random.default_rng(seed), len(np.unique(coreset, axis=0))
+        starts = [_best_restart(coreset, weights, k, rng) for k in sizes if k <= variety]
+        if not starts:
+            raise ValueError("there are too few distinct points to cluster")
+        solutions = _settle(points, starts, space.rows)
+
+        is_probe = f"{uniform(seed, 'silhouette', STAY)} < {literal(SILHOUETTE_PROBES / space.rows)}"
+        probes = as_matrix(df.where(is_probe).selectExpr(STAY, vector).toArrow().sort_by(STAY)["vector"])
+        silhouettes = _silhouettes(points, probes, solutions)
+        best, _ = max(solutions, key=lambda solution: silhouettes[len(solution[0])])
+        return cls(space, best, silhouettes)
+
+    @property
+    def k(self) -> int:
+        return len(self.centres)
+
+    def assign(self, df: DataFrame) -> DataFrame:
+        """Add ``cluster_no``, from 0: the nearest centre."""
+        remoteness = ", ".join(
+            f"struct({literal(centre @ centre / 2)} - {self.space.dot(centre)} AS remoteness, {number} AS number)"
+            for number, centre in enumerate(self.centres)
+        )
+        return derive(df, {"cluster_no": f"least({remoteness}).number"})
+
+
+def _coreset(points: DataFrame, space: StandardSpace, seed: int) -> tuple[np.ndarray, np.ndarray]:
+    spread = f"aggregate(vector, 0D, (sum, x) -> sum + x * x) / {literal(space.covariance.trace() or 1.0)}"
+    chance = f"least(1D, weight * (1 + {spread}) * {literal(CORESET_POINTS / (2 * max(space.rows, 1)))})"
+    drawn = derive(points, {"chance": chance}).where(f"{uniform(seed, 'coreset', 'id')} < chance")
+    coreset = drawn.selectExpr("id", "vector", "weight / chance AS weight").toArrow().sort_by("id")
+    return as_matrix(coreset["vector"]), coreset["weight"].to_numpy()
+
+
+def _nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    return ((centres**2).sum(axis=1) / 2 - points @ centres.T).argmin(axis=1)
+
+
+def _membership(points: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """A (centre, point) matrix that holds each point's weight at its nearest centre."""
+    return (_nearest(points, centres) == np.arange(len(centres))[:, None]) * weights
+
+
+def _moved_centres(centres: np.ndarray, sums: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    return np.divide(sums, sizes[:, None], out=centres.copy(), where=sizes[:, None] > 0)
+
+
+def _best_restart(points: np.ndarray, weights: np.ndarray, k: int, rng: np.random.Generator) -> np.ndarray:
+    def restart() -> np.ndarray:
+        centres, odds = np.empty((0, points.shape[1])), weights
+        while len(centres) < k:
+            centres = np.vstack([centres, rng.choice(points, p=odds / odds.sum())])
+            odds = weights * squared_distances(centres, points).min(axis=0)
+        for _ in range(MAX_STEPS):
+            membership = _membership(points, weights, centres)
+            previous, centres = centres, _moved_centres(centres, membership @ points, membership.sum(axis=1))
+            if np.abs(centres - previous).max() < 1e-3:
+                break
+        return centres
+
+    return min((restart() for _ in range(RESTARTS)), key=lambda c: weights @ squared_distances(c, points).min(axis=0))
+
+
+def _lloyd_sums(batch: pa.RecordBatch, current: list[np.ndarray], previous: list[np.ndarray]) -> np.ndarray:
+    """One row per centre of every solution: its members' coordinate sums, their weight, and its newcomers' weight."""
+    points, weights = as_matrix(batch["vector"]), batch["weight"].to_numpy()
+    return np.vstack([
+        _membership(points, weights, now)
+        @ np.column_stack([points, np.ones(len(points)), _nearest(points, now) != _nearest(points, before)])
+        for now, before in zip(current, previous, strict=True)
+    ])
+
+
+def _settle(points: DataFrame, current: list[np.ndarray], rows: int) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Run Lloyd's steps on all points. Returns the centres and cluster sizes of the solutions without an empty cluster."""
+    ends, width, previous = np.cumsum([len(centres) for centres in current]), current[0].shape[1] + 2, current
+    for step in range(MAX_STEPS):
+        flat = sum_over_batches(points, partial(_lloyd_sums, current=current, previous=previous), ends[-1] * width)
+        sums = np.split(flat.reshape(-1, width), ends[:-1])
+        previous = current
+        if step and max(part[:, -1].sum() for part in sums) <= SETTLED_SHARE * rows:
+            break
+        current = [_moved_centres(old, part[:, :-2], part[:, -2]) for old, part in zip(previous, sums, strict=True)]
+    return [(centres, part[:, -2]) for centres, part in zip(previous, sums, strict=True) if part[:, -2].all()]
+
+
+def _distance_sums(batch: pa.RecordBatch, probes: np.ndarray, solutions: list[np.ndarray]) -> np.ndarray:
+    """A (cluster, probe) matrix of summed distances from the probe to the batch's members of the cluster."""
+    points, weights = as_matrix(batch["vector"]), batch["weight"].to_numpy()
+    membership = np.vstack([_membership(points, weights, centres) for centres in solutions]).astype(np.float32)
+    points, probes = points.astype(np.float32), probes.astype(np.float32)
+    sums = np.zeros((len(membership), len(probes)))
+    for chunk in row_chunks(len(points), len(probes)):
+        sums += membership[:, chunk] @ np.sqrt(squared_distances(points[chunk], probes))
+    return sums
+
+
+def _silhouettes(points: DataFrame, probes: np.ndarray, solutions: list[tuple[np.ndarray, np.ndarray]]) -> dict[int, float]:
+    """The mean silhouette of a uniform sample of rows, each measured against all rows."""
+    all_centres = [centres for centres, _ in solutions]
+    ends = np.cumsum([len(centres) for centres in all_centres])
+    flat = sum_over_batches(points, partial(_distance_sums, probes=probes, solutions=all_centres), ends[-1] * len(probes))
+    silhouettes = {}
+    for (centres, sizes), sums in zip(solutions, np.split(flat.reshape(ends[-1], -1), ends[:-1]), strict=True):
+        own = _nearest(probes, centres)
+        is_own = own == np.arange(len(centres))[:, None]
+        within = (sums * is_own).sum(axis=0) / np.maximum(sizes[own] - 1, 1)
+        between = np.where(is_own, np.inf, sums / sizes[:, None]).min(axis=0)
+        silhouettes[len(centres)] = float(np.mean((sizes[own] > 1) * (between - within) / np.maximum(within, between)))
+    return silhouettes

@@ -44,11 +44,9 @@ def strongest_reasons(
         "base_value": f"double({total([f'{c} * {b}' for c, b in zip(coefficients, baselines, strict=True)])})",
     })
     # Terms are sorted by name, so their place breaks ties.
-    ranked = derive(attributed, {
-        "log_odds": "aggregate(contributions, base_value, (sum, c) -> sum + c)",
-        "reasons": f"slice(sort_array(transform(contributions, (c, i) -> struct(-abs(c), i AS place))), 1, {top}).place",
-    })
-    return ranked.selectExpr("*", "posexplode(reasons) AS (earlier, place)").selectExpr(
+    by_strength = "sort_array(transform(contributions, (c, i) -> struct(-abs(c), i AS place)))"
+    summed = derive(attributed, {"log_odds": "aggregate(contributions, base_value, (sum, c) -> sum + c)"})
+    return summed.selectExpr("*", f"posexplode(slice({by_strength}, 1, {top}).place) AS (earlier, place)").selectExpr(
         *keys,
         "earlier + 1 AS reason_rank",
         f"string(array({', '.join(literal(term.term) for term in model.terms)})[place]) AS term",

@@ -66,6 +66,14 @@ def derive(df: DataFrame, expressions: Mapping[str, str]) -> DataFrame:
     return df.withColumns({name: F.expr(expression) for name, expression in expressions.items()})
 
 
+def derive_once(df: DataFrame, name: str, expression: Column | str) -> DataFrame:
+    """Add a column whose expression the optimiser will not copy into later filters.
+
+    A copied parser runs twice, and a copied test over many derived columns takes exponential time to plan.
+    """
+    return df.withColumn(name, F.explode(F.array(F.expr(expression) if isinstance(expression, str) else expression)))
+
+
 def summarise(df: DataFrame, by: Sequence[str], aggregates: Mapping[str, str]) -> DataFrame:
     """Group by ``by`` and compute the named aggregates."""
     return df.groupBy(*by).agg(*named(aggregates))

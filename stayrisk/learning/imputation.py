@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stayrisk.columns import STAY
-from stayrisk.functions.sql import derive, doubles, literal, summarise
+from stayrisk.functions.numeric import count_true
+from stayrisk.functions.sql import derive, derive_once, doubles, literal, summarise
 from stayrisk.operators.matrices import as_matrix, as_vectors
 from stayrisk.operators.neighbours import NeighbourIndex
 from stayrisk.operators.ordering import first_per_key
@@ -37,8 +38,10 @@ def _means(train: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:
     return summarise(train, [], {name: f"avg({name})" for name in columns}).first().asDict()
 
 
-def _has_gap(columns: Sequence[str]) -> str:
-    return "(" + " OR ".join(f"{name} IS NULL" for name in columns) + ")"
+def _holed_and_complete(df: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Only rows with a gap need to go through an imputer's shuffles or Python tasks."""
+    counted = derive_once(df, "_gaps", count_true(f"{name} IS NULL" for name in columns))
+    return counted.where("_gaps > 0").drop("_gaps"), counted.where("_gaps = 0").drop("_gaps")
 
 
 @dataclass(frozen=True)
@@ -86,7 +89,8 @@ class NearestImputer:
     def filled_cells(self, df: DataFrame, key: str = STAY) -> DataFrame:
         """One row per null cell: ``key``, ``feature``, the ascending ``donor_ids`` and ``filled_value``."""
         columns = list(self.means)
-        queries = checkpoint(df.where(_has_gap(columns)).selectExpr(f"{key} AS id", f"{doubles(columns)} AS vector"))
+        holed, _ = _holed_and_complete(df, columns)
+        queries = checkpoint(holed.selectExpr(f"{key} AS id", f"{doubles(columns)} AS vector"))
         cells = queries.selectExpr("id", "posexplode(vector) AS (gap, value)").where("value IS NULL")
         donated = summarise(self.donors.exact(queries), ["id", "gap"], {
             "donor_ids": "sort_array(collect_list(point_id))",
@@ -101,12 +105,13 @@ class NearestImputer:
 
     def fill(self, df: DataFrame) -> DataFrame:
         columns = list(self.means)
-        holed = checkpoint(df.where(_has_gap(columns)).withColumn("_row", F.monotonically_increasing_id()))
+        holed, complete = _holed_and_complete(df, columns)
+        holed = checkpoint(holed.withColumn("_row", F.monotonically_increasing_id()))
         fills = summarise(self.filled_cells(holed, "_row"), ["_row"], {
             f"_{name}": f"max(filled_value) FILTER (WHERE feature = {literal(name)})" for name in columns
         })
         filled = derive(holed.join(fills, "_row"), {name: f"coalesce({name}, _{name})" for name in columns})
-        return filled.select(*df.columns).unionByName(df.where(f"NOT {_has_gap(columns)}"))
+        return filled.select(*df.columns).unionByName(complete)
 
     def save(self, folder: Folder) -> None:
         folder.write_json("imputer", {"means": self.means, "k": self.donors.k})
@@ -164,9 +169,10 @@ class ChainedImputer(_StoredAsJson):
                 np.copyto(current[target], weights @ current, where=np.isnan(centred[:, target]))
             return as_vectors(current[:-1].T + means)
 
-        holed = df.where(_has_gap(columns)).withColumn("_filled", replay(F.expr(doubles(columns))))
+        holed, complete = _holed_and_complete(df, columns)
+        holed = holed.withColumn("_filled", replay(F.expr(doubles(columns))))
         filled = derive(holed, {name: f"coalesce({name}, _filled[{place}])" for place, name in enumerate(columns)})
-        return filled.drop("_filled").unionByName(df.where(f"NOT {_has_gap(columns)}"))
+        return filled.drop("_filled").unionByName(complete)
 
 
 def _moments_by_pattern(train: DataFrame, means: dict[str, float]) -> tuple[np.ndarray, np.ndarray]:

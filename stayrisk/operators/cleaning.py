@@ -30,24 +30,20 @@ class Exclusion:
     name: str
     column: str
     condition: str
-    reason: str
 
 
 EXCLUSIONS = (
-    Exclusion(
-        "drop_expired_hospice",
-        "discharge_disposition_id",
-        one_of("discharge_disposition_id", END_OF_LIFE_CODES),
-        "Patients who died or entered hospice care are not candidates for follow-up.",
-    ),
-    Exclusion(
-        "drop_invalid_gender",
-        "gender",
-        f"gender IS NULL OR gender = {literal(INVALID_GENDER)}",
-        "Stays without a usable gender cannot be audited for fairness.",
-    ),
+    Exclusion("drop_expired_hospice", "discharge_disposition_id", one_of("discharge_disposition_id", END_OF_LIFE_CODES)),
+    Exclusion("drop_invalid_gender", "gender", f"gender IS NULL OR gender = {literal(INVALID_GENDER)}"),
 )
 
+AUDIT_REASONS = {
+    "raw": "Stays as delivered, copies included.",
+    "drop_expired_hospice": "Patients who died or entered hospice care are not candidates for follow-up.",
+    "drop_invalid_gender": "Stays without a usable gender cannot be audited for fairness.",
+    "deduplicate_patients": "Only the first stay of a patient is kept, so that nobody can be in two splits.",
+}
+
 
 def type_columns(
     raw: DataFrame, columns: Collection[str] | None = None, integer_types: Mapping[str, str] = INTEGER_TYPES
@@ -124,21 +120,17 @@ def audit_cleaning(typed: DataFrame, exclusions: Sequence[Exclusion] = EXCLUSION
         {f"left_{index}": count for index, count in enumerate([*remaining, f"least(1, {remaining[-1]})"])},
     )
     totals = summarise(per_patient, [], {name: f"coalesce(sum({name}), 0)" for name in per_patient.columns[1:]})
-    steps = [
-        ("raw", "Stays as delivered, copies included."),
-        *((rule.name, rule.reason) for rule in exclusions),
-        ("deduplicate_patients", "Only a patient's first stay is kept, so that nobody can be in two splits."),
-    ]
+    steps = ["raw", *(rule.name for rule in exclusions), "deduplicate_patients"]
     entries = ", ".join(
-        f"named_struct('step_no', {index + 1}, 'step_name', {literal(name)}, 'reason', {literal(reason)}, "
-        f"'rows_before', left_{max(index - 1, 0)}, 'rows_after', left_{index})"
-        for index, (name, reason) in enumerate(steps)
+        f"struct({index + 1} AS step_no, {literal(name)} AS step_name, "
+        f"left_{max(index - 1, 0)} AS rows_before, left_{index} AS rows_after)"
+        for index, name in enumerate(steps)
     )
     return totals.selectExpr(f"inline(array({entries}))").selectExpr(
         "step_no", "step_name", "rows_before", "rows_after",
         "rows_before - rows_after AS rows_dropped",
         f"bround({ratio('100 * (rows_before - rows_after)', 'rows_before', 0.0)}, 2) AS pct_dropped",
-        "reason",
+        f"{lookup('step_name', AUDIT_REASONS)} AS reason",
     )
 
 

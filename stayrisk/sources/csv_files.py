@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from stayrisk.columns import STAY_COLUMNS
-from stayrisk.functions.sql import case, derive, literal
+from stayrisk.functions.sql import case, derive, derive_once, literal
 
 # A cell is quoted, with inner quotes doubled, or runs to the next comma.
 _CELL = r'(?:"(?:[^"]++|"")*+"|(?!")[^,]*+)'
@@ -70,6 +70,4 @@ class CsvDelivery:
             ("cells IS NULL", "'unclosed_quote'"),
             (f"size(cells) != {len(self.columns)}", "'wrong_field_count'"),
         ])
-        # Generating the cells keeps later filters from splitting each line again.
-        split = lines.selectExpr("*", f"explode(array({cells})) AS cells")
-        return derive(split, {"line_no": "line_no + 1", "reason": reason})
+        return derive(derive_once(lines, "cells", cells), {"line_no": "line_no + 1", "reason": reason})

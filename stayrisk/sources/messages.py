@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stayrisk.columns import OUTCOME, PATIENT, STAY, STAY_COLUMNS
+from stayrisk.functions.sql import derive_once
 
 RECORD_FIELDS = tuple(name for name in STAY_COLUMNS if name not in (STAY, PATIENT, "weight", OUTCOME))
 
@@ -19,8 +20,7 @@ def _with_record(messages: DataFrame) -> DataFrame:
     """
     seal = "xxhash64(record_json)"
     envelope = F.expr(f"""'{{"records":[' || record_json || '],"seal":' || {seal} || '}}'""")
-    # Generating the envelope keeps later filters from parsing the text again.
-    parsed = messages.select("*", F.explode(F.array(F.from_json(envelope, _ENVELOPE, _STRICT_JSON))).alias("envelope"))
+    parsed = derive_once(messages, "envelope", F.from_json(envelope, _ENVELOPE, _STRICT_JSON))
     is_valid = f"envelope.error IS NULL AND envelope.seal = {seal} AND size(envelope.records) = 1"
     return parsed.withColumn("record", F.expr(f"IF({is_valid}, get(envelope.records, 0), NULL)")).drop("envelope")
 

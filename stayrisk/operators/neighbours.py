@@ -41,12 +41,16 @@ type Itinerary = Callable[["_Cells", np.ndarray, np.ndarray], tuple[np.ndarray,
 def mean_squared_differences(queries: np.ndarray, points: np.ndarray) -> np.ndarray:
     """Pairwise, over the entries that both rows have; infinite where they share none."""
     has_query, has_point = ~np.isnan(queries), ~np.isnan(points)
-    if has_query.all() and has_point.all():
-        return squared_distances(queries, points) / queries.shape[1]
     q, p = np.nan_to_num(queries), np.nan_to_num(points)
-    squares = np.hstack([q * q, -2 * q, has_query]) @ np.hstack([has_point, p, p * p]).T
+    if has_query.all() and has_point.all():
+        squares = squared_distances(q, p)
+    else:
+        squares = np.maximum(np.hstack([q * q, -2 * q, has_query]) @ np.hstack([has_point, p, p * p]).T, 0)
+    # Multiplying out the squares loses small differences between huge values, so such rows are done directly.
+    for row in np.flatnonzero((q * q).sum(axis=1) > 2**32):
+        squares[row] = np.nansum((points - queries[row]) ** 2, axis=1)
     shared = has_query.sum(axis=1, keepdims=True) if has_point.all() else has_query @ has_point.T.astype(float)
-    return np.divide(np.maximum(squares, 0), shared, out=np.full_like(squares, np.inf), where=shared > 0)
+    return np.divide(squares, shared, out=np.full_like(squares, np.inf), where=shared > 0)
 
 
 @dataclass(frozen=True)

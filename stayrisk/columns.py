@@ -55,8 +55,8 @@ class FeatureRoles:
     def names(self) -> tuple[str, ...]:
         return self.quantitative + self.nominal
 
-    def without(self, names: Collection[str]) -> FeatureRoles:
-        return FeatureRoles(*(tuple(name for name in kind if name not in names) for kind in astuple(self)))
+    def only(self, names: Collection[str]) -> FeatureRoles:
+        return FeatureRoles(*(tuple(name for name in kind if name in names) for kind in astuple(self)))
 
     def unclaimed(self, columns: Iterable[str]) -> list[str]:
         """Columns that are neither features nor known to be left out on purpose."""

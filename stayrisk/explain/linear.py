@@ -12,10 +12,15 @@ from stayrisk.learning.linear_terms import LinearTerms
 _BASELINE = "IF(min(z) = max(z), min(z), sum(n * z) / sum(n))"
 
 
+def _encoded(model: LinearTerms, rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """The array ``z`` of every term's encoded value."""
+    return rows.selectExpr(*keys, f"{doubles(term.encoded(model.roles) for term in model.terms)} AS z")
+
+
 def _encoded_counts(model: LinearTerms, population: DataFrame) -> DataFrame:
     """How many rows ``n`` have each encoded value ``z`` of the term at each ``place``."""
-    encoded = doubles(term.encoded(model.roles) for term in model.terms)
-    return summarise(population.selectExpr(f"posexplode({encoded}) AS (place, z)"), ["place", "z"], {"n": "count(*)"})
+    cells = _encoded(model, population).selectExpr("posexplode_outer(z) AS (place, z)").where("place IS NOT NULL")
+    return summarise(cells, ["place", "z"], {"n": "count(*)"})
 
 
 def term_effects(model: LinearTerms, population: DataFrame) -> DataFrame:
@@ -38,8 +43,7 @@ def strongest_reasons(
     baselines = [literal(means.get(place)) for place in range(len(model.terms))]
     coefficients = [literal(term.coefficient) for term in model.terms]
 
-    encoded = rows.selectExpr(*keys, f"{doubles(term.encoded(model.roles) for term in model.terms)} AS z")
-    attributed = derive(encoded, {
+    attributed = derive(_encoded(model, rows, keys), {
         "contributions": f"transform(z, (value, i) -> {doubles(coefficients)}[i] * (value - {doubles(baselines)}[i]))",
         "base_value": f"double({total([f'{c} * {b}' for c, b in zip(coefficients, baselines, strict=True)])})",
     })

@@ -7,9 +7,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stayrisk.columns import STAY
 from stayrisk.explain.shapley import Scorer, per_feature, sample_rows
 from stayrisk.functions.numeric import count_true
 from stayrisk.functions.sql import derive, literal
+from stayrisk.operators.joins import salted_lookup
 from stayrisk.operators.matrices import as_matrix, as_vectors
 from stayrisk.operators.quantiles import QUARTILES, distribution, quantiles
 from stayrisk.policy import SEED
@@ -77,4 +79,4 @@ def local_surrogates(
 
     binned = derive(rows, {"bins": bins})
     fits = binned.select("bins").distinct().repartition(task_count(spark)).withColumn("slopes", fit("bins"))
-    return per_feature(binned.join(fits, "bins"), features, {"bin_no": "bins", "coefficient": "slopes"})
+    return per_feature(salted_lookup(binned, fits, "bins", STAY), features, {"bin_no": "bins", "coefficient": "slopes"})

@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stayrisk.functions.numeric import clip
-from stayrisk.functions.parsing import UNKNOWN, or_unknown
-from stayrisk.functions.sql import literal, one_of, quote, summarise
+from stayrisk.functions.parsing import or_unknown
+from stayrisk.functions.sql import derive, literal, one_of, quote, summarise
 from stayrisk.operators.profiling import long_text
 from stayrisk.operators.quantiles import distribution, moments, with_quantiles
+from stayrisk.runtime import checkpoint
 
 CLIPPED_TAIL = Fraction(5, 1000)
 MIN_LEVEL_SHARE = Fraction(1, 100)
@@ -38,6 +39,8 @@ class Scale:
 
 def fit_scales(train: DataFrame, columns: Sequence[str], tail: Fraction = CLIPPED_TAIL) -> dict[str, Scale]:
     """Scales that clip the ``tail`` share at either end, for the columns that have training values."""
+    if not columns:
+        return {}
     bounded = with_quantiles(distribution(train, columns), {"low": tail, "median": Fraction(1, 2), "high": 1 - tail})
     statistics = summarise(bounded, ["feature", "low", "high", "n_total"], moments(clip("value", "low", "high"), "median"))
     return {
@@ -48,23 +51,27 @@ def fit_scales(train: DataFrame, columns: Sequence[str], tail: Fraction = CLIPPE
 
 @dataclass(frozen=True)
 class Levels:
-    """The frequent training levels of a nominal feature, and whether training also saw rarer ones."""
+    """The frequent training levels of a nominal feature, whether there were rarer ones, and whether it varied."""
 
     frequent: list[str]
     has_rare: bool
+    varies: bool
 
 
 def fit_levels(train: DataFrame, columns: Sequence[str], min_share: Fraction = MIN_LEVEL_SHARE) -> dict[str, Levels]:
     """Null is read as 'Unknown'. At most ``1 / min_share`` levels per feature are frequent, and fetched."""
-    cells = long_text(train, columns, "feature", "level").fillna({"level": UNKNOWN})
-    counts = summarise(cells, ["feature", "level"], {"n": "count(*)"})
+    if not columns:
+        return {}
+    cells = derive(long_text(train, columns, "feature", "value"), {"level": or_unknown("value")})
+    counts = checkpoint(summarise(cells, ["feature", "level"], {"n": "count(*)", "recorded": "count(value)"}))
     totals = summarise(counts, ["feature"], {"n_total": "sum(n)"})
     is_frequent = f"n * {min_share.denominator} >= n_total * {min_share.numerator}"
     levels = summarise(counts.join(F.broadcast(totals), "feature"), ["feature"], {
         "frequent": f"sort_array(collect_list(level) FILTER (WHERE {is_frequent}))",
         "has_rare": f"bool_or(NOT {is_frequent})",
+        "varies": "count(*) > 1 OR sum(recorded) NOT IN (0, sum(n))",
     })
-    return {row.feature: Levels(row.frequent, row.has_rare) for row in levels.collect()}
+    return {feature: Levels(*fitted) for feature, *fitted in levels.collect()}
 
 
 def one_hot_conditions(levels: Mapping[str, Levels]) -> dict[str, str]:

@@ -52,7 +52,7 @@ class LeafModel:
     @classmethod
     def from_saved_boosting(cls, folder: Folder, column_names: Sequence[str]) -> Self:
         """Read the folder of a saved Spark ML boosted classifier, whose margin is half the log-odds."""
-        weights = dict(folder.read_table("treesMetadata").select("treeID", "weights").collect())
+        weights = {tree: weight for tree, _, weight in folder.read_table("treesMetadata").collect()}
         stored = collect_bounded(folder.read_table("data").select("treeID", "nodeData.*"), 2 * MAX_LEAVES, "nodes")
         nodes = {(node.treeID, node.id): node for node in stored}
 
@@ -75,6 +75,10 @@ class LeafModel:
         """Gather ``inputs`` from the columns of the same names; a feature that is not ``readable`` is null."""
         return derive(df, {"inputs": doubles(quote(name) if name in readable else "NULL" for name in self.features)})
 
+    def with_encoded_inputs(self, encoded: DataFrame, column_names: Sequence[str]) -> DataFrame:
+        """Gather ``inputs`` from a ``features`` vector whose entries have the given names."""
+        return derive(encoded, {"inputs": doubles(f"features[{column_names.index(name)}]" for name in self.features)})
+
     def score(self, df: DataFrame) -> DataFrame:
         """Add ``n_leaves``, ``log_odds`` and ``score`` to rows with ``inputs``."""
         values = {name: f"_input_{place}" for place, name in enumerate(self.features)}

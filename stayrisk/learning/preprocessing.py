@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame
 
 from stayrisk.columns import FEATURES, FeatureRoles, require_no_leaking_inputs
 from stayrisk.functions.numeric import flag
-from stayrisk.functions.sql import derive, doubles
+from stayrisk.functions.sql import derive, doubles, summarise
 from stayrisk.learning.encoding import Levels, Scale, fit_levels, fit_scales, one_hot_conditions
 from stayrisk.learning.imputation import NUMERIC_IMPUTERS, NumericImputer
-from stayrisk.operators.profiling import constant_columns, missing_counts
+from stayrisk.operators.quantiles import long_values
 from stayrisk.runtime import concurrently
 from stayrisk.sources.folders import Folder
 
@@ -40,21 +40,24 @@ class Preprocessor:
     def fit(cls, train: DataFrame, roles: FeatureRoles = FEATURES, imputation: str = "median") -> Self:
         """Fit on ``train``, which is read several times. ``imputation`` is 'median', 'nearest' or 'chained'."""
         require_no_leaking_inputs(roles.names)
-        imputer, levels, constants, gaps = concurrently(train.sparkSession, [
+        profile = summarise(long_values(train, roles.quantitative), ["feature"], {
+            "has_gaps": "count(value) < count(*)",
+            "varies": "min(value) < max(value) OR count(value) NOT IN (0, count(*))",
+        })
+        imputer, levels, numbers = concurrently(train.sparkSession, [
             lambda: NUMERIC_IMPUTERS[imputation].fit(train, roles.numeric),
-            lambda: fit_levels(train, roles.nominal) if roles.nominal else {},
-            lambda: constant_columns(train.select(*roles.names)).where("is_constant").collect(),
-            lambda: missing_counts(train.select(*roles.numeric)).collect(),
+            lambda: fit_levels(train, roles.nominal),
+            lambda: {row.feature: row for row in profile.collect()},
         ])
-        varying = roles.without({row.column_name for row in constants})
-        indicated = sorted({row.column_name for row in gaps}.intersection(varying.numeric))
+        varying = roles.only([name for name, feature in (numbers | levels).items() if feature.varies])
+        indicated = [name for name in varying.numeric if numbers[name].has_gaps]
         numeric = [*varying.numeric, *_indicators(indicated)]
         return cls(
             inputs=list(varying.names),
             indicated=indicated,
             imputation=imputation,
             imputer=imputer,
-            scales=fit_scales(imputer.fill(derive(train, _indicators(indicated))), numeric) if numeric else {},
+            scales=fit_scales(imputer.fill(derive(train, _indicators(indicated))), numeric),
             unchanged=[*varying.flags, *varying.ordinal],
             levels={name: levels[name] for name in varying.nominal},
         )

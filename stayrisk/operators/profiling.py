@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stayrisk.columns import LABEL
-from stayrisk.functions.numeric import ratio
 from stayrisk.functions.sql import literal, quote, summarise
 from stayrisk.operators.ordering import top_per_key
 

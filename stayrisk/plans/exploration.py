@@ -164,6 +164,13 @@ def cluster_patients(spark: SparkSession, data_dir: str, output: str | None = No
     )
 
 
+def cluster_silhouettes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well two to six clusters separate the patients, and which number is chosen."""
+    clustering = Clustering.fit(_profiles(spark, data_dir), PATIENT_PROFILE)
+    rows = [(k, silhouette, k == clustering.k) for k, silhouette in clustering.silhouettes.items()]
+    return small_frame(spark, rows, "k int, silhouette double, is_chosen boolean")
+
+
 def cluster_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size, readmission rate and typical values of each patient type."""
     patients = _profiles(spark, data_dir)

@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stayrisk.functions.sql import derive
+from stayrisk.columns import LABEL, PATIENT
+from stayrisk.functions.sql import derive, named
 from stayrisk.operators import fairness
 from stayrisk.operators.calibration import calibration_by_group
 from stayrisk.operators.scores import usable_scores, with_outcomes
@@ -17,6 +18,12 @@ def _test_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     return Inputs(spark, data_dir).cases("test", (SERVING_MODEL,))
 
 
+def sensitive_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sensitive attributes of the test patients and nothing else, for handing to an auditor."""
+    inputs = Inputs(spark, data_dir)
+    return inputs.with_split(inputs.first_stays()).where("split = 'test'").select(PATIENT, *named(fairness.SENSITIVE))
+
+
 def fairness_audit(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The gaps between groups of each sensitive attribute, and whether it passes the four-fifths rule.
 
@@ -38,13 +45,13 @@ def group_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def calibration_by_race(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether a given score means the same risk in every race group."""
-    return calibration_by_group(checkpoint(_test_cases(spark, data_dir).select("race", "score", "label")), "race")
+    return calibration_by_group(checkpoint(_test_cases(spark, data_dir).select("race", "score", LABEL)), "race")
 
 
 def quarterly_drift_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The subgroup audit on each quarter's live scores, beside the same groups at test time."""
     inputs = Inputs(spark, data_dir)
-    live = usable_scores(inputs.table("live_scores").dropna(subset="scored_at").drop("patient_nbr", "logged_at"))
+    live = usable_scores(inputs.table("live_scores").dropna(subset="scored_at").drop(PATIENT, "logged_at"))
     cases = derive(with_outcomes(live, inputs.table("encounters")), {"quarter_start": "trunc(date(scored_at), 'quarter')"})
     quarters, baseline = concurrently(spark, [
         lambda: checkpoint(fairness.subgroup_metrics(cases, SERVING_THRESHOLD, within=["quarter_start"])),

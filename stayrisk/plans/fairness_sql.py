@@ -1,7 +1,16 @@
 """DuckDB SQL for the fairness queries."""
 
 from stayrisk.plans.evaluation_sql import RANK_SUM_AUC
-from stayrisk.plans.inputs_sql import SERVING_CASES, STAY_FACTS, USABLE_LIVE_SCORES, average_rank, long_form
+from stayrisk.plans.inputs_sql import (
+    FIRST_STAYS,
+    PAYER_GROUP,
+    SERVING_CASES,
+    STAY_FACTS,
+    USABLE_LIVE_SCORES,
+    average_rank,
+    long_form,
+    with_split,
+)
 
 
 def _subgroups(cases: str, period: str) -> str:
@@ -22,6 +31,11 @@ def _subgroups(cases: str, period: str) -> str:
     """
 
 
+SENSITIVE_EXTRACT = f"""
+SELECT patient_nbr, coalesce(race, 'Unknown') AS race, gender, age AS age_band, {PAYER_GROUP} AS payer_group
+FROM ({with_split(FIRST_STAYS)}) WHERE split = 'test'
+"""
+
 SUBGROUP_METRICS = f"SELECT * EXCLUDE (era, mean_score) FROM ({_subgroups(SERVING_CASES, 'split')})"
 
 FAIRNESS_GAPS = f"""

@@ -2,12 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stayrisk.columns import PATIENT, STAY
+from stayrisk.columns import PATIENT, STAY, STAY_COLUMNS
+from stayrisk.functions.sql import derive
 from stayrisk.operators.cleaning import type_columns
 from stayrisk.operators.ordering import first_per_key
 from stayrisk.plans.inputs import Inputs
-from stayrisk.sources.archives import read_archive_folder, unpack_deliveries
-from stayrisk.sources.csv_files import CsvDelivery, read_csv_folder
+from stayrisk.sources.archives import CODE_FILE, DATA_FILE, read_archive_folder, unpack_deliveries
+from stayrisk.sources.code_lists import read_code_file
+from stayrisk.sources.csv_files import CsvDelivery, read_csv_folder, scan_csv
+from stayrisk.sources.folders import Folder
 from stayrisk.sources.messages import readable_records
 from stayrisk.sources.versions import complete_versions, new_version, output_folder, publish
 
@@ -39,6 +42,15 @@ def ingest_archives(
         return version.write_table("deliveries", report).drop("raw_folder")
 
 
+def load_archived_stays(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Unpack the delivered archives, and read the typed stays of those that passed the shape check."""
+    root = output_folder(spark, output)
+    accepted = ingest_archives(spark, data_dir, root.path).where("status = 'ok'")
+    files = [] if accepted.isEmpty() else [(root / "raw" / "*" / DATA_FILE).path]
+    stays = scan_csv(spark, files).selectExpr("bigint(split_part(file_name, '/', -2)) AS delivery_id", *STAY_COLUMNS)
+    return type_columns(stays.join(accepted, "delivery_id", "left_semi"))
+
+
 def load_encounter_files(
     spark: SparkSession, data_dir: str, output: str | None = None, loose_files: bool = False
 ) -> DataFrame:
@@ -53,6 +65,15 @@ def load_encounter_files(
         return version.write_table("stays", type_columns(delivery.records()))
 
 
+def import_extract(spark: SparkSession, data_dir: str, stays: str = DATA_FILE, codes: str = CODE_FILE) -> DataFrame:
+    """Start a new ``data_dir`` from a CSV extract of stays and its code file, which is all that training needs."""
+    tables = Folder(spark, data_dir)
+    tables.write_table("code_lines.parquet", read_code_file(spark, codes))
+    identified = type_columns(scan_csv(spark, [stays]).drop("file_name"), [STAY, PATIENT])
+    ids = {name: f"coalesce({name}, raise_error('a stay has no readable {name}'))" for name in (STAY, PATIENT)}
+    return tables.write_table("encounters.parquet", derive(identified, ids))
+
+
 def type_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every delivered stay with '?' as null and its codes and counts as integers; other text is untouched."""
     return Inputs(spark, data_dir).typed_stays()

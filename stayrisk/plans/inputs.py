@@ -13,6 +13,7 @@ from stayrisk.operators.features import with_features
 from stayrisk.operators.scores import usable_scores, with_outcomes
 from stayrisk.operators.splitting import with_recorded_split
 from stayrisk.runtime import materialise
+from stayrisk.session import keep_generated_code_fast
 from stayrisk.sources.code_lists import parse_code_lists
 from stayrisk.sources.tables import read_table
 
@@ -24,6 +25,9 @@ class Inputs:
     spark: SparkSession
     data_dir: str
 
+    def __post_init__(self) -> None:
+        keep_generated_code_fast(self.spark)
+
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, name)
 

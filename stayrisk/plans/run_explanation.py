@@ -8,7 +8,7 @@ from stayrisk.explain import summaries
 from stayrisk.explain.permutation import permutation_importance
 from stayrisk.explain.shapley import tree_shapley
 from stayrisk.explain.surrogate import local_surrogates
-from stayrisk.functions.sql import derive, doubles
+from stayrisk.functions.sql import derive
 from stayrisk.learning.leaf_model import LeafModel
 from stayrisk.learning.models import RiskModel
 from stayrisk.operators.association import agreement
@@ -69,14 +69,9 @@ def explain_trained_run(spark: SparkSession, data_dir: str, output: str | None =
 
 def _score_with_both(ensemble: RiskModel, surrogate: LeafModel, patients: DataFrame) -> DataFrame:
     """``ensemble_score``, and the surrogate's ``inputs`` and ``score``. A run's models share their preprocessing."""
-    places = {name: place for place, name in enumerate(ensemble.preprocessor.column_names)}
-    encoded = ensemble.score_encoded(ensemble.preprocessor.encode(patients)).selectExpr(
-        STAY,
-        LABEL,
-        "score AS ensemble_score",
-        f"{doubles(f'features[{places[name]}]' for name in surrogate.features)} AS inputs",
-    )
-    return surrogate.score(encoded).drop("n_leaves", "log_odds")
+    scored = ensemble.score_encoded(ensemble.preprocessor.encode(patients)).withColumnRenamed("score", "ensemble_score")
+    with_inputs = surrogate.with_encoded_inputs(scored, ensemble.preprocessor.column_names)
+    return surrogate.score(with_inputs).select(STAY, LABEL, "ensemble_score", "inputs", "score")
 
 
 def _write_attributions(report: Folder, surrogate: LeafModel, scored: DataFrame, registry: DataFrame) -> DataFrame:

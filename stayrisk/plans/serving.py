@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from stayrisk.columns import LABEL, PATIENT, STAY, require_no_leaking_inputs
-from stayrisk.functions.sql import literal, summarise
+from stayrisk.functions.decisions import route
+from stayrisk.functions.sql import derive, literal, summarise
 from stayrisk.operators import checks
 from stayrisk.operators.ordering import first_per_key
 from stayrisk.operators.ranking import capacity_metrics
@@ -13,7 +14,7 @@ from stayrisk.operators.thresholds import CONFUSION, confusion_counts, with_deci
 from stayrisk.plans.ingestion import align_discharge_records
 from stayrisk.plans.inputs import Inputs
 from stayrisk.plans.saved_run import SavedRun
-from stayrisk.policy import BASELINE_MODEL, SERVING_THRESHOLD
+from stayrisk.policy import BASELINE_MODEL, SERVING_MODEL, SERVING_THRESHOLD
 from stayrisk.runtime import checkpoint, concurrently, small_frame
 from stayrisk.sources.messages import unreadable_messages
 from stayrisk.sources.versions import publish
@@ -63,6 +64,13 @@ def daily_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def routing_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The workload that the routing rule creates on the test set, and the readmission rate behind each decision."""
+    routed = derive(Inputs(spark, data_dir).cases("test", (SERVING_MODEL,)), {"decision": route("score")})
+    per_decision = summarise(routed, ["decision"], {"n": "count(*)", "readmit_rate": f"avg({LABEL})"})
+    return derive(per_decision, {"share": "n / sum(n) OVER ()"})
+
+
 def _test_metrics(cases: DataFrame) -> DataFrame:
     """The metrics of one model's cases as (check_name, value), after checking them against each other."""
     cases = checkpoint(cases.select(STAY, "score", LABEL))

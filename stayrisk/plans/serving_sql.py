@@ -70,6 +70,11 @@ FROM ({USABLE_LIVE_SCORES})
 QUALIFY call_rank <= greatest(1, round_even(n_discharges / 10, 0))
 """
 
+ROUTING_SUMMARY = f"""
+SELECT {DECISION} AS decision, count(*) AS n, avg(label) AS readmit_rate, n / sum(n) OVER () AS share
+FROM ({CASES}) WHERE model = 'stacking' AND split = 'test' GROUP BY decision
+"""
+
 _CHECKED = ["n_test", *VALIDATED_METRICS]
 
 RUN_VALIDATION = f"""

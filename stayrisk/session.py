@@ -4,6 +4,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+_HUGE_METHOD_LIMIT = "spark.sql.codegen.hugeMethodLimit"
 _SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -18,3 +19,12 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """Start or reuse a session. Without ``master``, the one given to ``spark-submit`` applies."""
     builder = SparkSession.builder.appName("stayrisk").config(map={**_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def keep_generated_code_fast(spark: SparkSession) -> None:
+    """Have Spark split generated methods that the JVM would only interpret, unless a limit is already set.
+
+    HotSpot does not compile methods over 8,000 bytes, and a projection of all features is four times that size.
+    """
+    if spark.conf.get(_HUGE_METHOD_LIMIT, None) is None:
+        spark.conf.set(_HUGE_METHOD_LIMIT, "8000")

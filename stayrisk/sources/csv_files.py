@@ -14,8 +14,17 @@ _CELL_AND_COMMA = literal(f"({_CELL}),")
 _LINE_BREAK = literal(r"\r?\n")
 
 
+def scan_csv(spark: SparkSession, paths: list[str], columns: tuple[str, ...] = STAY_COLUMNS) -> DataFrame:
+    """Trusted CSV files of any size, split across tasks, as text columns taken by position, plus ``file_name``.
+
+    No cell is interpreted: an empty one is '', and 'None' or 'NA' stay text.
+    """
+    cells = spark.read.csv(paths, ", ".join(f"{name} string" for name in columns), header=True, escape='"')
+    return cells.selectExpr(*(f"coalesce({name}, '') AS {name}" for name in columns), "_metadata.file_path AS file_name")
+
+
 def read_csv_folder(spark: SparkSession, path: str) -> DataFrame:
-    """All CSV files below ``path`` as (file_id, file_name, csv_text). The id is a hash of the file's path."""
+    """The small CSV files below ``path`` as (file_id, file_name, csv_text). The id is a hash of the file's path."""
     files = spark.read.text(path, wholetext=True, pathGlobFilter="*.csv", recursiveFileLookup=True)
     return files.selectExpr(
         "xxhash64(_metadata.file_path) AS file_id", "_metadata.file_path AS file_name", "value AS csv_text"

@@ -4,10 +4,9 @@ import hashlib
 import io
 import zipfile
 
-import pytest
-
 from stayrisk.columns import STAY_COLUMNS
-from stayrisk.plans.ingestion import ingest_archives, load_encounter_files
+from stayrisk.plans.ingestion import import_extract, ingest_archives, load_archived_stays, load_encounter_files
+from stayrisk.plans.inputs import Inputs
 from stayrisk.sources.code_lists import parse_code_lists, read_code_file
 from stayrisk.sources.csv_files import CsvDelivery
 from stayrisk.sources.messages import readable_records, unreadable_messages
@@ -120,3 +119,22 @@ def test_archives_from_files_and_a_manifest(spark, tmp_path):
     (tmp_path / "manifest.csv").write_text("delivery_id,file_name,pinned_sha256,announced_rows\n1,a.zip,,3\n2,lost.zip,,3\n")
     report = ingest_archives(spark, str(tmp_path / "in"), manifest=str(tmp_path / "manifest.csv"))
     assert rows_of(report.select("delivery_id", "status")) == [(1, "ok"), (2, "unreadable")]
+
+
+def test_stays_of_accepted_archives_load_with_the_counts_reported(spark, medium_dir):
+    accepted = ingest_archives(spark, medium_dir).where("status = 'ok'").select("delivery_id", "n_rows", "n_early")
+    loaded = load_archived_stays(spark, medium_dir).selectExpr("delivery_id", "1 AS n", "int(readmitted <=> '<30') AS early")
+    assert rows_of(loaded.groupBy("delivery_id").sum("n", "early")) == rows_of(accepted)
+
+
+def test_no_accepted_archive_means_no_stays(spark, tmp_path):
+    add_file(tmp_path, "zip_deliveries", table_of("zip_deliveries", [{"delivery_id": 1}]))
+    assert load_archived_stays(spark, str(tmp_path)).isEmpty()
+
+
+def test_an_extract_round_trips_into_a_data_folder(spark, tmp_path):
+    (tmp_path / "stays.csv").write_text(csv_text(stay(1, race="", a1cresult="None", diag_1='"a, ""b"""')))
+    (tmp_path / "codes.csv").write_text("admission_type_id,description\n1,Emergency\n")
+    import_extract(spark, str(tmp_path / "data"), str(tmp_path / "stays.csv"), str(tmp_path / "codes.csv"))
+    patient = Inputs(spark, str(tmp_path / "data")).feature_table().first()
+    assert (patient.race, patient.a1cresult, patient.diag_1, patient.emergency_admission) == ("", "None", 'a, "b"', 1)

@@ -51,6 +51,9 @@ def test_clusters_are_as_good_as_plain_k_means_and_match_their_profile(spark, sm
     assert found.silhouette.iloc[0] == pytest.approx(silhouette(points, members), abs=0.001)
     assert found.silhouette.iloc[0] >= max(silhouette(points, rival) for rival in rivals.values()) - 0.05
 
+    tried = exploration.cluster_silhouettes(spark, small_dir).toPandas().set_index("k")
+    assert list(tried.index) == list(rivals) and tried.silhouette.idxmax() == tried.is_chosen.idxmax() == k
+
     profile = exploration.cluster_profile(spark, small_dir).toPandas().sort_values("cluster_no")
     expected = cohort.groupby(members).agg(n=("label", "size"), readmit_rate=("label", "mean"), mean_age=("age_midpoint", "mean"))
     np.testing.assert_allclose(profile[list(expected)], expected)

@@ -17,7 +17,7 @@ def strip(text: str) -> str:
 
 def recorded(text: str, marker: str = MISSING_MARKER) -> str:
     """Null where the cell is exactly the missing-value marker, else the text unchanged."""
-    return f"nullif({text}, {literal(marker)})"
+    return f"IF({text} = {literal(marker)}, NULL, {text})"
 
 
 def or_unknown(text: str) -> str:

@@ -72,7 +72,7 @@ class Logistic:
     def fit(self, train: TrainingSet) -> LogisticModel:
         weight = train.counts.balanced_weight if self.balanced else "1D"
         rows = train.rows.selectExpr("features", LABEL, f"{weight} AS weight")
-        size = 1 + len(train.rows.first().features)
+        size = 1 + train.width
         ridge = np.append(0.0, np.full(size - 1, self.penalty))
         beta, step, lowest = np.zeros(size), np.zeros(size), np.inf
         if not self.balanced:

@@ -1,9 +1,12 @@
 """Encoded training rows laid out for repeated passes, and the weights that offset class imbalance."""
 
 import math
+import threading
 from dataclasses import dataclass
 from typing import Self
 
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 
 from stayrisk.columns import LABEL, STAY
@@ -35,7 +38,8 @@ class ClassCounts:
     @property
     def balanced_weight(self) -> str:
         """An expression that gives each label half of the total weight, which stays the number of rows."""
-        return f"({self.total} / (2D * IF({LABEL} = 1, {self.positives}, {self.negatives})))"
+        positive, negative = (literal(self.total / (2 * max(n, 1))) for n in (self.positives, self.negatives))
+        return f"IF({LABEL} = 1, {positive}, {negative})"
 
     @property
     def boost_weight(self) -> str:
@@ -43,7 +47,6 @@ class ClassCounts:
         return f"IF({LABEL} = 1, {literal(self.negatives / max(self.positives, 1))}, 1D)"
 
 
-@dataclass(frozen=True)
 class TrainingSet:
     """Checkpointed rows of ``label`` and ``features``.
 
@@ -51,8 +54,10 @@ class TrainingSet:
     partition, so this is what makes a fit repeatable, also when a lost executor's tasks run again.
     """
 
-    rows: DataFrame
-    counts: ClassCounts
+    def __init__(self, rows: DataFrame, counts: ClassCounts):
+        self.rows, self.counts = rows, counts
+        self._vectors: DataFrame | None = None
+        self._lock = threading.Lock()
 
     @classmethod
     def of(cls, encoded: DataFrame, key: str = STAY, counts: ClassCounts | None = None) -> Self:
@@ -63,3 +68,16 @@ class TrainingSet:
         tasks = max(math.ceil(counts.total / MAX_TASK_ROWS), min(math.ceil(counts.total / MIN_TASK_ROWS), cores))
         laid_out = encoded.select(key, LABEL, "features").repartition(tasks, key).sortWithinPartitions(key)
         return cls(checkpoint(laid_out.drop(key)), counts)
+
+    @property
+    def width(self) -> int:
+        return len(self.rows.first().features)
+
+    def vectors(self) -> DataFrame:
+        """The rows with ``features`` as the sparse Spark ML ``vector``, converted once for all fits."""
+        with self._lock:
+            if self._vectors is None:
+                dense = array_to_vector("features").alias("dense", metadata={"ml_attr": {"num_attrs": self.width}})
+                compress = VectorAssembler(inputCols=["dense"], outputCol="vector")
+                self._vectors = checkpoint(compress.transform(self.rows.select(LABEL, dense)).drop("dense"))
+            return self._vectors

@@ -14,7 +14,6 @@ from pyspark.ml.classification import (
 )
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from stayrisk.columns import LABEL
 from stayrisk.learning.training_set import TrainingSet
@@ -52,7 +51,7 @@ class TreeModel:
 
 
 def _fit(kind: str, estimator, train: TrainingSet, weight: str) -> TreeModel:
-    rows = train.rows.select(array_to_vector("features").alias("_vector"), LABEL, F.expr(weight).alias("weight"))
+    rows = train.vectors().selectExpr("vector AS _vector", LABEL, f"{weight} AS weight")
     fitted = estimator.setParams(featuresCol="_vector", labelCol=LABEL, weightCol="weight").fit(rows)
     return TreeModel(kind, fitted.setProbabilityCol("_probability").setRawPredictionCol("").setPredictionCol(""))
 

@@ -12,6 +12,7 @@ import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -67,11 +68,12 @@ class _Partition:
         return np.column_stack([np.nan_to_num(vectors, nan=-(2.0**60)), np.isnan(vectors).any(axis=1)])
 
     @classmethod
-    def plan(cls, sample: np.ndarray, leaf_rows: float) -> "_Partition":
+    def plan(cls, sample: np.ndarray) -> Self:
+        """The root parts complete from incomplete vectors; other nodes cut their widest axis at its mean."""
         nodes, splits = [cls._coordinates(sample)], []
         for number, rows in enumerate(nodes):
             axis, cut = -1, 0.5
-            if number and len(rows) > leaf_rows:
+            if number and len(rows) > SAMPLE_ROWS_PER_CELL:
                 axis = np.abs(rows - rows.mean(axis=0)).mean(axis=0).argmax()
                 cut = rows[:, axis].mean()
             above = rows[:, axis] > cut
@@ -100,7 +102,7 @@ class _Cells:
     high: np.ndarray
 
     @classmethod
-    def measure(cls, points: DataFrame) -> "_Cells":
+    def measure(cls, points: DataFrame) -> Self:
         extents = summarise(points.selectExpr("cell", "posexplode(vector) AS (axis, x)"), ["cell", "axis"], {
             "size": "count(*)",
             "centre": "avg(x)",
@@ -193,16 +195,14 @@ class NeighbourIndex:
 
         rate = min(SAMPLE_ROWS_PER_CELL / cell_rows, MAX_SAMPLE_VALUES / (count * width), 1.0)
         sample = self.points.where(f"{uniform(SEED, 'cells', 'id')} < {literal(rate)}").toArrow().sort_by("id")
-        leaf_rows = min(SAMPLE_ROWS_PER_CELL, cell_rows)
-        context = points.sparkSession.sparkContext
-        partition = context.broadcast(_Partition.plan(as_matrix(sample["vector"]).reshape(-1, width), leaf_rows))
+        partition = _Partition.plan(as_matrix(sample["vector"]).reshape(-1, width))
 
         @F.arrow_udf("int")
         def cell_of(vectors: pa.Array) -> pa.Array:
-            return pa.array(partition.value.cell_of(as_matrix(vectors)))
+            return pa.array(partition.cell_of(as_matrix(vectors)))
 
         self._placed = checkpoint(self.points.withColumn("cell", cell_of("vector")))
-        self._cells = context.broadcast(_Cells.measure(self._placed))
+        self._cells = _Cells.measure(self._placed)
 
     def exact(self, queries: DataFrame) -> DataFrame:
         """The true nearest points. A query's own cell yields a radius, and only cells within it are opened."""
@@ -242,10 +242,10 @@ class NeighbourIndex:
         def plan_visits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 vectors, radii = as_matrix(batch["vector"]), batch["radius"].to_numpy()
-                for chunk in row_chunks(batch.num_rows, cells.value.centre.size):
-                    rows, chosen, visit_no = itinerary(cells.value, vectors[chunk], radii[chunk])
+                for chunk in row_chunks(batch.num_rows, cells.centre.size):
+                    rows, chosen, visit_no = itinerary(cells, vectors[chunk], radii[chunk])
                     stops = pa.StructArray.from_arrays(
-                        [cells.value.number[chosen], cells.value.size[chosen], visit_no.astype(np.int32)],
+                        [cells.number[chosen], cells.size[chosen], visit_no.astype(np.int32)],
                         ["cell", "size", "visit_no"],
                     )
                     offsets = np.searchsorted(rows, np.arange(len(radii[chunk]) + 1)).astype(np.int32)

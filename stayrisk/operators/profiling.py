@@ -65,11 +65,11 @@ def missingness_signal(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def estimated_cardinalities(df: DataFrame) -> DataFrame:
     """Filled cells and estimated distinct values per column, with a standard error under 1%."""
-    return per_column(df, df.columns, {
-        "n_filled": "count({0})",
-        # The sketch skips empty text, so it is given hashes of the values instead.
-        "approx_distinct": "hll_sketch_estimate(hll_sketch_agg(IF({0} IS NULL, NULL, xxhash64({0})), 14))",
-    })
+    # The sketch skips empty text, so it is given hashes. Its union with itself forgets the order of insertion.
+    sketch = "hll_sketch_agg(IF({0} IS NULL, NULL, xxhash64({0})), 14)"
+    return per_column(df, df.columns, {"n_filled": "count({0})", "sketch": sketch}).selectExpr(
+        "column_name", "n_filled", "hll_sketch_estimate(hll_union(sketch, sketch)) AS approx_distinct"
+    )
 
 
 def value_shares(df: DataFrame, columns: Sequence[str]) -> DataFrame:

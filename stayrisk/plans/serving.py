@@ -87,7 +87,7 @@ def validate_saved_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rescore the test patients from raw data with the saved linear model, and compare with the recorded metrics."""
     inputs = Inputs(spark, data_dir)
     model = inputs.linear_model()
-    require_no_leaking_inputs(model.effects())
+    require_no_leaking_inputs(term.feature for term in model.terms)
     reported, recomputed = concurrently(spark, [
         lambda: _test_metrics(inputs.cases("test", (BASELINE_MODEL,))),
         lambda: _test_metrics(model.score(inputs.with_split(inputs.feature_table()).where("split = 'test'"))),

@@ -1,3 +1,4 @@
+import contextlib
 import os
 from pathlib import Path
 
@@ -27,11 +28,9 @@ _MAY_REPEAT = ("encounters", "model_scores", "live_scores", "discharge_feed")
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    session = build_session("local[*]", {
-        "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "6g",
-        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
-    })
+    """Started outside the repository, so that tasks cannot import the package, as on a cluster."""
+    with contextlib.chdir(tmp_path_factory.mktemp("spark")):
+        session = build_session("local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"})
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

@@ -2,6 +2,7 @@ import pytest
 
 from stayrisk import cli
 from stayrisk.sources.versions import latest
+from tests.support import add_file, table_of
 
 
 def test_options_follow_the_jobs_signature():
@@ -25,3 +26,9 @@ def test_a_job_writes_its_outputs_and_its_result(spark, small_dir, tmp_path):
 def test_the_exit_status_reports_failed_checks(spark, small_dir):
     assert cli.main(["validate-saved-run", small_dir]) == 1
     assert cli.main(["label-correlation-guard", small_dir]) == 0
+
+
+def test_validation_refuses_a_model_that_names_the_outcome(spark, tmp_path):
+    add_file(tmp_path, "model_terms", table_of("model_terms", [{"term": "hindsight", "feature": "readmitted"}]))
+    with pytest.raises(ValueError, match="must not read readmitted"):
+        cli.main(["validate-saved-run", str(tmp_path)])

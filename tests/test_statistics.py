@@ -5,7 +5,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from stayrisk.operators import association, ordering, quantiles
+from stayrisk.operators import association, ordering, profiling, quantiles
 from stayrisk.operators.features import with_utilisation
 from stayrisk.plans import exploration
 from stayrisk.plans.inputs import Inputs
@@ -89,3 +89,10 @@ def test_estimated_cardinalities_are_close(spark, medium_dir):
     for name, filled, distinct in estimates:
         assert filled == stays[name].count()
         assert distinct == pytest.approx(stays[name].nunique(), rel=0.03)
+
+
+def test_estimated_cardinalities_ignore_copies_order_and_layout(spark):
+    table = spark.range(0, 50_000, numPartitions=1).selectExpr("id", "id % 1600 AS few", "id % 5000 AS more", "'' AS blank")
+    layouts = [table, table.sortWithinPartitions(F.desc("id")), table.union(table.limit(999)).repartition(7)]
+    first, *others = (rows_of(profiling.estimated_cardinalities(layout).drop("n_filled")) for layout in layouts)
+    assert others == [first, first] and first[0] == ("blank", 1)

@@ -9,8 +9,9 @@ STAY = "encounter_id"
 PATIENT = "patient_nbr"
 OUTCOME = "readmitted"
 LABEL = "label"
+DISPOSITION = "discharge_disposition_id"
 
-CODES = ("admission_type_id", "discharge_disposition_id", "admission_source_id")
+CODES = ("admission_type_id", DISPOSITION, "admission_source_id")
 COUNTS = (
     "time_in_hospital", "num_lab_procedures", "num_procedures", "num_medications",
     "number_outpatient", "number_emergency", "number_inpatient", "number_diagnoses",

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stayrisk.functions.sql import derive, doubles, literal, summarise, total
+from stayrisk.functions.sql import derive, doubles, literal, summarise, texts, total
 from stayrisk.learning.linear_terms import LinearTerms
 
 # The mean of a constant is that constant, without rounding error.
@@ -29,7 +29,7 @@ def term_effects(model: LinearTerms, population: DataFrame) -> DataFrame:
     baselines = summarise(counts, ["place"], {"baseline": _BASELINE})
     coefficient = f"{doubles(literal(term.coefficient) for term in model.terms)}[place]"
     return summarise(counts.join(F.broadcast(baselines), "place"), ["place"], {
-        "term": f"string(array({', '.join(literal(term.term) for term in model.terms)})[place])",
+        "term": f"{texts(term.term for term in model.terms)}[place]",
         "mean_abs_contribution": f"abs({coefficient}) * sum(n * abs(z - baseline)) / sum(n)",
         "direction": f"IF(count(*) > 1, signum({coefficient}), 0D)",
     }).drop("place")
@@ -53,7 +53,7 @@ def strongest_reasons(
     return summed.selectExpr("*", f"posexplode(slice({by_strength}, 1, {top}).place) AS (earlier, place)").selectExpr(
         *keys,
         "earlier + 1 AS reason_rank",
-        f"string(array({', '.join(literal(term.term) for term in model.terms)})[place]) AS term",
+        f"{texts(term.term for term in model.terms)}[place] AS term",
         "z[place] AS encoded_value",
         "contributions[place] AS contribution",
         "base_value",

@@ -5,36 +5,31 @@ the feature's ``value`` and its ``contribution``.
 """
 
 import math
-from collections.abc import Callable, Sequence
-from functools import cache
+from collections.abc import Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from numpy.polynomial.legendre import leggauss
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stayrisk.columns import STAY
-from stayrisk.functions.randomness import random_below, uniform
+from stayrisk.explain.rows import Scorer, per_feature
+from stayrisk.functions.randomness import random_below
 from stayrisk.functions.sql import derive, doubles, literal, summarise
 from stayrisk.learning.leaf_model import Leaf, LeafModel
 from stayrisk.operators.matrices import as_matrix, as_vectors
+from stayrisk.operators.splitting import fetch_sample
 from stayrisk.policy import SEED
 from stayrisk.runtime import checkpoint, task_count
 
-# Adds ``score`` to rows with ``inputs``.
-type Scorer = Callable[[DataFrame], DataFrame]
-
+# Each explained row gets one of DESIGNS sets of ORDERINGS walks.
 ORDERINGS = 64
 DESIGNS = 32
 # Up to this many players on a path, listing all outcomes is cheaper than finding those that occur.
 _TABULATED_PLAYERS = 6
-
-
-def per_feature(df: DataFrame, features: Sequence[str], arrays: dict[str, str]) -> DataFrame:
-    """One row per ``feature``, with the matching entry of each array under the name that maps to it."""
-    names = f"CAST(array({', '.join(map(literal, features))}) AS array<string>)"
-    exploded = df.selectExpr("*", f"posexplode({names}) AS (_place, feature)")
-    return derive(exploded, {name: f"{array}[_place]" for name, array in arrays.items()}).drop("_place", *arrays.values())
+_RESULT_ARRAYS = {"value": "inputs", "contribution": "contributions"}
 
 
 def _leaf_shares(passed: np.ndarray, fractions: np.ndarray, nodes: np.ndarray, weights: np.ndarray) -> np.ndarray:
@@ -45,63 +40,60 @@ def _leaf_shares(passed: np.ndarray, fractions: np.ndarray, nodes: np.ndarray, w
     polynomial in t, so Gauss-Legendre quadrature is exact.
     """
     gains = passed - fractions
-    factors = fractions + nodes[:, None, None] * gains
+    factors = fractions + (nodes[:, None, None] + 1) / 2 * gains
     others = np.where(np.eye(len(fractions), dtype=bool), 1, factors[:, :, None, :]).prod(axis=3)
-    return gains * np.tensordot(weights, others, axes=1)
-
-
-@cache
-def _quadrature(players: int) -> tuple[np.ndarray, np.ndarray]:
-    nodes, weights = np.polynomial.legendre.leggauss(players // 2 + 1)
-    return (nodes + 1) / 2, weights / 2
-
-
-def _leaf_game(leaf: Leaf, places: dict[str, int]) -> tuple:
-    """A leaf's players, each one's tests and fraction, and the quadrature nodes and weights for its value."""
-    players = sorted({branch.feature for branch in leaf.path})
-    tests = [[branch for branch in leaf.path if branch.feature == player] for player in players]
-    nodes, weights = _quadrature(len(players))
-    return (
-        [places[player] for player in players],
-        [[(branch.cut, branch.above) for branch in own] for own in tests],
-        np.array([math.prod(branch.fraction for branch in own) for own in tests]),
-        nodes,
-        weights * leaf.value,
+    return gains * np.tensordot(weights / 2, others, axes=1)
+
+
+class _LeafGame(NamedTuple):
+    """A leaf's players as places in ``inputs``, with each one's (cut, above) tests and training fraction."""
+
+    value: float
+    players: list[int]
+    tests: list[list[tuple[float, bool]]]
+    fractions: np.ndarray
+
+
+def _leaf_game(leaf: Leaf, places: dict[str, int]) -> _LeafGame:
+    features = sorted({branch.feature for branch in leaf.path})
+    branches = [[branch for branch in leaf.path if branch.feature == name] for name in features]
+    return _LeafGame(
+        leaf.value,
+        [places[name] for name in features],
+        [[(branch.cut, branch.above) for branch in own] for own in branches],
+        np.array([math.prod(branch.fraction for branch in own) for own in branches]),
     )
 
 
 def tree_shapley(model: LeafModel, rows: DataFrame) -> DataFrame:
     """Exact contributions in log-odds, which add up to the row's log-odds minus ``base_value``. No shuffle."""
     places = {name: place for place, name in enumerate(model.features)}
-    games = rows.sparkSession.sparkContext.broadcast([_leaf_game(leaf, places) for leaf in model.leaves if leaf.path])
+    games = [_leaf_game(leaf, places) for leaf in model.leaves if leaf.path]
+    quadrature = leggauss(max((len(game.players) for game in games), default=0) // 2 + 1)
 
     @F.arrow_udf("array<double>")
     def attribute(inputs: pa.Array) -> pa.Array:
         values = np.ascontiguousarray(as_matrix(inputs).T)
         contributions = np.zeros_like(values)
-        for players, tests, *game in games.value:
-            bits = 1 << np.arange(len(players))
+        for game in games:
+            bits = 1 << np.arange(len(game.players))
             outcome = sum(
-                bit * np.all([(values[player] > cut) == above for cut, above in own], axis=0)
-                for bit, player, own in zip(bits, players, tests, strict=True)
+                bit * np.all([(values[player] > cut) == above for cut, above in tests], axis=0)
+                for bit, player, tests in zip(bits, game.players, game.tests, strict=True)
             )
             # Rows that pass the same tests get the same shares, so each outcome is worked out once.
-            if len(players) <= _TABULATED_PLAYERS:
-                outcomes = np.arange(2 ** len(players))
+            if len(game.players) <= _TABULATED_PLAYERS:
+                outcomes = np.arange(2 ** len(game.players))
             else:
                 outcomes, outcome = np.unique(outcome, return_inverse=True)
-            for player, shares in zip(players, _leaf_shares(outcomes[:, None] & bits > 0, *game).T, strict=True):
-                contributions[player] += shares[outcome]
+            shares = game.value * _leaf_shares((outcomes[:, None] & bits) > 0, game.fractions, *quadrature)
+            for player, own_shares in zip(game.players, shares.T, strict=True):
+                contributions[player] += own_shares[outcome]
         return as_vectors(contributions.T)
 
     base_value = math.fsum(leaf.value * math.prod(branch.fraction for branch in leaf.path) for leaf in model.leaves)
     attributed = rows.withColumns({"contributions": attribute("inputs"), "base_value": F.lit(base_value)})
-    return per_feature(attributed, model.features, {"value": "inputs", "contribution": "contributions"})
-
-
-def sample_rows(population: DataFrame, rows: int, size: int, purpose: str, seed: int) -> pa.Table:
-    """About ``size`` of the population's ``rows``, drawn uniformly, in a fixed order."""
-    return population.where(f"{uniform(seed, purpose, STAY)} * {rows} < {size}").toArrow().sort_by(STAY)
+    return per_feature(attributed, model.features, _RESULT_ARRAYS)
 
 
 def _walks(background: pa.Table, players: int, orderings: int, rng: np.random.Generator) -> pa.Table:
@@ -143,17 +135,16 @@ def sampled_shapley(
     count, base_value = population.selectExpr("count(*)", "avg(score)").first()
     if not count or not features:
         attributed = derive(rows.limit(0), {"contributions": "inputs", "base_value": "score"})
-        return per_feature(attributed, features, {"value": "inputs", "contribution": "contributions"})
+        return per_feature(attributed, features, _RESULT_ARRAYS)
 
-    background = sample_rows(population, count, 4 * DESIGNS * orderings, "background", seed)
+    background = fetch_sample(population, 4 * DESIGNS * orderings, count, "background", seed=seed)
     walks = spark.createDataFrame(_walks(background, len(features), orderings, np.random.default_rng(seed)))
     explained = rows.selectExpr(STAY, "inputs AS own", f"{random_below(DESIGNS, seed, 'design', STAY)} AS design")
     hybrids = derive(explained.repartition(task_count(spark), STAY).join(F.broadcast(walks), "design"), {
         "inputs": doubles(f"IF(is_own[{place}], own[{place}], background[{place}])" for place in places)
     })
-    estimates = summarise(scorer(hybrids), [STAY], {
-        "raw": doubles(f"sum(IF(entered = {place}, score, IF(next = {place}, -score, 0))) / {orderings}" for place in places)
-    })
+    gains = (f"sum(IF(entered = {place}, score, IF(next = {place}, -score, 0))) / {orderings}" for place in places)
+    estimates = summarise(scorer(hybrids), [STAY], {"raw": doubles(gains)})
     balanced = derive(rows.join(checkpoint(estimates), STAY), {
         "base_value": literal(base_value),
         "excess": f"aggregate(raw, {literal(base_value)} - score, (sum, c) -> sum + c)",
@@ -161,6 +152,4 @@ def sampled_shapley(
     })
     share = f"coalesce(try_divide(abs(c), magnitude), 1 / {len(features)})"
     attributed = derive(balanced, {"contributions": f"transform(raw, c -> c - excess * {share})"})
-    return per_feature(
-        attributed.drop("raw", "excess", "magnitude"), features, {"value": "inputs", "contribution": "contributions"}
-    )
+    return per_feature(attributed.drop("raw", "excess", "magnitude"), features, _RESULT_ARRAYS)

@@ -28,7 +28,8 @@ def feature_effects(contributions: DataFrame) -> DataFrame:
 def most_important(effects: DataFrame, top: int = 20) -> DataFrame:
     """The ``top`` terms by mean absolute contribution, ranked, with their direction in words."""
     order = [F.desc("mean_abs_contribution"), "term"]
-    ranked = effects.orderBy(*order).limit(top).withColumn("importance_rank", F.row_number().over(Window.orderBy(*order)))
+    leaders = effects.orderBy(*order).limit(top)
+    ranked = leaders.withColumn("importance_rank", F.row_number().over(Window.orderBy(*order)))
     return ranked.selectExpr(
         "term", "importance_rank", "mean_abs_contribution", "direction", f"{effect_label('direction')} AS effect"
     )
@@ -56,7 +57,9 @@ def source_feature(term: str, features: Collection[str]) -> str:
     return max((name for name in features if f"{term}_".startswith(f"{name}_")), key=len, default=term)
 
 
-def rank_agreement(importance: DataFrame, permutation: DataFrame, features: Collection[str], top: int = 15) -> DataFrame:
+def rank_agreement(
+    importance: DataFrame, permutation: DataFrame, features: Collection[str], top: int = 15
+) -> DataFrame:
     """One row on whether attributions, summed per feature, and permutation importance pick the same features."""
     attributed = defaultdict(float)
     for term, size in sorted(importance.select("term", "mean_abs_contribution").collect()):

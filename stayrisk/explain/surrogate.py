@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stayrisk.columns import STAY
-from stayrisk.explain.shapley import Scorer, per_feature, sample_rows
+from stayrisk.explain.rows import Scorer, per_feature
 from stayrisk.functions.numeric import count_true
 from stayrisk.functions.sql import derive, literal
 from stayrisk.operators.joins import salted_lookup
 from stayrisk.operators.matrices import as_matrix, as_vectors
 from stayrisk.operators.quantiles import QUARTILES, distribution, quantiles
+from stayrisk.operators.splitting import fetch_sample
 from stayrisk.policy import SEED
 from stayrisk.runtime import task_count
 
@@ -67,15 +68,16 @@ def local_surrogates(
         return per_feature(nothing, features, {"bin_no": "bins", "coefficient": "slopes"})
 
     bins, rng = _quartile_bins(population, len(features)), np.random.default_rng(seed)
-    pool = rng.permutation(as_matrix(sample_rows(population, count, 2 * neighbours, "neighbours", seed)["inputs"]))
-    drawn = rng.permuted(np.resize(pool, (neighbours, len(features))), axis=0)
+    pool = as_matrix(fetch_sample(population, 2 * neighbours, count, "neighbours", seed=seed)["inputs"])
+    drawn = rng.permuted(np.resize(rng.permutation(pool), (neighbours, len(features))), axis=0)
     scored = scorer(spark.createDataFrame(pa.table({"inputs": as_vectors(drawn)})))
     answers = scored.selectExpr(f"{bins} AS bins", "score").toArrow()
-    shared = spark.sparkContext.broadcast((as_matrix(answers["bins"]).T.astype(np.int8, order="C"), answers["score"].to_numpy()))
+    neighbour_bins, scores = as_matrix(answers["bins"]).T.astype(np.int8, order="C"), answers["score"].to_numpy()
 
     @F.arrow_udf("array<double>")
     def fit(own_bins: pa.Array) -> pa.Array:
-        return as_vectors(np.array([_slopes(own, *shared.value) for own in as_matrix(own_bins).astype(np.int8)]))
+        patterns = as_matrix(own_bins).astype(np.int8)
+        return as_vectors(np.array([_slopes(pattern, neighbour_bins, scores) for pattern in patterns]))
 
     binned = derive(rows, {"bins": bins})
     fits = binned.select("bins").distinct().repartition(task_count(spark)).withColumn("slopes", fit("bins"))

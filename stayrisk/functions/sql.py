@@ -53,7 +53,13 @@ def total(terms: Sequence[str], empty: str = "0D") -> str:
     return f"({total(terms[:middle])} + {total(terms[middle:])})"
 
 
+def texts(values: Iterable[str]) -> str:
+    """A constant array of strings."""
+    return f"CAST(array({', '.join(map(literal, values))}) AS array<string>)"
+
+
 def doubles(values: Iterable[str]) -> str:
+    """An array of the given expressions as doubles."""
     return f"CAST(array({', '.join(f'double({value})' for value in values)}) AS array<double>)"
 
 

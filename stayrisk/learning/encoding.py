@@ -42,7 +42,8 @@ def fit_scales(train: DataFrame, columns: Sequence[str], tail: Fraction = CLIPPE
     if not columns:
         return {}
     bounded = with_quantiles(distribution(train, columns), {"low": tail, "median": Fraction(1, 2), "high": 1 - tail})
-    statistics = summarise(bounded, ["feature", "low", "high", "n_total"], moments(clip("value", "low", "high"), "median"))
+    clipped_moments = moments(clip("value", "low", "high"), "median")
+    statistics = summarise(bounded, ["feature", "low", "high", "n_total"], clipped_moments)
     return {
         row.feature: Scale(row.low, row.high, row.mean, math.sqrt(row.squared_deviations / row.n_total))
         for row in statistics.collect()

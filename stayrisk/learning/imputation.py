@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from stayrisk.columns import STAY
 from stayrisk.functions.numeric import count_true
-from stayrisk.functions.sql import derive, derive_once, doubles, literal, summarise
+from stayrisk.functions.sql import derive, derive_once, doubles, literal, summarise, texts
 from stayrisk.operators.matrices import as_matrix, as_vectors
 from stayrisk.operators.neighbours import NeighbourIndex
 from stayrisk.operators.ordering import first_per_key
@@ -98,7 +98,7 @@ class NearestImputer:
         })
         return cells.join(donated, ["id", "gap"], "left").selectExpr(
             f"id AS {key}",
-            f"array({', '.join(map(literal, columns))})[gap] AS feature",
+            f"{texts(columns)}[gap] AS feature",
             "coalesce(donor_ids, array()) AS donor_ids",
             f"coalesce(donor_mean, {doubles(map(literal, self.means.values()))}[gap]) AS filled_value",
         )
@@ -185,8 +185,9 @@ def _moments_by_pattern(train: DataFrame, means: dict[str, float]) -> tuple[np.n
             rows = np.column_stack([np.nan_to_num(as_matrix(batch["vector"]) - centre), np.ones(batch.num_rows)])
             for pattern, members in batch.select(["pattern"]).to_pandas().groupby("pattern").indices.items():
                 sums[pattern] += rows[members].T @ rows[members]
+        slots = np.arange(size**2)
         for pattern, products in sums.items():
-            yield pa.record_batch({"pattern": [pattern] * size**2, "slot": np.arange(size**2), "value": products.ravel()})
+            yield pa.record_batch({"pattern": [pattern] * len(slots), "slot": slots, "value": products.ravel()})
 
     pattern = " || ".join(f"IF({name} IS NULL, '1', '0')" for name in means)
     partial_sums = train.selectExpr(f"{pattern} AS pattern", f"{doubles(means)} AS vector").mapInArrow(

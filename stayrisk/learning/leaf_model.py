@@ -92,7 +92,9 @@ class LeafModel:
         return derive(summed, {"score": sigmoid("log_odds")}).drop(*values.values())
 
 
-def _sum_of_reached(leaves: Sequence[Leaf], worth: Callable[[Leaf], float], values: dict[str, str], depth: int = 0) -> str:
+def _sum_of_reached(
+    leaves: Sequence[Leaf], worth: Callable[[Leaf], float], values: dict[str, str], depth: int = 0
+) -> str:
     """Nested conditionals in which leaves with a common start share its tests, as they did in their tree."""
     terms, forks = [], defaultdict(lambda: ([], []))
     for leaf in leaves:

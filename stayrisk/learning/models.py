@@ -29,7 +29,7 @@ LEARNERS: dict[str, Learner] = {
 
 @dataclass(frozen=True)
 class RiskModel:
-    """Classifiers behind one preprocessor. A ``meta`` model stacks their probabilities; without one they are averaged."""
+    """Classifiers behind one preprocessor. Their probabilities are stacked by ``meta``, or else averaged."""
 
     preprocessor: Preprocessor
     members: Mapping[str, Classifier]
@@ -60,11 +60,14 @@ class RiskModel:
         kinds = folder.read_json("members")
 
         def load_member(name: str) -> Classifier:
-            source = folder / "members" / name
-            return LogisticModel.load(source) if kinds[name] == LogisticModel.kind else TreeModel.load(source, kinds[name])
+            source, kind = folder / "members" / name, kinds[name]
+            return LogisticModel.load(source) if kind == LogisticModel.kind else TreeModel.load(source, kind)
 
-        meta = LogisticModel.load(folder / "meta") if folder.has("meta") else None
-        return cls(Preprocessor.load(folder / "preprocessor"), concurrently_by_key(folder.spark, load_member, kinds), meta)
+        return cls(
+            preprocessor=Preprocessor.load(folder / "preprocessor"),
+            members=concurrently_by_key(folder.spark, load_member, kinds),
+            meta=LogisticModel.load(folder / "meta") if folder.has("meta") else None,
+        )
 
 
 def score_together(models: Mapping[str, RiskModel], df: DataFrame) -> DataFrame:
@@ -80,5 +83,8 @@ def score_together(models: Mapping[str, RiskModel], df: DataFrame) -> DataFrame:
         if id(classifier) not in columns:
             columns[id(classifier)] = f"_member_{len(columns)}"
             scored = classifier.predict(scored, columns[id(classifier)])
-    blends = {name: model.blend([columns[id(member)] for member in model.members.values()]) for name, model in models.items()}
+    blends = {
+        name: model.blend([columns[id(member)] for member in model.members.values()])
+        for name, model in models.items()
+    }
     return derive(scored, blends).drop("features", *columns.values())

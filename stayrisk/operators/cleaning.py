@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stayrisk.columns import CODES, INTEGER_TYPES, LABEL, OUTCOME, PATIENT, STAY
+from stayrisk.columns import CODES, DISPOSITION, INTEGER_TYPES, LABEL, OUTCOME, PATIENT, STAY
 from stayrisk.functions.clinical import returned_early
 from stayrisk.functions.numeric import flag, ratio
 from stayrisk.functions.parsing import UNKNOWN, integer, or_unknown, recorded
@@ -33,7 +33,7 @@ class Exclusion:
 
 
 EXCLUSIONS = (
-    Exclusion("drop_expired_hospice", "discharge_disposition_id", one_of("discharge_disposition_id", END_OF_LIFE_CODES)),
+    Exclusion("drop_expired_hospice", DISPOSITION, one_of(DISPOSITION, END_OF_LIFE_CODES)),
     Exclusion("drop_invalid_gender", "gender", f"gender IS NULL OR gender = {literal(INVALID_GENDER)}"),
 )
 

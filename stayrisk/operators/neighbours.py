@@ -23,6 +23,7 @@ from stayrisk.functions.randomness import random_below, uniform
 from stayrisk.functions.sql import derive, literal, summarise
 from stayrisk.operators.matrices import as_matrix, row_chunks, squared_distances
 from stayrisk.operators.ordering import top_per_key
+from stayrisk.operators.splitting import fetch_sample
 from stayrisk.policy import SEED
 from stayrisk.runtime import checkpoint, task_count
 
@@ -193,8 +194,8 @@ class NeighbourIndex:
         if not count or not width:
             return
 
-        rate = min(SAMPLE_ROWS_PER_CELL / cell_rows, MAX_SAMPLE_VALUES / (count * width), 1.0)
-        sample = self.points.where(f"{uniform(SEED, 'cells', 'id')} < {literal(rate)}").toArrow().sort_by("id")
+        sample_size = min(SAMPLE_ROWS_PER_CELL * count / cell_rows, MAX_SAMPLE_VALUES / width)
+        sample = fetch_sample(self.points, sample_size, count, "cells", "id")
         partition = _Partition.plan(as_matrix(sample["vector"]).reshape(-1, width))
 
         @F.arrow_udf("int")

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stayrisk.columns import LABEL, STAY
+from stayrisk.functions.decisions import flagged
 from stayrisk.functions.numeric import ratio, share_of
 from stayrisk.functions.sql import derive, literal, summarise
 from stayrisk.operators.ordering import running_totals
@@ -109,9 +110,8 @@ def binned_ranking_metrics(
 
 def case_studies(cases: DataFrame, threshold: float) -> DataFrame:
     """The most confident hit, false alarm, miss and correct pass."""
-    is_flagged = f"score >= {literal(threshold)}"
-    typed = derive(cases, {
-        "case_type": f"IF(({is_flagged}) = ({LABEL} = 1), 'true_', 'false_') || IF({is_flagged}, 'positive', 'negative')"
-    })
+    is_flagged = flagged("score", threshold)
+    verdict = f"IF({is_flagged} = ({LABEL} = 1), 'true_', 'false_')"
+    typed = derive(cases, {"case_type": f"{verdict} || IF({is_flagged}, 'positive', 'negative')"})
     extreme = f"IF(endswith(case_type, 'positive'), max(struct(score, {STAY})), min(struct(score, {STAY})))"
     return summarise(typed, ["case_type"], {"pick": extreme}).select("case_type", f"pick.{STAY}", "pick.score")

@@ -47,7 +47,8 @@ def model_agreement(scores: DataFrame) -> DataFrame:
     """How closely each pair of models agrees on the stays that both scored. Copies change nothing."""
     models = sorted(row.model for row in collect_bounded(scores.select("model").distinct(), MAX_MODELS, "models"))
     columns = {f"model_{number}": model for number, model in enumerate(models)}
-    wide = summarise(scores, [STAY], {"n": "count(*)", **{column: score_of(model) for column, model in columns.items()}})
+    per_model = {column: score_of(model) for column, model in columns.items()}
+    wide = summarise(scores, [STAY], {"n": "count(*)", **per_model})
     pairs = agreement(checkpoint(wide), list(columns)).replace(columns, subset=["a", "b"])
     return pairs.withColumnsRenamed({"a": "model_a", "b": "model_b"})
 

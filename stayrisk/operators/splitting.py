@@ -11,7 +11,9 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from fractions import Fraction
 from itertools import accumulate
+from typing import Self
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -36,7 +38,7 @@ class _Search:
     prefix: int = 0
     size: int = 0
 
-    def narrow(self, histogram: Sequence[tuple[int, int, int]]) -> "_Search":
+    def narrow(self, histogram: Sequence[tuple[int, int, int]]) -> Self:
         """Step into the right one of the sorted (stratum, prefix, count) ranges that make up this one."""
         rank = self.rank
         for _, prefix, count in histogram:
@@ -147,6 +149,11 @@ def sample_with_pins(df: DataFrame, pins: Sequence[int], size: int, key: str = S
     return chosen.select(F.row_number().over(order).alias("sample_no"), "*")
 
 
+def fetch_sample(df: DataFrame, size: float, rows: int, purpose: str, key: str = STAY, seed: int = SEED) -> pa.Table:
+    """Fetch about ``size`` of the table's ``rows``, drawn uniformly, in the order of their keys."""
+    return df.where(f"{uniform(seed, purpose, key)} * {rows} < {size}").toArrow().sort_by(key)
+
+
 def blank_at_random(
     df: DataFrame, columns: Sequence[str], percents: Sequence[int], key: str = STAY, seed: int = SEED
 ) -> DataFrame:

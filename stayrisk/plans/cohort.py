@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stayrisk.columns import LABEL, PATIENT, STAY, STAY_COLUMNS
+from stayrisk.columns import DISPOSITION, LABEL, PATIENT, STAY, STAY_COLUMNS
 from stayrisk.functions.sql import case
 from stayrisk.operators import cleaning, profiling
 from stayrisk.operators.ordering import first_per_key
@@ -52,9 +52,7 @@ def constant_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 def exclusion_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each death or hospice discharge code means, and how many rows it removes."""
     inputs = Inputs(spark, data_dir)
-    return cleaning.exclusion_counts(
-        inputs.typed_stays(), inputs.codes(), "discharge_disposition_id", cleaning.END_OF_LIFE_CODES
-    )
+    return cleaning.exclusion_counts(inputs.typed_stays(), inputs.codes(), DISPOSITION, cleaning.END_OF_LIFE_CODES)
 
 
 def merge_files_into_cohort(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -1,5 +1,7 @@
 """Evaluating and comparing the models whose held-out scores are recorded."""
 
+from itertools import product
+
 from pyspark.sql import DataFrame, SparkSession
 
 from stayrisk.functions.decisions import is_probability
@@ -83,10 +85,10 @@ def bootstrap_auc_difference(spark: SparkSession, data_dir: str) -> DataFrame:
 def mcnemar_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the model in service and the baseline, each at its own threshold, differ in how often they are right."""
     cases = checkpoint(Inputs(spark, data_dir).cases(models=_RIVALS).select(*thresholds.CASE_COLUMNS))
-    by = ["model", "split"]
-    picks = thresholds.choose_thresholds(thresholds.cost_sweep(cases.where("split IN ('val', 'test')"), by), by, ["capacity"])
+    sweep = thresholds.cost_sweep(cases, ["model", "split"])
+    picks = thresholds.choose_thresholds(sweep, ["model", "split"], ["capacity"]).where("split IN ('val', 'test')")
     chosen = {(row.model, row.split): row.threshold for row in picks.collect()}
-    if len(chosen) < 2 * len(_RIVALS):
+    if set(chosen) != set(product(_RIVALS, ["val", "test"])):
         return small_frame(spark, [], significance.MCNEMAR_SCHEMA)
     pairs = significance.paired_scores(cases.where("split = 'test'"), *_RIVALS)
     return significance.mcnemar_test(pairs, *(chosen[model, "val"] for model in _RIVALS))

@@ -72,7 +72,8 @@ def tree_shapley_values(spark: SparkSession, data_dir: str) -> DataFrame:
 def expected_sign_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feature's effect in the boosted model, against the direction that clinicians expected."""
     inputs = Inputs(spark, data_dir)
-    return summaries.sign_check(summaries.feature_effects(_tree_contributions(inputs)), inputs.table("feature_registry"))
+    effects = summaries.feature_effects(_tree_contributions(inputs))
+    return summaries.sign_check(effects, inputs.table("feature_registry"))
 
 
 def _cohort_and_flagged(spark: SparkSession, data_dir: str) -> tuple[LeafModel, DataFrame, DataFrame]:
@@ -92,4 +93,5 @@ def sampled_shapley_values(spark: SparkSession, data_dir: str) -> DataFrame:
 def local_surrogate(spark: SparkSession, data_dir: str) -> DataFrame:
     """A weighted linear stand-in for the boosted model around every flagged patient, as a second opinion."""
     model, cohort, patients = _cohort_and_flagged(spark, data_dir)
-    return local_surrogates(model.score, model.features, cohort, patients).select(STAY, "feature", "bin_no", "coefficient")
+    explained = local_surrogates(model.score, model.features, cohort, patients)
+    return explained.select(STAY, "feature", "bin_no", "coefficient")

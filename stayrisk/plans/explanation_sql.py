@@ -55,13 +55,15 @@ QUALIFY reason_rank <= 10
 _WITH_SHAPLEY_VALUES = f"""
 {WITH_LEAF_TESTS},
 outcomes AS MATERIALIZED (
-    SELECT encounter_id, leaf_id, list_sort(list({{'feature': feature, 'holds': holds, 'fraction': fraction}})) AS players
+    SELECT encounter_id, leaf_id,
+           list_sort(list({{'feature': feature, 'holds': holds, 'fraction': fraction}})) AS players
     FROM tested WHERE feature IS NOT NULL GROUP BY ALL
 ),
 dividends AS (
     SELECT leaf_id, players, [p.feature FOR p, i IN players IF coalition >> (i - 1) & 1 = 1] AS members,
            list_product([if(p.feature IN members, p.holds::DOUBLE - p.fraction, p.fraction) FOR p IN players]) AS worth
-    FROM (SELECT *, unnest(range(1, 1 << len(players))) AS coalition FROM (SELECT DISTINCT leaf_id, players FROM outcomes))
+    FROM (SELECT *, unnest(range(1, 1 << len(players))) AS coalition
+          FROM (SELECT DISTINCT leaf_id, players FROM outcomes))
 ),
 shares AS (
     SELECT leaf_id, players, feature, sum(leaf_value * share) AS share
@@ -69,7 +71,8 @@ shares AS (
     JOIN leaves USING (leaf_id) GROUP BY ALL
 ),
 shapley_values AS (
-    SELECT encounter_id, feature, sum(share) AS contribution FROM outcomes JOIN shares USING (leaf_id, players) GROUP BY ALL
+    SELECT encounter_id, feature, sum(share) AS contribution
+    FROM outcomes JOIN shares USING (leaf_id, players) GROUP BY ALL
 )
 """
 

@@ -5,9 +5,10 @@ from itertools import combinations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stayrisk.columns import COUNTS, FEATURES, LABEL, OUTCOME, PATIENT, STAY
+from stayrisk.columns import COUNTS, DISPOSITION, FEATURES, LABEL, OUTCOME, PATIENT, STAY
 from stayrisk.functions.sql import derive, summarise
-from stayrisk.learning.structure import Clustering, with_principal_components
+from stayrisk.learning.clustering import Clustering
+from stayrisk.learning.projection import with_principal_components
 from stayrisk.operators import association, profiling, quantiles
 from stayrisk.operators.cleaning import with_label
 from stayrisk.operators.features import with_features, with_utilisation
@@ -38,7 +39,7 @@ def missing_vs_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def value_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts and shares of the delivered outcomes, genders and discharge codes."""
-    return profiling.value_shares(Inputs(spark, data_dir).typed_stays(), [OUTCOME, "gender", "discharge_disposition_id"])
+    return profiling.value_shares(Inputs(spark, data_dir).typed_stays(), [OUTCOME, "gender", DISPOSITION])
 
 
 def duplicate_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,7 +117,8 @@ def prior_inpatient_gradient(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def a1c_rate_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readmission with and without a long-run blood-sugar test, overall and in the commonest diagnosis groups."""
-    return profiling.rates_by_flag(_patients(spark, data_dir), "diag_1_group", "a1c_tested", ("not_measured", "measured"))
+    patients = _patients(spark, data_dir)
+    return profiling.rates_by_flag(patients, "diag_1_group", "a1c_tested", ("not_measured", "measured"))
 
 
 def diagnosis_group_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -52,7 +52,8 @@ def quarterly_drift_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The subgroup audit on each quarter's live scores, beside the same groups at test time."""
     inputs = Inputs(spark, data_dir)
     live = usable_scores(inputs.table("live_scores").dropna(subset="scored_at").drop(PATIENT, "logged_at"))
-    cases = derive(with_outcomes(live, inputs.table("encounters")), {"quarter_start": "trunc(date(scored_at), 'quarter')"})
+    dated = derive(live, {"quarter_start": "trunc(date(scored_at), 'quarter')"})
+    cases = with_outcomes(dated, inputs.table("encounters"))
     quarters, baseline = concurrently(spark, [
         lambda: checkpoint(fairness.subgroup_metrics(cases, SERVING_THRESHOLD, within=["quarter_start"])),
         lambda: subgroup_metrics(spark, data_dir),

@@ -14,7 +14,8 @@ from stayrisk.plans.inputs_sql import (
 
 
 def _subgroups(cases: str, period: str) -> str:
-    members = long_form(cases, ["race", "gender", "age_band", "payer_group"], "VARCHAR", f"{period} AS era, score, label")
+    attributes = ["race", "gender", "age_band", "payer_group"]
+    members = long_form(cases, attributes, "VARCHAR", f"{period} AS era, score, label")
     return f"""
     SELECT era, feature AS attribute, value AS group_name, count(*) AS n, avg(label) AS positive_rate,
            avg(score) AS mean_score, n >= 100 AND min(label) < max(label) AS reliable,

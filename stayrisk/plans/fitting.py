@@ -27,7 +27,9 @@ STACK_TREE_SCALE = 0.05
 SEARCH_TREE_SCALE = 0.01
 
 
-def _fit_and_score(spark: SparkSession, data_dir: str, name: str, output: str | None, tree_scale: float = 1.0) -> DataFrame:
+def _fit_and_score(
+    spark: SparkSession, data_dir: str, name: str, output: str | None, tree_scale: float = 1.0
+) -> DataFrame:
     patients = Inputs(spark, data_dir).modelling_table()
     model = Prepared.of(patients.where("NOT is_held_out")).fit(name, LEARNERS[name].resized(tree_scale))
     with publish(spark, output) as version:
@@ -140,7 +142,8 @@ def tune_hyperparameters(
 def imputer_ablation(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Compare three imputers as more validation values go missing. Also writes the AUCs side by side."""
     patients = Inputs(spark, data_dir).modelling_table()
-    ablation = checkpoint(experiments.imputer_ablation(patients.where("NOT is_held_out"), patients.where("split = 'val'")))
+    train, val = patients.where("NOT is_held_out"), patients.where("split = 'val'")
+    ablation = checkpoint(experiments.imputer_ablation(train, val))
     with publish(spark, output) as version:
         version.write_csv("auc_by_imputer", experiments.auc_by_imputer(ablation))
     return ablation

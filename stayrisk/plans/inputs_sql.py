@@ -30,7 +30,8 @@ def long_form(rows: str, names: Iterable[str], kind: str, keep: str = "encounter
 
 
 def average_rank(value: str, group: str) -> str:
-    return f"rank() OVER (PARTITION BY {group} ORDER BY {value}) + (count(*) OVER (PARTITION BY {group}, {value}) - 1) / 2"
+    ties = f"count(*) OVER (PARTITION BY {group}, {value})"
+    return f"rank() OVER (PARTITION BY {group} ORDER BY {value}) + ({ties} - 1) / 2"
 
 
 def defined_correlation(x: str, y: str) -> str:
@@ -74,7 +75,8 @@ def decoded(stays: str) -> str:
     ), 'Unknown') AS #_desc"""
     return f"""
     WITH code_lists AS MATERIALIZED ({CODE_LISTS})
-    SELECT * EXCLUDE (weight) REPLACE ({each("coalesce(#, 'Unknown') AS #", ["race", "payer_code", "medical_specialty"])}),
+    SELECT * EXCLUDE (weight)
+           REPLACE ({each("coalesce(#, 'Unknown') AS #", ["race", "payer_code", "medical_specialty"])}),
            {each(description, CODES)},
            (weight IS NOT NULL)::INTEGER AS weight_recorded,
            (coalesce(payer_code, 'Unknown') = 'Unknown')::INTEGER AS payer_unknown,

@@ -51,9 +51,10 @@ SELECT encounter_id, {each(f"coalesce(#, {_MODE}) AS #", FILLED_WITH_MODE)},
 FROM patients
 """
 
+_BOTH_FORMS = "max(clipped) FILTER (feature = '#') AS #_clipped, max(scaled) FILTER (feature = '#') AS #_scaled"
+
 CLIPPED_AND_SCALED_COUNTS = f"""
-SELECT encounter_id,
-       {each("max(clipped) FILTER (feature = '#') AS #_clipped, max(scaled) FILTER (feature = '#') AS #_scaled", COUNTS)}
+SELECT encounter_id, {each(_BOTH_FORMS, COUNTS)}
 FROM ({_clipped_and_scaled(_cells(with_split(FIRST_STAYS), COUNTS, "DOUBLE"))})
 GROUP BY encounter_id
 """

@@ -24,7 +24,9 @@ from stayrisk.sources.versions import publish
 REASONS_PER_PATIENT = 12
 
 
-def explain_trained_run(spark: SparkSession, data_dir: str, output: str | None = None, run: str | None = None) -> DataFrame:
+def explain_trained_run(
+    spark: SparkSession, data_dir: str, output: str | None = None, run: str | None = None
+) -> DataFrame:
     """Reload a training run's best ensemble and explain it on all of the run's test patients.
 
     ``run`` is the training job's output folder; without it, a fast run is trained first. A stack has no trees of
@@ -54,7 +56,8 @@ def explain_trained_run(spark: SparkSession, data_dir: str, output: str | None =
         models = {role: saved.name(role) for role in ("ensemble", "surrogate")}
         report.write_json("surrogate_fidelity", models | fidelity)
         report.write_csv("permutation_importance", shuffled)
-        report.write_json("rank_agreement", summaries.rank_agreement(importance, shuffled, FEATURES.names).first().asDict())
+        cross_check = summaries.rank_agreement(importance, shuffled, FEATURES.names)
+        report.write_json("rank_agreement", cross_check.first().asDict())
 
         sources = [(term, summaries.source_feature(term, FEATURES.names)) for term in surrogate.features]
         overview = (

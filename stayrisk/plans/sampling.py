@@ -21,7 +21,8 @@ def _training_labels(inputs: Inputs) -> DataFrame:
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the cohort 60/20/20 into train, validation and test, with the same readmission rate in each."""
-    assigned = splitting.stratified_split(checkpoint(Inputs(spark, data_dir).first_stays().select(STAY, PATIENT, LABEL)))
+    cohort = checkpoint(Inputs(spark, data_dir).first_stays().select(STAY, PATIENT, LABEL))
+    assigned = splitting.stratified_split(cohort)
     require_partition(assigned)
     return assigned
 
@@ -66,7 +67,8 @@ def sample_with_pins(spark: SparkSession, data_dir: str, size: int = 4000) -> Da
     """A random sample of patients for review that always starts with the case studies."""
     inputs = Inputs(spark, data_dir)
     studies = case_studies(inputs.cases("test", (SERVING_MODEL,)), SERVING_THRESHOLD).collect()
-    return splitting.sample_with_pins(checkpoint(inputs.first_stays().select(STAY)), [row[STAY] for row in studies], size)
+    cohort = checkpoint(inputs.first_stays().select(STAY))
+    return splitting.sample_with_pins(cohort, [row[STAY] for row in studies], size)
 
 
 def inject_missing_values(spark: SparkSession, data_dir: str) -> DataFrame:

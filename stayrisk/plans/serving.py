@@ -13,7 +13,7 @@ from stayrisk.operators.serving import record_features, score_and_route
 from stayrisk.operators.thresholds import CONFUSION, confusion_counts, with_decision_metrics
 from stayrisk.plans.ingestion import align_discharge_records
 from stayrisk.plans.inputs import Inputs
-from stayrisk.plans.saved_run import SavedRun
+from stayrisk.plans.saved_run import model_in_service
 from stayrisk.policy import BASELINE_MODEL, SERVING_MODEL, SERVING_THRESHOLD
 from stayrisk.runtime import checkpoint, concurrently, small_frame
 from stayrisk.sources.messages import unreadable_messages
@@ -24,20 +24,19 @@ VALIDATED_METRICS = (
 )
 
 
-def score_discharges(spark: SparkSession, data_dir: str, output: str | None = None, run: str | None = None) -> DataFrame:
+def score_discharges(
+    spark: SparkSession, data_dir: str, output: str | None = None, run: str | None = None
+) -> DataFrame:
     """Score discharge messages and route each to review, a follow-up call or routine discharge.
 
     Uses the saved linear model, or the best model and threshold of the training run whose output folder is
     ``run``. Writes the worklist, and the unreadable messages beside it.
     """
     inputs = Inputs(spark, data_dir)
-    if run:
-        saved = SavedRun.latest(spark, run)
-        model, threshold = saved.model("best"), saved.threshold("best")
-    else:
-        model, threshold = inputs.linear_model(), SERVING_THRESHOLD
+    model, threshold = model_in_service(inputs, run)
     features = record_features(align_discharge_records(spark, data_dir), inputs.codes())
-    worklist = score_and_route(features, model.score, threshold).select("message_id", STAY, PATIENT, "score", "decision")
+    routed = score_and_route(features, model.score, threshold)
+    worklist = routed.select("message_id", STAY, PATIENT, "score", "decision")
     unreadable = first_per_key(unreadable_messages(inputs.table("discharge_feed")), ["message_id"], [STAY])
     with publish(spark, output) as version:
         stored, _ = concurrently(spark, [
@@ -58,7 +57,8 @@ def score_tree_ensemble(spark: SparkSession, data_dir: str, output: str | None =
 
 def daily_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's ranked call list, within a capacity of one tenth of its discharges."""
-    dated = Inputs(spark, data_dir).table("live_scores").selectExpr(STAY, PATIENT, "score", "date(scored_at) AS call_date")
+    log = Inputs(spark, data_dir).table("live_scores")
+    dated = log.selectExpr(STAY, PATIENT, "score", "date(scored_at) AS call_date")
     return call_list(usable_scores(dated.dropna(subset="call_date")), "call_date").select(
         "call_date", "call_rank", "n_discharges", STAY, PATIENT, "score", "decision"
     )

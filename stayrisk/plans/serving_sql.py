@@ -3,7 +3,15 @@
 from stayrisk.columns import FEATURES
 from stayrisk.plans.evaluation_sql import CAPACITY_IMPACT_OF, DECISION_METRICS, RANKING_METRICS_OF
 from stayrisk.plans.ingestion_sql import ALIGNED_RECORDS
-from stayrisk.plans.inputs_sql import CASES, DECISION, FEATURE_TABLE, USABLE_LIVE_SCORES, featured, long_form, with_split
+from stayrisk.plans.inputs_sql import (
+    CASES,
+    DECISION,
+    FEATURE_TABLE,
+    USABLE_LIVE_SCORES,
+    featured,
+    long_form,
+    with_split,
+)
 from stayrisk.plans.serving import VALIDATED_METRICS
 
 

@@ -112,5 +112,6 @@ def unpack_deliveries(deliveries: DataFrame, raw: Folder) -> DataFrame:
         "'ok'",
     )
     return unpacked.selectExpr(
-        "delivery_id", "checksum_ok", f"{status} AS status", "n_rows", "n_columns", "n_patients", "n_early", "raw_folder"
+        "delivery_id", "checksum_ok", f"{status} AS status",
+        "n_rows", "n_columns", "n_patients", "n_early", "raw_folder"
     )

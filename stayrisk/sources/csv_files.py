@@ -20,7 +20,8 @@ def scan_csv(spark: SparkSession, paths: list[str], columns: tuple[str, ...] = S
     No cell is interpreted: an empty one is '', and 'None' or 'NA' stay text.
     """
     cells = spark.read.csv(paths, ", ".join(f"{name} string" for name in columns), header=True, escape='"')
-    return cells.selectExpr(*(f"coalesce({name}, '') AS {name}" for name in columns), "_metadata.file_path AS file_name")
+    texts = (f"coalesce({name}, '') AS {name}" for name in columns)
+    return cells.selectExpr(*texts, "_metadata.file_path AS file_name")
 
 
 def read_csv_folder(spark: SparkSession, path: str) -> DataFrame:

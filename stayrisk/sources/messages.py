@@ -8,7 +8,8 @@ from stayrisk.functions.sql import derive_once
 
 RECORD_FIELDS = tuple(name for name in STAY_COLUMNS if name not in (STAY, PATIENT, "weight", OUTCOME))
 
-_ENVELOPE = f"records array<struct<{', '.join(f'{name}: string' for name in RECORD_FIELDS)}>>, seal bigint, error string"
+_RECORD = ", ".join(f"{name}: string" for name in RECORD_FIELDS)
+_ENVELOPE = f"records array<struct<{_RECORD}>>, seal bigint, error string"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "error"}
 
 

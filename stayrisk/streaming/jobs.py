@@ -11,6 +11,7 @@ from stayrisk.operators.cleaning import drop_excluded, type_columns, with_label
 from stayrisk.operators.fairness import SENSITIVE
 from stayrisk.operators.serving import record_features, score_and_route
 from stayrisk.plans.inputs import Inputs
+from stayrisk.plans.saved_run import model_in_service
 from stayrisk.sources.keyed_table import KeyedTable
 from stayrisk.sources.messages import readable_records, unreadable_messages
 from stayrisk.sources.tables import stream_table
@@ -20,13 +21,17 @@ from stayrisk.streaming.upserts import drain
 MAX_LOGGING_DELAY = "48 hours"
 
 
-def stream_score_route(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_score_route(
+    spark: SparkSession, data_dir: str, output: str | None = None, run: str | None = None
+) -> DataFrame:
     """Score and route discharge messages as they arrive, keeping each stay's latest one on the worklist.
 
+    Uses the saved linear model, or the best model of the training run whose output folder is ``run``.
     Unreadable messages go to a table of their own and replace nothing. No message is too late.
     """
     inputs, folder = Inputs(spark, data_dir), output_folder(spark, output)
-    model, feed = inputs.linear_model(), stream_table(spark, data_dir, "discharge_feed")
+    model, threshold = model_in_service(inputs, run)
+    feed = stream_table(spark, data_dir, "discharge_feed")
     worklist = KeyedTable(
         folder / "worklist",
         f"{STAY} bigint, message_id bigint, {PATIENT} bigint, score double, decision string, received_at timestamp_ntz",
@@ -36,7 +41,8 @@ def stream_score_route(spark: SparkSession, data_dir: str, output: str | None =
     set_aside = KeyedTable(folder / "unreadable", feed.schema.toDDL(), key=["message_id"], order=[STAY])
 
     def route_batch(messages: DataFrame) -> None:
-        worklist.upsert(score_and_route(record_features(readable_records(messages), inputs.codes()), model.score))
+        features = record_features(readable_records(messages), inputs.codes())
+        worklist.upsert(score_and_route(features, model.score, threshold))
         set_aside.upsert(unreadable_messages(messages))
 
     drain(feed, folder, route_batch)
@@ -71,9 +77,14 @@ def stream_flag_rate(
     if max_disorder:
         scores = scores.withWatermark("day", max_disorder)
 
-    races = Inputs(spark, data_dir).table("encounters").selectExpr(STAY, f"{SENSITIVE['race']} AS race")
-    rows = scores.dropDuplicates([STAY, "day"]).join(races.dropDuplicates([STAY]), STAY, "left").fillna({"race": UNKNOWN})
-    counts = {"n": "count(*)", "n_flagged": f"count_if({flagged('score')})", "n_escalated": f"count_if({needs_review('score')})"}
+    stays = Inputs(spark, data_dir).table("encounters")
+    races = stays.selectExpr(STAY, f"{SENSITIVE['race']} AS race").dropDuplicates([STAY])
+    rows = scores.dropDuplicates([STAY, "day"]).join(races, STAY, "left").fillna({"race": UNKNOWN})
+    counts = {
+        "n": "count(*)",
+        "n_flagged": f"count_if({flagged('score')})",
+        "n_escalated": f"count_if({needs_review('score')})",
+    }
     windows = rows.groupBy(F.window("day", "7 days", "1 day"), "race").agg(*named(counts)).selectExpr(
         "date_from_unix_date(int(unix_seconds(window.start) div 86400)) AS window_start", "race", *counts
     )

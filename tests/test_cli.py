@@ -6,7 +6,9 @@ from tests.support import add_file, table_of
 
 
 def test_options_follow_the_jobs_signature():
-    arguments = cli.build_parser().parse_args(["train-full-run", "data", "--fast", "--tree-scale", "1", "--output", "o"])
+    arguments = cli.build_parser().parse_args(
+        ["train-full-run", "data", "--fast", "--tree-scale", "1", "--output", "o"]
+    )
     assert (arguments.fast, arguments.tree_scale, arguments.draws, arguments.output) == (True, 1.0, 20, "o")
 
 

@@ -87,7 +87,9 @@ def test_shared_bins_drop_repeated_edges_and_those_at_the_lowest_score(cases):
 def test_groups_need_a_hundred_cases_and_both_outcomes(cases):
     alternating = np.arange(100) % 2
     table = cases(
-        a=(alternating, alternating), b=(alternating, [0.9] * 40 + [0.1] * 60), c=(alternating[1:], [1] * 99), d=([0] * 200, [1] * 200)
+        a=(alternating, alternating), b=(
+            alternating, [0.9] * 40 + [0.1] * 60
+        ), c=(alternating[1:], [1] * 99), d=([0] * 200, [1] * 200)
     )
     groups = fairness.subgroup_metrics(table, 0.9, ["g"])
     assert rows_of(groups.select("group_name", "reliable", "selection_rate")) == [
@@ -98,7 +100,10 @@ def test_groups_need_a_hundred_cases_and_both_outcomes(cases):
 
 
 def test_weighted_vote_needs_every_model(frame):
-    votes = frame("encounter_id int, model string, score double", [(1, "a", 0.2), (1, "a", 0.2), (1, "b", 0.6), (2, "a", 0.3), (2, "b", -1)])
+    votes = frame(
+        "encounter_id int, model string, score double",
+        [(1, "a", 0.2), (1, "a", 0.2), (1, "b", 0.6), (2, "a", 0.3), (2, "b", -1)],
+    )
     assert rows_of(scores.soft_vote(votes, {"a": 3, "b": 1}, ["encounter_id"])) == [(1, pytest.approx(0.3))]
 
 
@@ -130,7 +135,9 @@ def test_bootstrap_of_recorded_scores_brackets_the_observed_gain(spark, messy_di
     assert result.ci_low < result.auc_a - result.auc_b < result.ci_high
 
 
-@pytest.mark.parametrize(("wins", "losses"), [(0, 0), (5, 4), (0, 7), (1, 9), (323, 317), (99, 180), (4000, 3500), (3, 900)])
+@pytest.mark.parametrize(
+    ("wins", "losses"), [(0, 0), (5, 4), (0, 7), (1, 9), (323, 317), (99, 180), (4000, 3500), (3, 900)]
+)
 def test_sign_test_is_exact(wins, losses):
     tail = Fraction(sum(math.comb(wins + losses, k) for k in range(min(wins, losses) + 1)), 2 ** (wins + losses))
     assert significance.two_sided_sign_test(wins, losses) == pytest.approx(float(min(1, 2 * tail)), rel=1e-11, abs=0)
@@ -152,7 +159,10 @@ def test_metrics_that_contradict_their_counts_are_caught():
 
 
 def test_comparison_and_audit_write_their_reports(spark, medium_dir, tmp_path):
-    best = evaluation.model_comparison(spark, medium_dir, str(tmp_path)).where("is_best AND regime = 'capacity'").first()
+    comparison = evaluation.model_comparison(spark, medium_dir, str(tmp_path))
+    best = comparison.where("is_best AND regime = 'capacity'").first()
     assert latest(spark, str(tmp_path)).read_json("threshold") == {"model": best.model, "threshold": best.threshold}
     failing = fairness_audit(spark, medium_dir, str(tmp_path)).where("NOT passes_four_fifths_rule").collect()
-    assert latest(spark, str(tmp_path)).read_json("failing_four_fifths_rule") == sorted(row.attribute for row in failing)
+    assert latest(spark, str(tmp_path)).read_json("failing_four_fifths_rule") == sorted(
+        row.attribute for row in failing
+    )

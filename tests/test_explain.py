@@ -29,7 +29,9 @@ POPULATION = np.array(list(product([0, 1, 2, 3, np.nan], [0, 1, 2, 2], [1, 2, np
 
 @pytest.fixture(scope="module")
 def population(spark):
-    rows = spark.createDataFrame(pa.table({"encounter_id": np.arange(len(POPULATION)), "inputs": as_vectors(POPULATION)}))
+    rows = spark.createDataFrame(
+        pa.table({"encounter_id": np.arange(len(POPULATION)), "inputs": as_vectors(POPULATION)})
+    )
     return MODEL.score(rows).select("encounter_id", "inputs", "score")
 
 
@@ -56,10 +58,13 @@ def matrix_of(result, column: str) -> np.ndarray:
 def test_tree_shapley_values_are_exact(population):
     def exact(row: np.ndarray) -> np.ndarray:
         def factor(branch: Branch, present: tuple[int, ...]) -> float:
-            return holds(branch, row, MODEL.features) if MODEL.features.index(branch.feature) in present else branch.fraction
+            is_present = MODEL.features.index(branch.feature) in present
+            return holds(branch, row, MODEL.features) if is_present else branch.fraction
 
         return shapley_by_orderings(
-            lambda present: sum(leaf.value * math.prod(factor(b, present) for b in leaf.path) for leaf in MODEL.leaves), 3
+            lambda present: sum(
+                leaf.value * math.prod(factor(b, present) for b in leaf.path) for leaf in MODEL.leaves
+            ), 3
         )
 
     found = matrix_of(shapley.tree_shapley(MODEL, population), "contribution")
@@ -70,12 +75,15 @@ def test_tree_shapley_values_add_up_on_a_long_path(frame):
     deep = LeafModel([Leaf(2.0, tuple(Branch(f"f{n}", 0, True, 0.5 + n / 20) for n in range(9)))])
     rows = frame("encounter_id int, inputs array<double>", [(0, [1.0] * 9), (1, [1.0] * 7 + [0.0, None])])
     explained = shapley.tree_shapley(deep, rows)
-    assert matrix_of(explained, "contribution").sum(axis=1) + explained.first().base_value == pytest.approx([2, 0], abs=1e-12)
+    log_odds = matrix_of(explained, "contribution").sum(axis=1) + explained.first().base_value
+    assert log_odds == pytest.approx([2, 0], abs=1e-12)
 
 
 def test_sampled_shapley_values_are_close_and_add_up(population):
     def exact(row: np.ndarray) -> np.ndarray:
-        return shapley_by_orderings(lambda present: scores_of(np.where(np.isin(range(3), present), row, POPULATION)).mean(), 3)
+        return shapley_by_orderings(
+            lambda present: scores_of(np.where(np.isin(range(3), present), row, POPULATION)).mean(), 3
+        )
 
     explained = shapley.sampled_shapley(MODEL.score, MODEL.features, population, population.where("encounter_id < 60"))
     found = matrix_of(explained, "contribution")
@@ -110,9 +118,8 @@ def test_both_permutation_methods_match_plain_shuffling(spark):
     rng = np.random.default_rng(0)
     strong, weak = rng.integers(0, 2, 3000).astype(float), rng.integers(0, 3, 3000).astype(float)
     labels = (rng.random(3000) < 0.1 + 0.4 * strong + 0.1 * weak).astype(np.int32)
-    table = spark.createDataFrame(
-        pa.table({"encounter_id": np.arange(3000), "label": labels, "strong": strong, "weak": weak, "flat": np.ones(3000), "idle": weak})
-    )
+    columns = {"strong": strong, "weak": weak, "flat": np.ones(3000), "idle": weak}
+    table = spark.createDataFrame(pa.table({"encounter_id": np.arange(3000), "label": labels, **columns}))
     effects = {"strong": "0.7D * strong", "weak": "0.1D * weak", "flat": "0.3D * flat"}
     features = [*effects, "idle"]
 
@@ -132,7 +139,8 @@ def test_both_permutation_methods_match_plain_shuffling(spark):
         assert list(found) == features and found["weak"].baseline_auc == pytest.approx(baseline, abs=1e-12)
         assert found["flat"][2:] == found["idle"][2:] == (0, 0)
         for name, drop in drops.items():
-            assert found[name].auc_drop == pytest.approx(drop, abs=0.3 / np.sqrt(labels.sum())) and found[name].drop_std > 0
+            assert found[name].auc_drop == pytest.approx(drop, abs=0.3 / np.sqrt(labels.sum()))
+            assert found[name].drop_std > 0
     assert permutation.additive_permutation_importance(scorer(table.where("label = 0")), effects, features).isEmpty()
 
 

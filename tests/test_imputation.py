@@ -38,10 +38,12 @@ def chained_by_rows(matrix: np.ndarray, trains: np.ndarray) -> np.ndarray:
 
 def test_exact_search_with_gaps_copies_small_cells_and_shards(spark, as_if_large):
     rng = np.random.default_rng(0)
-    points, queries = rng.poisson([3, 40, 15, 1], (1500, 4)).astype(float), rng.poisson([3, 40, 15, 1], (300, 4)).astype(float)
+    points = rng.poisson([3, 40, 15, 1], (1500, 4)).astype(float)
+    queries = rng.poisson([3, 40, 15, 1], (300, 4)).astype(float)
     points[rng.random(points.shape) < 0.05] = queries[rng.random(queries.shape) < 0.3] = np.nan
     points[:500], queries[:100], queries[-1], queries[-2] = [3, 40, 15, 1], [3, 40, np.nan, 1], np.nan, 1e6
-    found = NeighbourIndex(vectors(spark, points), 5, cell_rows=32, shard_rows=20).exact(vectors(spark, queries)).toPandas()
+    index = NeighbourIndex(vectors(spark, points), 5, cell_rows=32, shard_rows=20)
+    found = index.exact(vectors(spark, queries)).toPandas()
 
     expected = {}
     for number, query in enumerate(queries):
@@ -66,7 +68,9 @@ def test_nearest_imputer_without_donors_falls_back_to_the_mean(frame):
     train = frame(schema, [(1, 1, 10, None), (2, 3, 20, None), (3, None, 60, None)])
     rows = frame(schema, [(7, 1, None, 5), (8, None, None, None), (9, 1, 2, 3)])
     imputer = NearestImputer.fit(train, ["a", "b", "never"])
-    assert rows_of(imputer.filled_cells(rows)) == [(7, "b", [1, 2], 15), (8, "a", [], 2), (8, "b", [], 30), (8, "never", [], None)]
+    assert rows_of(imputer.filled_cells(rows)) == [
+        (7, "b", [1, 2], 15), (8, "a", [], 2), (8, "b", [], 30), (8, "never", [], None)
+    ]
     assert rows_of(imputer.fill(rows)) == [(7, 1, 15, 5), (8, 2, 30, None), (9, 1, 2, 3)]
     assert rows_of(NearestImputer.fit(train.limit(0), ["a", "b"]).filled_cells(train)) == [(3, "a", [], None)]
 
@@ -98,19 +102,25 @@ def test_chained_regression_takes_the_least_slopes_among_collinear_columns(spark
     a = rng.integers(0, 20, 60).astype(float)
     matrix = np.column_stack([a, 3 * a, np.full(60, 0.1), a + rng.integers(0, 5, 60)])
     matrix[::7, 3], matrix[-2], matrix[-1] = np.nan, [4, 0, 9, np.nan], np.nan
-    table = spark.createDataFrame(pa.table([np.arange(60), *(pa.array(c, from_pandas=True) for c in matrix.T)], list("iabcd")))
+    table = spark.createDataFrame(
+        pa.table([np.arange(60), *(pa.array(c, from_pandas=True) for c in matrix.T)], list("iabcd"))
+    )
     filled = ChainedImputer.fit(table.where("i < 50"), list("abcd")).fill(table)
     np.testing.assert_allclose(np.array(rows_of(filled))[:, 1:], chained_by_rows(matrix, np.arange(60) < 50), atol=1e-8)
 
 
 def test_median_averages_the_middle_pair_and_mode_prefers_the_smallest(frame):
-    table = frame("x int, s string, never int", [(1, "b", None), (2, "b", None), (3, "B", None), (9, "B", None), (None, None, None)])
+    table = frame(
+        "x int, s string, never int",
+        [(1, "b", None), (2, "b", None), (3, "B", None), (9, "B", None), (None, None, None)],
+    )
     filled = ModeImputer.fit(table, ["s"]).fill(MedianImputer.fit(table, ["x", "never"]).fill(table))
     assert tuple(filled.collect()[-1]) == (2.5, "B", None)
 
 
 def test_synthetic_patients_lie_between_near_minority_patients(spark, small_dir):
-    matrix = preparation.prepare_training_matrix(spark, small_dir).where("split = 'train'").toArrow().sort_by("encounter_id")
+    encoded = preparation.prepare_training_matrix(spark, small_dir)
+    matrix = encoded.where("split = 'train'").toArrow().sort_by("encounter_id")
     is_positive = matrix["label"].to_numpy() == 1
     ids, minority = matrix["encounter_id"].to_numpy()[is_positive], as_matrix(matrix["features"])[is_positive]
     made = preparation.oversample_minority(spark, small_dir).toArrow().sort_by("synthetic_no")
@@ -127,6 +137,8 @@ def test_synthetic_patients_lie_between_near_minority_patients(spark, small_dir)
 
 @pytest.mark.parametrize(("few", "made"), [(5, 0), (6, 28), (20, 0)])
 def test_oversampling_needs_six_rows_and_copes_with_identical_ones(frame, few, made):
-    train = frame("encounter_id bigint, label int, features array<double>", [(n, int(n >= few), [1.0, 2.0]) for n in range(40)])
+    train = frame(
+        "encounter_id bigint, label int, features array<double>", [(n, int(n >= few), [1.0, 2.0]) for n in range(40)]
+    )
     rows = synthetic_minority(train).collect()
     assert len(rows) == made and all(row.label == 0 and row.base_id != row.neighbour_id for row in rows)

@@ -83,7 +83,9 @@ def test_every_learner_ranks_held_out_patients_nearly_as_well_as_the_baseline(mo
     aucs = {name: pairwise_auc(scores.label, scores[name]) for name in models}
     assert all(max(0.55, aucs["logistic"] - 0.08) < auc < 0.85 for auc in aucs.values()), aucs
     assert scores.decision_tree.nunique() <= 64
-    assert all(tree.numNodes < 2 * 31 for tree in models["boosted_leafwise"].members["boosted_leafwise"].spark_model.trees)
+    assert all(
+        tree.numNodes < 2 * 31 for tree in models["boosted_leafwise"].members["boosted_leafwise"].spark_model.trees
+    )
 
 
 def test_a_saved_boosted_model_scores_alike_as_a_table_of_leaves(spark, models, patients, tmp_path):

@@ -43,6 +43,8 @@ def test_a_salted_lookup_spreads_a_hot_key_and_keeps_every_row(spark, as_if_larg
     rows = spark.range(6000).selectExpr("id", "IF(id < 5000, 0, nullif(id, 5001)) AS k")
     table = spark.range(0, 6000, 2).selectExpr("id AS k", "-id AS found")
     joined = salted_lookup(rows, table, "k", "id")
-    assert sorted(joined.collect(), key=lambda r: r.id) == sorted(rows.join(table, "k", "left").collect(), key=lambda r: r.id)
+    assert sorted(joined.collect(), key=lambda r: r.id) == sorted(
+        rows.join(table, "k", "left").collect(), key=lambda r: r.id
+    )
     loads = joined.groupBy(F.spark_partition_id()).agg(F.count("found").alias("n")).collect()
     assert max(row.n for row in loads) < 2000

@@ -44,8 +44,11 @@ def test_exclusions_come_before_the_choice_of_the_first_stay(stays):
     )
     assert rows_of(cleaning.first_eligible_stays(raw).select("encounter_id", "label")) == [(2, 1), (5, 0)]
     audit = cleaning.audit_cleaning(cleaning.type_columns(raw))
-    assert rows_of(audit.select("step_no", "rows_after", "pct_dropped")) == [(1, 6, 0), (2, 5, 16.67), (3, 4, 20), (4, 2, 50)]
-    assert rows_of(cleaning.audit_cleaning(cleaning.type_columns(stays())).select("rows_after", "pct_dropped")) == [(0, 0)] * 4
+    assert rows_of(audit.select("step_no", "rows_after", "pct_dropped")) == [
+        (1, 6, 0), (2, 5, 16.67), (3, 4, 20), (4, 2, 50)
+    ]
+    empty_audit = cleaning.audit_cleaning(cleaning.type_columns(stays()))
+    assert rows_of(empty_audit.select("rows_after", "pct_dropped")) == [(0, 0)] * 4
 
 
 @pytest.mark.parametrize("max_inline", [0, 100])
@@ -63,7 +66,8 @@ def test_diagnosis_chapters(stays, integer_part, between_ranges):
         **dict.fromkeys(["0", "789", "1000", "V57", "e885", "-5", "1e2", "NaN", "9" * 400], "Other"),
     }
     typed = cleaning.type_columns(stays(*(stay(n, diag_1=code) for n, code in enumerate(expected))))
-    assert [row.diag_1_group for row in features.with_diagnoses(typed, integer_part).collect()] == list(expected.values())
+    grouped = features.with_diagnoses(typed, integer_part)
+    assert [row.diag_1_group for row in grouped.collect()] == list(expected.values())
 
 
 def test_a_sparse_record_still_gets_every_feature(frame):

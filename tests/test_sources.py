@@ -52,7 +52,9 @@ def test_csv_keeps_text_intact_and_sets_bad_input_aside(frame):
         (5, "a,b"),
     ])
     delivery = CsvDelivery(files, ("a", "b"))
-    assert set(rows_of(delivery.records())) == {(1, 'x, "y"', " é "), (1, "", ""), (1, "a", "b"), (2, '5" scar', long_note)}
+    assert set(rows_of(delivery.records())) == {
+        (1, 'x, "y"', " é "), (1, "", ""), (1, "a", "b"), (2, '5" scar', long_note)
+    }
     assert rows_of(delivery.rejects().drop("line")) == [
         (1, 6, "wrong_field_count"), (1, 7, "wrong_field_count"), (1, 8, "unclosed_quote"),
         (3, None, "wrong_header"), (4, None, "empty_file"),
@@ -75,7 +77,9 @@ def test_only_one_complete_json_object_is_readable(frame):
         "{'race': 'a'}", '{"race": NaN}', '{"race": 01}', '{"race": "a",}', '{}], "seal": 1}',
     ]
     messages = frame("message_id int, record_json string", enumerate(valid + invalid))
-    assert rows_of(readable_records(messages).select("message_id", "race")) == [(0, "b"), (1, "7"), (2, "[true]"), (3, None)]
+    assert rows_of(readable_records(messages).select("message_id", "race")) == [
+        (0, "b"), (1, "7"), (2, "[true]"), (3, None)
+    ]
     assert [text for _, text in rows_of(unreadable_messages(messages))] == invalid
 
 
@@ -91,7 +95,9 @@ def test_archives_are_verified_unpacked_and_checked(spark, tmp_path):
         (7, None, "abc", 3),
     ]
     names = ("delivery_id", "zip_bytes", "pinned_sha256", "announced_rows")
-    add_file(tmp_path, "zip_deliveries", table_of("zip_deliveries", [dict(zip(names, d, strict=True)) for d in deliveries]))
+    add_file(
+        tmp_path, "zip_deliveries", table_of("zip_deliveries", [dict(zip(names, d, strict=True)) for d in deliveries])
+    )
     output = tmp_path / "out put"
     expected = [
         (1, True, "ok", 3, 50, 2, 1),
@@ -116,14 +122,18 @@ def test_archives_are_verified_unpacked_and_checked(spark, tmp_path):
 def test_archives_from_files_and_a_manifest(spark, tmp_path):
     (tmp_path / "in").mkdir()
     (tmp_path / "in" / "a.zip").write_bytes(zipped({"encounters.csv": THREE_STAYS}))
-    (tmp_path / "manifest.csv").write_text("delivery_id,file_name,pinned_sha256,announced_rows\n1,a.zip,,3\n2,lost.zip,,3\n")
+    (tmp_path / "manifest.csv").write_text(
+        "delivery_id,file_name,pinned_sha256,announced_rows\n1,a.zip,,3\n2,lost.zip,,3\n"
+    )
     report = ingest_archives(spark, str(tmp_path / "in"), manifest=str(tmp_path / "manifest.csv"))
     assert rows_of(report.select("delivery_id", "status")) == [(1, "ok"), (2, "unreadable")]
 
 
 def test_stays_of_accepted_archives_load_with_the_counts_reported(spark, medium_dir):
     accepted = ingest_archives(spark, medium_dir).where("status = 'ok'").select("delivery_id", "n_rows", "n_early")
-    loaded = load_archived_stays(spark, medium_dir).selectExpr("delivery_id", "1 AS n", "int(readmitted <=> '<30') AS early")
+    loaded = load_archived_stays(spark, medium_dir).selectExpr(
+        "delivery_id", "1 AS n", "int(readmitted <=> '<30') AS early"
+    )
     assert rows_of(loaded.groupBy("delivery_id").sum("n", "early")) == rows_of(accepted)
 
 

@@ -36,7 +36,9 @@ def test_a_lottery_stays_exact_when_it_needs_several_passes(spark):
     }
 
 
-@pytest.mark.parametrize(("n", "positives", "sizes"), [(0, 0, {}), (1, 1, {"test": 1}), (7, 0, {"test": 2, "val": 2, "train": 3})])
+@pytest.mark.parametrize(
+    ("n", "positives", "sizes"), [(0, 0, {}), (1, 1, {"test": 1}), (7, 0, {"test": 2, "val": 2, "train": 3})]
+)
 def test_splitting_tiny_cohorts(spark, n, positives, sizes):
     assert Counter(row.split for row in splitting.stratified_split(patients(spark, n, positives)).collect()) == sizes
 
@@ -50,16 +52,21 @@ def test_folds_are_even_overall_and_per_label(spark):
 
 def test_a_patient_in_two_splits_is_caught(frame):
     with pytest.raises(CheckFailed, match="2 patients"):
-        require_partition(frame("patient_nbr int, split string", [(1, "val"), (1, "test"), (2, None), (3, "val"), (3, "val")]))
+        require_partition(
+            frame("patient_nbr int, split string", [(1, "val"), (1, "test"), (2, None), (3, "val"), (3, "val")])
+        )
 
 
 def test_cohort_split_and_folds_cover_their_patients(spark, messy_dir):
     inputs = Inputs(spark, messy_dir)
     cohort = inputs.with_split(inputs.first_stays()).select("encounter_id", "is_held_out").collect()
-    split, folds = sampling.stratified_split(spark, messy_dir).collect(), sampling.stratified_folds(spark, messy_dir).collect()
+    split = sampling.stratified_split(spark, messy_dir).collect()
+    folds = sampling.stratified_folds(spark, messy_dir).collect()
     assert sorted(row.encounter_id for row in split) == sorted(row.encounter_id for row in cohort)
     assert sum(row.split == "test" for row in split) == math.ceil(len(cohort) / 5)
-    assert sorted(row.encounter_id for row in folds) == sorted(row.encounter_id for row in cohort if not row.is_held_out)
+    assert sorted(row.encounter_id for row in folds) == sorted(
+        row.encounter_id for row in cohort if not row.is_held_out
+    )
 
 
 def test_group_split_keeps_each_patient_on_one_side(spark, messy_dir):

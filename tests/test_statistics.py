@@ -21,8 +21,12 @@ def any_layout(request):
 def test_running_totals_cross_block_boundaries(frame, any_layout):
     rng = np.random.default_rng(0)
     groups = rng.choice(np.array(["hot", "cold", None]), 900, p=[0.8, 0.1, 0.1])
-    rows = list(zip(range(900), groups, rng.integers(0, 3, 900).tolist(), rng.integers(-5, 9, 900).tolist(), strict=True))
-    summed = ordering.running_totals(frame("id int, g string, tie int, w int", rows), ["g"], [F.desc("tie"), "id"], ["w"])
+    rows = list(
+        zip(range(900), groups, rng.integers(0, 3, 900).tolist(), rng.integers(-5, 9, 900).tolist(), strict=True)
+    )
+    summed = ordering.running_totals(
+        frame("id int, g string, tie int, w int", rows), ["g"], [F.desc("tie"), "id"], ["w"]
+    )
     expected = [
         (
             row[0],
@@ -92,7 +96,9 @@ def test_estimated_cardinalities_are_close(spark, medium_dir):
 
 
 def test_estimated_cardinalities_ignore_copies_order_and_layout(spark):
-    table = spark.range(0, 50_000, numPartitions=1).selectExpr("id", "id % 1600 AS few", "id % 5000 AS more", "'' AS blank")
+    table = spark.range(0, 50_000, numPartitions=1).selectExpr(
+        "id", "id % 1600 AS few", "id % 5000 AS more", "'' AS blank"
+    )
     layouts = [table, table.sortWithinPartitions(F.desc("id")), table.union(table.limit(999)).repartition(7)]
     first, *others = (rows_of(profiling.estimated_cardinalities(layout).drop("n_filled")) for layout in layouts)
     assert others == [first, first] and first[0] == ("blank", 1)

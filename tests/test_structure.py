@@ -2,7 +2,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from stayrisk.learning.structure import Clustering
+from stayrisk.learning.clustering import Clustering
 from stayrisk.operators.matrices import squared_distances
 from stayrisk.plans import exploration
 from stayrisk.plans.inputs import Inputs
@@ -20,7 +20,9 @@ def points(cohort) -> np.ndarray:
 
 
 def distances_to_means(points: np.ndarray, members: np.ndarray) -> np.ndarray:
-    return squared_distances(points, np.array([points[members == cluster].mean(axis=0) for cluster in np.unique(members)]))
+    return squared_distances(
+        points, np.array([points[members == cluster].mean(axis=0) for cluster in np.unique(members)])
+    )
 
 
 def best_plain_k_means(points: np.ndarray, k: int) -> np.ndarray:
@@ -36,18 +38,21 @@ def best_plain_k_means(points: np.ndarray, k: int) -> np.ndarray:
 def silhouette(points: np.ndarray, members: np.ndarray) -> float:
     is_member = members[:, None] == np.unique(members)
     sums, sizes = np.sqrt(squared_distances(points, points)) @ is_member, is_member.sum(axis=0)
-    within, between = sums[is_member] / np.maximum(sizes[members] - 1, 1), np.where(is_member, np.inf, sums / sizes).min(axis=1)
+    within = sums[is_member] / np.maximum(sizes[members] - 1, 1)
+    between = np.where(is_member, np.inf, sums / sizes).min(axis=1)
     return np.where(sizes[members] > 1, (between - within) / np.maximum(within, between), 0).mean()
 
 
 def test_clusters_are_as_good_as_plain_k_means_and_match_their_profile(spark, small_dir, cohort, points):
     found = exploration.cluster_patients(spark, small_dir).toPandas().sort_values("encounter_id")
     members, k = found.cluster_no.to_numpy(), found.k.iloc[0]
-    distances, rivals = distances_to_means(points, members), {size: best_plain_k_means(points, size) for size in range(2, 7)}
+    distances = distances_to_means(points, members)
+    rivals = {size: best_plain_k_means(points, size) for size in range(2, 7)}
 
     assert sorted(set(members)) == list(range(k))
     assert (distances.argmin(axis=1) == members).mean() >= 0.98
-    assert distances[np.arange(len(points)), members].sum() <= 1.05 * distances_to_means(points, rivals[k]).min(axis=1).sum()
+    cost = distances[np.arange(len(points)), members].sum()
+    assert cost <= 1.05 * distances_to_means(points, rivals[k]).min(axis=1).sum()
     assert found.silhouette.iloc[0] == pytest.approx(silhouette(points, members), abs=0.001)
     assert found.silhouette.iloc[0] >= max(silhouette(points, rival) for rival in rivals.values()) - 0.05
 
@@ -55,7 +60,9 @@ def test_clusters_are_as_good_as_plain_k_means_and_match_their_profile(spark, sm
     assert list(tried.index) == list(rivals) and tried.silhouette.idxmax() == tried.is_chosen.idxmax() == k
 
     profile = exploration.cluster_profile(spark, small_dir).toPandas().sort_values("cluster_no")
-    expected = cohort.groupby(members).agg(n=("label", "size"), readmit_rate=("label", "mean"), mean_age=("age_midpoint", "mean"))
+    expected = cohort.groupby(members).agg(
+        n=("label", "size"), readmit_rate=("label", "mean"), mean_age=("age_midpoint", "mean")
+    )
     np.testing.assert_allclose(profile[list(expected)], expected)
 
 

@@ -12,6 +12,7 @@ from stayrisk.plans.serving import score_discharges
 from stayrisk.plans.training import train_full_run
 from stayrisk.sources.folders import Folder
 from stayrisk.sources.versions import latest
+from stayrisk.streaming.jobs import stream_score_route
 from tests.support import pairwise_auc
 
 
@@ -77,6 +78,8 @@ def test_the_experiments_keep_their_laws(run):
 def test_the_run_serves_discharges_at_its_own_threshold(spark, small_dir, output, run):
     worklist = score_discharges(spark, small_dir, run=output).where("decision != 'ESCALATE'").toPandas()
     assert len(worklist) and ((worklist.decision == "FLAG") == (worklist.score >= run.threshold("best"))).all()
+    streamed = stream_score_route(spark, small_dir, run=output).where("decision != 'ESCALATE'").toPandas()
+    assert 0 < len(streamed) == len(streamed.merge(worklist))
 
 
 def test_the_run_is_explained(spark, small_dir, output, run, results, tmp_path):

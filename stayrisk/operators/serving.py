@@ -10,16 +10,27 @@ from stayrisk.functions.sql import derive
 from stayrisk.operators.cleaning import align_columns, decode_codes, mark_gaps, type_columns
 from stayrisk.operators.features import with_features
 from stayrisk.policy import SERVING_THRESHOLD
+from stayrisk.runtime import checkpoint
+from stayrisk.sources.messages import parse_messages
 
 
 def record_features(records: DataFrame, codes: DataFrame) -> DataFrame:
     """Features of raw records by the rules of the training data. Absent fields are null, and no record is excluded."""
     complete = align_columns(records, {**dict.fromkeys(STAY_COLUMNS, "string"), **dict(records.dtypes)})
-    return with_features(mark_gaps(decode_codes(type_columns(complete), codes)))
+    return with_features(mark_gaps(decode_codes(type_columns(complete, STAY_COLUMNS), codes)))
 
 
-def score_and_route(
-    features: DataFrame, scorer: Callable[[DataFrame], DataFrame], threshold: float = SERVING_THRESHOLD
-) -> DataFrame:
-    """Add ``score`` and the ``decision`` that follows from it."""
-    return derive(scorer(features), {"decision": route("score", threshold)})
+def route_messages(
+    messages: DataFrame,
+    codes: DataFrame,
+    scorer: Callable[[DataFrame], DataFrame],
+    threshold: float = SERVING_THRESHOLD,
+) -> tuple[DataFrame, DataFrame]:
+    """The readable messages with ``score`` and ``decision`` in place of their JSON, and the others unchanged.
+
+    Each message is parsed once, and copies are kept.
+    """
+    scored = scorer(record_features(parse_messages(messages), codes))
+    stored = checkpoint(scored.select(*messages.columns, "is_readable", "score"))
+    routed = derive(stored.where("is_readable"), {"decision": route("score", threshold)})
+    return routed.drop("is_readable", "record_json"), stored.where("NOT is_readable").select(*messages.columns)

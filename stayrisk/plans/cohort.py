@@ -9,7 +9,7 @@ from stayrisk.operators import cleaning, profiling
 from stayrisk.operators.ordering import first_per_key
 from stayrisk.plans.inputs import Inputs
 from stayrisk.runtime import concurrently, materialise, small_frame
-from stayrisk.sources.csv_files import CsvDelivery
+from stayrisk.sources.csv_files import accepted_lines, parse_csv_files
 from stayrisk.sources.keyed_table import KeyedTable
 from stayrisk.sources.versions import output_folder, publish
 
@@ -68,8 +68,8 @@ def merge_files_into_cohort(spark: SparkSession, data_dir: str, output: str | No
         table.upsert(first_stays)
     before = table.read().selectExpr(PATIENT, f"{STAY} AS stored_id")
 
-    delivered = cleaning.type_columns(CsvDelivery(inputs.table("csv_files")).records()).dropna(subset=[STAY, PATIENT])
-    eligible = cleaning.with_label(cleaning.drop_excluded(delivered))
+    delivered = cleaning.type_columns(accepted_lines(parse_csv_files(inputs.table("csv_files"))))
+    eligible = cleaning.with_label(cleaning.drop_excluded(delivered.dropna(subset=[STAY, PATIENT])))
     earliest = first_per_key(eligible, [PATIENT], [STAY, F.desc(LABEL), F.xxhash64(*STAY_COLUMNS)])
     table.upsert(earliest.join(before, PATIENT, "left").where(f"stored_id IS NULL OR {STAY} < stored_id"))
 

@@ -9,7 +9,7 @@ from stayrisk.operators.ordering import first_per_key
 from stayrisk.plans.inputs import Inputs
 from stayrisk.sources.archives import CODE_FILE, DATA_FILE, read_archive_folder, unpack_deliveries
 from stayrisk.sources.code_lists import read_code_file
-from stayrisk.sources.csv_files import CsvDelivery, read_csv_folder, scan_csv
+from stayrisk.sources.csv_files import accepted_lines, parse_csv_files, read_csv_folder, scan_csv
 from stayrisk.sources.folders import Folder
 from stayrisk.sources.messages import readable_records
 from stayrisk.sources.versions import complete_versions, new_version, output_folder, publish
@@ -56,13 +56,13 @@ def load_encounter_files(
 ) -> DataFrame:
     """Load delivered CSV files into a typed table of stays, setting rejected files and lines aside.
 
-    With ``loose_files``, ``data_dir`` is a folder of CSV files rather than of the input tables.
+    One pass writes the stays to ``stays/status=accepted`` and the rejects to a sibling folder per fault. With
+    ``loose_files``, ``data_dir`` is a folder of CSV files rather than of the input tables.
     """
     files = read_csv_folder(spark, data_dir) if loose_files else Inputs(spark, data_dir).table("csv_files")
-    delivery = CsvDelivery(files)
     with publish(spark, output) as version:
-        version.write_table("rejects", delivery.rejects())
-        return version.write_table("stays", type_columns(delivery.records()))
+        typed = type_columns(parse_csv_files(files), STAY_COLUMNS)
+        return accepted_lines(version.write_table("stays", typed, partition_by="status"))
 
 
 def import_extract(spark: SparkSession, data_dir: str, stays: str = DATA_FILE, codes: str = CODE_FILE) -> DataFrame:

@@ -6,17 +6,14 @@ from stayrisk.columns import LABEL, PATIENT, STAY, require_no_leaking_inputs
 from stayrisk.functions.decisions import route
 from stayrisk.functions.sql import derive, literal, summarise
 from stayrisk.operators import checks
-from stayrisk.operators.ordering import first_per_key
 from stayrisk.operators.ranking import capacity_metrics
 from stayrisk.operators.scores import call_list, usable_scores
-from stayrisk.operators.serving import record_features, score_and_route
+from stayrisk.operators.serving import route_messages
 from stayrisk.operators.thresholds import CONFUSION, confusion_counts, with_decision_metrics
-from stayrisk.plans.ingestion import align_discharge_records
 from stayrisk.plans.inputs import Inputs
 from stayrisk.plans.saved_run import model_in_service
 from stayrisk.policy import BASELINE_MODEL, SERVING_MODEL, SERVING_THRESHOLD
 from stayrisk.runtime import checkpoint, concurrently, small_frame
-from stayrisk.sources.messages import unreadable_messages
 from stayrisk.sources.versions import publish
 
 VALIDATED_METRICS = (
@@ -34,16 +31,11 @@ def score_discharges(
     """
     inputs = Inputs(spark, data_dir)
     model, threshold = model_in_service(inputs, run)
-    features = record_features(align_discharge_records(spark, data_dir), inputs.codes())
-    routed = score_and_route(features, model.score, threshold)
+    routed, unreadable = route_messages(inputs.table("discharge_feed"), inputs.codes(), model.score, threshold)
     worklist = routed.select("message_id", STAY, PATIENT, "score", "decision")
-    unreadable = first_per_key(unreadable_messages(inputs.table("discharge_feed")), ["message_id"], [STAY])
     with publish(spark, output) as version:
-        stored, _ = concurrently(spark, [
-            lambda: version.write_table("worklist", worklist),
-            lambda: version.write_table("unreadable", unreadable),
-        ])
-    return stored
+        version.write_table("unreadable", unreadable.distinct())
+        return version.write_table("worklist", worklist.distinct())
 
 
 def score_tree_ensemble(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -1,6 +1,6 @@
 """Delivered CSV files of stays. A bad file or line is set aside with its reason and never stops a load."""
 
-from dataclasses import dataclass
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,9 +12,10 @@ _CELL = r'(?:"(?:[^"]++|"")*+"|(?!")[^,]*+)'
 _WELL_FORMED = literal(rf"\A{_CELL}(?:,{_CELL})*+\z")
 _CELL_AND_COMMA = literal(f"({_CELL}),")
 _LINE_BREAK = literal(r"\r?\n")
+_IS_ACCEPTED = "(status = 'accepted')"
 
 
-def scan_csv(spark: SparkSession, paths: list[str], columns: tuple[str, ...] = STAY_COLUMNS) -> DataFrame:
+def scan_csv(spark: SparkSession, paths: list[str], columns: Sequence[str] = STAY_COLUMNS) -> DataFrame:
     """Trusted CSV files of any size, split across tasks, as text columns taken by position, plus ``file_name``.
 
     No cell is interpreted: an empty one is '', and 'None' or 'NA' stay text.
@@ -32,52 +33,53 @@ def read_csv_folder(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-@dataclass(frozen=True)
-class CsvDelivery:
-    """Files with one record per line, checked against the expected ``columns``."""
-
-    files: DataFrame
-    columns: tuple[str, ...] = STAY_COLUMNS
-
-    def records(self) -> DataFrame:
-        """``file_id`` and the cells of every accepted line, as text exactly as delivered."""
-        cells = (f"cells[{position}] AS {name}" for position, name in enumerate(self.columns))
-        return self._lines().where("reason IS NULL").selectExpr("file_id", *cells)
-
-    def rejects(self) -> DataFrame:
-        """(file_id, line_no, line, reason) of what was refused; a refused file has no line."""
-        files = self.files.where(f"NOT {self._has_header}").selectExpr(
-            "file_id", "IF(coalesce(csv_text, '') = '', 'empty_file', 'wrong_header') AS reason"
-        )
-        lines = self._lines().where("reason IS NOT NULL").select("file_id", "line_no", "line", "reason")
-        return lines.unionByName(files, allowMissingColumns=True)
-
-    @property
-    def _header(self) -> str:
-        names = ",".join(f'(?:{name}|"{name}")' for name in self.columns)
-        return literal(rf"\A((?:\r?\n)*+){names}(?=\r?\n|\z)")
-
-    @property
-    def _has_header(self) -> str:
-        return f"coalesce(csv_text RLIKE {self._header}, false)"
-
-    def _lines(self) -> DataFrame:
-        body = f"regexp_replace(csv_text, {self._header}, '$1')"
-        lines = (
-            self.files.where(self._has_header)
-            .selectExpr("file_id", f"posexplode(split({body}, {_LINE_BREAK})) AS (line_no, line)")
-            .where("line != ''")
-        )
-        unquote = """IF(startswith(cell, '"'), replace(substring(cell, 2, length(cell) - 2), '""', '"'), cell)"""
-        cells = case([
-            ("""NOT contains(line, '"')""", "split(line, ',')"),
-            (
-                f"line RLIKE {_WELL_FORMED}",
-                f"transform(regexp_extract_all(line || ',', {_CELL_AND_COMMA}), cell -> {unquote})",
-            ),
-        ])
-        reason = case([
+def parse_csv_files(files: DataFrame, columns: Sequence[str] = STAY_COLUMNS) -> DataFrame:
+    """Check (file_id, csv_text) rows against the expected ``columns``, and split them into one row per line.
+
+    ``status`` is 'accepted', and the cells are text exactly as delivered; or it says what is wrong, the cells are
+    null, and ``line_no`` and ``line`` show the culprit. A file that is refused whole gives one row without a line.
+    """
+    names = ",".join(f'(?:{name}|"{name}")' for name in columns)
+    header = literal(rf"\A((?:\r?\n)*+){names}(?=\r?\n|\z)")
+    file_fault = case([
+        ("coalesce(csv_text, '') = ''", "'empty_file'"),
+        (f"csv_text NOT RLIKE {header}", "'wrong_header'"),
+    ])
+    body = f"IF(file_fault IS NULL, regexp_replace(csv_text, {header}, '$1'), NULL)"
+    lines = derive(files, {"file_fault": file_fault}).selectExpr(
+        "file_id", "file_fault", f"posexplode_outer(split({body}, {_LINE_BREAK})) AS (lines_before, line)"
+    )
+    status = case(
+        [
+            ("file_fault IS NOT NULL", "file_fault"),
             ("cells IS NULL", "'unclosed_quote'"),
-            (f"size(cells) != {len(self.columns)}", "'wrong_field_count'"),
-        ])
-        return derive(derive_once(lines, "cells", cells), {"line_no": "line_no + 1", "reason": reason})
+            (f"size(cells) != {len(columns)}", "'wrong_field_count'"),
+        ],
+        "'accepted'",
+    )
+    checked = derive(derive_once(lines.where("NOT line <=> ''"), "cells", _cells("line")), {"status": status})
+    return checked.selectExpr(
+        "file_id",
+        *(f"IF({_IS_ACCEPTED}, cells[{place}], NULL) AS {name}" for place, name in enumerate(columns)),
+        f"IF({_IS_ACCEPTED}, NULL, lines_before + 1) AS line_no",
+        f"IF({_IS_ACCEPTED}, NULL, line) AS line",
+        "status",
+    )
+
+
+def accepted_lines(parsed: DataFrame) -> DataFrame:
+    return parsed.where(_IS_ACCEPTED).drop("line_no", "line", "status")
+
+
+def rejected_lines(parsed: DataFrame) -> DataFrame:
+    return parsed.where(f"NOT {_IS_ACCEPTED}").select("file_id", "line_no", "line", "status")
+
+
+def _cells(line: str) -> str:
+    """The unquoted cells of a line; null if its quotes do not add up."""
+    unquoted = """IF(startswith(cell, '"'), replace(substring(cell, 2, length(cell) - 2), '""', '"'), cell)"""
+    raw_cells = f"regexp_extract_all({line} || ',', {_CELL_AND_COMMA})"
+    return case([
+        (f"""NOT contains({line}, '"')""", f"split({line}, ',')"),
+        (f"{line} RLIKE {_WELL_FORMED}", f"transform({raw_cells}, cell -> {unquoted})"),
+    ])

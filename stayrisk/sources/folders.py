@@ -51,9 +51,9 @@ class Folder:
         file_system.deleteOnExit(path)
         return self / name
 
-    def write_table(self, name: str, df: DataFrame) -> DataFrame:
+    def write_table(self, name: str, df: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Write Parquet and return the stored rows."""
-        df.write.parquet((self / name).path)
+        df.write.parquet((self / name).path, partitionBy=partition_by)
         return self.spark.read.schema(df.schema).parquet((self / name).path)
 
     def read_table(self, name: str) -> DataFrame:

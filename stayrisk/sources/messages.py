@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stayrisk.columns import OUTCOME, PATIENT, STAY, STAY_COLUMNS
-from stayrisk.functions.sql import derive_once
+from stayrisk.functions.sql import derive, derive_once
 
 RECORD_FIELDS = tuple(name for name in STAY_COLUMNS if name not in (STAY, PATIENT, "weight", OUTCOME))
 
@@ -13,28 +13,26 @@ _ENVELOPE = f"records array<struct<{_RECORD}>>, seal bigint, error string"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "error"}
 
 
-def _with_record(messages: DataFrame) -> DataFrame:
-    """Add the struct ``record``, which is null unless ``record_json`` is exactly one valid JSON object.
+def parse_messages(messages: DataFrame) -> DataFrame:
+    """Add ``is_readable`` and one text column per known field; ``record_json`` is kept only where unreadable.
 
-    Spark's parser ignores whatever follows a complete value. So the text is parsed inside an envelope that
-    ends in the text's own hash: the seal is read only if nothing but the one object came before it.
+    A message is readable if its text is exactly one valid JSON object. Absent fields are null, unknown ones are
+    dropped, and the last of repeated keys counts.
     """
+    # Spark's parser ignores whatever follows a complete value. So the text is parsed inside an envelope that ends
+    # in the text's own hash: that seal is reached only if nothing was left over.
     seal = "xxhash64(record_json)"
     envelope = F.expr(f"""'{{"records":[' || record_json || '],"seal":' || {seal} || '}}'""")
     parsed = derive_once(messages, "envelope", F.from_json(envelope, _ENVELOPE, _STRICT_JSON))
-    is_valid = f"envelope.error IS NULL AND envelope.seal = {seal} AND size(envelope.records) = 1"
-    return parsed.withColumn("record", F.expr(f"IF({is_valid}, get(envelope.records, 0), NULL)")).drop("envelope")
+    is_whole = f"envelope.error IS NULL AND envelope.seal = {seal} AND size(envelope.records) = 1"
+    opened = derive(parsed, {"record": f"IF({is_whole}, get(envelope.records, 0), NULL)"})
+    marked = derive(opened, {
+        "is_readable": "record IS NOT NULL",
+        "record_json": "IF(record IS NULL, record_json, NULL)",
+    })
+    return marked.select(*messages.columns, "is_readable", "record.*")
 
 
 def readable_records(messages: DataFrame) -> DataFrame:
-    """The valid messages, with one text column per known field in place of the JSON.
-
-    Absent fields are null, unknown ones are dropped, and the last of repeated keys counts.
-    """
-    header = [name for name in messages.columns if name != "record_json"]
-    return _with_record(messages).where("record IS NOT NULL").select(*header, "record.*")
-
-
-def unreadable_messages(messages: DataFrame) -> DataFrame:
-    """The messages that :func:`readable_records` leaves out, unchanged."""
-    return _with_record(messages).where("record IS NULL").drop("record")
+    """The readable messages, with their fields in place of the JSON."""
+    return parse_messages(messages).where("is_readable").drop("is_readable", "record_json")

@@ -9,11 +9,10 @@ from stayrisk.functions.parsing import UNKNOWN
 from stayrisk.functions.sql import derive, named
 from stayrisk.operators.cleaning import drop_excluded, type_columns, with_label
 from stayrisk.operators.fairness import SENSITIVE
-from stayrisk.operators.serving import record_features, score_and_route
+from stayrisk.operators.serving import route_messages
 from stayrisk.plans.inputs import Inputs
 from stayrisk.plans.saved_run import model_in_service
 from stayrisk.sources.keyed_table import KeyedTable
-from stayrisk.sources.messages import readable_records, unreadable_messages
 from stayrisk.sources.tables import stream_table
 from stayrisk.sources.versions import output_folder
 from stayrisk.streaming.upserts import drain
@@ -41,9 +40,9 @@ def stream_score_route(
     set_aside = KeyedTable(folder / "unreadable", feed.schema.toDDL(), key=["message_id"], order=[STAY])
 
     def route_batch(messages: DataFrame) -> None:
-        features = record_features(readable_records(messages), inputs.codes())
-        worklist.upsert(score_and_route(features, model.score, threshold))
-        set_aside.upsert(unreadable_messages(messages))
+        routed, unreadable = route_messages(messages, inputs.codes(), model.score, threshold)
+        worklist.upsert(routed)
+        set_aside.upsert(unreadable)
 
     drain(feed, folder, route_batch)
     return worklist.read().drop("received_at")

@@ -8,8 +8,8 @@ from stayrisk.columns import STAY_COLUMNS
 from stayrisk.plans.ingestion import import_extract, ingest_archives, load_archived_stays, load_encounter_files
 from stayrisk.plans.inputs import Inputs
 from stayrisk.sources.code_lists import parse_code_lists, read_code_file
-from stayrisk.sources.csv_files import CsvDelivery
-from stayrisk.sources.messages import readable_records, unreadable_messages
+from stayrisk.sources.csv_files import accepted_lines, parse_csv_files, rejected_lines
+from stayrisk.sources.messages import parse_messages, readable_records
 from stayrisk.sources.versions import latest
 from tests.support import add_file, rows_of, stay, table_of
 
@@ -51,11 +51,11 @@ def test_csv_keeps_text_intact_and_sets_bad_input_aside(frame):
         (4, None),
         (5, "a,b"),
     ])
-    delivery = CsvDelivery(files, ("a", "b"))
-    assert set(rows_of(delivery.records())) == {
+    parsed = parse_csv_files(files, ("a", "b"))
+    assert set(rows_of(accepted_lines(parsed))) == {
         (1, 'x, "y"', " é "), (1, "", ""), (1, "a", "b"), (2, '5" scar', long_note)
     }
-    assert rows_of(delivery.rejects().drop("line")) == [
+    assert rows_of(rejected_lines(parsed).drop("line")) == [
         (1, 6, "wrong_field_count"), (1, 7, "wrong_field_count"), (1, 8, "unclosed_quote"),
         (3, None, "wrong_header"), (4, None, "empty_file"),
     ]
@@ -67,7 +67,7 @@ def test_loading_a_folder_of_csv_files(spark, tmp_path):
     (tmp_path / "in" / "b.csv").write_text("other,header\n1,2")
     loaded = load_encounter_files(spark, str(tmp_path / "in"), str(tmp_path / "out"), loose_files=True)
     assert rows_of(loaded.select("patient_nbr", "encounter_id", "time_in_hospital")) == [(1, 1, 7), (5, None, 1)]
-    assert latest(spark, str(tmp_path / "out")).read_table("rejects").first().reason == "wrong_header"
+    assert rejected_lines(latest(spark, str(tmp_path / "out")).read_table("stays")).first().status == "wrong_header"
 
 
 def test_only_one_complete_json_object_is_readable(frame):
@@ -80,7 +80,7 @@ def test_only_one_complete_json_object_is_readable(frame):
     assert rows_of(readable_records(messages).select("message_id", "race")) == [
         (0, "b"), (1, "7"), (2, "[true]"), (3, None)
     ]
-    assert [text for _, text in rows_of(unreadable_messages(messages))] == invalid
+    assert [row[1] for row in rows_of(parse_messages(messages).where("NOT is_readable"))] == invalid
 
 
 def test_archives_are_verified_unpacked_and_checked(spark, tmp_path):

@@ -28,9 +28,24 @@ def squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return np.maximum(distances, 0, out=distances)
 
 
-def row_chunks(rows: int, width: int, cells: int = 2**18) -> Iterator[slice]:
-    """Slices of rows such that a work array of ``width`` columns stays near ``cells`` entries."""
-    step = max(cells // max(width, 1), 1)
+def mean_squared_differences(queries: np.ndarray, points: np.ndarray) -> np.ndarray:
+    """Pairwise, over the entries that both rows have; infinite where they share none."""
+    has_query, has_point = ~np.isnan(queries), ~np.isnan(points)
+    q, p = np.nan_to_num(queries), np.nan_to_num(points)
+    if has_query.all() and has_point.all():
+        squares = squared_distances(q, p)
+    else:
+        squares = np.maximum(np.hstack([q * q, -2 * q, has_query]) @ np.hstack([has_point, p, p * p]).T, 0)
+    # Multiplying out the squares loses small differences between huge values, so such rows are done directly.
+    for row in np.flatnonzero((q * q).sum(axis=1) > 2**32):
+        squares[row] = np.nansum((points - queries[row]) ** 2, axis=1)
+    shared = has_query.sum(axis=1, keepdims=True) if has_point.all() else has_query @ has_point.T.astype(float)
+    return np.divide(squares, shared, out=np.full_like(squares, np.inf), where=shared > 0)
+
+
+def row_chunks(rows: int, width: int, entries: int = 2**18) -> Iterator[slice]:
+    """Slices of rows such that a work array of ``width`` columns stays near ``entries`` numbers."""
+    step = max(entries // max(width, 1), 1)
     return (slice(start, start + step) for start in range(0, rows, step))
 
 

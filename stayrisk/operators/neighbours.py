@@ -8,11 +8,7 @@ A query meets only the points of the cells that it visits. Crowded cells are cut
 no task ever holds more than two shards.
 """
 
-import math
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
-from functools import partial
-from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -21,11 +17,12 @@ from pyspark.sql import functions as F
 
 from stayrisk.functions.randomness import random_below, uniform
 from stayrisk.functions.sql import derive, literal, summarise
-from stayrisk.operators.matrices import as_matrix, row_chunks, squared_distances
+from stayrisk.operators.cells import Cells, KdTree, Visits
+from stayrisk.operators.matrices import as_matrix, mean_squared_differences, row_chunks
 from stayrisk.operators.ordering import top_per_key
 from stayrisk.operators.splitting import fetch_sample
 from stayrisk.policy import SEED
-from stayrisk.runtime import checkpoint, task_count
+from stayrisk.runtime import checkpoint, small_frame, task_count
 
 CELL_ROWS = 1024
 SHARD_ROWS = 16_384
@@ -33,115 +30,13 @@ SHARD_ROWS = 16_384
 MAX_SAMPLE_VALUES = 2**24
 SAMPLE_ROWS_PER_CELL = 32
 AUDIT_QUERIES = 400
+# Moving every point to its nearest centre makes cells rounder, so that an approximate search opens fewer.
+RECENTRING_STEPS = 2
+MIN_CELLS_TO_RECENTRE = 32
 NO_GAP = -1
 
 _HITS = "id bigint, gap int, point_id bigint, distance double, value double, visit_no int"
-# For a chunk of queries and their radii: the (query row, cell, visit number) of every visit to make.
-type Itinerary = Callable[["_Cells", np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray, np.ndarray]]
-
-
-def mean_squared_differences(queries: np.ndarray, points: np.ndarray) -> np.ndarray:
-    """Pairwise, over the entries that both rows have; infinite where they share none."""
-    has_query, has_point = ~np.isnan(queries), ~np.isnan(points)
-    q, p = np.nan_to_num(queries), np.nan_to_num(points)
-    if has_query.all() and has_point.all():
-        squares = squared_distances(q, p)
-    else:
-        squares = np.maximum(np.hstack([q * q, -2 * q, has_query]) @ np.hstack([has_point, p, p * p]).T, 0)
-    # Multiplying out the squares loses small differences between huge values, so such rows are done directly.
-    for row in np.flatnonzero((q * q).sum(axis=1) > 2**32):
-        squares[row] = np.nansum((points - queries[row]) ** 2, axis=1)
-    shared = has_query.sum(axis=1, keepdims=True) if has_point.all() else has_query @ has_point.T.astype(float)
-    return np.divide(squares, shared, out=np.full_like(squares, np.inf), where=shared > 0)
-
-
-@dataclass(frozen=True)
-class _Partition:
-    """A k-d tree as parallel arrays. Node i sends a vector to ``first_child[i]`` or the node after that."""
-
-    axis: np.ndarray
-    cut: np.ndarray
-    first_child: np.ndarray
-
-    @staticmethod
-    def _coordinates(vectors: np.ndarray) -> np.ndarray:
-        """Gaps lie far from all values, so like gaps end up together; a last axis marks incomplete vectors."""
-        return np.column_stack([np.nan_to_num(vectors, nan=-(2.0**60)), np.isnan(vectors).any(axis=1)])
-
-    @classmethod
-    def plan(cls, sample: np.ndarray) -> Self:
-        """The root parts complete from incomplete vectors; other nodes cut their widest axis at its mean."""
-        nodes, splits = [cls._coordinates(sample)], []
-        for number, rows in enumerate(nodes):
-            axis, cut = -1, 0.5
-            if number and len(rows) > SAMPLE_ROWS_PER_CELL:
-                axis = np.abs(rows - rows.mean(axis=0)).mean(axis=0).argmax()
-                cut = rows[:, axis].mean()
-            above = rows[:, axis] > cut
-            is_leaf = number and (above.all() or not above.any())
-            splits.append((axis, cut, 0 if is_leaf else len(nodes)))
-            nodes[number] = None
-            nodes += [] if is_leaf else [rows[~above], rows[above]]
-        return cls(*map(np.array, zip(*splits, strict=True)))
-
-    def cell_of(self, vectors: np.ndarray) -> np.ndarray:
-        coordinates, node = self._coordinates(vectors), np.zeros(len(vectors), dtype=np.int32)
-        while (rows := np.flatnonzero(self.first_child[node])).size:
-            at = node[rows]
-            node[rows] = self.first_child[at] + (coordinates[rows, self.axis[at]] > self.cut[at])
-        return node
-
-
-@dataclass(frozen=True)
-class _Cells:
-    """Per cell: its number, size, centre and bounding box, which is open along any axis that has gaps."""
-
-    number: np.ndarray
-    size: np.ndarray
-    centre: np.ndarray
-    low: np.ndarray
-    high: np.ndarray
-
-    @classmethod
-    def measure(cls, points: DataFrame) -> Self:
-        extents = summarise(points.selectExpr("cell", "posexplode(vector) AS (axis, x)"), ["cell", "axis"], {
-            "size": "count(*)",
-            "centre": "avg(x)",
-            "low": "IF(count(x) = count(*), min(x), double('-inf'))",
-            "high": "IF(count(x) = count(*), max(x), double('inf'))",
-        }).toArrow().sort_by([("cell", "ascending"), ("axis", "ascending")])
-        width = extents["axis"][-1].as_py() + 1
-        number, _, size, *geometry = (column.to_numpy().reshape(-1, width) for column in extents)
-        return cls(number[:, 0], size[:, 0], *geometry)
-
-    def home(self, queries: np.ndarray, k: int) -> np.ndarray:
-        """The nearest cell, preferring those that are sure to yield k answers for every gap."""
-        is_sure = np.isfinite(self.low).all(axis=1) & (self.size >= k)
-        choices = np.flatnonzero(is_sure | ~is_sure.any())
-        return choices[mean_squared_differences(queries, self.centre[choices]).argmin(axis=1)]
-
-    def lower_bounds(self, queries: np.ndarray) -> np.ndarray:
-        outside = np.fmax(np.fmax(self.low - queries[:, None], queries[:, None] - self.high), 0)
-        return np.einsum("qcd,qcd->qc", outside, outside) / (~np.isnan(queries)).sum(axis=1, keepdims=True)
-
-
-def _home_cell(cells: _Cells, queries: np.ndarray, radii: np.ndarray, k: int):
-    return np.arange(len(queries)), cells.home(queries, k), np.ones(len(queries))
-
-
-def _other_cells_in_radius(cells: _Cells, queries: np.ndarray, radii: np.ndarray, k: int):
-    promising = cells.lower_bounds(queries) < radii[:, None]
-    promising[np.arange(len(queries)), cells.home(queries, k)] = False
-    rows, chosen = np.nonzero(promising)
-    return rows, chosen, np.full(len(rows), 2)
-
-
-def _nearest_cells(cells: _Cells, queries: np.ndarray, radii: np.ndarray, k: int, reach: int):
-    """The ``reach`` cells with the nearest centres, and further ones until k points are covered."""
-    order = mean_squared_differences(queries, cells.centre).argsort(axis=1, kind="stable")
-    covered_before = cells.size[order].cumsum(axis=1) - cells.size[order]
-    rows, place = np.nonzero((np.arange(order.shape[1]) < reach) | (covered_before < k))
-    return rows, order[rows, place], place + 1
+_PLANNED = "id bigint, vector array<double>, radius double, stops array<struct<cell int, size bigint, visit_no int>>"
 
 
 def _search_shard(queries: pa.Table, points: pa.Table, k: int) -> pa.Table:
@@ -190,74 +85,80 @@ class NeighbourIndex:
         # Further copies of a vector could only ever tie with its first k.
         self.points = checkpoint(top_per_key(points, ["vector"], ["id"], k).select("id", "vector"))
         count, width = self.points.selectExpr("count(*)", "max(size(vector))").first()
-        self._cells = None
+        self._cells: Cells | None = None
         if not count or not width:
             return
 
         sample_size = min(SAMPLE_ROWS_PER_CELL * count / cell_rows, MAX_SAMPLE_VALUES / width)
         sample = fetch_sample(self.points, sample_size, count, "cells", "id")
-        partition = _Partition.plan(as_matrix(sample["vector"]).reshape(-1, width))
+        self._place(KdTree.plan(as_matrix(sample["vector"]).reshape(-1, width), SAMPLE_ROWS_PER_CELL).cell_of)
+
+    def _place(self, cell_of: Callable[[np.ndarray], np.ndarray]) -> None:
+        cells = 1 if self._cells is None else len(self._cells.size)
 
         @F.arrow_udf("int")
-        def cell_of(vectors: pa.Array) -> pa.Array:
-            return pa.array(partition.cell_of(as_matrix(vectors)))
+        def place(vectors: pa.Array) -> pa.Array:
+            matrix = as_matrix(vectors)
+            return pa.array(np.concatenate([cell_of(matrix[chunk]) for chunk in row_chunks(len(matrix), cells)]))
 
-        self._placed = checkpoint(self.points.withColumn("cell", cell_of("vector")))
-        self._cells = _Cells.measure(self._placed)
+        self._placed = checkpoint(self.points.withColumn("cell", place("vector")))
+        self._cells = Cells.measure(self._placed)
 
     def exact(self, queries: DataFrame) -> DataFrame:
         """The true nearest points. A query's own cell yields a radius, and only cells within it are opened."""
+        cells, k = self._cells, self.k
         queries = queries.where("exists(vector, x -> x IS NOT NULL)")
-        nearby = checkpoint(self._best(self._search(queries, partial(_home_cell, k=self.k))))
+        nearby = checkpoint(self._best(self._search(queries, lambda vectors, _: cells.home(vectors, k))))
         reached = summarise(nearby, ["id"], {"farthest": "max(distance)", "answers": "count(*)"})
-        wanted = f"{self.k} * greatest(1, size(filter(vector, x -> x IS NULL)))"
+        wanted = f"{k} * greatest(1, size(filter(vector, x -> x IS NULL)))"
         open_queries = derive(queries.join(reached, "id", "left"), {
             "radius": f"IF(answers = {wanted}, farthest, double('inf'))"
-        })
-        further = self._search(open_queries.where("radius > 0"), partial(_other_cells_in_radius, k=self.k))
+        }).where("radius > 0")
+        further = self._search(open_queries, lambda vectors, radii: cells.others_within(vectors, radii, k))
         return self._best(nearby.drop("rank").unionByName(further.drop("visit_no")))
 
     def approximate(self, queries: DataFrame, tolerance: float = 1.1, coverage: float = 0.98) -> DataFrame:
-        """Near points for complete queries in many dimensions, where bounding boxes rule out too little.
+        """Near points for complete vectors in many dimensions, where bounding boxes rule out too little.
 
         A sample of the queries searches every cell. That shows how many of the nearest cells must be opened
         for ``coverage`` of the answers to lie within ``tolerance`` times the true k-th Euclidean distance.
         All queries then open that many, which on data without structure means all of them.
         """
-        rate = AUDIT_QUERIES / max(queries.count(), 1)
-        audited = queries.where(f"{uniform(SEED, 'audit', 'id')} < {literal(rate)}")
-        hits = checkpoint(self._search(audited, partial(_nearest_cells, k=self.k, reach=math.inf)))
+        for _ in range(RECENTRING_STEPS):
+            if self._cells is not None and len(self._cells.size) > MIN_CELLS_TO_RECENTRE:
+                self._place(self._cells.nearest_centre)
+        cells, k = self._cells, self.k
+
+        audited = queries.where(f"{uniform(SEED, 'audit', 'id')} * {queries.count()} < {AUDIT_QUERIES}")
+        hits = checkpoint(self._search(audited, lambda vectors, _: cells.closest(vectors, len(cells.size), k)))
         allowed = summarise(self._best(hits), ["id"], {"allowed": f"max(distance) * {literal(tolerance**2)}"})
-        earliest = top_per_key(hits.join(allowed, "id").where("distance <= allowed"), ["id"], ["visit_no"], self.k)
+        earliest = top_per_key(hits.join(allowed, "id").where("distance <= allowed"), ["id"], ["visit_no"], k)
         reach = earliest.selectExpr(f"ceil(percentile(visit_no, {literal(coverage)}))").first()[0] or 1
-        return self._best(self._search(queries, partial(_nearest_cells, k=self.k, reach=reach)))
+        return self._best(self._search(queries, lambda vectors, _: cells.closest(vectors, reach, k)))
 
     def _best(self, hits: DataFrame) -> DataFrame:
         return top_per_key(hits.drop("visit_no"), ["id", "gap"], ["distance", "point_id"], self.k)
 
-    def _search(self, queries: DataFrame, itinerary: Itinerary) -> DataFrame:
+    def _search(self, queries: DataFrame, choose: Callable[[np.ndarray, np.ndarray], Visits]) -> DataFrame:
+        """Search the cells that ``choose`` picks for the queries' vectors and radii."""
         spark, cells = queries.sparkSession, self._cells
         if cells is None:
-            return spark.createDataFrame([], _HITS)
+            return small_frame(spark, [], _HITS)
 
         def plan_visits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                vectors, radii = as_matrix(batch["vector"]), batch["radius"].to_numpy()
-                for chunk in row_chunks(batch.num_rows, cells.centre.size):
-                    rows, chosen, visit_no = itinerary(cells, vectors[chunk], radii[chunk])
-                    stops = pa.StructArray.from_arrays(
-                        [cells.number[chosen], cells.size[chosen], visit_no.astype(np.int32)],
-                        ["cell", "size", "visit_no"],
-                    )
-                    offsets = np.searchsorted(rows, np.arange(len(radii[chunk]) + 1)).astype(np.int32)
-                    yield batch[chunk].append_column("stops", pa.ListArray.from_arrays(offsets, stops))
+                vectors, radii, stops = as_matrix(batch["vector"]), batch["radius"].to_numpy(), []
+                for chunk in row_chunks(batch.num_rows, cells.centre.size, entries=2**22):
+                    query, cell, visit_no = choose(vectors[chunk], radii[chunk])
+                    fields = {"cell": cells.number[cell], "size": cells.size[cell], "visit_no": np.int32(visit_no)}
+                    offsets = np.int32(query.searchsorted(np.arange(len(radii[chunk]) + 1)))
+                    stops.append(pa.ListArray.from_arrays(offsets, pa.record_batch(fields).to_struct_array()))
+                yield batch.append_column("stops", pa.concat_arrays(stops))
 
         radius = "radius" if "radius" in queries.columns else "double('inf') AS radius"
-        planned = queries.selectExpr("id", "vector", radius).repartition(task_count(spark), "id").mapInArrow(
-            plan_visits,
-            "id bigint, vector array<double>, radius double, stops array<struct<cell int, size bigint, visit_no int>>",
-        )
-        return self._meet(checkpoint(planned).selectExpr("id", "vector", "radius", "inline(stops)"))
+        spread = queries.selectExpr("id", "vector", radius).repartition(task_count(spark), "id")
+        planned = checkpoint(spread.mapInArrow(plan_visits, _PLANNED))
+        return self._meet(planned.selectExpr("id", "vector", "radius", "inline(stops)"))
 
     def _meet(self, visits: DataFrame) -> DataFrame:
         """Bring each shard of a cell's visitors together with each shard of its points."""

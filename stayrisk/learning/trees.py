@@ -113,7 +113,10 @@ class Forest:
 class Boosted:
     """Gradient-boosted trees for log loss, with the positives weighted up to match the negatives.
 
-    Spark grows trees level by level, so a limit on ``leaves`` is kept by the greatest depth that cannot exceed it.
+    ``rate`` is the share of a Newton step on the log-odds, and ``leaf_weight`` the least sum of second derivatives
+    in a leaf, as is usual for boosting. At even odds, Spark's gradient step is two Newton steps and a row's second
+    derivative is a quarter of its weight, so both are converted. Spark grows trees level by level, so a limit on
+    ``leaves`` is kept by the greatest depth that cannot exceed it.
     """
 
     trees: int = 500
@@ -130,12 +133,13 @@ class Boosted:
         return replace(self, trees=_fewer(self.trees, tree_scale))
 
     def fit(self, train: TrainingSet) -> TreeModel:
+        total_weight = 2 * train.counts.negatives
         estimator = GBTClassifier(
             maxIter=self.trees,
-            stepSize=self.rate,
+            stepSize=self.rate / 2,
             maxDepth=int(math.log2(self.leaves)) if self.leaves else self.depth,
             minInstancesPerNode=self.leaf_rows,
-            minWeightFractionPerNode=min(self.leaf_weight / (2 * train.counts.negatives), 0.49),
+            minWeightFractionPerNode=min(4 * self.leaf_weight / total_weight, 0.49),
             subsamplingRate=self.row_share,
             featureSubsetStrategy=str(float(self.column_share)),
             seed=self.seed,

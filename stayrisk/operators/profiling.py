@@ -2,10 +2,11 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stayrisk.columns import LABEL
+from stayrisk.functions.numeric import ratio
 from stayrisk.functions.sql import literal, quote, summarise
 from stayrisk.operators.ordering import top_per_key
 
@@ -108,11 +109,10 @@ def highest_rates(df: DataFrame, attributes: Sequence[str], min_rows: int = 100,
     levels = summarise(
         long_text(df, attributes, "attribute", "group_name", keep=[LABEL]),
         ["attribute", "group_name"],
-        {"n": "count(*)", "positives": f"sum({LABEL})"},
+        {"n": "count(*)", "n_named": "count(*) * int(group_name IS NOT NULL)", "positives": f"sum({LABEL})"},
     )
     overall = summarise(levels, ["attribute"], {"overall_rate": "sum(positives) / sum(n)"})
-    # Written as one condition so that it stays above the aggregation, whose shuffle both branches then share.
-    rated = levels.where(f"IF(group_name IS NULL, -1, n) + 1 > {min_rows}").selectExpr(
+    rated = levels.where(f"n_named >= {max(min_rows, 1)}").selectExpr(
         "attribute", "group_name", "n", "positives / n AS readmit_rate"
     )
     ranked = top_per_key(rated, ["attribute"], [F.desc("readmit_rate"), "group_name"], top, "rate_rank")
@@ -124,12 +124,13 @@ def rates_by_flag(df: DataFrame, group: str, flag: str, sides: tuple[str, str],
 
     ``group`` is a classification with a fixed number of levels; ``sides`` names the flag's values 0 and 1.
     """
-    cells = df.rollup(group).agg(
-        F.grouping(group).alias("is_total"),
-        F.count("*").alias("n"),
-        *(F.expr(f"count_if({flag} = {value}) AS n_{side}") for value, side in enumerate(sides)),
-        *(F.expr(f"avg({LABEL}) FILTER (WHERE {flag} = {value}) AS rate_{side}") for value, side in enumerate(sides)),
+    sums = {f"n_{side}": f"count_if({flag} = {value})" for value, side in enumerate(sides)}
+    sums |= {f"pos_{side}": f"count_if({flag} = {value} AND {LABEL} = 1)" for value, side in enumerate(sides)}
+    groups = summarise(df, [group], sums)
+    largest = groups.orderBy(F.expr(f"n_{sides[0]} + n_{sides[1]}").desc(), group).limit(top)
+    overall = summarise(groups, [], {group: "'All'", **{name: f"coalesce(sum({name}), 0)" for name in sums}})
+    return largest.union(overall).selectExpr(
+        group,
+        *(f"n_{side}" for side in sides),
+        *(f"{ratio(f'pos_{side}', f'n_{side}')} AS rate_{side}" for side in sides),
     )
-    place = F.row_number().over(Window.partitionBy("is_total").orderBy(F.desc("n"), group))
-    largest = cells.withColumn("place", place).where(f"place <= {top}")
-    return largest.withColumn(group, F.expr(f"IF(is_total = 1, 'All', {group})")).drop("is_total", "n", "place")

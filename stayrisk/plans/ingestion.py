@@ -12,7 +12,7 @@ from stayrisk.sources.code_lists import read_code_file
 from stayrisk.sources.csv_files import accepted_lines, parse_csv_files, read_csv_folder, scan_csv
 from stayrisk.sources.folders import Folder
 from stayrisk.sources.messages import readable_records
-from stayrisk.sources.versions import complete_versions, new_version, output_folder, publish
+from stayrisk.sources.versions import new_version, output_folder, publish
 
 _MANIFEST = "delivery_id bigint, file_name string, pinned_sha256 string, announced_rows bigint"
 
@@ -22,24 +22,17 @@ def ingest_archives(
 ) -> DataFrame:
     """Verify, unpack and shape-check delivered archives of stays.
 
-    Files go to ``raw/<delivery_id>/`` below ``output``. Deliveries that an earlier run extracted are skipped
-    unless ``force`` is set; those that yielded nothing are tried again. With ``manifest``, a CSV file of
-    delivery_id, file_name, pinned_sha256 and announced_rows, the archives are zip files in ``data_dir``.
+    Files go to ``raw/<delivery_id>/`` below ``output``. Deliveries that an earlier run extracted, even one that
+    stopped halfway, are skipped unless ``force`` is set; those without data are tried again. With ``manifest``, a
+    CSV file of delivery_id, file_name, pinned_sha256 and announced_rows, the archives are zip files in ``data_dir``.
     """
     if manifest:
         deliveries = read_archive_folder(spark, data_dir, spark.read.csv(manifest, _MANIFEST, header=True))
     else:
         deliveries = Inputs(spark, data_dir).table("zip_deliveries")
     root = output_folder(spark, output)
-    previous = None if force else next(complete_versions(root), None)
-    if previous:
-        extracted = previous.read_table("deliveries").where("raw_folder IS NOT NULL")
-        pending = deliveries.join(extracted, "delivery_id", "left_anti")
-        report = unpack_deliveries(pending, root / "raw").unionByName(extracted)
-    else:
-        report = unpack_deliveries(deliveries, root / "raw")
     with new_version(root) as version:
-        return version.write_table("deliveries", report).drop("raw_folder")
+        return version.write_table("deliveries", unpack_deliveries(deliveries, root / "raw", force))
 
 
 def load_archived_stays(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -47,7 +40,9 @@ def load_archived_stays(spark: SparkSession, data_dir: str, output: str | None =
     root = output_folder(spark, output)
     accepted = ingest_archives(spark, data_dir, root.path).where("status = 'ok'")
     files = [] if accepted.isEmpty() else [(root / "raw" / "*" / DATA_FILE).path]
-    stays = scan_csv(spark, files).selectExpr("bigint(split_part(file_name, '/', -2)) AS delivery_id", *STAY_COLUMNS)
+    stays = scan_csv(spark, files, multi_line=True).selectExpr(
+        "bigint(split_part(file_name, '/', -2)) AS delivery_id", *STAY_COLUMNS
+    )
     return type_columns(stays.join(accepted, "delivery_id", "left_semi"))
 
 

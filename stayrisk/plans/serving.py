@@ -6,6 +6,7 @@ from stayrisk.columns import LABEL, PATIENT, STAY, require_no_leaking_inputs
 from stayrisk.functions.decisions import route
 from stayrisk.functions.sql import derive, literal, summarise
 from stayrisk.operators import checks
+from stayrisk.operators.features import with_features
 from stayrisk.operators.ranking import capacity_metrics
 from stayrisk.operators.scores import call_list, usable_scores
 from stayrisk.operators.serving import route_messages
@@ -82,6 +83,6 @@ def validate_saved_run(spark: SparkSession, data_dir: str) -> DataFrame:
     require_no_leaking_inputs(term.feature for term in model.terms)
     reported, recomputed = concurrently(spark, [
         lambda: _test_metrics(inputs.cases("test", (BASELINE_MODEL,))),
-        lambda: _test_metrics(model.score(inputs.with_split(inputs.feature_table()).where("split = 'test'"))),
+        lambda: _test_metrics(model.score(with_features(inputs.with_split(inputs.cohort()).where("split = 'test'")))),
     ])
     return checks.with_plausibility(checks.reconcile(reported, recomputed))

@@ -2,9 +2,11 @@
 
 import csv
 import io
+import json
 import lzma
 import posixpath
 import sys
+import uuid
 import zipfile
 import zlib
 from collections.abc import Iterator
@@ -22,6 +24,7 @@ from stayrisk.sources.folders import Folder
 
 DATA_FILE = "encounters.csv"
 CODE_FILE = "codes.csv"
+_RECEIPT = "_receipt.json"
 
 _BROKEN_ARCHIVE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, EOFError, OSError, RuntimeError, ValueError)
 _UNPACKED = pa.schema([
@@ -31,7 +34,6 @@ _UNPACKED = pa.schema([
     ("n_columns", pa.int32()),
     ("n_patients", pa.int64()),
     ("n_early", pa.int64()),
-    ("raw_folder", pa.string()),
     ("checksum_ok", pa.bool_()),
     ("announced_rows", pa.int64()),
 ])
@@ -72,37 +74,61 @@ def _measure(data: bytes) -> dict[str, int]:
     return {"n_rows": n_rows, "n_columns": len(header), "n_patients": len(patients - {None}), "n_early": n_early}
 
 
-def _unpack(batches: Iterator[pa.RecordBatch], raw_uri: str) -> Iterator[pa.RecordBatch]:
-    """Extract and measure each delivery. Names come from the id alone, so a retry rewrites the same bytes."""
-    file_system, raw_path = FileSystem.from_uri(raw_uri)
+class _RawFolder:
+    """One subfolder per delivery. Its receipt is written last, so a delivery that has one is fully extracted."""
 
-    def unpack_one(delivery: dict) -> dict:
+    def __init__(self, uri: str):
+        self._files, self._root = FileSystem.from_uri(uri)
+
+    def receipt(self, delivery_id: int) -> dict | None:
+        try:
+            with self._files.open_input_stream(f"{self._root}/{delivery_id}/{_RECEIPT}") as stream:
+                return json.loads(stream.read())
+        except FileNotFoundError:
+            return None
+
+    def extract(self, delivery_id: int, content: bytes | None) -> dict:
+        """Write the wanted members and return the receipt. Without a data file, the receipt is not kept."""
         try:
-            members = _wanted_members(delivery.pop("zip_bytes") or b"")
+            members = _wanted_members(content or b"")
         except _BROKEN_ARCHIVE:
-            return {**delivery, "is_readable": False}
-        if members:
-            file_system.create_dir(f"{raw_path}/{delivery['delivery_id']}")
-            delivery["raw_folder"] = f"{raw_uri}/{delivery['delivery_id']}"
+            return {"is_readable": False}
+        receipt = {"is_readable": True, **(_measure(members[DATA_FILE]) if DATA_FILE in members else {})}
         for name, data in members.items():
-            with file_system.open_output_stream(f"{raw_path}/{delivery['delivery_id']}/{name}") as stream:
-                stream.write(data)
-        return {**delivery, "is_readable": True, **(_measure(members[DATA_FILE]) if DATA_FILE in members else {})}
-
+            self._write(delivery_id, name, data)
+        if DATA_FILE in members:
+            self._write(delivery_id, _RECEIPT, json.dumps(receipt).encode())
+        return receipt
+
+    def _write(self, delivery_id: int, name: str, data: bytes) -> None:
+        """A file appears whole or not at all, also when two attempts of a task write it at once."""
+        folder = f"{self._root}/{delivery_id}"
+        draft = f"{folder}/.{name}.{uuid.uuid4().hex}"
+        self._files.create_dir(folder)
+        with self._files.open_output_stream(draft) as stream:
+            stream.write(data)
+        self._files.move(draft, f"{folder}/{name}")
+
+
+def _unpack(batches: Iterator[pa.RecordBatch], raw_uri: str, force: bool) -> Iterator[pa.RecordBatch]:
+    raw = _RawFolder(raw_uri)
     for batch in batches:
-        deliveries = (batch.slice(row, 1).to_pylist()[0] for row in range(batch.num_rows))
-        yield pa.RecordBatch.from_pylist([unpack_one(delivery) for delivery in deliveries], _UNPACKED)
+        reports = batch.drop_columns("zip_bytes").to_pylist()
+        for report, content in zip(reports, batch["zip_bytes"], strict=True):
+            earlier = None if force else raw.receipt(report["delivery_id"])
+            report.update(earlier or raw.extract(report["delivery_id"], content.as_py()))
+        yield pa.RecordBatch.from_pylist(reports, _UNPACKED)
 
 
-def unpack_deliveries(deliveries: DataFrame, raw: Folder) -> DataFrame:
-    """Extract each archive into ``raw/<delivery_id>/`` and report on it. A wrong checksum is only reported.
+def unpack_deliveries(deliveries: DataFrame, raw: Folder, force: bool = False) -> DataFrame:
+    """Extract each archive into ``raw/<delivery_id>/``, unless it already is, and report on it.
 
-    The files are written when the result is computed, so store the result once and read that.
+    A wrong checksum is only reported. The files are written when the result is computed.
     """
     verified = deliveries.selectExpr(
         "delivery_id", "zip_bytes", "announced_rows", "sha2(zip_bytes, 256) = pinned_sha256 AS checksum_ok"
     )
-    unpacked = verified.mapInArrow(partial(_unpack, raw_uri=raw.uri), from_arrow_schema(_UNPACKED))
+    unpacked = verified.mapInArrow(partial(_unpack, raw_uri=raw.uri, force=force), from_arrow_schema(_UNPACKED))
     status = case(
         [
             ("NOT is_readable", "'unreadable'"),
@@ -112,6 +138,5 @@ def unpack_deliveries(deliveries: DataFrame, raw: Folder) -> DataFrame:
         "'ok'",
     )
     return unpacked.selectExpr(
-        "delivery_id", "checksum_ok", f"{status} AS status",
-        "n_rows", "n_columns", "n_patients", "n_early", "raw_folder"
+        "delivery_id", "checksum_ok", f"{status} AS status", "n_rows", "n_columns", "n_patients", "n_early"
     )

@@ -32,7 +32,13 @@ def test_filters_and_column_choices_reach_the_scans(spark, small_dir):
 
 @pytest.mark.parametrize(
     "query",
-    [cohort.cleaning_audit, exploration.value_frequencies, exploration.rate_by_category, explanation.global_importance],
+    [
+        cohort.cleaning_audit,
+        exploration.value_frequencies,
+        exploration.rate_by_category,
+        exploration.a1c_rate_pivot,
+        explanation.global_importance,
+    ],
 )
 def test_the_stays_are_scanned_once(spark, small_dir, as_if_large, query):
     plan = final_plan(query(spark, small_dir))

@@ -117,6 +117,8 @@ def test_archives_are_verified_unpacked_and_checked(spark, tmp_path):
     assert codes.read_text() == "edited"
     assert rows_of(ingest_archives(spark, str(tmp_path), str(output), force=True)) == expected
     assert codes.read_text() == "codes"
+    loaded = load_archived_stays(spark, str(tmp_path), str(output)).where("encounter_id = 2")
+    assert rows_of(loaded.select("delivery_id", "race")) == [(1, "two\nlines"), (2, "two\nlines")]
 
 
 def test_archives_from_files_and_a_manifest(spark, tmp_path):

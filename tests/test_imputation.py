@@ -135,10 +135,10 @@ def test_synthetic_patients_lie_between_near_minority_patients(spark, small_dir)
     assert np.quantile(gap, [0.1, 0.5, 0.9]) == pytest.approx([0.1, 0.5, 0.9], abs=0.05)
 
 
-@pytest.mark.parametrize(("few", "made"), [(5, 0), (6, 28), (20, 0)])
-def test_oversampling_needs_six_rows_and_copes_with_identical_ones(frame, few, made):
+@pytest.mark.parametrize(("few", "made", "exact"), [(5, 0, False), (6, 28, False), (6, 28, True), (20, 0, False)])
+def test_oversampling_needs_six_rows_and_copes_with_identical_ones(frame, few, made, exact):
     train = frame(
         "encounter_id bigint, label int, features array<double>", [(n, int(n >= few), [1.0, 2.0]) for n in range(40)]
     )
-    rows = synthetic_minority(train).collect()
+    rows = synthetic_minority(train, exact=exact).collect()
     assert len(rows) == made and all(row.label == 0 and row.base_id != row.neighbour_id for row in rows)

@@ -1,7 +1,9 @@
 import json
+from functools import partial
 
 import numpy as np
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 
 from stayrisk.columns import FeatureRoles
@@ -10,17 +12,18 @@ from stayrisk.learning import tuning
 from stayrisk.learning.cross_validation import Folds, Prepared
 from stayrisk.learning.leaf_model import LeafModel
 from stayrisk.learning.logistic import Logistic
-from stayrisk.learning.models import LEARNERS, RiskModel, score_together
+from stayrisk.learning.models import RiskModel
 from stayrisk.learning.preprocessing import Preprocessor
 from stayrisk.learning.training_set import TrainingSet
 from stayrisk.learning.trees import DecisionTree
 from stayrisk.plans import fitting
 from stayrisk.plans.inputs import Inputs
+from stayrisk.plans.preparation import prepare_training_matrix
 from stayrisk.policy import BASE_LEARNERS
 from stayrisk.runtime import concurrently_by_key
 from stayrisk.sources.folders import Folder
 from stayrisk.sources.versions import latest
-from tests.support import pairwise_auc, rows_of
+from tests.support import add_file, assert_same_rows, pairwise_auc, rows_of, table_of
 
 ENCODED = "encounter_id bigint, label int, features array<double>"
 
@@ -67,33 +70,53 @@ def test_training_needs_both_labels(frame):
         TrainingSet.of(frame(ENCODED, [(1, 0, [1.0]), (2, 0, [2.0])]))
 
 
-@pytest.fixture(scope="module")
-def patients(spark, medium_dir):
-    return Inputs(spark, medium_dir).modelling_table()
+def test_held_out_patients_change_no_training_vector(spark, small_dir, tmp_path):
+    stays = pq.read_table(f"{small_dir}/encounters.parquet").to_pylist()
+    for name in ("code_lines", "holdout_patients"):
+        add_file(tmp_path, name, pq.read_table(f"{small_dir}/{name}.parquet"))
+    held_out = set(pq.read_table(f"{small_dir}/holdout_patients.parquet")["patient_nbr"].to_pylist())
+    changes = {"num_medications": "9999", "num_procedures": "?", "race": "new", "examide": "Up"}
+    altered = [row | changes if row["patient_nbr"] in held_out else row for row in stays]
+    add_file(tmp_path, "encounters", table_of("encounters", altered))
+    before, after = (
+        prepare_training_matrix(spark, data_dir).where("split = 'train'") for data_dir in (small_dir, str(tmp_path))
+    )
+    assert_same_rows(after, before.toArrow())
 
 
 @pytest.fixture(scope="module")
-def models(spark, patients) -> dict[str, RiskModel]:
-    prepared = Prepared.of(patients.where("NOT is_held_out"))
-    return concurrently_by_key(spark, lambda name: prepared.fit(name, LEARNERS[name].resized(0.05)), LEARNERS)
+def outputs(tmp_path_factory):
+    return tmp_path_factory.mktemp("fits")
 
 
-def test_every_learner_ranks_held_out_patients_nearly_as_well_as_the_baseline(models, patients):
-    scores = score_together(models, patients.where("split = 'test'")).select("label", *models).toPandas()
-    aucs = {name: pairwise_auc(scores.label, scores[name]) for name in models}
+@pytest.fixture(scope="module")
+def held_out_scores(spark, medium_dir, outputs) -> dict[str, pd.DataFrame]:
+    jobs = {
+        "logistic": fitting.fit_logistic,
+        "decision_tree": fitting.fit_decision_tree,
+        "bagged_trees": partial(fitting.fit_bagged_trees, tree_scale=0.05),
+        "random_forest": partial(fitting.fit_random_forest, tree_scale=0.05),
+        "boosted_depthwise": partial(fitting.fit_boosted_depthwise, tree_scale=0.05),
+        "boosted_leafwise": partial(fitting.fit_boosted_leafwise, tree_scale=0.05),
+    }
+    return concurrently_by_key(spark, lambda name: jobs[name](spark, medium_dir, str(outputs / name)).toPandas(), jobs)
+
+
+def test_every_learner_ranks_held_out_patients_nearly_as_well_as_the_baseline(held_out_scores):
+    tested = {name: scores[scores.split == "test"] for name, scores in held_out_scores.items()}
+    aucs = {name: pairwise_auc(scores.label, scores.score) for name, scores in tested.items()}
     assert all(max(0.55, aucs["logistic"] - 0.08) < auc < 0.85 for auc in aucs.values()), aucs
-    assert scores.decision_tree.nunique() <= 64
-    assert all(
-        tree.numNodes < 2 * 31 for tree in models["boosted_leafwise"].members["boosted_leafwise"].spark_model.trees
-    )
+    assert held_out_scores["decision_tree"].score.nunique() <= 64
 
 
-def test_a_saved_boosted_model_scores_alike_as_a_table_of_leaves(spark, models, patients, tmp_path):
-    model, folder = models["boosted_depthwise"], Folder(spark, str(tmp_path))
-    model.members["boosted_depthwise"].save(folder)
+def test_a_saved_boosted_model_scores_alike_as_a_table_of_leaves(spark, small_dir, held_out_scores, outputs):
+    folder = latest(spark, str(outputs / "boosted_leafwise")) / "model"
+    model = RiskModel.load(folder)
+    assert all(tree.numNodes < 2 * 31 for tree in model.members["boosted_leafwise"].spark_model.trees)
+
     names = model.preprocessor.column_names
-    leaves = LeafModel.from_saved_boosting(folder / "boosted", names)
-    scored = model.score_encoded(model.preprocessor.encode(patients.where("split = 'val'")))
+    leaves = LeafModel.from_saved_boosting(folder / "members" / "boosted_leafwise" / "boosted", names)
+    scored = model.score_encoded(model.preprocessor.encode(Inputs(spark, small_dir).modelling_table()))
     rescored = leaves.score(leaves.with_encoded_inputs(scored.withColumnRenamed("score", "expected"), names))
     assert rescored.selectExpr("max(abs(score - expected))").first()[0] < 1e-12
 
@@ -162,3 +185,11 @@ def test_rebalancing_changes_the_rows_fitted_but_not_those_judged(spark, small_d
     assert {row.n_val for row in found.values()} == {len(val)}
     assert found["none"].n_fit_rows == found["balanced"].n_fit_rows < found["oversampled"].n_fit_rows
     assert found["balanced"].val_roc_auc == pytest.approx(pairwise_auc(val.label, val.score))
+
+
+def test_the_ablation_starts_from_the_baseline_and_survives_odd_rows(spark, messy_dir, tmp_path):
+    found = fitting.imputer_ablation(spark, messy_dir, str(tmp_path)).toPandas().set_index(["missing_pct", "imputer"])
+    val = fitting.fit_logistic(spark, messy_dir).where("split = 'val'").toPandas()
+    assert len(found.dropna()) == 12 and set(found.n_val) == {len(val)}
+    assert found.val_roc_auc[0, "median"] == pytest.approx(pairwise_auc(val.label, val.score))
+    assert latest(spark, str(tmp_path)).has("auc_by_imputer.csv")

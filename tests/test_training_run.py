@@ -4,12 +4,13 @@ import pandas as pd
 import pytest
 
 from stayrisk.learning.tuning import TUNED_MODELS
+from stayrisk.plans.fitting import leakage_sensitivity
 from stayrisk.plans.inputs import Inputs
 from stayrisk.plans.run_explanation import explain_trained_run
-from stayrisk.plans.sampling import stratified_split
+from stayrisk.plans.sampling import patient_group_split, stratified_split
 from stayrisk.plans.saved_run import SavedRun
 from stayrisk.plans.serving import score_discharges
-from stayrisk.plans.training import train_full_run
+from stayrisk.plans.training import train_fast_run, train_full_run
 from stayrisk.sources.folders import Folder
 from stayrisk.sources.versions import latest
 from stayrisk.streaming.jobs import stream_score_route
@@ -46,6 +47,12 @@ def test_eight_models_are_judged_on_the_same_split(spark, small_dir, results):
     assert set(results[["best_params", "cv_roc_auc"]].dropna(how="all").index) == set(TUNED_MODELS)
 
 
+def test_a_fast_run_repeats_the_untuned_models_exactly(spark, small_dir, results):
+    fast = train_fast_run(spark, small_dir, tree_scale=0.005).toPandas().set_index("model")
+    untuned = fast.drop(index=list(TUNED_MODELS), columns="is_best")
+    pd.testing.assert_frame_equal(untuned, results.loc[untuned.index, untuned.columns], rtol=1e-9)
+
+
 @pytest.mark.parametrize("role", ["best", "ensemble"])
 def test_saved_models_reproduce_their_rows(spark, small_dir, results, run, role):
     tested = Inputs(spark, small_dir).feature_table().join(run.test_patients(), "encounter_id", "left_semi")
@@ -75,6 +82,12 @@ def test_the_experiments_keep_their_laws(run):
     assert list(aucs.loc[0]) == pytest.approx([baseline] * 3, abs=0.01)
 
 
+def test_the_leakage_experiment_follows_the_patient_split(spark, messy_dir):
+    found = leakage_sensitivity(spark, messy_dir, tree_scale=0.01).where("strategy = 'patient_split'").first()
+    sizes = dict(patient_group_split(spark, messy_dir).groupBy("split").count().collect())
+    assert (found.train_rows, found.test_rows, found.patients_in_both) == (sizes["train"], sizes["test"], 0)
+
+
 def test_the_run_serves_discharges_at_its_own_threshold(spark, small_dir, output, run):
     worklist = score_discharges(spark, small_dir, run=output).where("decision != 'ESCALATE'").toPandas()
     assert len(worklist) and ((worklist.decision == "FLAG") == (worklist.score >= run.threshold("best"))).all()

@@ -31,7 +31,7 @@ def global_importance(spark: SparkSession, data_dir: str, top: int = 20) -> Data
 def translate_features(spark: SparkSession, data_dir: str, top: int = 15) -> DataFrame:
     """The most influential terms in clinical words, marking those that a clinic can act on."""
     importance = global_importance(spark, data_dir, top).drop("direction")
-    return summaries.in_clinical_words(importance, Inputs(spark, data_dir).table("feature_registry"))
+    return summaries.in_clinical_words(importance, Inputs(spark, data_dir).registry())
 
 
 def local_explanation(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
@@ -73,7 +73,7 @@ def expected_sign_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feature's effect in the boosted model, against the direction that clinicians expected."""
     inputs = Inputs(spark, data_dir)
     effects = summaries.feature_effects(_tree_contributions(inputs))
-    return summaries.sign_check(effects, inputs.table("feature_registry"))
+    return summaries.sign_check(effects, inputs.registry())
 
 
 def _cohort_and_flagged(spark: SparkSession, data_dir: str) -> tuple[LeafModel, DataFrame, DataFrame]:

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from stayrisk.columns import FEATURES, LABEL, PATIENT, STAY
+from stayrisk.explain.registry import DEFAULT_REGISTRY
 from stayrisk.functions.sql import one_of
 from stayrisk.learning.leaf_model import LeafModel
 from stayrisk.learning.linear_terms import LinearTerms
@@ -12,10 +13,11 @@ from stayrisk.operators.cleaning import all_eligible_stays, decode_codes, first_
 from stayrisk.operators.features import with_features
 from stayrisk.operators.scores import usable_scores, with_outcomes
 from stayrisk.operators.splitting import with_recorded_split
-from stayrisk.runtime import materialise
+from stayrisk.runtime import materialise, small_frame
 from stayrisk.session import keep_generated_code_fast
 from stayrisk.sources.code_lists import parse_code_lists
-from stayrisk.sources.tables import read_table
+from stayrisk.sources.folders import Folder
+from stayrisk.sources.tables import SCHEMAS, read_table
 
 
 @dataclass(frozen=True)
@@ -70,6 +72,12 @@ class Inputs:
             scores = scores.where(one_of("model", models))
         return with_outcomes(usable_scores(scores), self.table("encounters"))
 
+    def registry(self) -> DataFrame:
+        """What clinicians expect of each feature: the site's own table if there is one."""
+        if Folder(self.spark, self.data_dir).has("feature_registry.parquet"):
+            return self.table("feature_registry")
+        return small_frame(self.spark, DEFAULT_REGISTRY, SCHEMAS["feature_registry"])
+
     def linear_model(self) -> LinearTerms:
         return LinearTerms.from_table(self.table("model_terms"))
 

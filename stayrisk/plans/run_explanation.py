@@ -39,7 +39,7 @@ def explain_trained_run(
         run = scratch_folder(spark).path
         train_fast_run(spark, data_dir, run)
     saved, inputs = SavedRun.latest(spark, run), Inputs(spark, data_dir)
-    registry = inputs.table("feature_registry")
+    registry = inputs.registry()
     tested = inputs.feature_table().join(saved.test_patients(), STAY, "left_semi").select(STAY, LABEL, *FEATURES.names)
     ensemble, surrogate, patients = concurrently(spark, [
         lambda: saved.model("ensemble"), saved.surrogate_leaves, lambda: materialise(tested)

@@ -4,7 +4,7 @@ import hashlib
 import io
 import zipfile
 
-from stayrisk.columns import STAY_COLUMNS
+from stayrisk.columns import FEATURES, STAY_COLUMNS
 from stayrisk.plans.ingestion import import_extract, ingest_archives, load_archived_stays, load_encounter_files
 from stayrisk.plans.inputs import Inputs
 from stayrisk.sources.code_lists import parse_code_lists, read_code_file
@@ -150,3 +150,8 @@ def test_an_extract_round_trips_into_a_data_folder(spark, tmp_path):
     import_extract(spark, str(tmp_path / "data"), str(tmp_path / "stays.csv"), str(tmp_path / "codes.csv"))
     patient = Inputs(spark, str(tmp_path / "data")).feature_table().first()
     assert (patient.race, patient.a1cresult, patient.diag_1, patient.emergency_admission) == ("", "None", 'a, "b"', 1)
+
+
+def test_a_site_without_a_registry_gets_the_default_one(spark, tmp_path):
+    registered = {row.feature for row in Inputs(spark, str(tmp_path)).registry().collect()}
+    assert len(registered) == 24 and registered <= set(FEATURES.quantitative)

@@ -4,7 +4,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-_HUGE_METHOD_LIMIT = "spark.sql.codegen.hugeMethodLimit"
+_CODE_SIZE_LIMITS = {"spark.sql.codegen.hugeMethodLimit": "8000", "spark.sql.codegen.maxFields": "32"}
 _SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -25,9 +25,10 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 
 def keep_generated_code_fast(spark: SparkSession) -> None:
-    """Have Spark split generated methods that the JVM would only interpret, unless a limit is already set.
+    """Have Spark generate many small methods for wide rows rather than one huge one, unless told otherwise.
 
-    HotSpot does not compile methods over 8,000 bytes, and a projection of all features is four times that size.
+    HotSpot does not compile methods over 8,000 bytes, and a fused projection of all features is four times that.
     """
-    if spark.conf.get(_HUGE_METHOD_LIMIT, None) is None:
-        spark.conf.set(_HUGE_METHOD_LIMIT, "8000")
+    for key, value in _CODE_SIZE_LIMITS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)

@@ -8,9 +8,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+import zstandard
 from numpy.typing import DTypeLike
 
-type Batches = Iterator[pa.RecordBatch]
+Batches = Iterator[pa.RecordBatch]
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -20,6 +21,10 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> 31)
 
 
+def sigmoid(log_odds: np.ndarray) -> np.ndarray:
+    return np.exp(-np.logaddexp(0, -log_odds))
+
+
 def run_starts(lengths: np.ndarray) -> np.ndarray:
     return np.cumsum(lengths, dtype=np.int64) - lengths
 
@@ -55,6 +60,18 @@ def from_binary(cells: pa.Array | pa.ChunkedArray, dtype: DTypeLike) -> tuple[np
     return values, pc.binary_length(cells).to_numpy().astype(np.int64) // values.itemsize
 
 
+def deflate(values: np.ndarray) -> bytes:
+    """Compress 64-bit integers byte plane by byte plane, which takes small ones down to about their entropy."""
+    planes = np.ascontiguousarray(values).view(np.uint8).reshape(-1, 8).T
+    return zstandard.compress(planes.tobytes(), 1)
+
+
+def inflate(cell: pa.BinaryScalar, dtype: DTypeLike = np.int64) -> np.ndarray:
+    """The values that :func:`deflate` was given."""
+    planes = np.frombuffer(zstandard.decompress(cell.as_buffer()), np.uint8).reshape(8, -1)
+    return np.stack(planes, axis=1).view(dtype).ravel()
+
+
 def even_cuts(weights: np.ndarray, limit: int) -> list[slice]:
     """Consecutive slices that each weigh at most ``limit``, not counting their first item."""
     cuts = np.flatnonzero(np.diff(np.cumsum(weights, dtype=np.int64) // limit)) + 1

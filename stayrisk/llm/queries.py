@@ -10,7 +10,11 @@ from stayrisk.llm.credentials import STRONG, scan_secrets
 from stayrisk.llm.exact_dedup import find_exact_copies
 from stayrisk.llm.mixing import Mixture, mix_sources
 from stayrisk.llm.packing import cut_pieces, pack_pieces
+from stayrisk.llm.quality_classifier import train_subword_classifier
+from stayrisk.llm.quality_rules import apply_quality_rules, train_quality_regression
 from stayrisk.llm.simhash import find_near_copies
+from stayrisk.llm.suffix_tree import fit_suffix_tree
+from stayrisk.llm.symbol_blocks import symbol_blocks
 from stayrisk.llm.tokens import tokenizer_file
 from stayrisk.llm.training_shards import write_training_shards
 from stayrisk.llm.url_filter import RULE_SCHEMA, judge_urls
@@ -31,6 +35,16 @@ TOKENIZER = "word_bpe_49k.json"
 SEQUENCE_LENGTH = 2048
 
 
+def fold(folds: int) -> Column:
+    """A document's fold: the CRC-32 of its id as text, modulo ``folds``."""
+    return F.crc32(F.col("doc_id").cast("string")) % folds
+
+
+def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quality labels that models may learn from; one fold in three is held out for measuring them."""
+    return read_corpus(spark, data_dir, "labels").where(fold(3) != 1).select("doc_id", F.col("quality").alias("label"))
+
+
 def weighted_mix(docs: DataFrame) -> Mixture:
     """As many words as there are, with the sources weighted 5, 2, 1 in turn and none used over three times."""
     return mix_sources(docs, lambda sources: dict(zip(sources, cycle(SOURCE_WEIGHTS))), budget=1, max_epochs=3)
@@ -66,6 +80,21 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document under a suffix tree learned from nine folds in ten, beside its unigram score."""
+    blocks = symbol_blocks(read_corpus(spark, data_dir), trains=fold(10) != 0)
+    model = fit_suffix_tree(blocks)
+    return model.score(blocks).select(
+        "doc_id",
+        (fold(10) == 0).alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.training_tokens).cast("long").alias("train_tokens"),
+        F.col("unigram_score").alias("base_score"),
+        "score",
+    )
+
+
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents that are equal but for the case of A to Z; the one with the largest id stays."""
     return find_exact_copies(read_corpus(spark, data_dir), **EXACT_COPIES).select(
@@ -73,6 +102,12 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure every document, and keep it if it passes the word rules and the calibrated regression."""
+    docs = read_corpus(spark, data_dir)
+    return apply_quality_rules(docs, train_quality_regression(docs, training_labels(spark, data_dir)))
+
+
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents whose SimHash fingerprints are linked by steps of at most four bits."""
     return find_near_copies(read_corpus(spark, data_dir), **NEAR_COPIES).select(
@@ -89,3 +124,11 @@ def training_order(spark: SparkSession, data_dir: str, output: str | None = None
     """Write all tokens as shuffled binary shards, to ``output`` or else to scratch space, and return their index."""
     docs, folder = read_corpus(spark, data_dir), output or scratch_folder(spark).path
     return write_training_shards(docs, folder, tokenizer_file(TOKENIZER), SEQUENCE_LENGTH, key=key)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document its probability of good quality under the subword classifier."""
+    docs = read_corpus(spark, data_dir)
+    return train_subword_classifier(docs, training_labels(spark, data_dir)).score(docs).select(
+        "doc_id", (fold(3) == 1).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
+    )

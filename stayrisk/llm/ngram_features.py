@@ -6,6 +6,7 @@ from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -19,15 +20,27 @@ from stayrisk.runtime import collect_bounded, small_frame
 _CHARACTER_STEP = np.uint32(0x01000193)
 _CHARACTER_SPREAD = np.uint32(0x9E3779B1)
 _DOUBLED_WORD = 1
-_MIN_STEPS = 2000
+_MIN_STEPS = 10_000
+
+
+class _Ngrams(NamedTuple):
+    """The n-grams of one kind: their ``buckets``, how many each text has, and how many ``times`` each counts."""
+
+    buckets: np.ndarray
+    lengths: np.ndarray
+    times: int
 
 
 @dataclass(frozen=True)
 class NgramHasher:
-    """Sends words, word pairs and character n-grams of ``char_sizes`` to ``2 ** bits`` buckets. Case is kept."""
+    """Sends words, word pairs and character n-grams of ``char_sizes`` to ``2 ** bits`` buckets. Case is kept.
+
+    A word or pair counts ``word_weight`` times, or the far more numerous character n-grams would drown it.
+    """
 
     bits: int = 18
     char_sizes: tuple[int, ...] = (1, 2, 3)
+    word_weight: int = 8
 
     @property
     def buckets(self) -> int:
@@ -36,32 +49,34 @@ class NgramHasher:
     def means(self, texts: pa.Array, weights: np.ndarray) -> np.ndarray:
         """For each text, the mean of ``weights`` over the buckets of its n-grams."""
         sums, sizes = np.zeros(len(texts)), np.zeros(len(texts), np.int64)
-        for buckets, lengths in self._ngrams(texts):
-            sums += run_sums(weights.take(buckets), lengths)
-            sizes += lengths
+        for buckets, lengths, times in self._ngrams(texts):
+            sums += times * run_sums(weights.take(buckets), lengths)
+            sizes += times * lengths
         return sums / sizes
 
     def shares(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The distinct buckets of each text, their shares of its n-grams, and how many there are per text."""
-        cells = [run_numbers(lengths) << self.bits | buckets for buckets, lengths in self._ngrams(texts)]
-        cells, counts = np.unique(np.concatenate(cells), return_counts=True)
+        kinds = list(self._ngrams(texts))
+        cells = np.concatenate([run_numbers(kind.lengths) << self.bits | kind.buckets for kind in kinds])
+        entries, cells = pd.factorize(cells, sort=True)
+        counts = np.bincount(entries, np.concatenate([np.full(len(kind.buckets), kind.times) for kind in kinds]))
         owners, buckets = np.divmod(cells, self.buckets)
         return buckets, counts / np.bincount(owners, counts)[owners], np.bincount(owners)
 
-    def _ngrams(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def _ngrams(self, texts: pa.Array) -> Iterator[_Ngrams]:
         yield from self._word_ngrams(Words.of(texts))
         yield from self._character_ngrams(texts)
 
-    def _word_ngrams(self, words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def _word_ngrams(self, words: Words) -> Iterator[_Ngrams]:
         """All pairs of a word with itself share a bucket, so that stuttering is known in words never seen before."""
         current = words.hashes()[words.ids]
         previous = np.roll(current, 1)
         previous[run_starts(words.lengths)[words.lengths > 0]] = 0
         pairs = mix(np.where(previous == current, _DOUBLED_WORD, 3 * previous + current))
         for hashes in (current, pairs):
-            yield (hashes >> (64 - self.bits)).view(np.int64), words.lengths
+            yield _Ngrams((hashes >> (64 - self.bits)).view(np.int64), words.lengths, self.word_weight)
 
-    def _character_ngrams(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def _character_ngrams(self, texts: pa.Array) -> Iterator[_Ngrams]:
         """Spaces between the texts keep every n-gram within one of them, and give an empty text n-grams too."""
         margin = " " * max(self.char_sizes)
         points = np.frombuffer(margin.join(["", *texts.to_pylist(), ""]).encode("utf-32-le"), "<u4")
@@ -70,7 +85,7 @@ class NgramHasher:
         for size in range(1, len(margin) + 1):
             hashes = hashes * _CHARACTER_STEP + points[size - 1:][:len(hashes)]
             if size in self.char_sizes:
-                yield hashes * _CHARACTER_SPREAD >> (32 - self.bits), lengths
+                yield _Ngrams(hashes * _CHARACTER_SPREAD >> (32 - self.bits), lengths, 1)
 
 
 class Example(NamedTuple):

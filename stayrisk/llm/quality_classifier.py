@@ -55,7 +55,7 @@ def train_subword_classifier(
     max_bytes: int = 2**27,
     dimensions: int = 16,
     epochs: int = 4,
-    learning_rate: float = 0.1,
+    learning_rate: float = 0.2,
     hasher: NgramHasher | None = None,
     seed: int = 0,
 ) -> SubwordClassifier:

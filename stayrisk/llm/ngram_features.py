@@ -95,20 +95,38 @@ class Example(NamedTuple):
     shares: np.ndarray
     label: int
 
-    @property
-    def direction(self) -> np.ndarray:
-        """The gradient of the text's mean, scaled so that a step moves it equally far for short and long texts."""
-        return self.shares / (self.shares @ self.shares)
+
+class Step(NamedTuple):
+    """One step of stochastic gradient descent. Moving the buckets by ``direction`` moves the text's mean by one."""
+
+    example: Example
+    rate: float
+    direction: np.ndarray
 
 
 def descent_steps(
-    examples: Sequence[Example], epochs: int, learning_rate: float, rng: np.random.Generator
-) -> Iterator[tuple[Example, float]]:
-    """The examples in a new order for each epoch, with a rate that falls to zero. Few examples get more epochs."""
-    epochs = max(epochs, _MIN_STEPS // len(examples)) if examples else 0
+    examples: Sequence[Example], buckets: int, epochs: int, learning_rate: float, rng: np.random.Generator
+) -> Iterator[Step]:
+    """The examples in a new order for each epoch, with a rate that falls to zero. Few examples get more epochs.
+
+    A bucket's step grows with its squared correlation with the label. Without that, a model rather learns single
+    texts by heart than the n-grams that bad texts have in common.
+    """
+    if not examples:
+        return
+    products, squares = np.zeros(buckets), np.full(buckets, 1e-30)
+    base_rate = np.mean([example.label for example in examples])
+    for example in examples:
+        products[example.buckets] += example.shares * (example.label - base_rate)
+        squares[example.buckets] += example.shares**2
+    relevance = (products**2 / squares + 1e-6).astype(np.float32)
+
+    epochs = max(epochs, _MIN_STEPS // len(examples))
     for epoch in range(epochs):
         for step, at in enumerate(rng.permutation(len(examples)), epoch * len(examples)):
-            yield examples[at], learning_rate * (1 - step / (epochs * len(examples)))
+            example, rate = examples[at], learning_rate * (1 - step / (epochs * len(examples)))
+            direction = example.shares * relevance.take(example.buckets)
+            yield Step(example, rate, direction / (direction @ example.shares))
 
 
 def labelled_sample(

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from stayrisk.llm.arrays import sigmoid, text_slices
 from stayrisk.llm.corpus import document_id, whole_text
-from stayrisk.llm.ngram_features import Example, NgramHasher, descent_steps, labelled_sample
+from stayrisk.llm.ngram_features import NgramHasher, Step, descent_steps, labelled_sample
 
 
 @dataclass(frozen=True)
@@ -72,20 +72,19 @@ def train_subword_classifier(
         np.zeros(2, np.float32),
     )
     examples = labelled_sample(docs, labels, hasher, max_examples, max_bytes, seed)
-    _descend(descent_steps(examples, epochs, learning_rate, rng), model.embeddings, model.output, model.bias)
+    steps = descent_steps(examples, hasher.buckets, epochs, learning_rate, rng)
+    _descend(steps, model.embeddings, model.output, model.bias)
     return model
 
 
-def _descend(
-    steps: Iterable[tuple[Example, float]], embeddings: np.ndarray, output: np.ndarray, bias: np.ndarray
-) -> None:
+def _descend(steps: Iterable[Step], embeddings: np.ndarray, output: np.ndarray, bias: np.ndarray) -> None:
     """Stochastic gradient descent on the cross-entropy, in place."""
-    for example, rate in steps:
+    for example, rate, direction in steps:
         vectors = embeddings.take(example.buckets, axis=0)
         hidden = example.shares @ vectors
         logits = output @ hidden + bias
         error = np.exp(logits - np.logaddexp.reduce(logits))
         error[example.label] -= 1
-        embeddings[example.buckets] = vectors - np.outer(rate * example.direction, error @ output)
+        embeddings[example.buckets] = vectors - np.outer(rate * direction, error @ output)
         output -= rate * np.outer(error, hidden)
         bias -= rate * error

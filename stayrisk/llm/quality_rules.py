@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from stayrisk.llm.arrays import Batches, Words, run_numbers, run_sums, sigmoid, text_slices
 from stayrisk.llm.corpus import document_id, whole_text
-from stayrisk.llm.ngram_features import Example, NgramHasher, descent_steps, labelled_sample
+from stayrisk.llm.ngram_features import NgramHasher, Step, descent_steps, labelled_sample
 
 STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
@@ -53,7 +53,7 @@ def train_quality_regression(
     weights, margins = np.zeros(hasher.buckets), np.zeros(len(examples))
     for fold in range(_CALIBRATION_FOLDS):
         seen = [example for at, example in enumerate(examples) if at % _CALIBRATION_FOLDS != fold]
-        fitted = _descend(descent_steps(seen, epochs, learning_rate, rng), hasher.buckets)
+        fitted = _descend(descent_steps(seen, hasher.buckets, epochs, learning_rate, rng), hasher.buckets)
         unseen = slice(fold, None, _CALIBRATION_FOLDS)
         margins[unseen] = [fitted[example.buckets] @ example.shares for example in examples[unseen]]
         weights += fitted / _CALIBRATION_FOLDS
@@ -108,12 +108,12 @@ def platt_scaling(margins: np.ndarray, is_good: np.ndarray) -> tuple[float, floa
     return float(line[0]), float(line[1])
 
 
-def _descend(steps: Iterable[tuple[Example, float]], buckets: int) -> np.ndarray:
+def _descend(steps: Iterable[Step], buckets: int) -> np.ndarray:
     """Logistic weights by stochastic gradient descent. Shares sum to one, so the weights absorb the intercept."""
     weights = np.zeros(buckets)
-    for example, rate in steps:
+    for example, rate, direction in steps:
         own = weights.take(example.buckets)
-        weights.put(example.buckets, own - rate * (sigmoid(own @ example.shares) - example.label) * example.direction)
+        weights.put(example.buckets, own - rate * (sigmoid(own @ example.shares) - example.label) * direction)
     return weights
 
 

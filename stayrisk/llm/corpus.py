@@ -39,10 +39,11 @@ def ascii_lower(text: Column) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
 
-def store(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into a compressed table on shared storage, which all later attempts read alike."""
+def store(df: DataFrame, effort: int = 3) -> DataFrame:
+    """Compute ``df`` once into shared storage, at Zstandard level ``effort``; all later attempts read it alike."""
     path = (scratch_folder(df.sparkSession) / "rows").path
-    df.write.option("parquet.block.size", 2**25).parquet(path, compression="zstd")
+    options = {"compression": "zstd", "parquet.compression.codec.zstd.level": effort, "parquet.block.size": 2**25}
+    df.write.options(**options).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -15,11 +15,13 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.fs
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stayrisk.llm.arrays import Batches, run_starts
+from stayrisk.llm.arrays import Batches, even_cuts, run_starts
 from stayrisk.llm.corpus import store
 from stayrisk.llm.permutation import permute
 from stayrisk.llm.tokens import load_tokenizer, tokenize
@@ -111,7 +113,7 @@ def _shard_name(shard: int) -> str:
 
 def _token_stream(tokenized: DataFrame) -> tuple[DataFrame, int]:
     """Add each document's ``start`` in the stream of all tokens, and count them, without moving any."""
-    stored = store(tokenized.withColumn("part", F.spark_partition_id()))
+    stored = store(tokenized.withColumn("part", F.spark_partition_id()), effort=6)
     parts = sorted(collect_bounded(stored.groupBy("part").sum("n_tokens"), _MAX_INPUT_PARTITIONS, "input partitions"))
     sizes = np.array([size for _, size in parts], np.int64)
     bases = zip((part for part, _ in parts), run_starts(sizes).tolist(), strict=True)
@@ -130,7 +132,17 @@ def _fragments(stream: DataFrame, layout: ShardLayout) -> DataFrame:
             'ids', substring(ids, int(({first} - start) * {width} + 1), int(({length} - {first} % {length}) * {width}))
         )))""")
     slot = permute(F.col("sequence_id"), F.lit(max(1, layout.sequences)), F.lit(layout.key))
-    return fragments.withColumn("slot", slot).withColumn("shard", F.expr(f"slot div {layout.shard_sequences}"))
+    addressed = fragments.mapInArrow(_compress, fragments.schema).withColumn("slot", slot)
+    return addressed.withColumn("shard", F.expr(f"slot div {layout.shard_sequences}"))
+
+
+def _compress(batches: Batches) -> Batches:
+    """Token ids are skewed rather than repetitive, which the shuffle's own codec cannot exploit."""
+    compressor = zstandard.ZstdCompressor()
+    for batch in batches:
+        for rows in even_cuts(pc.binary_length(batch["ids"]).to_numpy(), 2**22):
+            cells = pa.array((compressor.compress(cell.as_buffer()) for cell in batch["ids"][rows]), pa.binary())
+            yield batch[rows].drop_columns("ids").append_column("ids", cells)
 
 
 def _write(folder: str, layout: ShardLayout, batches: Batches) -> Batches:
@@ -152,9 +164,9 @@ def _write_shard(folder: str, layout: ShardLayout, fragments: pa.RecordBatch) ->
     shard = fragments["shard"][0].as_py()
     slots, firsts, rows = np.unique(fragments["slot"].to_numpy(), return_index=True, return_inverse=True)
     records = np.full((len(slots), layout.sequence_length), layout.end_id, layout.dtype)
-    used = np.zeros(len(slots), np.int64)
+    used, decompressor = np.zeros(len(slots), np.int64), zstandard.ZstdDecompressor()
     for row, offset, cell in zip(rows.tolist(), fragments["offset"].to_pylist(), fragments["ids"], strict=True):
-        ids = np.frombuffer(cell.as_buffer(), layout.dtype)
+        ids = np.frombuffer(decompressor.decompress(cell.as_buffer()), layout.dtype)
         used[row] = offset + len(ids)
         records[row, offset:used[row]] = ids
 

@@ -85,7 +85,8 @@ def mix_sources(
     many blocks. Every row counts as a document, also if it is repeated or has no id. No rows give an empty mix.
     """
     size = F.regexp_count(whole_text(), F.lit(_SPACED_WORD)).cast("long").alias("size")
-    sizes = store(docs.select(F.monotonically_increasing_id().alias("row_no"), document_id(), text_key(), _source(), size))
+    row_no = F.monotonically_increasing_id().alias("row_no")
+    sizes = store(docs.select(row_no, document_id(), text_key(), _source(), size))
     totals = dict(collect_bounded(sizes.groupBy("source").sum("size"), MAX_SOURCES, "sources"))
     rows, slots = _plan(totals, weights, budget, max_epochs, block_words)
     plan = small_frame(docs.sparkSession, rows, _PLAN)

@@ -39,7 +39,8 @@ class Counts:
     def summed(cls, parts: Iterable["Counts"]) -> "Counts":
         """One entry per pair, with the entries of a symbol next to each other."""
         empty = cls(np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64))
-        symbols, nodes, counts = map(np.concatenate, zip(*(vars(part).values() for part in (empty, *parts)), strict=True))
+        columns = zip(*((part.symbols, part.nodes, part.counts) for part in (empty, *parts)), strict=True)
+        symbols, nodes, counts = map(np.concatenate, columns)
         words, distinct = pd.factorize(symbols)
         pairs, entries = np.unique(words << 32 | nodes, return_inverse=True)
         return cls(distinct[pairs >> 32], pairs & (2**32 - 1), np.bincount(entries, counts).astype(np.int64))

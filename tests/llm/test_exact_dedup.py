@@ -2,7 +2,6 @@ import hashlib
 import random
 from collections import Counter, defaultdict
 
-import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 

@@ -31,7 +31,9 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, documents, data_dir,
         return {row.doc_id for row in result} & set(range(100, 600))
 
     clean = {doc_id for doc_id in range(100, 400) if labelled_text(doc_id)[1]}
-    assert (planted(good), planted(unique), planted(distinct)) == (clean | {500, 501, 502}, clean | {501, 502}, clean | {501})
+    assert planted(good) == clean | {500, 501, 502}
+    assert planted(unique) == clean | {501, 502}
+    assert planted(distinct) == clean | {501}
     assert Counter(lower(row.text) for row in unique) == Counter({lower(row.text) for row in good})
     assert Counter(row.doc_id for row in mixed if row.source == "rare") == {id: 3 for id in clean if id % 10 == 0}
     assert abs(sum(len(words(row.text)) for row in mixed) - sum(len(words(row.text)) for row in distinct)) <= 1

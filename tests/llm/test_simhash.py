@@ -39,7 +39,9 @@ def plain_components(rows) -> list[tuple]:
     return [(doc_id, value, owners.get(roots[value])) for (doc_id, _), value in zip(rows, prints, strict=True)]
 
 
-@pytest.mark.parametrize(("max_distance", "group_variants"), [(0, 2**21), (1, 2**21), (3, 2**21), (4, 2**21), (4, 2000)])
+@pytest.mark.parametrize(
+    ("max_distance", "group_variants"), [(0, 2**21), (1, 2**21), (3, 2**21), (4, 2**21), (4, 2000)]
+)
 def test_links_connect_exactly_what_all_near_pairs_do(frame, max_distance, group_variants):
     rng, values = random.Random(max_distance), [0, 2**64 - 1, 2**63]
     for _ in range(600):

@@ -22,7 +22,7 @@ class PlainSuffixTree:
                 for start in range(len(context) + 1):
                     self.after[context[start:]][token] += 1
         self.totals = Counter({context: following.total() for context, following in self.after.items()})
-        frequent = [context for context, total in self.totals.items() if context and total >= min_share * self.totals[()]]
+        frequent = [c for c, total in self.totals.items() if c and total >= min_share * self.totals[()]]
         self.states = {()} | {c[start:] for c in frequent if self.divergence(c) >= 2 for start in range(len(c))}
 
     def events(self, text):

@@ -23,6 +23,8 @@ from stayrisk.runtime import TooManyRows, checkpoint
 from stayrisk.sources.folders import Folder
 
 MAX_MOMENT_VALUES = 2**24
+# The share of donors that should be among the truly nearest.
+TRUE_DONORS = 0.95
 
 
 class _StoredAsJson:
@@ -92,7 +94,8 @@ class NearestImputer:
         holed, _ = _holed_and_complete(df, columns)
         queries = checkpoint(holed.selectExpr(f"{key} AS id", f"{doubles(columns)} AS vector"))
         cells = queries.selectExpr("id", "posexplode(vector) AS (gap, value)").where("value IS NULL")
-        donated = summarise(self.donors.exact(queries), ["id", "gap"], {
+        donors = self.donors.approximate(queries, tolerance=1, coverage=TRUE_DONORS)
+        donated = summarise(donors, ["id", "gap"], {
             "donor_ids": "sort_array(collect_list(point_id))",
             "donor_mean": "avg(value)",
         })

@@ -1,111 +1,151 @@
-"""A partition of vector space into cells, which gives neighbour search a key to join on.
+"""A tree of cells in vector space, which gives neighbour search a key to join on.
 
-Vectors may have gaps (NaN). The distance is the mean squared difference over the entries that both have.
+A crowded cell is split by k-means on a sample of its points, in a task of its own, and so on down. The tree is one
+table per level and is never fetched, so the number of cells grows with the data while their size does not.
+Vectors may have gaps (NaN).
 """
 
-from collections import deque
+import math
+from collections.abc import Callable
 from dataclasses import dataclass
-from typing import NamedTuple, Self
+from functools import reduce
+from typing import Self
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from stayrisk.functions.randomness import random_below, uniform
 from stayrisk.functions.sql import summarise
-from stayrisk.operators.matrices import mean_squared_differences
+from stayrisk.operators.matrices import as_matrix, as_vectors, row_chunks, squared_distances
+from stayrisk.policy import SEED
+from stayrisk.runtime import checkpoint, small_frame, task_count
+
+ROOT = 0
+MAX_CHILDREN = 1024
+# A cell is split when it holds this many times the wanted number of points.
+CROWDING = 4
+
+_SAMPLE_ROWS_PER_CHILD = 24
+_LLOYD_STEPS = 4
+_MAX_BROADCAST_CELLS = 1_000_000
+_PIVOTS = "cell bigint, pivot array<double>, frame array<double>"
+_DEALT = "id bigint, vector array<double>, cell bigint, part bigint"
+
+
+def _per_cell(facts: DataFrame, cells: int) -> DataFrame:
+    """A table with a narrow row for each of at most ``cells`` cells, marked for broadcast if that is few."""
+    return F.broadcast(facts) if cells <= _MAX_BROADCAST_CELLS else facts
+
+
+def meet(
+    visitors: DataFrame,
+    hosts: DataFrame,
+    cells: int,
+    work: Callable[[pa.Table, pa.Table], pa.Table],
+    schema: str,
+    shard_rows: int,
+) -> DataFrame:
+    """Apply ``work`` to each shard of a ``cell``'s visitors, which are read twice, together with all its hosts."""
+    shards = _per_cell(summarise(visitors, ["cell"], {"shards": f"ceil(count(*) / {shard_rows})"}), cells)
+
+    def grouped(rows: DataFrame, shard: str):
+        # Both sides descend from the visitors, and a cogroup needs their columns to be distinct attributes.
+        renewed = (f"{name} AS {name}" for name in rows.columns)
+        dealt = rows.join(shards, "cell").selectExpr(*renewed, f"{shard} AS shard")
+        return dealt.repartition(task_count(rows.sparkSession), "cell", "shard").groupBy("cell", "shard")
+
+    together = grouped(visitors, random_below("shards", SEED, "shard", "id")).cogroup(
+        grouped(hosts, "explode(sequence(0L, shards - 1))")
+    )
+    return together.applyInArrow(lambda left, right: work(left, right) if left and right else pa.table({}), schema)
 
 
 @dataclass(frozen=True)
-class KdTree:
-    """Node i sends a vector to ``first_child[i]``, or to the node after that if it lies above the cut."""
+class CellTree:
+    """``points`` has (cell, point_id, point), and each of ``levels`` the children of the cells that were split.
 
-    axis: np.ndarray
-    cut: np.ndarray
-    first_child: np.ndarray
+    A level's columns are ``cell, child, size, is_split``, the ``centre``, and the bounding box ``low, high``, which
+    is open along any axis that has gaps. ``cells`` counts the rows of all levels.
+    """
 
-    @staticmethod
-    def _coordinates(vectors: np.ndarray) -> np.ndarray:
-        """Gaps lie far from all values, so like gaps end up together; a last axis marks incomplete vectors."""
-        return np.column_stack([np.nan_to_num(vectors, nan=-(2.0**60)), np.isnan(vectors).any(axis=1)])
+    levels: list[DataFrame]
+    points: DataFrame
+    cells: int
 
     @classmethod
-    def plan(cls, sample: np.ndarray, leaf_rows: int) -> Self:
-        """The root parts complete from incomplete vectors; other nodes cut their widest axis at its mean."""
-        rows = cls._coordinates(sample)
-        nodes, waiting = [(-1, 0.5, 1)], deque([rows[rows[:, -1] == 0], rows[rows[:, -1] == 1]])
-        while waiting:
-            rows, node = waiting.popleft(), (0, 0.0, 0)
-            if len(rows) > leaf_rows:
-                axis = np.abs(rows - rows.mean(axis=0)).mean(axis=0).argmax()
-                cut = rows[:, axis].mean()
-                above = rows[:, axis] > cut
-                if above.any() and not above.all():
-                    node = (axis, cut, len(nodes) + 1 + len(waiting))
-                    waiting += [rows[~above], rows[above]]
-            nodes.append(node)
-        return cls(*map(np.array, zip(*nodes, strict=True)))
-
-    def cell_of(self, vectors: np.ndarray) -> np.ndarray:
-        coordinates, node = self._coordinates(vectors), np.zeros(len(vectors), dtype=np.int32)
-        while (rows := np.flatnonzero(self.first_child[node])).size:
-            at = node[rows]
-            node[rows] = self.first_child[at] + (coordinates[rows, self.axis[at]] > self.cut[at])
-        return node
-
-
-class Visits(NamedTuple):
-    """For each visit, in the order of the queries: the query's row, the cell's index, and its place in line."""
-
-    query: np.ndarray
-    cell: np.ndarray
-    visit_no: np.ndarray
-
-
-@dataclass(frozen=True)
-class Cells:
-    """Per cell: its number, size, centre and bounding box, which is open along any axis that has gaps."""
-
-    number: np.ndarray
-    size: np.ndarray
-    centre: np.ndarray
-    low: np.ndarray
-    high: np.ndarray
-
-    @classmethod
-    def measure(cls, points: DataFrame) -> Self:
-        """From all rows of (cell, vector)."""
-        entries = points.selectExpr("cell", "posexplode(vector) AS (axis, x)")
-        extents = summarise(entries, ["cell", "axis"], {
-            "size": "count(*)",
-            "centre": "avg(x)",
-            "low": "IF(count(x) = count(*), min(x), double('-inf'))",
-            "high": "IF(count(x) = count(*), max(x), double('inf'))",
-        }).toArrow().sort_by([("cell", "ascending"), ("axis", "ascending")])
-        width = extents["axis"][-1].as_py() + 1
-        number, _, size, *geometry = (column.to_numpy().reshape(-1, width) for column in extents)
-        return cls(number[:, 0], size[:, 0], *geometry)
-
-    def nearest_centre(self, vectors: np.ndarray) -> np.ndarray:
-        return self.number[mean_squared_differences(vectors, self.centre).argmin(axis=1)]
-
-    def home(self, queries: np.ndarray, k: int) -> Visits:
-        """The nearest cell, preferring those that are sure to yield k answers for every gap."""
-        is_sure = np.isfinite(self.low).all(axis=1) & (self.size >= k)
-        choices = np.flatnonzero(is_sure | ~is_sure.any())
-        nearest = choices[mean_squared_differences(queries, self.centre[choices]).argmin(axis=1)]
-        return Visits(np.arange(len(queries)), nearest, np.ones(len(queries)))
-
-    def others_within(self, queries: np.ndarray, radii: np.ndarray, k: int) -> Visits:
-        """Every cell but the home cell whose box reaches into the query's radius."""
-        outside = np.fmax(np.fmax(self.low - queries[:, None], queries[:, None] - self.high), 0)
-        lower_bounds = np.einsum("qcd,qcd->qc", outside, outside) / (~np.isnan(queries)).sum(axis=1, keepdims=True)
-        promising, home = lower_bounds < radii[:, None], self.home(queries, k)
-        promising[home.query, home.cell] = False
-        query, cell = np.nonzero(promising)
-        return Visits(query, cell, np.full(len(query), 2))
-
-    def closest(self, queries: np.ndarray, reach: int, k: int) -> Visits:
-        """The ``reach`` cells with the nearest centres, and further ones until k points are covered."""
-        order = mean_squared_differences(queries, self.centre).argsort(axis=1, kind="stable")
-        covered_before = self.size[order].cumsum(axis=1) - self.size[order]
-        query, place = np.nonzero((np.arange(order.shape[1]) < reach) | (covered_before < k))
-        return Visits(query, order[query, place], place + 1)
+    def build(cls, points: DataFrame, count: int, cell_rows: int, shard_rows: int) -> Self:
+        """From ``count`` stored rows of (id, vector)."""
+        crowded = small_frame(points.sparkSession, [(ROOT, count)], "cell bigint, size bigint")
+        waiting, levels, settled, cells, to_split = points.selectExpr("*", f"{ROOT}L AS cell"), [], [], 0, 1
+        while to_split:
+            sample_rows = f"{_SAMPLE_ROWS_PER_CHILD} * least(greatest(size / {cell_rows}, 2), {MAX_CHILDREN})"
+            sample = waiting.join(_per_cell(crowded, to_split), "cell").where(
+                f"{uniform(SEED, 'cells', 'cell', 'id')} * size < {sample_rows}"
+            )
+            pivots = sample.groupBy("cell").applyInArrow(lambda rows: _plan_split(rows, cell_rows), _PIVOTS)
+            dealt = meet(waiting, pivots, to_split, _deal, _DEALT, shard_rows)
+            moved = checkpoint(dealt.selectExpr("id", "vector", "cell", "xxhash64(cell, part) AS child"))
+            levels.append(checkpoint(_measure(moved).withColumn("is_split", F.col("size") > CROWDING * cell_rows)))
+            children, to_split = levels[-1].selectExpr("count(*)", "count_if(is_split)").first()
+            crowded, cells = levels[-1].where("is_split").selectExpr("child AS cell", "size"), cells + children
+            moved = moved.selectExpr("id", "vector", "child AS cell")
+            waiting = moved.join(_per_cell(crowded, to_split), "cell", "left_semi")
+            settled.append(moved.join(_per_cell(crowded, to_split), "cell", "left_anti") if to_split else moved)
+        placed = reduce(DataFrame.unionByName, settled).selectExpr("cell", "id AS point_id", "vector AS point")
+        return cls(levels, placed, cells)
+
+
+def _coordinates(vectors: np.ndarray, frame: np.ndarray) -> np.ndarray:
+    """``frame`` is an origin and a distance. A gap lies that far out on an axis of its own, so like gaps gather."""
+    return np.column_stack([np.nan_to_num(vectors - frame[:-1]), frame[-1] * np.isnan(vectors)])
+
+
+def _nearest(rows: np.ndarray, pivots: np.ndarray) -> np.ndarray:
+    chunks = row_chunks(len(rows), len(pivots))
+    return np.concatenate([squared_distances(rows[chunk], pivots).argmin(axis=1) for chunk in chunks])
+
+
+def _plan_split(sample: pa.Table, cell_rows: int) -> pa.Table:
+    """Pivots by k-means, started from random rows and from one row of each common pattern of gaps."""
+    vectors = as_matrix(sample.sort_by("id")["vector"])
+    origin = np.ma.median(np.ma.masked_invalid(vectors), axis=0).filled(0)
+    frame = np.append(origin, 3 * np.median(np.linalg.norm(np.nan_to_num(vectors - origin), axis=1)) or 1)
+    rows = _coordinates(vectors, frame)
+    wanted = min(math.ceil(sample["size"][0].as_py() / cell_rows), MAX_CHILDREN)
+    gaps = np.packbits(np.isnan(vectors), axis=1)
+    _, examples, counts = np.unique(gaps, axis=0, return_index=True, return_counts=True)
+    common = examples[counts >= _SAMPLE_ROWS_PER_CHILD / 4]
+    pivots = rows[np.union1d(np.random.default_rng(SEED).permutation(len(rows))[:wanted], common)]
+    for _ in range(_LLOYD_STEPS):
+        _, members, sizes = np.unique(_nearest(rows, pivots), return_inverse=True, return_counts=True)
+        pivots = np.column_stack([np.bincount(members, column) for column in rows.T]) / sizes[:, None]
+    return pa.table({
+        "cell": np.full(len(pivots), sample["cell"][0].as_py()),
+        "pivot": as_vectors(pivots),
+        "frame": as_vectors(np.tile(frame, (len(pivots), 1))),
+    })
+
+
+def _deal(points: pa.Table, plan: pa.Table) -> pa.Table:
+    """Each point's nearest pivot. Points that the sample could not tell apart are halved, so that cells shrink."""
+    pivots = np.unique(as_matrix(plan["pivot"]), axis=0)
+    rows = _coordinates(as_matrix(points["vector"]), as_matrix(plan["frame"])[0])
+    parts = _nearest(rows, pivots) if len(pivots) > 1 else np.argsort(np.argsort(points["id"])) % 2
+    return points.select(["id", "vector", "cell"]).append_column("part", pa.array(parts))
+
+
+def _measure(moved: DataFrame) -> DataFrame:
+    """The centre has a gap where most points do."""
+    entries = moved.selectExpr("cell", "child", "posexplode(vector) AS (axis, x)")
+    extents = summarise(entries, ["cell", "child", "axis"], {
+        "size": "count(*)",
+        "centre": "IF(2 * count(x) > count(*), avg(x), NULL)",
+        "low": "IF(count(x) = count(*), min(x), double('-inf'))",
+        "high": "IF(count(x) = count(*), max(x), double('inf'))",
+    })
+    axes = {"axes": "sort_array(collect_list(struct(axis, centre, low, high)))"}
+    return summarise(extents, ["cell", "child", "size"], axes).select(
+        "cell", "child", "size", "axes.centre", "axes.low", "axes.high"
+    )

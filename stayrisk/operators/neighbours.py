@@ -1,42 +1,39 @@
-"""Nearest-neighbour search as a join on the cells of a space partition.
+"""Nearest-neighbour search as a join on the cells of a tree over the points.
 
 Points and queries are rows of (id bigint, vector array<double>). Entries may be null, and the distance is the
 mean squared difference over the entries that both vectors have. A complete query asks for its k nearest
 points. A query with gaps asks, for each gap, for the k nearest points that could fill it.
 
-A query meets only the points of the cells that it visits. Crowded cells are cut into shards on both sides, so
-no task ever holds more than two shards.
+A query descends the tree level by level, and meets only the children and points of the cells that it visits.
+Cells are bounded and their visitors are cut into shards, so no task grows with the data.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from stayrisk.functions.randomness import random_below, uniform
+from stayrisk.functions.randomness import uniform
 from stayrisk.functions.sql import derive, literal, summarise
-from stayrisk.operators.cells import Cells, KdTree, Visits
+from stayrisk.operators.cells import ROOT, CellTree, meet
 from stayrisk.operators.matrices import as_matrix, mean_squared_differences, row_chunks
 from stayrisk.operators.ordering import top_per_key
-from stayrisk.operators.splitting import fetch_sample
 from stayrisk.policy import SEED
-from stayrisk.runtime import checkpoint, small_frame, task_count
-
-CELL_ROWS = 1024
-SHARD_ROWS = 16_384
-# The partition is planned on a sample of about this many numbers at most, which also bounds its own size.
-MAX_SAMPLE_VALUES = 2**24
-SAMPLE_ROWS_PER_CELL = 32
-AUDIT_QUERIES = 400
-# Moving every point to its nearest centre makes cells rounder, so that an approximate search opens fewer.
-RECENTRING_STEPS = 2
-MIN_CELLS_TO_RECENTRE = 32
+from stayrisk.runtime import checkpoint, small_frame
+
+CELL_ROWS = 256
+SHARD_ROWS = 4096
+# The cells that a query opens at least.
+LEAST_REACH = 12
+AUDIT_QUERIES = 200
 NO_GAP = -1
 
 _HITS = "id bigint, gap int, point_id bigint, distance double, value double, visit_no int"
-_PLANNED = "id bigint, vector array<double>, radius double, stops array<struct<cell int, size bigint, visit_no int>>"
+_VISITS = (
+    "id bigint, vector array<double>, radius double, cell bigint, is_split boolean, remoteness double, visit_no int"
+)
 
 
 def _search_shard(queries: pa.Table, points: pa.Table, k: int) -> pa.Table:
@@ -73,111 +70,117 @@ def _lowest(distances: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     return columns, np.take_along_axis(distances, columns, axis=1)
 
 
+def _to_centres(vectors: np.ndarray, children: pa.Table) -> np.ndarray:
+    """Finite even where they share no entry, since some of the cell's points may."""
+    return np.nan_to_num(mean_squared_differences(vectors, as_matrix(children["centre"])))
+
+
+def _to_boxes(vectors: np.ndarray, children: pa.Table) -> np.ndarray:
+    """A lower bound on the distance to any point of each cell."""
+    low, high = as_matrix(children["low"]), as_matrix(children["high"])
+    outside = np.fmax(np.fmax(low - vectors[:, None], vectors[:, None] - high), 0)
+    return np.einsum("qcd,qcd->qc", outside, outside) / (~np.isnan(vectors)).sum(axis=1, keepdims=True)
+
+
+def _choose_children(
+    queries: pa.Table, children: pa.Table, measure: Callable[[np.ndarray, pa.Table], np.ndarray], reach: int
+) -> pa.Table:
+    """Each query's ``reach`` least remote children of one cell, as far as they lie within its radius."""
+    children, vectors, radii, found = children.sort_by("child"), as_matrix(queries["vector"]), queries["radius"], []
+    for chunk in row_chunks(len(vectors), len(children) * vectors.shape[1], entries=2**21):
+        remoteness = measure(vectors[chunk], children)
+        order = remoteness.argsort(axis=1, kind="stable")[:, :reach]
+        row, place = np.nonzero(np.take_along_axis(remoteness, order, axis=1) < radii.to_numpy()[chunk, None])
+        found.append((chunk.start + row, order[row, place], remoteness[row, order[row, place]], place + 1))
+    query, child, remoteness, visit_no = map(np.concatenate, zip(*found, strict=True))
+    return pa.table({
+        **{name: queries[name].take(query) for name in ("id", "vector", "radius")},
+        "cell": children["child"].take(child),
+        "is_split": children["is_split"].take(child),
+        "remoteness": remoteness,
+        "visit_no": visit_no.astype(np.int32),
+    })
+
+
 class NeighbourIndex:
     """Points laid out for repeated searches.
 
     Searches read their queries several times and return (id, gap, point_id, distance, value, rank): ``gap`` is
     the position to fill and ``value`` the point's entry there, or -1 and null for a complete query.
+    ``comparisons`` counts the distances to cells and points that they have worked out.
     """
 
     def __init__(self, points: DataFrame, k: int, cell_rows: int = CELL_ROWS, shard_rows: int = SHARD_ROWS):
         self.k, self._shard_rows = k, shard_rows
+        self.comparisons = points.sparkSession.sparkContext.accumulator(0)
         # Further copies of a vector could only ever tie with its first k.
         self.points = checkpoint(top_per_key(points, ["vector"], ["id"], k).select("id", "vector"))
         count, width = self.points.selectExpr("count(*)", "max(size(vector))").first()
-        self._cells: Cells | None = None
-        if not count or not width:
-            return
-
-        sample_size = min(SAMPLE_ROWS_PER_CELL * count / cell_rows, MAX_SAMPLE_VALUES / width)
-        sample = fetch_sample(self.points, sample_size, count, "cells", "id")
-        self._place(KdTree.plan(as_matrix(sample["vector"]).reshape(-1, width), SAMPLE_ROWS_PER_CELL).cell_of)
-
-    def _place(self, cell_of: Callable[[np.ndarray], np.ndarray]) -> None:
-        cells = 1 if self._cells is None else len(self._cells.size)
-
-        @F.arrow_udf("int")
-        def place(vectors: pa.Array) -> pa.Array:
-            matrix = as_matrix(vectors)
-            return pa.array(np.concatenate([cell_of(matrix[chunk]) for chunk in row_chunks(len(matrix), cells)]))
-
-        self._placed = checkpoint(self.points.withColumn("cell", place("vector")))
-        self._cells = Cells.measure(self._placed)
+        self._tree = CellTree.build(self.points, count, cell_rows, shard_rows) if count and width else None
 
     def exact(self, queries: DataFrame) -> DataFrame:
-        """The true nearest points. A query's own cell yields a radius, and only cells within it are opened."""
-        cells, k = self._cells, self.k
-        queries = queries.where("exists(vector, x -> x IS NOT NULL)")
-        nearby = checkpoint(self._best(self._search(queries, lambda vectors, _: cells.home(vectors, k))))
-        reached = summarise(nearby, ["id"], {"farthest": "max(distance)", "answers": "count(*)"})
-        wanted = f"{k} * greatest(1, size(filter(vector, x -> x IS NULL)))"
-        open_queries = derive(queries.join(reached, "id", "left"), {
-            "radius": f"IF(answers = {wanted}, farthest, double('inf'))"
-        }).where("radius > 0")
-        further = self._search(open_queries, lambda vectors, radii: cells.others_within(vectors, radii, k))
-        return self._best(nearby.drop("rank").unionByName(further.drop("visit_no")))
+        """The true nearest points. The nearest cells yield a radius, and then all cells within it are opened."""
+        return self._complete(queries, reach=2, doubtful="radius > 0")
 
     def approximate(self, queries: DataFrame, tolerance: float = 1.1, coverage: float = 0.98) -> DataFrame:
-        """Near points for complete vectors in many dimensions, where bounding boxes rule out too little.
+        """Near points from the few cells whose centres are nearest.
 
         A sample of the queries searches every cell. That shows how many of the nearest cells must be opened
         for ``coverage`` of the answers to lie within ``tolerance`` times the true k-th Euclidean distance.
-        All queries then open that many, which on data without structure means all of them.
+        All queries then open that many; one that finds too few points there is answered exactly.
         """
-        for _ in range(RECENTRING_STEPS):
-            if self._cells is not None and len(self._cells.size) > MIN_CELLS_TO_RECENTRE:
-                self._place(self._cells.nearest_centre)
-        cells, k = self._cells, self.k
-
-        audited = queries.where(f"{uniform(SEED, 'audit', 'id')} * {queries.count()} < {AUDIT_QUERIES}")
-        hits = checkpoint(self._search(audited, lambda vectors, _: cells.closest(vectors, len(cells.size), k)))
-        allowed = summarise(self._best(hits), ["id"], {"allowed": f"max(distance) * {literal(tolerance**2)}"})
-        earliest = top_per_key(hits.join(allowed, "id").where("distance <= allowed"), ["id"], ["visit_no"], k)
-        reach = earliest.selectExpr(f"ceil(percentile(visit_no, {literal(coverage)}))").first()[0] or 1
-        return self._best(self._search(queries, lambda vectors, _: cells.closest(vectors, reach, k)))
+        reach = LEAST_REACH
+        if self._tree and self._tree.cells > reach:
+            audited = queries.where(f"{uniform(SEED, 'audit', 'id')} * {queries.count()} < {AUDIT_QUERIES}")
+            hits = checkpoint(self._search(audited, _to_centres))
+            truth = summarise(self._best(hits), ["id", "gap"], {"farthest": "max(distance)"})
+            near = hits.join(truth, ["id", "gap"]).where(f"distance <= farthest * {literal(tolerance**2)}")
+            earliest = top_per_key(near, ["id", "gap"], ["visit_no"], self.k)
+            reach = max(reach, earliest.selectExpr(f"ceil(percentile(visit_no, {literal(coverage)}))").first()[0] or 0)
+        return self._complete(queries, reach, doubtful="radius = double('inf')")
+
+    def _complete(self, queries: DataFrame, reach: int, doubtful: str) -> DataFrame:
+        """Search the nearest cells, and for the ``doubtful`` queries also all that might hold something nearer."""
+        nearby = checkpoint(self._best(self._search(queries, _to_centres, reach)))
+        reached = summarise(nearby, ["id"], {"farthest": "max(distance)", "answers": "count(*)"})
+        wanted = f"{self.k} * greatest(1, size(filter(vector, x -> x IS NULL)))"
+        open_queries = checkpoint(derive(queries.join(reached, "id", "left"), {
+            "radius": f"IF(answers = {wanted}, farthest, double('inf'))"
+        }).where(doubtful))
+        if open_queries.isEmpty():
+            return nearby
+        further = self._search(open_queries, _to_boxes).drop("visit_no")
+        return self._best(nearby.drop("rank").unionByName(further).dropDuplicates(["id", "gap", "point_id"]))
 
     def _best(self, hits: DataFrame) -> DataFrame:
         return top_per_key(hits.drop("visit_no"), ["id", "gap"], ["distance", "point_id"], self.k)
 
-    def _search(self, queries: DataFrame, choose: Callable[[np.ndarray, np.ndarray], Visits]) -> DataFrame:
-        """Search the cells that ``choose`` picks for the queries' vectors and radii."""
-        spark, cells = queries.sparkSession, self._cells
-        if cells is None:
-            return small_frame(spark, [], _HITS)
-
-        def plan_visits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                vectors, radii, stops = as_matrix(batch["vector"]), batch["radius"].to_numpy(), []
-                for chunk in row_chunks(batch.num_rows, cells.centre.size, entries=2**22):
-                    query, cell, visit_no = choose(vectors[chunk], radii[chunk])
-                    fields = {"cell": cells.number[cell], "size": cells.size[cell], "visit_no": np.int32(visit_no)}
-                    offsets = np.int32(query.searchsorted(np.arange(len(radii[chunk]) + 1)))
-                    stops.append(pa.ListArray.from_arrays(offsets, pa.record_batch(fields).to_struct_array()))
-                yield batch.append_column("stops", pa.concat_arrays(stops))
-
+    def _search(
+        self, queries: DataFrame, measure: Callable[[np.ndarray, pa.Table], np.ndarray], reach: int | None = None
+    ) -> DataFrame:
+        """Descend into the ``reach`` least remote cells of each level, by default all, and search their points."""
+        if self._tree is None:
+            return small_frame(queries.sparkSession, [], _HITS)
+        reach = reach or self._tree.cells
         radius = "radius" if "radius" in queries.columns else "double('inf') AS radius"
-        spread = queries.selectExpr("id", "vector", radius).repartition(task_count(spark), "id")
-        planned = checkpoint(spread.mapInArrow(plan_visits, _PLANNED))
-        return self._meet(planned.selectExpr("id", "vector", "radius", "inline(stops)"))
-
-    def _meet(self, visits: DataFrame) -> DataFrame:
-        """Bring each shard of a cell's visitors together with each shard of its points."""
-        shards = F.broadcast(summarise(visits, ["cell"], {
-            "query_shards": f"ceil(count(*) / {self._shard_rows})",
-            "point_shards": f"ceil(max(size) / {self._shard_rows})",
-        }))
-        block = ["cell", "query_shard", "point_shard"]
-
-        def blocks(rows: DataFrame, own: str, other: str, *payload: str):
-            spread = rows.join(shards, "cell").selectExpr(
-                "cell AS cell",
-                f"{random_below(f'{own}s', SEED, own, 'id')} AS {own}",
-                f"explode(sequence(0L, {other}s - 1)) AS {other}",
-                *payload,
-            )
-            return spread.repartition(task_count(rows.sparkSession), *block).groupBy(*block)
-
-        asking = blocks(visits, "query_shard", "point_shard", "id", "vector", "radius", "visit_no")
-        offering = blocks(self._placed, "point_shard", "query_shard", "id AS point_id", "vector AS point")
-        k = self.k
-        return asking.cogroup(offering).applyInArrow(lambda queries, points: _search_shard(queries, points, k), _HITS)
+        answerable = queries.where("exists(vector, x -> x IS NOT NULL)")
+        descending, visits = answerable.selectExpr("id", "vector", radius, f"{ROOT}L AS cell"), None
+        for level in self._tree.levels:
+            chosen = self._meet(descending, level, partial(_choose_children, measure=measure, reach=reach), _VISITS)
+            if visits is not None:
+                rivals = chosen.unionByName(visits.where("NOT is_split"))
+                chosen = top_per_key(rivals, ["id"], ["remoteness", "cell"], reach, "visit_no")
+            visits = checkpoint(chosen)
+            descending = visits.where("is_split")
+        return self._meet(visits, self._tree.points, partial(_search_shard, k=self.k), _HITS)
+
+    def _meet(
+        self, visits: DataFrame, hosts: DataFrame, work: Callable[[pa.Table, pa.Table], pa.Table], schema: str
+    ) -> DataFrame:
+        comparisons = self.comparisons
+
+        def counted(queries: pa.Table, contents: pa.Table) -> pa.Table:
+            comparisons.add(len(queries) * len(contents))
+            return work(queries, contents)
+
+        return meet(visits, hosts, self._tree.cells, counted, schema, self._shard_rows)

@@ -7,6 +7,7 @@ import pytest
 from stayrisk.columns import COUNTS
 from stayrisk.learning.imputation import ChainedImputer, MedianImputer, ModeImputer, NearestImputer
 from stayrisk.learning.oversampling import synthetic_minority
+from stayrisk.operators import cells
 from stayrisk.operators.matrices import as_matrix, as_vectors
 from stayrisk.operators.neighbours import NO_GAP, NeighbourIndex
 from stayrisk.plans import preparation
@@ -63,6 +64,34 @@ def test_approximate_search_widens_until_it_is_accurate(spark):
     assert (found.distance <= 1.1**2 * sixth[found.id]).mean() > 0.96
 
 
+def test_crowded_cells_are_split_again_until_all_are_small(spark, monkeypatch):
+    monkeypatch.setattr(cells, "MAX_CHILDREN", 6)
+    points = np.random.default_rng(2).normal(size=(3000, 3))
+    tree = cells.CellTree.build(vectors(spark, points), 3000, cell_rows=16, shard_rows=500)
+    sizes = [row["count"] for row in tree.points.groupBy("cell").count().collect()]
+    assert len(tree.levels) >= 3 and sum(sizes) == 3000 and max(sizes) <= cells.CROWDING * 16
+
+    index, queries = NeighbourIndex(vectors(spark, points), 1, cell_rows=16), points[:200] + 0.1
+    expected = [(number, rms_distances(query, points).argmin()) for number, query in enumerate(queries)]
+    assert rows_of(index.exact(vectors(spark, queries)).select("id", "point_id")) == expected
+    assert len(set(rows_of(index.approximate(vectors(spark, queries)).select("id", "point_id"))) & set(expected)) > 190
+
+
+def test_ten_times_the_rows_cost_about_ten_times_the_comparisons(spark):
+    def comparisons(rows: int) -> int:
+        rng = np.random.default_rng(rows)
+        points = rng.poisson(rng.gamma(4, 0.25, (rows, 8)) * [4, 43, 1, 16, 0.4, 0.2, 0.6, 7]).astype(float)
+        queries, points = points[: rows // 5], points[rows // 5 :]
+        queries[np.arange(len(queries)), rng.integers(0, 8, len(queries))] = np.nan
+        index = NeighbourIndex(vectors(spark, points), 5)
+        found = index.approximate(vectors(spark, queries), tolerance=1, coverage=0.95).where("id < 100").toPandas()
+        fifth = np.array([np.sort(rms_distances(query, points))[4] for query in queries[:100]])
+        assert len(found) == 500 and (found.distance <= fifth[found.id] ** 2 + 1e-9).mean() >= 0.9
+        return index.comparisons.value
+
+    assert comparisons(100_000) <= 12 * comparisons(10_000)
+
+
 def test_nearest_imputer_without_donors_falls_back_to_the_mean(frame):
     schema = "encounter_id bigint, a int, b int, never int"
     train = frame(schema, [(1, 1, 10, None), (2, 3, 20, None), (3, None, 60, None)])

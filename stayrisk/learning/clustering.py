@@ -1,12 +1,11 @@
 """Patient types by k-means, with the number of clusters chosen by silhouette.
 
-The data has rare, extreme counts, so a single k-means run often ends in a poor optimum, and a dozen runs for each
-k would be a thousand passes over the data. Instead the restarts compete on a weighted sample of fixed size that
-favours outlying points (a lightweight coreset; Bachem et al., 2018). The winners are then refined on all rows,
-every k in the same pass.
+The data has rare, extreme counts, so a single k-means run often ends in a poor optimum. Many restarts for every k
+therefore run side by side: each pass over the rows seeds or moves the centres of all of them at once.
 """
 
-from collections.abc import Iterable, Sequence
+import warnings
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple, Self
@@ -24,9 +23,8 @@ from stayrisk.operators.splitting import fetch_sample
 from stayrisk.policy import SEED
 from stayrisk.runtime import checkpoint, task_count
 
-CORESET_POINTS = 6000
 SILHOUETTE_PROBES = 3000
-RESTARTS = 12
+RESTARTS = 16
 MAX_STEPS = 100
 # Clusters count as settled when a step moves no more than this share of the rows.
 SETTLED_SHARE = 0.005
@@ -35,6 +33,7 @@ SETTLED_SHARE = 0.005
 class _Solution(NamedTuple):
     centres: np.ndarray
     sizes: np.ndarray
+    cost: float
 
 
 @dataclass(frozen=True)
@@ -47,18 +46,23 @@ class Clustering:
 
     @classmethod
     def fit(cls, df: DataFrame, columns: Sequence[str], sizes: Iterable[int] = range(2, 7), seed: int = SEED) -> Self:
-        """Cluster ``df``, which is read several times, into each of ``sizes`` clusters and keep the best."""
+        """Cluster ``df``, which is read several times, into each of ``sizes`` clusters and keep the best.
+
+        Only a size above the number of distinct points is left out.
+        """
         space = StandardSpace.fit(df, columns)
         vector = f"{doubles(space.coordinates)} AS vector"
         distinct = summarise(df, columns, {"weight": "double(count(*))", "id": f"min({STAY})"})
         points = checkpoint(distinct.selectExpr("id", "weight", vector).repartition(task_count(df.sparkSession), "id"))
 
-        coreset, weights = _coreset(points, space, seed)
-        rng, variety = np.random.default_rng(seed), len(np.unique(coreset, axis=0))
-        starts = [_best_restart(coreset, weights, k, rng) for k in sizes if k <= variety]
+        sizes = sorted(sizes)
+        seeds = _seed(points, [np.empty((0, len(columns)))] * RESTARTS, sizes[-1], seed)
+        starts = [centres[:k] for k in sizes for centres in seeds if k <= len(centres)]
         if not starts:
             raise ValueError("there are too few distinct points to cluster")
-        solutions = _settle(points, starts, space.rows)
+        by_cost = sorted(_settle(points, starts, space.rows, seed), key=lambda solution: -solution.cost)
+        cheapest = {len(solution.centres): solution for solution in by_cost}
+        solutions = [cheapest[k] for k in sorted(cheapest)]
 
         probes = fetch_sample(df.selectExpr(STAY, vector), SILHOUETTE_PROBES, space.rows, "silhouette", seed=seed)
         silhouettes = _silhouettes(points, as_matrix(probes["vector"]), solutions)
@@ -87,36 +91,30 @@ def _membership(points: np.ndarray, weights: np.ndarray, centres: np.ndarray) ->
     return (_nearest(points, centres) == np.arange(len(centres))[:, None]) * weights
 
 
-def _moved(centres: np.ndarray, sums: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    return np.divide(sums, sizes[:, None], out=centres.copy(), where=sizes[:, None] > 0)
-
-
-def _coreset(points: DataFrame, space: StandardSpace, seed: int) -> tuple[np.ndarray, np.ndarray]:
-    """Half of the draw is uniform and half goes by squared distance from the mean; weights undo the bias."""
-    remoteness = f"aggregate(vector, 0D, (sum, x) -> sum + x * x) / {literal(space.covariance.trace() or 1.0)}"
-    chance = f"least(1D, weight * (1 + {remoteness}) * {literal(CORESET_POINTS / (2 * max(space.rows, 1)))})"
-    drawn = derive(points, {"chance": chance}).where(f"{uniform(seed, 'coreset', 'id')} < chance")
-    coreset = drawn.selectExpr("id", "vector", "weight / chance AS weight").toArrow().sort_by("id")
-    return as_matrix(coreset["vector"]), coreset["weight"].to_numpy()
+def _seed(points: DataFrame, restarts: list[np.ndarray], more: int, seed: int) -> list[np.ndarray]:
+    """Give every restart ``more`` centres, drawn from all points by squared distance from those it has (k-means++).
 
+    A draw is a race in which each point's time is exponential with its odds as the rate.
+    """
+    for number in range(more):
+        luck = doubles(uniform(seed, f"centre {number} of {restart}", "id") for restart in range(len(restarts)))
+        times = derive(points, {"luck": luck}).mapInArrow(
+            partial(_race, restarts=restarts), "restart bigint, time double, vector array<double>"
+        )
+        winners = dict(summarise(times, ["restart"], {"vector": "min_by(vector, time)"}).collect())
+        restarts = [np.vstack([own, winners[at]]) if at in winners else own for at, own in enumerate(restarts)]
+    return restarts
 
-def _best_restart(points: np.ndarray, weights: np.ndarray, k: int, rng: np.random.Generator) -> np.ndarray:
-    def costs(centres: np.ndarray) -> np.ndarray:
-        return weights * squared_distances(centres, points).min(axis=0)
-
-    def restart() -> np.ndarray:
-        centres = rng.choice(points, 1, p=weights / weights.sum())
-        while len(centres) < k:
-            odds = costs(centres)
-            centres = np.vstack([centres, rng.choice(points, p=odds / odds.sum())])
-        for _ in range(MAX_STEPS):
-            membership = _membership(points, weights, centres)
-            previous, centres = centres, _moved(centres, membership @ points, membership.sum(axis=1))
-            if np.abs(centres - previous).max() < 1e-3:
-                break
-        return centres
 
-    return min((restart() for _ in range(RESTARTS)), key=lambda centres: costs(centres).sum())
+def _race(batches: Iterator[pa.RecordBatch], restarts: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        points, weights, waits = as_matrix(batch["vector"]), batch["weight"].to_numpy(), as_matrix(batch["luck"]).T
+        for restart, centres in enumerate(restarts):
+            odds = weights * (((points[:, None] - centres) ** 2).sum(axis=2).min(axis=1) if len(centres) else 1)
+            if (runners := np.flatnonzero(odds)).size:
+                times = -np.log1p(-waits[restart, runners]) / odds[runners]
+                winner = points[runners[times.argmin()]]
+                yield pa.record_batch({"restart": [restart], "time": [times.min()], "vector": [winner]})
 
 
 def _per_centre_sums(points: DataFrame, summand, solutions: Sequence[np.ndarray], width: int) -> list[np.ndarray]:
@@ -125,27 +123,39 @@ def _per_centre_sums(points: DataFrame, summand, solutions: Sequence[np.ndarray]
     return np.split(sum_over_batches(points, summand, ends[-1] * width).reshape(-1, width), ends[:-1])
 
 
-def _step_sums(batch: pa.RecordBatch, current: list[np.ndarray], previous: list[np.ndarray]) -> np.ndarray:
+def _step_sums(batch: pa.RecordBatch, runs: list[tuple[np.ndarray, np.ndarray | None]]) -> np.ndarray:
     """Per centre: its members' coordinate sums, their weight, and the weight of those that are new to it."""
     points, weights = as_matrix(batch["vector"]), batch["weight"].to_numpy()
-    rows = []
-    for now, before in zip(current, previous, strict=True):
-        is_new = _nearest(points, now) != _nearest(points, before)
-        rows.append(_membership(points, weights, now) @ np.column_stack([points, np.ones(len(points)), is_new]))
+    facts, rows = np.column_stack([points, np.ones((len(points), 2))]), []
+    for now, before in runs:
+        facts[:, -1] = before is None or _nearest(points, now) != _nearest(points, before)
+        rows.append(_membership(points, weights, now) @ facts)
     return np.vstack(rows)
 
 
-def _settle(points: DataFrame, current: list[np.ndarray], rows: int) -> list[_Solution]:
-    """Lloyd's steps on all points. A solution that ends with an empty cluster is dropped."""
-    previous, width = current, current[0].shape[1] + 2
-    for step in range(MAX_STEPS):
-        sums = _per_centre_sums(points, partial(_step_sums, current=current, previous=previous), current, width)
-        solutions = [_Solution(centres, own[:, -2]) for centres, own in zip(current, sums, strict=True)]
-        if step and max(own[:, -1].sum() for own in sums) <= SETTLED_SHARE * rows:
+def _settle(points: DataFrame, starts: list[np.ndarray], rows: int, seed: int) -> list[_Solution]:
+    """Lloyd's steps on all points, until each run has settled. A centre that loses all members is drawn anew.
+
+    A solution's cost is its total squared distance, less a constant that is the same for all.
+    """
+    runs, settled, width = [(centres, None) for centres in starts], [], starts[0].shape[1] + 2
+    for step in range(1, MAX_STEPS + 1):
+        current = [centres for centres, _ in runs]
+        sums, runs = _per_centre_sums(points, partial(_step_sums, runs=runs), current, width), []
+        for centres, own in zip(current, sums, strict=True):
+            totals, sizes, has_settled = own[:, :-2], own[:, -2], own[:, -1].sum() <= SETTLED_SHARE * rows
+            means = totals[sizes > 0] / sizes[sizes > 0, None]
+            if len(means) < len(centres):
+                runs.append((*_seed(points, [means], len(centres) - len(means), seed + step), None))
+            elif has_settled or step == MAX_STEPS:
+                settled.append(_Solution(centres, sizes, -np.sum(totals * means)))
+                if not has_settled:
+                    warnings.warn(f"{len(centres)} clusters still moved after {MAX_STEPS} steps", stacklevel=3)
+            else:
+                runs.append((means, centres))
+        if not runs:
             break
-        previous = current
-        current = [_moved(centres, own[:, :-2], sizes) for (centres, sizes), own in zip(solutions, sums, strict=True)]
-    return [solution for solution in solutions if solution.sizes.all()]
+    return settled
 
 
 def _distance_sums(batch: pa.RecordBatch, probes: np.ndarray, solutions: list[np.ndarray]) -> np.ndarray:
@@ -165,7 +175,7 @@ def _silhouettes(points: DataFrame, probes: np.ndarray, solutions: list[_Solutio
     summand = partial(_distance_sums, probes=probes, solutions=all_centres)
     distance_sums = _per_centre_sums(points, summand, all_centres, len(probes))
     silhouettes = {}
-    for (centres, sizes), sums in zip(solutions, distance_sums, strict=True):
+    for (centres, sizes, _), sums in zip(solutions, distance_sums, strict=True):
         own = _nearest(probes, centres)
         is_own = own == np.arange(len(centres))[:, None]
         within = (sums * is_own).sum(axis=0) / np.maximum(sizes[own] - 1, 1)

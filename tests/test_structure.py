@@ -2,7 +2,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from stayrisk.learning.clustering import Clustering
+from stayrisk.learning.clustering import Clustering, _settle
 from stayrisk.operators.matrices import squared_distances
 from stayrisk.plans import exploration
 from stayrisk.plans.inputs import Inputs
@@ -75,6 +75,14 @@ def test_a_few_far_points_among_many_get_their_own_cluster(spark):
         Clustering.fit(table, ["flat"])
 
 
+def test_every_feasible_size_is_tried_and_an_empty_cluster_is_seeded_again(spark):
+    table = spark.range(40_000).selectExpr("id AS encounter_id", "IF(id < 3, id + 1, 0) AS x")
+    assert set(Clustering.fit(table, ["x"]).silhouettes) == {2, 3, 4}
+    points = spark.range(10).selectExpr("id", "1D AS weight", "array(double(id div 5)) AS vector")
+    (solution,) = _settle(points, [np.array([[0.5], [99.0]])], rows=10, seed=0)
+    assert list(solution.sizes) == [5, 5]
+
+
 def test_principal_components_match_the_singular_vectors(spark, small_dir, points):
     found = exploration.principal_components(spark, small_dir).toPandas().sort_values("encounter_id")
     _, strengths, axes = np.linalg.svd(points, full_matrices=False)

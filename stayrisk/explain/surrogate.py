@@ -12,7 +12,7 @@ from stayrisk.explain.rows import Scorer, per_feature
 from stayrisk.functions.numeric import count_true
 from stayrisk.functions.sql import derive, literal
 from stayrisk.operators.joins import salted_lookup
-from stayrisk.operators.matrices import as_matrix, as_vectors
+from stayrisk.operators.matrices import as_matrix, as_vectors, row_chunks
 from stayrisk.operators.quantiles import QUARTILES, distribution, quantiles
 from stayrisk.operators.splitting import fetch_sample
 from stayrisk.policy import SEED
@@ -35,17 +35,19 @@ def _quartile_bins(population: DataFrame, width: int) -> str:
     return f"array({', '.join(bins)})"
 
 
-def _slopes(own_bins: np.ndarray, neighbour_bins: np.ndarray, scores: np.ndarray) -> np.ndarray:
-    """The weighted least-squares slopes of the neighbours' scores on "is in my bin"; 0 for a constant regressor."""
-    matches = neighbour_bins == own_bins[:, None]
-    weights = np.exp(matches.sum(axis=0) / (KERNEL_WIDTH * len(matches)))
-    varying = matches.any(axis=1) & ~matches.all(axis=1)
-    centred = matches[varying].astype(float)
-    centred -= (centred @ weights / weights.sum())[:, None]
-    weighted = centred * weights
-    slopes = np.zeros(len(matches))
-    slopes[varying] = np.linalg.lstsq(weighted @ centred.T, weighted @ scores, rcond=1e-10)[0]
-    return slopes
+def _slopes(patterns: np.ndarray, neighbour_bins: np.ndarray, scores: np.ndarray) -> np.ndarray:
+    """For each pattern of bins, the weighted least-squares slopes of the neighbours' scores on "is in my bin".
+
+    The normal equations of all patterns are solved as one stack. A constant regressor gets the slope 0.
+    """
+    matches = neighbour_bins == patterns[:, :, None]
+    roots = np.exp(matches.sum(axis=1, keepdims=True, dtype=np.int16) / (2 * KERNEL_WIDTH * len(neighbour_bins)))
+    roots /= np.linalg.norm(roots, axis=2, keepdims=True)
+    varying = matches.any(axis=2, keepdims=True) & ~matches.all(axis=2, keepdims=True)
+    design = (matches & varying) * roots
+    means, outcome = design @ roots.mT, roots * (scores - (roots**2 @ scores)[:, None])
+    inverse = np.linalg.pinv(design @ design.mT - means * means.mT, rcond=1e-10, hermitian=True)
+    return (varying * (inverse @ (design @ outcome.mT)))[:, :, 0]
 
 
 def local_surrogates(
@@ -77,7 +79,8 @@ def local_surrogates(
     @F.arrow_udf("array<double>")
     def fit(own_bins: pa.Array) -> pa.Array:
         patterns = as_matrix(own_bins).astype(np.int8)
-        return as_vectors(np.array([_slopes(pattern, neighbour_bins, scores) for pattern in patterns]))
+        chunks = row_chunks(len(patterns), neighbour_bins.size, entries=2**20)
+        return as_vectors(np.vstack([_slopes(patterns[chunk], neighbour_bins, scores) for chunk in chunks]))
 
     binned = derive(rows, {"bins": bins})
     fits = binned.select("bins").distinct().repartition(task_count(spark)).withColumn("slopes", fit("bins"))

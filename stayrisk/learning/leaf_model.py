@@ -3,17 +3,23 @@
 from collections import defaultdict
 from collections.abc import Callable, Collection, Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from typing import NamedTuple, Self
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 
 from stayrisk.columns import FEATURES
 from stayrisk.functions.numeric import sigmoid
 from stayrisk.functions.sql import derive, doubles, literal, quote, total
+from stayrisk.operators.matrices import as_matrix
 from stayrisk.runtime import collect_bounded
 from stayrisk.sources.folders import Folder
 
 MAX_LEAVES = 500_000
+MAX_COMPILED_LEAVES = 256
 
 
 class Branch(NamedTuple):
@@ -79,17 +85,42 @@ class LeafModel:
         """Gather ``inputs`` from a ``features`` vector whose entries have the given names."""
         return derive(encoded, {"inputs": doubles(f"features[{column_names.index(name)}]" for name in self.features)})
 
-    def score(self, df: DataFrame) -> DataFrame:
-        """Add ``n_leaves``, ``log_odds`` and ``score`` to rows with ``inputs``."""
+    def score(self, df: DataFrame, max_compiled_leaves: int = MAX_COMPILED_LEAVES) -> DataFrame:
+        """Add ``n_leaves``, ``log_odds`` and ``score`` to rows with ``inputs``.
+
+        A small model becomes one SQL expression. A large one would take longer to compile than to run, so it
+        is evaluated on Arrow batches.
+        """
+        summed = self._compiled(df) if len(self.leaves) <= max_compiled_leaves else self._batched(df)
+        return derive(summed, {"score": sigmoid("log_odds")})
+
+    def _compiled(self, df: DataFrame) -> DataFrame:
         values = {name: f"_input_{place}" for place, name in enumerate(self.features)}
         unpacked = derive(df, {
             column: f"coalesce(inputs[{place}], double('-inf'))" for place, column in enumerate(values.values())
         })
-        summed = derive(unpacked, {
+        return derive(unpacked, {
             "n_leaves": f"int({_sum_of_reached(self.leaves, lambda leaf: 1.0, values)})",
             "log_odds": _sum_of_reached(self.leaves, lambda leaf: leaf.value, values),
-        })
-        return derive(summed, {"score": sigmoid("log_odds")}).drop(*values.values())
+        }).drop(*values.values())
+
+    def _batched(self, df: DataFrame) -> DataFrame:
+        places = {name: place for place, name in enumerate(self.features)}
+        leaves = [(leaf.value, [(places[b.feature], b.cut, b.above) for b in leaf.path]) for leaf in self.leaves]
+        tests = {test for _, path in leaves for test in path}
+
+        @F.arrow_udf("n_leaves int, log_odds double")
+        def walk(inputs: pa.Array) -> pa.Array:
+            values = np.ascontiguousarray(as_matrix(inputs).T)
+            passed = {(place, cut, above): (values[place] > cut) == above for place, cut, above in tests}
+            n_leaves, log_odds = np.zeros(len(inputs), np.int32), np.zeros(len(inputs))
+            for value, path in leaves:
+                reached = reduce(np.logical_and, map(passed.get, path), True)
+                n_leaves += reached
+                log_odds += value * reached
+            return pa.StructArray.from_arrays([n_leaves, log_odds], ["n_leaves", "log_odds"])
+
+        return df.withColumn("_walked", walk("inputs")).select("*", "_walked.*").drop("_walked")
 
 
 def _sum_of_reached(

@@ -11,11 +11,13 @@ import pytest
 from stayrisk.columns import FEATURES
 from stayrisk.explain import permutation, shapley, summaries
 from stayrisk.explain.surrogate import local_surrogates
+from stayrisk.functions.randomness import random_below
 from stayrisk.functions.sql import derive
 from stayrisk.learning.leaf_model import Branch, Leaf, LeafModel
 from stayrisk.operators.matrices import as_vectors
 from stayrisk.plans import explanation, serving
-from tests.support import pairwise_auc, rows_of
+from stayrisk.plans.inputs import Inputs
+from tests.support import assert_same_rows, pairwise_auc, rows_of
 
 MODEL = LeafModel([
     Leaf(0.1, ()),
@@ -155,6 +157,36 @@ def test_rank_agreement_sums_terms_by_their_longest_feature(frame):
     assert summaries.rank_agreement(importance, shuffled.limit(4), features).first().spearman_rho is None
 
 
+def test_each_shuffle_is_ranked_over_all_blocks_and_bands(spark):
+    rng = np.random.default_rng(1)
+    effects = rng.integers(0, 9, (2, 2000)) / 8
+    labels = (rng.random(2000) < effects.mean(axis=0)).astype(np.int32)
+    columns = {"encounter_id": np.arange(2000), "label": labels, "a": effects[0], "b": effects[1]}
+    table = derive(spark.createDataFrame(pa.table(columns)), {"score": "a + b"})
+    blocks = np.ravel(table.sort("encounter_id").selectExpr(random_below(5, 7, "block", "encounter_id")).collect())
+
+    shuffled = np.empty((2, 3, 2000))
+    for block in range(5):
+        rng, own = np.random.default_rng([7, block]), effects[:, blocks == block]
+        for place, repeat in np.ndindex(2, 3):
+            shuffled[place, repeat, blocks == block] = own[1 - place] + rng.permutation(own[place])
+    aucs = np.apply_along_axis(lambda scores: pairwise_auc(labels, scores), 2, shuffled)
+    drops = pairwise_auc(labels, effects.sum(axis=0)) - aucs
+    found = permutation.additive_permutation_importance(
+        table, {"a": "a", "b": "b"}, "ab", repeats=3, seed=7, block_rows=400, band_rows=300
+    )
+    expected = np.column_stack([drops.mean(axis=1), drops.std(axis=1)])
+    np.testing.assert_allclose(found.select("auc_drop", "drop_std").collect(), expected, atol=1e-12)
+
+
+def test_compiled_and_batched_trees_score_alike(spark, messy_dir):
+    inputs = Inputs(spark, messy_dir)
+    model = inputs.boosted_model()
+    rows = model.with_inputs(inputs.feature_table()).select("encounter_id", "inputs")
+    batched, compiled = (model.score(rows, max_compiled_leaves=limit).drop("inputs") for limit in (0, 10**6))
+    assert_same_rows(batched, compiled.toArrow())
+
+
 def test_permutation_importance_of_the_saved_model_feeds_the_agreement(spark, messy_dir):
     drops = explanation.permutation_importance(spark, messy_dir).toPandas().set_index("feature").auc_drop
     assert list(drops.index) == list(FEATURES.names) and drops["acarbose"] == 0

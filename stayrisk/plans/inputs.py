@@ -1,20 +1,21 @@
 """The views of the input tables that the queries start from."""
 
+import warnings
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stayrisk.columns import FEATURES, LABEL, PATIENT, STAY
 from stayrisk.explain.registry import DEFAULT_REGISTRY
-from stayrisk.functions.sql import one_of
+from stayrisk.functions.sql import derive, one_of
 from stayrisk.learning.leaf_model import LeafModel
 from stayrisk.learning.linear_terms import LinearTerms
 from stayrisk.operators.cleaning import all_eligible_stays, decode_codes, first_eligible_stays, mark_gaps, type_columns
+from stayrisk.operators.fairness import SENSITIVE
 from stayrisk.operators.features import with_features
 from stayrisk.operators.scores import usable_scores, with_outcomes
-from stayrisk.operators.splitting import with_recorded_split
+from stayrisk.operators.splitting import stratified_split, with_recorded_split
 from stayrisk.runtime import materialise, small_frame
-from stayrisk.session import keep_generated_code_fast
 from stayrisk.sources.code_lists import parse_code_lists
 from stayrisk.sources.folders import Folder
 from stayrisk.sources.tables import SCHEMAS, read_table
@@ -27,9 +28,6 @@ class Inputs:
     spark: SparkSession
     data_dir: str
 
-    def __post_init__(self) -> None:
-        keep_generated_code_fast(self.spark)
-
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, name)
 
@@ -63,6 +61,11 @@ class Inputs:
         """Ids, label, model features and recorded split of the cohort, stored once for many readers."""
         return materialise(self.with_split(self.feature_table().select(STAY, PATIENT, LABEL, *FEATURES.names)))
 
+    def fresh_split(self) -> DataFrame:
+        """Ids, label, features and sensitive attributes of the cohort, split as a training run splits them."""
+        features = derive(self.feature_table(), {"age_band": SENSITIVE["age_band"]})
+        return stratified_split(materialise(features.select(STAY, PATIENT, LABEL, "age_band", *FEATURES.names)))
+
     def cases(self, split: str | None = None, models: tuple[str, ...] | None = None) -> DataFrame:
         """The usable recorded scores, with the outcome and sensitive attributes of their stays."""
         scores = self.table("model_scores")
@@ -72,10 +75,14 @@ class Inputs:
             scores = scores.where(one_of("model", models))
         return with_outcomes(usable_scores(scores), self.table("encounters"))
 
+    def has_registry(self) -> bool:
+        return Folder(self.spark, self.data_dir).has("feature_registry.parquet")
+
     def registry(self) -> DataFrame:
-        """What clinicians expect of each feature: the site's own table if there is one."""
-        if Folder(self.spark, self.data_dir).has("feature_registry.parquet"):
+        """What clinicians expect of each feature: the site's own table, or with a warning the built-in one."""
+        if self.has_registry():
             return self.table("feature_registry")
+        warnings.warn(f"{self.data_dir} has no feature_registry; using the built-in expectations", stacklevel=2)
         return small_frame(self.spark, DEFAULT_REGISTRY, SCHEMAS["feature_registry"])
 
     def linear_model(self) -> LinearTerms:

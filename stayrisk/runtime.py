@@ -31,7 +31,7 @@ def _checkpoint_folder(spark: SparkSession) -> Folder:
             if shared is None:
                 if context.master.split("[")[0] != "local":
                     raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-                shared = tempfile.mkdtemp(prefix="stayrisk-")
+                shared = Folder(spark, tempfile.gettempdir()).make_temporary(f"stayrisk-{uuid.uuid4().hex}").path
             context.setCheckpointDir(shared)
         return Folder(spark, context.getCheckpointDir())
 
@@ -41,6 +41,13 @@ def scratch_folder(spark: SparkSession) -> Folder:
     return _checkpoint_folder(spark).make_temporary(f"scratch-{uuid.uuid4().hex}")
 
 
+def named_scratch_folder(spark: SparkSession, name: str) -> Folder:
+    """Like :func:`scratch_folder`, but the same folder whenever the application asks for ``name``."""
+    parent = _checkpoint_folder(spark)
+    with _checkpoint_lock:
+        return parent / name if parent.has(name) else parent.make_temporary(name)
+
+
 def checkpoint(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into shared storage, where it outlives any executor."""
     _checkpoint_folder(df.sparkSession)

@@ -4,7 +4,6 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-_CODE_SIZE_LIMITS = {"spark.sql.codegen.hugeMethodLimit": "8000", "spark.sql.codegen.maxFields": "32"}
 _SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -12,6 +11,9 @@ _SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # HotSpot does not compile methods over 8,000 bytes, and a fused projection of all features is four times that.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    "spark.sql.codegen.maxFields": "32",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -22,13 +24,3 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """Start or reuse a session. Without ``master``, the one given to ``spark-submit`` applies."""
     builder = SparkSession.builder.appName("stayrisk").config(map={**_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
-
-
-def keep_generated_code_fast(spark: SparkSession) -> None:
-    """Have Spark generate many small methods for wide rows rather than one huge one, unless told otherwise.
-
-    HotSpot does not compile methods over 8,000 bytes, and a fused projection of all features is four times that.
-    """
-    for key, value in _CODE_SIZE_LIMITS.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)

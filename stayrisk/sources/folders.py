@@ -31,6 +31,12 @@ class Folder:
         file_system, path = self._locate()
         return file_system.makeQualified(path).toUri().toASCIIString()
 
+    @property
+    def qualified_path(self) -> str:
+        """Like :attr:`uri`, but unescaped, as Spark lists files."""
+        file_system, path = self._locate()
+        return file_system.makeQualified(path).toString()
+
     def has(self, name: str) -> bool:
         file_system, path = (self / name)._locate()
         return file_system.exists(path)
@@ -70,6 +76,14 @@ class Folder:
             ignoreTrailingWhiteSpace=False,
         )
 
+    def read_csv(self, name: str, max_rows: int = 10_000) -> list[dict[str, str | None]]:
+        """The rows of a report, as text."""
+        report = self.spark.read.csv((self / f"{name}.csv").path, header=True, escape='"', multiLine=True)
+        rows = report.take(max_rows + 1)
+        if len(rows) > max_rows:
+            raise ValueError(f"{name} has more than {max_rows} rows")
+        return [row.asDict() for row in rows]
+
     def write_json(self, name: str, document: Any) -> None:
         file_system, path = (self / f"{name}.json")._locate()
         stream = file_system.create(path, False)

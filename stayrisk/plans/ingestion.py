@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from stayrisk.columns import PATIENT, STAY, STAY_COLUMNS
-from stayrisk.functions.sql import derive
+from stayrisk.functions.sql import derive, summarise
+from stayrisk.operators.checks import CheckFailed
 from stayrisk.operators.cleaning import type_columns
 from stayrisk.operators.ordering import first_per_key
 from stayrisk.plans.inputs import Inputs
-from stayrisk.sources.archives import CODE_FILE, DATA_FILE, read_archive_folder, unpack_deliveries
+from stayrisk.sources.archives import CODE_FILE, DATA_FILE, read_archive_folder, read_unpacked_stays, unpack_deliveries
 from stayrisk.sources.code_lists import read_code_file
 from stayrisk.sources.csv_files import accepted_lines, parse_csv_files, read_csv_folder, scan_csv
 from stayrisk.sources.folders import Folder
@@ -36,14 +37,16 @@ def ingest_archives(
 
 
 def load_archived_stays(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Unpack the delivered archives, and read the typed stays of those that passed the shape check."""
+    """Unpack the delivered archives, and load the typed stays of those that passed the shape check.
+
+    Columns are matched by name. Writes ``stays/is_known=true``, and beside it the deliveries that were set aside
+    because their header names other columns.
+    """
     root = output_folder(spark, output)
     accepted = ingest_archives(spark, data_dir, root.path).where("status = 'ok'")
-    files = [] if accepted.isEmpty() else [(root / "raw" / "*" / DATA_FILE).path]
-    stays = scan_csv(spark, files, multi_line=True).selectExpr(
-        "bigint(split_part(file_name, '/', -2)) AS delivery_id", *STAY_COLUMNS
-    )
-    return type_columns(stays.join(accepted, "delivery_id", "left_semi"))
+    with new_version(root / "loaded") as version:
+        stays = version.write_table("stays", type_columns(read_unpacked_stays(accepted, root / "raw")), "is_known")
+    return stays.where("is_known").drop("is_known")
 
 
 def load_encounter_files(
@@ -61,10 +64,16 @@ def load_encounter_files(
 
 
 def import_extract(spark: SparkSession, data_dir: str, stays: str = DATA_FILE, codes: str = CODE_FILE) -> DataFrame:
-    """Start a new ``data_dir`` from a CSV extract of stays and its code file, which is all that training needs."""
+    """Start a new ``data_dir`` from a CSV extract of stays and its code file, which is all that training needs.
+
+    The jobs rely on rows with the same id being copies, so an extract in which they differ is refused.
+    """
     tables = Folder(spark, data_dir)
-    tables.write_table("code_lines.parquet", read_code_file(spark, codes))
     identified = type_columns(scan_csv(spark, [stays]).drop("file_name"), [STAY, PATIENT])
+    contents = identified.selectExpr(STAY, "xxhash64(to_json(struct(*))) AS content")
+    if conflicts := summarise(contents, [STAY], {"differs": "min(content) < max(content)"}).where("differs").count():
+        raise CheckFailed(f"{conflicts} ids are shared by rows that are not copies of each other")
+    tables.write_table("code_lines.parquet", read_code_file(spark, codes))
     ids = {name: f"coalesce({name}, raise_error('a stay has no readable {name}'))" for name in (STAY, PATIENT)}
     return tables.write_table("encounters.parquet", derive(identified, ids))
 

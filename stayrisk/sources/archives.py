@@ -11,6 +11,7 @@ import zipfile
 import zlib
 from collections.abc import Iterator
 from functools import partial
+from itertools import batched, chain
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
@@ -20,6 +21,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from stayrisk.columns import OUTCOME, PATIENT, STAY_COLUMNS
 from stayrisk.functions.clinical import EARLY_RETURN
 from stayrisk.functions.sql import case
+from stayrisk.runtime import task_count
 from stayrisk.sources.folders import Folder
 
 DATA_FILE = "encounters.csv"
@@ -37,16 +39,18 @@ _UNPACKED = pa.schema([
     ("checksum_ok", pa.bool_()),
     ("announced_rows", pa.int64()),
 ])
+_PARSED = pa.schema({"delivery_id": pa.int64(), **dict.fromkeys(STAY_COLUMNS, pa.string()), "is_known": pa.bool_()})
 
 
 def read_archive_folder(spark: SparkSession, path: str, manifest: DataFrame) -> DataFrame:
-    """Deliveries from zip files below ``path`` and a manifest that names each one's ``file_name``.
+    """Deliveries from zip files below ``path`` and a manifest that gives each one's relative path as ``file_name``.
 
     The manifest also has ``delivery_id``, ``pinned_sha256`` and ``announced_rows``. A file that is listed but
     absent has null ``zip_bytes``.
     """
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
-    contents = files.selectExpr("substring_index(path, '/', -1) AS file_name", "content AS zip_bytes")
+    root = Folder(spark, path).qualified_path.rstrip("/")
+    contents = files.selectExpr(f"substring(path, {len(root) + 2}) AS file_name", "content AS zip_bytes")
     return manifest.join(contents, "file_name", "left").drop("file_name")
 
 
@@ -60,10 +64,14 @@ def _wanted_members(content: bytes) -> dict[str, bytes]:
     return {name: archive.read(by_name[name]) for name in (DATA_FILE, CODE_FILE) if name in by_name}
 
 
-def _measure(data: bytes) -> dict[str, int]:
+def _lines(data: bytes, errors: str) -> Iterator[list[str]]:
+    """The cells of each non-empty record; ``errors`` says what becomes of bytes that are not UTF-8."""
     csv.field_size_limit(sys.maxsize)
-    text = io.TextIOWrapper(io.BytesIO(data), encoding="utf-8-sig", errors="surrogateescape", newline="")
-    lines = filter(None, csv.reader(text))
+    return filter(None, csv.reader(io.TextIOWrapper(io.BytesIO(data), "utf-8-sig", errors, newline="")))
+
+
+def _measure(data: bytes) -> dict[str, int]:
+    lines = _lines(data, "surrogateescape")
     header = next(lines, [])
     n_rows, n_early, patients = 0, 0, set()
     for line in lines:
@@ -80,10 +88,13 @@ class _RawFolder:
     def __init__(self, uri: str):
         self._files, self._root = FileSystem.from_uri(uri)
 
+    def read(self, delivery_id: int, name: str) -> bytes:
+        with self._files.open_input_stream(f"{self._root}/{delivery_id}/{name}") as stream:
+            return stream.read()
+
     def receipt(self, delivery_id: int) -> dict | None:
         try:
-            with self._files.open_input_stream(f"{self._root}/{delivery_id}/{_RECEIPT}") as stream:
-                return json.loads(stream.read())
+            return json.loads(self.read(delivery_id, _RECEIPT))
         except FileNotFoundError:
             return None
 
@@ -140,3 +151,28 @@ def unpack_deliveries(deliveries: DataFrame, raw: Folder, force: bool = False) -
     return unpacked.selectExpr(
         "delivery_id", "checksum_ok", f"{status} AS status", "n_rows", "n_columns", "n_patients", "n_early"
     )
+
+
+def _parse(batches: Iterator[pa.RecordBatch], raw_uri: str) -> Iterator[pa.RecordBatch]:
+    raw = _RawFolder(raw_uri)
+
+    def records(delivery_id: int) -> Iterator[dict]:
+        lines = _lines(raw.read(delivery_id, DATA_FILE), "replace")
+        header = next(lines, [])
+        is_known = sorted(header) == sorted(STAY_COLUMNS)
+        for line in lines if is_known else [[]]:
+            yield dict(zip(header, line, strict=False), delivery_id=delivery_id, is_known=is_known)
+
+    deliveries = (delivery_id for batch in batches for delivery_id in batch["delivery_id"].to_pylist())
+    for rows in batched(chain.from_iterable(map(records, deliveries)), 10_000):
+        yield pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(_PARSED)))
+
+
+def read_unpacked_stays(deliveries: DataFrame, raw: Folder) -> DataFrame:
+    """The stays of the given extracted deliveries as text, with the columns matched by name, in any order.
+
+    A file whose header is not exactly the expected names gives one row in which ``is_known`` is false.
+    Cells that a short line lacks are null. Each task opens its own files, so nobody lists the whole folder.
+    """
+    spread = deliveries.select("delivery_id").repartition(task_count(deliveries.sparkSession), "delivery_id")
+    return spread.mapInArrow(partial(_parse, raw_uri=raw.uri), from_arrow_schema(_PARSED))

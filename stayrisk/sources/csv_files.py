@@ -15,16 +15,14 @@ _LINE_BREAK = literal(r"\r?\n")
 _IS_ACCEPTED = "(status = 'accepted')"
 
 
-def scan_csv(
-    spark: SparkSession, paths: list[str], columns: Sequence[str] = STAY_COLUMNS, multi_line: bool = False
-) -> DataFrame:
+def scan_csv(spark: SparkSession, paths: list[str], columns: Sequence[str] = STAY_COLUMNS) -> DataFrame:
     """Trusted CSV files of any size as text columns, taken by position, plus ``file_name``.
 
     No cell is interpreted: an empty one is '', and 'None' or 'NA' stay text. A large file is split across tasks,
-    unless ``multi_line`` allows line breaks inside quotes.
+    so no cell may hold a line break.
     """
     schema = ", ".join(f"{name} string" for name in columns)
-    cells = spark.read.csv(paths, schema, header=True, escape='"', multiLine=multi_line)
+    cells = spark.read.csv(paths, schema, header=True, escape='"')
     texts = (f"coalesce({name}, '') AS {name}" for name in columns)
     return cells.selectExpr(*texts, "_metadata.file_path AS file_name")
 

@@ -4,7 +4,10 @@ import hashlib
 import io
 import zipfile
 
+import pytest
+
 from stayrisk.columns import FEATURES, STAY_COLUMNS
+from stayrisk.operators.checks import CheckFailed
 from stayrisk.plans.ingestion import import_extract, ingest_archives, load_archived_stays, load_encounter_files
 from stayrisk.plans.inputs import Inputs
 from stayrisk.sources.code_lists import parse_code_lists, read_code_file
@@ -131,6 +134,29 @@ def test_archives_from_files_and_a_manifest(spark, tmp_path):
     assert rows_of(report.select("delivery_id", "status")) == [(1, "ok"), (2, "unreadable")]
 
 
+def test_a_manifest_tells_equal_file_names_in_two_folders_apart(spark, tmp_path):
+    for month, stays in (("jan", THREE_STAYS), ("f%20 b", csv_text(stay(1)))):
+        (tmp_path / "in box" / month).mkdir(parents=True)
+        (tmp_path / "in box" / month / "d.zip").write_bytes(zipped({"encounters.csv": stays}))
+    (tmp_path / "manifest.csv").write_text(
+        "delivery_id,file_name,pinned_sha256,announced_rows\n1,jan/d.zip,,3\n2,f%20 b/d.zip,,1\n3,d.zip,,3\n"
+    )
+    report = ingest_archives(spark, f"{tmp_path}/in box/", manifest=str(tmp_path / "manifest.csv"))
+    assert rows_of(report.select("delivery_id", "status")) == [(1, "ok"), (2, "ok"), (3, "unreadable")]
+
+
+def test_archived_columns_are_matched_by_name_and_foreign_headers_are_set_aside(spark, tmp_path):
+    row = stay(7, 8, race="Asian", gender="Male")
+    backwards = "\n".join(",".join(map(str, reversed(line))) for line in (row.keys(), row.values()))
+    texts = [backwards, backwards.replace("race", "creed"), backwards.replace("race", "gender")]
+    deliveries = [{"delivery_id": n, "zip_bytes": zipped({"encounters.csv": text})} for n, text in enumerate(texts)]
+    add_file(tmp_path, "zip_deliveries", table_of("zip_deliveries", deliveries))
+    loaded = load_archived_stays(spark, str(tmp_path), str(tmp_path / "out"))
+    assert [row[:5] for row in loaded.collect()] == [(0, 7, 8, "Asian", "Male")]
+    (set_aside,) = tmp_path.glob("out/loaded/*/stays/is_known=false")
+    assert rows_of(spark.read.parquet(str(set_aside)).select("delivery_id")) == [(1,), (2,)]
+
+
 def test_stays_of_accepted_archives_load_with_the_counts_reported(spark, medium_dir):
     accepted = ingest_archives(spark, medium_dir).where("status = 'ok'").select("delivery_id", "n_rows", "n_early")
     loaded = load_archived_stays(spark, medium_dir).selectExpr(
@@ -152,6 +178,13 @@ def test_an_extract_round_trips_into_a_data_folder(spark, tmp_path):
     assert (patient.race, patient.a1cresult, patient.diag_1, patient.emergency_admission) == ("", "None", 'a, "b"', 1)
 
 
+def test_an_extract_with_differing_rows_under_one_id_is_refused(spark, tmp_path):
+    (tmp_path / "stays.csv").write_text(csv_text(stay(1), stay(1), stay(2), stay(2, race="Other")))
+    with pytest.raises(CheckFailed, match="1 ids"):
+        import_extract(spark, str(tmp_path / "data"), str(tmp_path / "stays.csv"))
+
+
 def test_a_site_without_a_registry_gets_the_default_one(spark, tmp_path):
-    registered = {row.feature for row in Inputs(spark, str(tmp_path)).registry().collect()}
+    with pytest.warns(UserWarning, match="built-in"):
+        registered = {row.feature for row in Inputs(spark, str(tmp_path)).registry().collect()}
     assert len(registered) == 24 and registered <= set(FEATURES.quantitative)

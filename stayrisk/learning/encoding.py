@@ -6,18 +6,20 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from stayrisk.functions.numeric import clip
 from stayrisk.functions.parsing import or_unknown
 from stayrisk.functions.sql import derive, literal, one_of, quote, summarise
+from stayrisk.operators.ordering import running_totals
 from stayrisk.operators.profiling import long_text
-from stayrisk.operators.quantiles import distribution, moments, with_quantiles
+from stayrisk.operators.quantiles import distribution, long_values, moments, with_quantiles
 from stayrisk.runtime import checkpoint
 
 CLIPPED_TAIL = Fraction(5, 1000)
 MIN_LEVEL_SHARE = Fraction(1, 100)
+INDICATOR_PREFIX = "missingindicator_"
 
 
 @dataclass(frozen=True)
@@ -39,9 +41,11 @@ class Scale:
 
 def fit_scales(train: DataFrame, columns: Sequence[str], tail: Fraction = CLIPPED_TAIL) -> dict[str, Scale]:
     """Scales that clip the ``tail`` share at either end, for the columns that have training values."""
-    if not columns:
-        return {}
-    bounded = with_quantiles(distribution(train, columns), {"low": tail, "median": Fraction(1, 2), "high": 1 - tail})
+    return _scales(distribution(train, columns), tail) if columns else {}
+
+
+def _scales(values: DataFrame, tail: Fraction) -> dict[str, Scale]:
+    bounded = with_quantiles(values, {"low": tail, "median": Fraction(1, 2), "high": 1 - tail})
     clipped_moments = moments(clip("value", "low", "high"), "median")
     statistics = summarise(bounded, ["feature", "low", "high", "n_total"], clipped_moments)
     return {
@@ -50,6 +54,36 @@ def fit_scales(train: DataFrame, columns: Sequence[str], tail: Fraction = CLIPPE
     }
 
 
+class ValueCounts:
+    """How often each number of some columns occurs, nulls included: one pass from which all statistics follow."""
+
+    def __init__(self, train: DataFrame, columns: Sequence[str]):
+        counts = summarise(long_values(train, columns), ["feature", "value"], {
+            "n": "count(value)", "gaps": "count(*) - count(value)"
+        })
+        running = running_totals(counts, ["feature"], ["value"], ["n", "gaps"])
+        self._table = checkpoint(with_quantiles(running, {"median": Fraction(1, 2)}))
+
+    def profile(self) -> dict[str, Row]:
+        """Each column's ``median``, and whether it ``has_gaps`` and ``varies``, a null counting as a value."""
+        facts = {"median": "max(median)", "has_gaps": "sum(gaps) > 0", "varies": "count(*) > 1"}
+        return {row.feature: row for row in summarise(self._table, ["feature"], facts).collect()}
+
+    def scales_after_median_fill(self, tail: Fraction = CLIPPED_TAIL) -> dict[str, Scale]:
+        """What :func:`fit_scales` would give for the median-filled columns and for the indicators of their gaps."""
+        # Gaps move to the median. Half the values lie below it, unless it is a value itself, whose row then counts.
+        running = "IF(value IS NULL, gaps + n_total div 2, n_running + IF(value >= median, gaps_total, 0))"
+        indicator, rows = f"{literal(INDICATOR_PREFIX)} || feature", "n_total + gaps_total"
+        filled = self._table.where("n_total > 0").selectExpr("gaps", f"{rows} AS rows", f"""stack(
+            3,
+            true, feature, coalesce(value, median), n + gaps, {running},
+            false, {indicator}, 0D, n_total, n_total,
+            false, {indicator}, 1D, gaps, {rows}
+        ) AS (is_own, name, filled, times, running)""")
+        values = filled.where("is_own OR gaps > 0").select("name", "filled", "times", "running", "rows")
+        return _scales(values.toDF("feature", "value", "n", "n_running", "n_total"), tail)
+
+
 @dataclass(frozen=True)
 class Levels:
     """The frequent training levels of a nominal feature, whether there were rarer ones, and whether it varied."""

@@ -4,20 +4,45 @@ from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
 from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 from stayrisk.columns import FEATURES, FeatureRoles, require_no_leaking_inputs
 from stayrisk.functions.numeric import flag
-from stayrisk.functions.sql import derive, doubles, summarise
-from stayrisk.learning.encoding import Levels, Scale, fit_levels, fit_scales, one_hot_conditions
-from stayrisk.learning.imputation import NUMERIC_IMPUTERS, NumericImputer
-from stayrisk.operators.quantiles import long_values
+from stayrisk.functions.sql import derive, doubles
+from stayrisk.learning.encoding import (
+    INDICATOR_PREFIX,
+    Levels,
+    Scale,
+    ValueCounts,
+    fit_levels,
+    fit_scales,
+    one_hot_conditions,
+)
+from stayrisk.learning.imputation import NUMERIC_IMPUTERS, MedianImputer, NumericImputer
 from stayrisk.runtime import concurrently
 from stayrisk.sources.folders import Folder
 
 
 def _indicators(features: Sequence[str]) -> dict[str, str]:
-    return {f"missingindicator_{name}": flag(f"{name} IS NULL") for name in features}
+    return {INDICATOR_PREFIX + name: flag(f"{name} IS NULL") for name in features}
+
+
+def _fit_numbers(
+    train: DataFrame, roles: FeatureRoles, imputation: str
+) -> tuple[dict[str, Row], NumericImputer, dict[str, Scale]]:
+    """The profile of every quantitative feature, the imputer, and the scales of the filled numbers."""
+    spark = train.sparkSession
+    if imputation == "median":
+        counts = ValueCounts(train, roles.quantitative)
+        profile, scales = concurrently(spark, [counts.profile, counts.scales_after_median_fill])
+        medians = {name: profile[name].median if name in profile else None for name in roles.numeric}
+        return profile, MedianImputer(medians), scales
+    profile, imputer = concurrently(spark, [
+        lambda: ValueCounts(train, roles.quantitative).profile(),
+        lambda: NUMERIC_IMPUTERS[imputation].fit(train, roles.numeric),
+    ])
+    indicators = _indicators([name for name, row in profile.items() if row.has_gaps and name in roles.numeric])
+    return profile, imputer, fit_scales(imputer.fill(derive(train, indicators)), [*roles.numeric, *indicators])
 
 
 @dataclass(frozen=True)
@@ -38,26 +63,19 @@ class Preprocessor:
 
     @classmethod
     def fit(cls, train: DataFrame, roles: FeatureRoles = FEATURES, imputation: str = "median") -> Self:
-        """Fit on ``train``, which is read several times. ``imputation`` is 'median', 'nearest' or 'chained'."""
+        """``imputation`` is 'median', 'nearest' or 'chained'. With the median, each column is read just once."""
         require_no_leaking_inputs(roles.names)
-        profile = summarise(long_values(train, roles.quantitative), ["feature"], {
-            "has_gaps": "count(value) < count(*)",
-            "varies": "min(value) < max(value) OR count(value) NOT IN (0, count(*))",
-        })
-        imputer, levels, numbers = concurrently(train.sparkSession, [
-            lambda: NUMERIC_IMPUTERS[imputation].fit(train, roles.numeric),
-            lambda: fit_levels(train, roles.nominal),
-            lambda: {row.feature: row for row in profile.collect()},
+        (numbers, imputer, scales), levels = concurrently(train.sparkSession, [
+            lambda: _fit_numbers(train, roles, imputation), lambda: fit_levels(train, roles.nominal)
         ])
         varying = roles.only([name for name, feature in (numbers | levels).items() if feature.varies])
         indicated = [name for name in varying.numeric if numbers[name].has_gaps]
-        numeric = [*varying.numeric, *_indicators(indicated)]
         return cls(
             inputs=list(varying.names),
             indicated=indicated,
             imputation=imputation,
             imputer=imputer,
-            scales=fit_scales(imputer.fill(derive(train, _indicators(indicated))), numeric),
+            scales={name: scales[name] for name in [*varying.numeric, *_indicators(indicated)]},
             unchanged=[*varying.flags, *varying.ordinal],
             levels={name: levels[name] for name in varying.nominal},
         )

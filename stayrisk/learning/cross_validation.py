@@ -24,8 +24,10 @@ class Prepared:
 
     @classmethod
     def of(cls, train: DataFrame, roles: FeatureRoles = FEATURES, imputation: str = "median") -> Self:
-        preprocessor = Preprocessor.fit(train, roles, imputation)
-        return cls(preprocessor, TrainingSet.of(preprocessor.encode(train), counts=ClassCounts.of(train)))
+        preprocessor, counts = concurrently(train.sparkSession, [
+            partial(Preprocessor.fit, train, roles, imputation), partial(ClassCounts.of, train)
+        ])
+        return cls(preprocessor, TrainingSet.of(preprocessor.encode(train), counts=counts))
 
     def fit(self, name: str, learner: Learner) -> RiskModel:
         return RiskModel(self.preprocessor, {name: learner.fit(self.train)})

@@ -1,19 +1,18 @@
 """Penalised logistic regression, solved to its exact optimum."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
-from functools import partial
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from stayrisk.columns import LABEL
 from stayrisk.functions.numeric import sigmoid
 from stayrisk.functions.sql import derive, literal, total
-from stayrisk.learning.training_set import TrainingSet
-from stayrisk.operators.matrices import as_matrix, sum_over_batches
+from stayrisk.learning.training_set import Block, TrainingSet
+from stayrisk.learning.trees import Size
+from stayrisk.operators.matrices import sum_over_batches
 from stayrisk.sources.folders import Folder
 
 MAX_PASSES = 100
@@ -44,15 +43,16 @@ class LogisticModel:
         return cls(**folder.read_json("logistic"))
 
 
-def _loss_and_derivatives(batch: pa.RecordBatch, beta: np.ndarray) -> np.ndarray:
-    """The batch's weighted log loss, its gradient and its flattened Hessian, in one vector."""
-    x = np.column_stack([np.ones(batch.num_rows), as_matrix(batch["features"])])
-    y, weight = batch[LABEL].to_numpy(), batch["weight"].to_numpy()
-    log_odds = x @ beta
+def _loss_and_derivatives(block: Block, beta: np.ndarray, label_weights: np.ndarray) -> np.ndarray:
+    """The block's weighted log loss, its gradient and its flattened Hessian, in one vector."""
+    y, weight = block.labels, label_weights[block.labels]
+    x = np.vstack([np.ones(len(y)), block.features.T])
+    log_odds = beta @ x
     softplus = np.logaddexp(0, log_odds)
     p = np.exp(log_odds - softplus)
-    rooted = x * np.sqrt(weight * p * (1 - p))[:, None]
-    return np.concatenate([[weight @ (softplus - y * log_odds)], (weight * (p - y)) @ x, (rooted.T @ rooted).ravel()])
+    gradient = x @ (weight * (p - y))
+    x *= np.sqrt(weight * p * (1 - p))
+    return np.concatenate([[weight @ (softplus - y * log_odds)], gradient, (x @ x.T).ravel()])
 
 
 @dataclass(frozen=True)
@@ -60,27 +60,39 @@ class Logistic:
     """Minimises the summed, weighted log loss plus ``penalty / 2`` times the squared coefficients.
 
     One-hot columns and derived sums are collinear, which costs a gradient method hundreds of passes over the
-    data. With about a hundred columns the Hessian is cheap to aggregate, and Newton's method needs five or six.
+    data. With about a hundred columns the Hessian is cheap to aggregate, and Newton's method, started from the
+    optimum of one block, needs about four passes over all rows.
     """
 
     penalty: float = 1.0
     balanced: bool = True
 
-    def resized(self, tree_scale: float) -> Self:
+    def resized(self, size: Size) -> Self:
         return self
 
     def fit(self, train: TrainingSet) -> LogisticModel:
-        weight = train.counts.balanced_weight if self.balanced else "1D"
-        rows = train.rows.selectExpr("features", LABEL, f"{weight} AS weight")
-        size = 1 + train.width
-        ridge = np.append(0.0, np.full(size - 1, self.penalty))
-        beta, step, lowest = np.zeros(size), np.zeros(size), np.inf
-        if not self.balanced:
-            beta[0] = np.log(train.counts.positives / train.counts.negatives)
+        blocks, label_weights = train.blocks(), np.array(train.counts.balanced_weights if self.balanced else (1, 1))
+        first = Block.unpack(blocks.first())
+        beta = np.zeros(1 + first.features.shape[1])
 
+        def over_all_rows(trial: np.ndarray) -> np.ndarray:
+            def summand(batch: pa.RecordBatch) -> np.ndarray:
+                return sum(_loss_and_derivatives(Block.unpack(row), trial, label_weights) for row in batch.to_pylist())
+
+            return sum_over_batches(blocks, summand, 1 + len(trial) + len(trial) ** 2)
+
+        if np.bincount(first.labels, minlength=2).min() >= len(beta):
+            beta = self._minimise(lambda trial: _loss_and_derivatives(first, trial, label_weights), beta)
+        intercept, *coefficients = self._minimise(over_all_rows, beta).tolist()
+        return LogisticModel(intercept, coefficients)
+
+    def _minimise(self, measure: Callable[[np.ndarray], np.ndarray], beta: np.ndarray) -> np.ndarray:
+        """Newton steps from ``beta``, halved where they overshoot."""
+        size = len(beta)
+        ridge, step, lowest = np.append(0.0, np.full(size - 1, self.penalty)), np.zeros(size), np.inf
         for _ in range(MAX_PASSES):
             trial = beta - step
-            sums = sum_over_batches(rows, partial(_loss_and_derivatives, beta=trial), 1 + size + size**2)
+            sums = measure(trial)
             loss = sums[0] + ridge @ trial**2 / 2
             if loss > lowest * (1 + 1e-12):
                 step /= 2
@@ -89,6 +101,5 @@ class Logistic:
             hessian = sums[1 + size :].reshape(size, size) + np.diag(ridge)
             step = np.linalg.solve(hessian, sums[1 : 1 + size] + ridge * beta)
             if np.abs(step).max() < LAST_STEP:
-                intercept, *coefficients = (beta - step).tolist()
-                return LogisticModel(intercept, coefficients)
+                return beta - step
         raise ArithmeticError(f"logistic regression did not converge in {MAX_PASSES} passes")

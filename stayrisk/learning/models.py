@@ -10,6 +10,7 @@ from stayrisk.functions.sql import derive, total
 from stayrisk.learning.logistic import Logistic, LogisticModel
 from stayrisk.learning.preprocessing import Preprocessor
 from stayrisk.learning.trees import Boosted, DecisionTree, Forest, TreeModel
+from stayrisk.policy import SEED
 from stayrisk.runtime import concurrently_by_key
 from stayrisk.sources.folders import Folder
 
@@ -23,7 +24,8 @@ LEARNERS: dict[str, Learner] = {
     "bagged_trees": Forest(trees=200, leaf_rows=5, columns="all", row_share=0.8),
     "random_forest": Forest(),
     "boosted_depthwise": Boosted(leaf_weight=5),
-    "boosted_leafwise": Boosted(trees=600, leaves=31, leaf_rows=40),
+    # Round n draws with the seed plus n, so the boosters' seeds must be further apart than they have rounds.
+    "boosted_leafwise": Boosted(trees=600, leaves=31, leaf_rows=40, seed=SEED + 10_000),
 }
 
 

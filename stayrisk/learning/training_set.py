@@ -2,15 +2,21 @@
 
 import math
 import threading
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
-from typing import Self
+from typing import NamedTuple, Self
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 
 from stayrisk.columns import LABEL, STAY
 from stayrisk.functions.sql import literal
+from stayrisk.operators.matrices import as_matrix
+from stayrisk.operators.splitting import Lottery
+from stayrisk.policy import SEED
 from stayrisk.runtime import checkpoint
 
 # Fewer rows than this are not worth a task of their own; more would crowd one.
@@ -35,10 +41,15 @@ class ClassCounts:
     def has_both(self) -> bool:
         return self.negatives > 0 and self.positives > 0
 
+    @property
+    def balanced_weights(self) -> tuple[float, float]:
+        """For labels 0 and 1, the weights that give each half of the total, which stays the number of rows."""
+        return self.total / (2 * max(self.negatives, 1)), self.total / (2 * max(self.positives, 1))
+
     @property
     def balanced_weight(self) -> str:
-        """An expression that gives each label half of the total weight, which stays the number of rows."""
-        positive, negative = (literal(self.total / (2 * max(n, 1))) for n in (self.positives, self.negatives))
+        """:attr:`balanced_weights` as an expression."""
+        negative, positive = map(literal, self.balanced_weights)
         return f"IF({LABEL} = 1, {positive}, {negative})"
 
     @property
@@ -46,17 +57,52 @@ class ClassCounts:
         """An expression that leaves negatives at 1 and raises the positives to the same total."""
         return f"IF({LABEL} = 1, {literal(self.negatives / max(self.positives, 1))}, 1D)"
 
+    def at_most(self, rows: int) -> "ClassCounts":
+        """The counts of a stratified sample of ``rows`` that keeps both labels; 0 rows stands for no limit."""
+        if not 0 < rows < self.total:
+            return self
+        positives = min(max(round(rows * self.positives / self.total), 1), rows - 1)
+        return ClassCounts(rows - positives, positives)
+
+
+class Block(NamedTuple):
+    """Some thousand rows. Stored, a column that holds only 0 and 1 takes one bit per row."""
+
+    labels: np.ndarray
+    features: np.ndarray
+
+    SCHEMA = "labels binary, is_bit binary, bits binary, numbers binary"
+
+    @staticmethod
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            features = as_matrix(batch["features"])
+            is_bit = ((features == 0) | (features == 1)).all(axis=0)
+            parts = {
+                "labels": batch[LABEL].to_numpy().astype(np.uint8),
+                "is_bit": is_bit,
+                "bits": np.packbits(features[:, is_bit] == 1),
+                "numbers": features[:, ~is_bit],
+            }
+            yield pa.record_batch({name: [part.tobytes()] for name, part in parts.items()})
+
+    @classmethod
+    def unpack(cls, stored: Mapping[str, bytes]) -> "Block":
+        labels, is_bit = np.frombuffer(stored["labels"], np.uint8), np.frombuffer(stored["is_bit"], bool)
+        bits = np.unpackbits(np.frombuffer(stored["bits"], np.uint8), count=len(labels) * is_bit.sum())
+        features = np.empty((len(labels), len(is_bit)), order="F")
+        features[:, is_bit] = bits.reshape(len(labels), -1)
+        features[:, ~is_bit] = np.frombuffer(stored["numbers"]).reshape(len(labels), -1)
+        return cls(labels, features)
 
-class TrainingSet:
-    """Checkpointed rows of ``label`` and ``features``.
 
-    Their partitioning and order follow from their keys alone. Spark's learners seed their sampling per
-    partition, so this is what makes a fit repeatable, also when a lost executor's tasks run again.
-    """
+class TrainingSet:
+    """Rows of ``label`` and ``features``, stored once, on first use, in the form that a learner asks for."""
 
-    def __init__(self, rows: DataFrame, counts: ClassCounts):
-        self.rows, self.counts = rows, counts
-        self._vectors: DataFrame | None = None
+    def __init__(self, rows: DataFrame, counts: ClassCounts, key: str = STAY):
+        self.rows, self.counts, self._key = rows, counts, key
+        self._blocks: DataFrame | None = None
+        self._vectors: dict[ClassCounts, DataFrame] = {}
         self._lock = threading.Lock()
 
     @classmethod
@@ -64,20 +110,37 @@ class TrainingSet:
         counts = counts or ClassCounts.of(encoded)
         if not counts.has_both:
             raise ValueError("training data must hold both labels")
-        cores = encoded.sparkSession.sparkContext.defaultParallelism
-        tasks = max(math.ceil(counts.total / MAX_TASK_ROWS), min(math.ceil(counts.total / MIN_TASK_ROWS), cores))
-        laid_out = encoded.select(key, LABEL, "features").repartition(tasks, key).sortWithinPartitions(key)
-        return cls(checkpoint(laid_out.drop(key)), counts)
+        return cls(encoded.select(key, LABEL, "features"), counts, key)
 
-    @property
-    def width(self) -> int:
-        return len(self.rows.first().features)
+    def blocks(self) -> DataFrame:
+        """All rows, as stored :class:`Block` objects."""
+        with self._lock:
+            if self._blocks is None:
+                self._blocks = checkpoint(self.rows.select(LABEL, "features").mapInArrow(Block.pack, Block.SCHEMA))
+            return self._blocks
 
-    def vectors(self) -> DataFrame:
-        """The rows with ``features`` as the sparse Spark ML ``vector``, converted once for all fits."""
+    def vectors(self, counts: ClassCounts) -> DataFrame:
+        """So many rows of each label, drawn by a hash of their keys, with ``features`` as the sparse ``vector``.
+
+        Their partitioning and order follow from their keys alone. Spark's learners seed their sampling per
+        partition, so this is what makes a fit repeatable, also when a lost executor's tasks run again.
+        """
         with self._lock:
-            if self._vectors is None:
-                dense = array_to_vector("features").alias("dense", metadata={"ml_attr": {"num_attrs": self.width}})
-                compress = VectorAssembler(inputCols=["dense"], outputCol="vector")
-                self._vectors = checkpoint(compress.transform(self.rows.select(LABEL, dense)).drop("dense"))
-            return self._vectors
+            if counts not in self._vectors:
+                rows = self.rows if counts == self.counts else self._draw(counts)
+                self._vectors[counts] = self._lay_out(rows, counts)
+            return self._vectors[counts]
+
+    def _draw(self, counts: ClassCounts) -> DataFrame:
+        sizes = {0: {"fit": counts.negatives}, 1: {"fit": counts.positives}}
+        return self.rows.where(f"{Lottery(self.rows, self._key, 'fit rows', SEED, LABEL).deal(sizes)} IS NOT NULL")
+
+    def _lay_out(self, rows: DataFrame, counts: ClassCounts) -> DataFrame:
+        width = len(rows.first().features)
+        dense = array_to_vector("features").alias("dense", metadata={"ml_attr": {"num_attrs": width}})
+        compress = VectorAssembler(inputCols=["dense"], outputCol="vector")
+        sparse = compress.transform(rows.select(self._key, LABEL, dense))
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        tasks = max(math.ceil(counts.total / MAX_TASK_ROWS), min(math.ceil(counts.total / MIN_TASK_ROWS), cores))
+        laid_out = sparse.drop("dense").repartition(tasks, self._key).sortWithinPartitions(self._key)
+        return checkpoint(laid_out.drop(self._key))

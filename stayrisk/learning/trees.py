@@ -16,14 +16,16 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 
 from stayrisk.columns import LABEL
+from stayrisk.functions.sql import derive, summarise
 from stayrisk.learning.training_set import TrainingSet
 from stayrisk.policy import SEED
 from stayrisk.sources.folders import Folder
 
 # The deepest tree that Spark ML can grow.
 UNLIMITED_DEPTH = 30
-# Leaves of a forest grow with the data beyond this many per tree, so that a model fits in memory at any scale.
-MAX_FOREST_LEAVES = 2048
+# Every level of every tree is a pass over the rows, and a forest's size grows with them. So by default the trees
+# learn from a stratified sample of at most this many labelled rows. Preprocessing and scoring use all rows.
+MAX_FIT_ROWS = 250_000
 
 _SPARK_MODELS = {
     "tree": DecisionTreeClassificationModel,
@@ -43,21 +45,42 @@ class TreeModel:
         return scored.withColumn(column, vector_to_array("_probability")[1]).drop("_vector", "_probability")
 
     def save(self, folder: Folder) -> None:
+        """Also writes the :func:`saved_shape` of the trees."""
         self.spark_model.write().save((folder / self.kind).path)
+        folder.write_json("shape", saved_shape(folder / self.kind))
 
     @classmethod
     def load(cls, folder: Folder, kind: str) -> Self:
         return cls(kind, _SPARK_MODELS[kind].load((folder / kind).path))
 
 
-def _fit(kind: str, estimator, train: TrainingSet, weight: str) -> TreeModel:
-    rows = train.vectors().selectExpr("vector AS _vector", LABEL, f"{weight} AS weight")
-    fitted = estimator.setParams(featuresCol="_vector", labelCol=LABEL, weightCol="weight").fit(rows)
-    return TreeModel(kind, fitted.setProbabilityCol("_probability").setRawPredictionCol("").setPredictionCol(""))
+def saved_shape(folder: Folder) -> dict[str, int]:
+    """What was really grown: the number of trees, the most leaves in one, and the fewest rows in a leaf."""
+    stored = folder.read_table("data")
+    nodes = stored.select("treeID", "nodeData.*") if "treeID" in stored.columns else derive(stored, {"treeID": "0"})
+    trees = summarise(nodes.where("leftChild < 0"), ["treeID"], {"leaves": "count(*)", "rows": "min(rawCount)"})
+    shape = summarise(trees, [], {"trees": "count(*)", "most_leaves": "max(leaves)", "fewest_leaf_rows": "min(rows)"})
+    return shape.first().asDict()
+
+
+@dataclass(frozen=True)
+class Size:
+    """The share of its full number of trees that an ensemble grows, and the most rows it learns from (0: all)."""
+
+    tree_scale: float = 1.0
+    max_fit_rows: int = MAX_FIT_ROWS
 
+    def trees(self, full: int) -> int:
+        return max(1, round(full * self.tree_scale))
 
-def _fewer(trees: int, tree_scale: float) -> int:
-    return max(1, round(trees * tree_scale))
+
+FULL_SIZE = Size()
+
+
+def _fit(kind: str, estimator, rows: DataFrame, weight: str) -> TreeModel:
+    weighted = rows.selectExpr("vector AS _vector", LABEL, f"{weight} AS weight")
+    fitted = estimator.setParams(featuresCol="_vector", labelCol=LABEL, weightCol="weight").fit(weighted)
+    return TreeModel(kind, fitted.setProbabilityCol("_probability").setRawPredictionCol("").setPredictionCol(""))
 
 
 @dataclass(frozen=True)
@@ -67,16 +90,18 @@ class DecisionTree:
     depth: int = 6
     leaf_rows: int = 50
     impurity: str = "gini"
+    max_fit_rows: int = MAX_FIT_ROWS
     seed: int = SEED
 
-    def resized(self, tree_scale: float) -> Self:
-        return self
+    def resized(self, size: Size) -> Self:
+        return replace(self, max_fit_rows=size.max_fit_rows)
 
     def fit(self, train: TrainingSet) -> TreeModel:
+        counts = train.counts.at_most(self.max_fit_rows)
         estimator = DecisionTreeClassifier(
             maxDepth=self.depth, minInstancesPerNode=self.leaf_rows, impurity=self.impurity, seed=self.seed
         )
-        return _fit("tree", estimator, train, train.counts.balanced_weight)
+        return _fit("tree", estimator, train.vectors(counts), counts.balanced_weight)
 
 
 @dataclass(frozen=True)
@@ -87,26 +112,28 @@ class Forest:
     """
 
     trees: int = 600
-    depth: int | None = 16
+    depth: int | None = None
     leaf_rows: int = 10
     columns: str | float = "sqrt"
     row_share: float = 1.0
+    max_fit_rows: int = MAX_FIT_ROWS
     seed: int = SEED
 
-    def resized(self, tree_scale: float) -> Self:
-        return replace(self, trees=_fewer(self.trees, tree_scale))
+    def resized(self, size: Size) -> Self:
+        return replace(self, trees=size.trees(self.trees), max_fit_rows=size.max_fit_rows)
 
     def fit(self, train: TrainingSet) -> TreeModel:
+        counts = train.counts.at_most(self.max_fit_rows)
         estimator = RandomForestClassifier(
             numTrees=self.trees,
             maxDepth=self.depth or UNLIMITED_DEPTH,
-            minInstancesPerNode=max(self.leaf_rows, int(train.counts.total * self.row_share) // MAX_FOREST_LEAVES),
+            minInstancesPerNode=self.leaf_rows,
             featureSubsetStrategy=str(self.columns),
             subsamplingRate=self.row_share,
             cacheNodeIds=True,
             seed=self.seed,
         )
-        return _fit("forest", estimator, train, train.counts.balanced_weight)
+        return _fit("forest", estimator, train.vectors(counts), counts.balanced_weight)
 
 
 @dataclass(frozen=True)
@@ -116,7 +143,7 @@ class Boosted:
     ``rate`` is the share of a Newton step on the log-odds, and ``leaf_weight`` the least sum of second derivatives
     in a leaf, as is usual for boosting. At even odds, Spark's gradient step is two Newton steps and a row's second
     derivative is a quarter of its weight, so both are converted. Spark grows trees level by level, so a limit on
-    ``leaves`` is kept by the greatest depth that cannot exceed it.
+    ``leaves`` is kept by the greatest depth that cannot exceed it: a limit of 31 gives at most 16.
     """
 
     trees: int = 500
@@ -127,13 +154,15 @@ class Boosted:
     leaf_weight: float = 0.0
     row_share: float = 0.8
     column_share: float = 0.8
+    max_fit_rows: int = MAX_FIT_ROWS
     seed: int = SEED
 
-    def resized(self, tree_scale: float) -> Self:
-        return replace(self, trees=_fewer(self.trees, tree_scale))
+    def resized(self, size: Size) -> Self:
+        return replace(self, trees=size.trees(self.trees), max_fit_rows=size.max_fit_rows)
 
     def fit(self, train: TrainingSet) -> TreeModel:
-        total_weight = 2 * train.counts.negatives
+        counts = train.counts.at_most(self.max_fit_rows)
+        total_weight = 2 * counts.negatives
         estimator = GBTClassifier(
             maxIter=self.trees,
             stepSize=self.rate / 2,
@@ -144,4 +173,4 @@ class Boosted:
             featureSubsetStrategy=str(float(self.column_share)),
             seed=self.seed,
         )
-        return _fit("boosted", estimator, train, train.counts.boost_weight)
+        return _fit("boosted", estimator, train.vectors(counts), counts.boost_weight)

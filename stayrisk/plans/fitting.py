@@ -1,7 +1,8 @@
 """Fitting single models on the training patients, tuning them, and experiments on how to fit them.
 
-``tree_scale`` is the share of an ensemble's full number of trees to grow. The defaults give an answer in
-interactive time; pass 1 for the full size.
+``tree_scale`` is the share of an ensemble's trees to grow, by default all. Trees learn from at most
+``max_fit_rows`` training patients (0: no limit), drawn at random within each label; preprocessing and scoring
+always use every patient.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,24 +15,19 @@ from stayrisk.learning.models import LEARNERS
 from stayrisk.learning.preprocessing import Preprocessor
 from stayrisk.learning.stacking import base_score_vectors, fit_stack, reliance
 from stayrisk.learning.training_set import ClassCounts, TrainingSet
+from stayrisk.learning.trees import FULL_SIZE, MAX_FIT_ROWS, Size
 from stayrisk.operators.features import with_features
 from stayrisk.plans.inputs import Inputs
 from stayrisk.policy import BASE_LEARNERS
 from stayrisk.runtime import checkpoint, concurrently, concurrently_by_key, materialise, small_frame
 from stayrisk.sources.versions import publish
 
-SINGLE_TREE_SCALE = 0.1
-# A stack fits each of its learners six times.
-STACK_TREE_SCALE = 0.05
-# A search makes a hundred fits per model.
-SEARCH_TREE_SCALE = 0.01
-
 
 def _fit_and_score(
-    spark: SparkSession, data_dir: str, name: str, output: str | None, tree_scale: float = 1.0
+    spark: SparkSession, data_dir: str, name: str, output: str | None, size: Size = FULL_SIZE
 ) -> DataFrame:
     patients = Inputs(spark, data_dir).modelling_table()
-    model = Prepared.of(patients.where("NOT is_held_out")).fit(name, LEARNERS[name].resized(tree_scale))
+    model = Prepared.of(patients.where("NOT is_held_out")).fit(name, LEARNERS[name].resized(size))
     with publish(spark, output) as version:
         model.save(version / "model")
     return model.score(patients.where("is_held_out")).select(STAY, "split", LABEL, "score")
@@ -42,41 +38,63 @@ def fit_logistic(spark: SparkSession, data_dir: str, output: str | None = None)
     return _fit_and_score(spark, data_dir, "logistic", output)
 
 
-def fit_decision_tree(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def fit_decision_tree(
+    spark: SparkSession, data_dir: str, output: str | None = None, max_fit_rows: int = MAX_FIT_ROWS
+) -> DataFrame:
     """Fit and save the single-tree baseline, and score the held-out patients."""
-    return _fit_and_score(spark, data_dir, "decision_tree", output)
+    return _fit_and_score(spark, data_dir, "decision_tree", output, Size(max_fit_rows=max_fit_rows))
 
 
 def fit_bagged_trees(
-    spark: SparkSession, data_dir: str, output: str | None = None, tree_scale: float = SINGLE_TREE_SCALE
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    tree_scale: float = 1.0,
+    max_fit_rows: int = MAX_FIT_ROWS,
 ) -> DataFrame:
     """Fit and save bagged deep trees that see every feature, and score the held-out patients."""
-    return _fit_and_score(spark, data_dir, "bagged_trees", output, tree_scale)
+    return _fit_and_score(spark, data_dir, "bagged_trees", output, Size(tree_scale, max_fit_rows))
 
 
 def fit_random_forest(
-    spark: SparkSession, data_dir: str, output: str | None = None, tree_scale: float = SINGLE_TREE_SCALE
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    tree_scale: float = 1.0,
+    max_fit_rows: int = MAX_FIT_ROWS,
 ) -> DataFrame:
     """Fit and save a class-balanced random forest, and score the held-out patients."""
-    return _fit_and_score(spark, data_dir, "random_forest", output, tree_scale)
+    return _fit_and_score(spark, data_dir, "random_forest", output, Size(tree_scale, max_fit_rows))
 
 
 def fit_boosted_depthwise(
-    spark: SparkSession, data_dir: str, output: str | None = None, tree_scale: float = SINGLE_TREE_SCALE
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    tree_scale: float = 1.0,
+    max_fit_rows: int = MAX_FIT_ROWS,
 ) -> DataFrame:
     """Fit and save depth-limited boosted trees, and score the held-out patients."""
-    return _fit_and_score(spark, data_dir, "boosted_depthwise", output, tree_scale)
+    return _fit_and_score(spark, data_dir, "boosted_depthwise", output, Size(tree_scale, max_fit_rows))
 
 
 def fit_boosted_leafwise(
-    spark: SparkSession, data_dir: str, output: str | None = None, tree_scale: float = SINGLE_TREE_SCALE
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    tree_scale: float = 1.0,
+    max_fit_rows: int = MAX_FIT_ROWS,
 ) -> DataFrame:
     """Fit and save leaf-limited boosted trees, and score the held-out patients."""
-    return _fit_and_score(spark, data_dir, "boosted_leafwise", output, tree_scale)
+    return _fit_and_score(spark, data_dir, "boosted_leafwise", output, Size(tree_scale, max_fit_rows))
 
 
 def fit_stacking(
-    spark: SparkSession, data_dir: str, output: str | None = None, tree_scale: float = STACK_TREE_SCALE
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    tree_scale: float = 1.0,
+    max_fit_rows: int = MAX_FIT_ROWS,
 ) -> DataFrame:
     """Stack four different learners through out-of-fold scores, and score the held-out patients.
 
@@ -85,7 +103,8 @@ def fit_stacking(
     patients = Inputs(spark, data_dir).modelling_table()
     train = patients.where("NOT is_held_out")
     prepared, folds = concurrently(spark, [lambda: Prepared.of(train), lambda: Folds(train)])
-    model = fit_stack(prepared, folds, {name: LEARNERS[name].resized(tree_scale) for name in BASE_LEARNERS})
+    size = Size(tree_scale, max_fit_rows)
+    model = fit_stack(prepared, folds, {name: LEARNERS[name].resized(size) for name in BASE_LEARNERS})
     with publish(spark, output) as version:
         model.save(version / "model")
         version.write_json("meta_weights", reliance(model.meta, BASE_LEARNERS))
@@ -117,22 +136,25 @@ def tune_hyperparameters(
     spark: SparkSession,
     data_dir: str,
     output: str | None = None,
-    tree_scale: float = SEARCH_TREE_SCALE,
+    tree_scale: float = 1.0,
+    max_fit_rows: int = MAX_FIT_ROWS,
     draws: int = tuning.DRAWS,
+    models: str = ",".join(tuning.TUNED_MODELS),
 ) -> DataFrame:
     """Search settings of the three tree ensembles at random, by five-fold cross-validated AUC.
 
-    ``params`` states tree counts at full size. Writes the winning settings, and each winner refitted on all
-    training patients.
+    ``models`` lists them with commas, and may also name logistic and decision_tree. ``params`` states tree counts at
+    full size. Writes the winning settings, and each winner refitted on the training patients.
     """
     train = Inputs(spark, data_dir).modelling_table().where("NOT is_held_out")
     prepared, folds = concurrently(spark, [lambda: Prepared.of(train), lambda: Folds(train)])
-    trials = tuning.random_search(folds, draws=draws, tree_scale=tree_scale)
+    size = Size(tree_scale, max_fit_rows)
+    trials = tuning.random_search(folds, models.split(","), draws, size)
     best = tuning.winners(trials)
     with publish(spark, output) as version:
         version.write_json("tuned_params", {name: trial.settings for name, trial in best.items()})
         concurrently_by_key(
-            spark, lambda name: prepared.fit(name, best[name].learner(tree_scale)).save(version / "models" / name), best
+            spark, lambda name: prepared.fit(name, best[name].learner(size)).save(version / "models" / name), best
         )
     return tuning.results_table(spark, trials).selectExpr(
         "model", "draw_no", f"{prepared.train.counts.total}L AS n_train", "params", "mean_auc", "std_auc", "is_best"
@@ -156,7 +178,10 @@ def imbalance_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return experiments.imbalance_comparison(encoded.where("NOT is_held_out"), encoded.where("split = 'val'"))
 
 
-def leakage_sensitivity(spark: SparkSession, data_dir: str, tree_scale: float = SINGLE_TREE_SCALE) -> DataFrame:
+def leakage_sensitivity(
+    spark: SparkSession, data_dir: str, tree_scale: float = 1.0, max_fit_rows: int = MAX_FIT_ROWS
+) -> DataFrame:
     """How much splitting stays instead of patients distorts the test AUC."""
     stays = with_features(Inputs(spark, data_dir).clean_stays()).select(STAY, PATIENT, LABEL, *FEATURES.names)
-    return experiments.leakage_sensitivity(materialise(stays), experiments.LEAKAGE_FOREST.resized(tree_scale))
+    forest = experiments.LEAKAGE_FOREST.resized(Size(tree_scale, max_fit_rows))
+    return experiments.leakage_sensitivity(materialise(stays), forest)

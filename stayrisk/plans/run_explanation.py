@@ -15,9 +15,8 @@ from stayrisk.operators.association import agreement
 from stayrisk.operators.ordering import top_per_key
 from stayrisk.operators.ranking import case_studies
 from stayrisk.plans.inputs import Inputs
-from stayrisk.plans.saved_run import SavedRun
-from stayrisk.plans.training import train_fast_run
-from stayrisk.runtime import checkpoint, concurrently, materialise, scratch_folder, small_frame
+from stayrisk.plans.run_lookup import load_or_train
+from stayrisk.runtime import checkpoint, concurrently, materialise, small_frame
 from stayrisk.sources.folders import Folder
 from stayrisk.sources.versions import publish
 
@@ -25,21 +24,19 @@ REASONS_PER_PATIENT = 12
 
 
 def explain_trained_run(
-    spark: SparkSession, data_dir: str, output: str | None = None, run: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, run: str | None = None, tree_scale: float = 1.0
 ) -> DataFrame:
     """Reload a training run's best ensemble and explain it on all of the run's test patients.
 
-    ``run`` is the training job's output folder; without it, a fast run is trained first. A stack has no trees of
-    its own, so exact attributions come from the run's boosted surrogate, and the report says how closely that
-    follows the ensemble. Permutation importance is measured on the ensemble itself, as a cross-check.
+    ``run`` is the training job's output folder; if it holds no run, a fast one with ``tree_scale`` of the trees is
+    trained first. A stack has no trees of its own, so exact attributions come from the run's boosted surrogate, and
+    the report says how closely that follows the ensemble. Permutation importance is measured on the ensemble
+    itself, as a cross-check.
 
     Returns the most influential encoded columns, with their clinical wording and both cross-checks.
     """
-    if run is None:
-        run = scratch_folder(spark).path
-        train_fast_run(spark, data_dir, run)
-    saved, inputs = SavedRun.latest(spark, run), Inputs(spark, data_dir)
-    registry = inputs.registry()
+    inputs = Inputs(spark, data_dir)
+    saved, registry = load_or_train(inputs, run, tree_scale), inputs.registry()
     tested = inputs.feature_table().join(saved.test_patients(), STAY, "left_semi").select(STAY, LABEL, *FEATURES.names)
     ensemble, surrogate, patients = concurrently(spark, [
         lambda: saved.model("ensemble"), saved.surrogate_leaves, lambda: materialise(tested)
@@ -55,6 +52,7 @@ def explain_trained_run(
         ])
         models = {role: saved.name(role) for role in ("ensemble", "surrogate")}
         report.write_json("surrogate_fidelity", models | fidelity)
+        report.write_json("sources", {"feature_registry": "site" if inputs.has_registry() else "built-in"})
         report.write_csv("permutation_importance", shuffled)
         cross_check = summaries.rank_agreement(importance, shuffled, FEATURES.names)
         report.write_json("rank_agreement", cross_check.first().asDict())

@@ -1,4 +1,6 @@
+import inspect
 import json
+from fractions import Fraction
 from functools import partial
 
 import numpy as np
@@ -6,16 +8,19 @@ import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
+from stayrisk import cli
 from stayrisk.columns import FeatureRoles
 from stayrisk.functions.sql import derive
 from stayrisk.learning import tuning
 from stayrisk.learning.cross_validation import Folds, Prepared
+from stayrisk.learning.encoding import ValueCounts, fit_scales
+from stayrisk.learning.imputation import MedianImputer
 from stayrisk.learning.leaf_model import LeafModel
 from stayrisk.learning.logistic import Logistic
-from stayrisk.learning.models import RiskModel
+from stayrisk.learning.models import LEARNERS, RiskModel
 from stayrisk.learning.preprocessing import Preprocessor
-from stayrisk.learning.training_set import TrainingSet
-from stayrisk.learning.trees import DecisionTree
+from stayrisk.learning.training_set import ClassCounts, TrainingSet
+from stayrisk.learning.trees import DecisionTree, Size
 from stayrisk.plans import fitting
 from stayrisk.plans.inputs import Inputs
 from stayrisk.plans.preparation import prepare_training_matrix
@@ -65,6 +70,55 @@ def test_logistic_reaches_the_optimum_on_separable_collinear_data(frame, balance
     assert np.abs(objective_gradient(x, y, model.intercept, model.coefficients, balanced)).max() < 1e-6
 
 
+def test_one_table_of_counts_gives_the_scales_of_the_filled_columns(frame):
+    rng, names = np.random.default_rng(0), [f"c{number}" for number in range(12)]
+    values = rng.integers(0, [2, 5, 1000] * 4, (40, 12)).astype(object)
+    values[rng.random((40, 12)) < np.repeat([0.1, 0.3, 0.6, 0.9], 3)] = None
+    table = frame(", ".join(f"{name} int" for name in names), values.tolist())
+    indicators = {f"missingindicator_{name}": f"int({name} IS NULL)" for name in names}
+    filled = MedianImputer.fit(table, names).fill(derive(table, indicators))
+    for tail in (Fraction(1, 200), Fraction(3, 10), Fraction(49, 100)):
+        found = ValueCounts(table, names).scales_after_median_fill(tail)
+        expected = fit_scales(filled, [*names, *indicators], tail)
+        assert {name: vars(scale) for name, scale in found.items()} == {
+            name: pytest.approx(vars(scale)) for name, scale in expected.items()
+        }
+
+
+@pytest.fixture(scope="module")
+def noise(spark) -> TrainingSet:
+    features = ", ".join(f"double(pmod(xxhash64({column}, id), 30))" for column in range(6))
+    columns = ("id AS encounter_id", "int(id % 4 = 0) AS label", f"array({features}) AS features")
+    return TrainingSet.of(spark.range(30_000).selectExpr(*columns))
+
+
+@pytest.mark.parametrize("depth", [12, None])
+def test_a_forest_on_many_rows_has_the_leaves_and_depth_that_its_settings_state(spark, noise, tmp_path, depth):
+    trial = tuning.Trial("random_forest", 1, {"trees": 300, "depth": depth, "leaf_rows": 5})
+    model, folder = trial.learner(Size(tree_scale=0.01)).fit(noise), Folder(spark, str(tmp_path))
+    model.save(folder)
+    shape, deepest = folder.read_json("shape"), max(tree.depth for tree in model.spark_model.trees)
+    assert (shape["trees"], shape["fewest_leaf_rows"]) == (3, json.loads(trial.params)["leaf_rows"])
+    assert deepest == depth if depth else (deepest > 20 and shape["most_leaves"] > 2048)
+
+
+def test_trees_learn_from_a_stratified_sample_of_the_size_asked_for(noise):
+    counts = noise.counts.at_most(2000)
+    assert ClassCounts.of(noise.vectors(counts)) == counts == ClassCounts(1500, 500)
+    assert noise.counts.at_most(0) == noise.counts.at_most(10**6) == noise.counts
+    tree = DecisionTree(depth=30, leaf_rows=500).resized(Size(max_fit_rows=2000)).fit(noise)
+    assert tree.spark_model.numNodes <= 7
+
+
+def test_jobs_grow_all_trees_unless_told_otherwise(spark, small_dir, tmp_path):
+    defaults = {job: inspect.signature(job).parameters for job in cli.jobs().values()}
+    assert {own[name].default for own in defaults.values() for name in own if name.endswith("tree_scale")} == {1.0}
+    assert [getattr(learner.resized(Size()), "trees", 1) for learner in LEARNERS.values()] == [1, 1, 200, 600, 500, 600]
+    fitting.fit_random_forest(spark, small_dir, str(tmp_path))
+    shape = (latest(spark, str(tmp_path)) / "model" / "members" / "random_forest").read_json("shape")
+    assert (shape["trees"], shape["fewest_leaf_rows"]) == (600, 10)
+
+
 def test_training_needs_both_labels(frame):
     with pytest.raises(ValueError, match="both labels"):
         TrainingSet.of(frame(ENCODED, [(1, 0, [1.0]), (2, 0, [2.0])]))
@@ -163,7 +217,7 @@ def test_meta_weights_of_recorded_scores_are_optimal(spark, small_dir):
 def test_drawn_settings_are_distinct_repeatable_and_valid(model):
     trials = tuning.draw_trials(model)
     assert trials == tuning.draw_trials(model)
-    assert len({trial.learner(1.0) for trial in trials}) == 20
+    assert len({trial.learner() for trial in trials}) == 20
 
 
 def test_the_earliest_of_equally_good_trials_wins():

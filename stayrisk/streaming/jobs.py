@@ -1,24 +1,34 @@
 """Incremental jobs. Each call takes in the files added since the last call with the same ``output``."""
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stayrisk.columns import LABEL, PATIENT, STAY
-from stayrisk.functions.decisions import flagged, is_probability, needs_review
+from stayrisk.functions.decisions import is_probability
 from stayrisk.functions.parsing import UNKNOWN
-from stayrisk.functions.sql import derive, named
 from stayrisk.operators.cleaning import drop_excluded, type_columns, with_label
 from stayrisk.operators.fairness import SENSITIVE
+from stayrisk.operators.monitoring import daily_flag_counts, weekly_flag_rates
 from stayrisk.operators.serving import route_messages
 from stayrisk.plans.inputs import Inputs
-from stayrisk.plans.saved_run import model_in_service
+from stayrisk.plans.saved_run import model_in_service, threshold_in_service
+from stayrisk.runtime import checkpoint, collect_bounded
+from stayrisk.sources.folders import Folder
 from stayrisk.sources.keyed_table import KeyedTable
 from stayrisk.sources.tables import stream_table
-from stayrisk.sources.versions import output_folder
+from stayrisk.sources.versions import new_version, output_folder
 from stayrisk.streaming.upserts import drain
 
 MAX_LOGGING_DELAY = "48 hours"
 
+_DAILY_STAYS = f"{STAY} bigint, score double, race string, day date"
+_DAILY_COUNTS = "day date, race string, n bigint, n_flagged bigint, n_escalated bigint"
+_MAX_BROADCAST_IDS = 5_000_000
+_MAX_DAYS = date.max.toordinal()
+
 
 def stream_score_route(
     spark: SparkSession, data_dir: str, output: str | None = None, run: str | None = None
@@ -59,35 +69,47 @@ def stream_cohort_upsert(spark: SparkSession, data_dir: str, output: str | None
 
 
 def stream_flag_rate(
-    spark: SparkSession, data_dir: str, output: str | None = None, max_disorder: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, run: str | None = None
 ) -> DataFrame:
     """Monitor the share of flagged patients per race over sliding seven-day windows of the live score log.
 
-    A score is late only by its own timestamps, so the result does not depend on when its file arrives. The price
-    is that every stay's id stays in the stream's state. If files are known to arrive at most ``max_disorder``
-    (such as '30 days') behind the newest score, say so, and older state is let go.
+    A score is late only by its own timestamps, so the result does not depend on when its file arrives. The stream
+    holds no state: stays are stored by day, and a batch recounts only the days that it touches. With ``run``, a
+    training job's output folder, flags follow that run's threshold; a new threshold replays the log.
     """
-    folder = output_folder(spark, output)
+    threshold = threshold_in_service(spark, run)
+    folder = output_folder(spark, output) / f"threshold-{threshold}"
     timely = stream_table(spark, data_dir, "live_scores").where(
         f"{is_probability('score')} AND logged_at <= scored_at + INTERVAL {MAX_LOGGING_DELAY}"
     )
-    # Midnight UTC of the day of scoring, as an instant, whatever the session's time zone.
-    scores = timely.selectExpr(STAY, "score", "timestamp_seconds(86400L * unix_date(date(scored_at))) AS day")
-    if max_disorder:
-        scores = scores.withWatermark("day", max_disorder)
-
-    stays = Inputs(spark, data_dir).table("encounters")
-    races = stays.selectExpr(STAY, f"{SENSITIVE['race']} AS race").dropDuplicates([STAY])
-    rows = scores.dropDuplicates([STAY, "day"]).join(races, STAY, "left").fillna({"race": UNKNOWN})
-    counts = {
-        "n": "count(*)",
-        "n_flagged": f"count_if({flagged('score')})",
-        "n_escalated": f"count_if({needs_review('score')})",
-    }
-    windows = rows.groupBy(F.window("day", "7 days", "1 day"), "race").agg(*named(counts)).selectExpr(
-        "date_from_unix_date(int(unix_seconds(window.start) div 86400)) AS window_start", "race", *counts
-    )
-    # Counts only grow, so a window's largest one is its latest.
-    table = KeyedTable(folder / "windows", windows.schema.toDDL(), key=["window_start", "race"], order=[F.desc("n")])
-    drain(windows, folder, table.upsert, mode="update")
-    return derive(table.read(), {"flag_rate": "n_flagged / n"})
+    # Counts only grow, so a day's largest one is its latest.
+    daily = KeyedTable(folder / "days", _DAILY_COUNTS, key=["day", "race"], order=[F.desc("n")])
+
+    def count_batch(scores: DataFrame) -> None:
+        scores = checkpoint(scores.distinct())
+        days = [row.day for row in collect_bounded(scores.select("day").distinct(), _MAX_DAYS, "days")]
+        fresh = scores.join(_stays_of(folder / "stays", days), STAY, "left_anti")
+        with_race = _with_race(checkpoint(fresh), Inputs(scores.sparkSession, data_dir).table("encounters"))
+        with_race.hint("rebalance", "day").write.parquet((folder / "stays").path, mode="append", partitionBy="day")
+        daily.upsert(daily_flag_counts(_stays_of(folder / "stays", days), threshold))
+
+    drain(timely.selectExpr(STAY, "score", "date(scored_at) AS day"), folder, count_batch)
+    with new_version(folder / "windows") as version:
+        return version.write_table("rates", weekly_flag_rates(daily.read()))
+
+
+def _stays_of(folder: Folder, days: Sequence[date]) -> DataFrame:
+    """The stored stays of some days; the other days' files are not even listed."""
+    paths = [(folder / name).path for name in {f"day={day}" for day in days} & set(folder.names())]
+    reader = folder.spark.read.schema(_DAILY_STAYS)
+    return (reader.option("basePath", folder.path) if paths else reader).parquet(*paths)
+
+
+def _with_race(scores: DataFrame, stays: DataFrame) -> DataFrame:
+    """Look up each score's race. ``stays`` is narrowed to the batch before anything is shuffled."""
+    count, low, high = scores.selectExpr("count(*)", f"min({STAY})", f"max({STAY})").first()
+    wanted = stays.where(F.col(STAY).between(low, high))
+    if count <= _MAX_BROADCAST_IDS:
+        wanted = wanted.join(F.broadcast(scores.select(STAY)), STAY, "left_semi")
+    races = wanted.selectExpr(STAY, f"{SENSITIVE['race']} AS race").distinct()
+    return scores.join(races, STAY, "left").fillna({"race": UNKNOWN})

@@ -7,14 +7,13 @@ from pyspark.sql import DataFrame
 from stayrisk.sources.folders import Folder
 
 
-def drain(stream: DataFrame, folder: Folder, write_batch: Callable[[DataFrame], None], mode: str = "append") -> None:
+def drain(stream: DataFrame, folder: Folder, write_batch: Callable[[DataFrame], None]) -> None:
     """Process everything that has arrived since the last call with this ``folder``, then stop.
 
     After a failure the last batch is offered again, so ``write_batch`` must be safe to repeat, as upserts are.
     """
     query = (
-        stream.writeStream.outputMode(mode)
-        .option("checkpointLocation", (folder / "progress").path)
+        stream.writeStream.option("checkpointLocation", (folder / "progress").path)
         .foreachBatch(lambda batch, _: write_batch(batch))
         .trigger(availableNow=True)
         .start()

@@ -37,8 +37,7 @@ def test_late_files_copies_and_a_crash_change_nothing(spark, small_dir, tmp_path
     assert_same_rows(job(spark, str(data_dir), output), run_sql(data_dir, sql))
 
 
-@pytest.mark.parametrize("max_disorder", [None, "30 days"])
-def test_windows_follow_utc_days_and_lateness_is_exact(spark, tmp_path, max_disorder):
+def test_windows_follow_utc_days_and_lateness_is_exact(spark, tmp_path):
     scored = datetime(2025, 3, 8, 23, 59, 59)
     log = [
         {"encounter_id": n, "patient_nbr": n, "scored_at": scored, "logged_at": logged, "score": 0.655}
@@ -48,6 +47,20 @@ def test_windows_follow_utc_days_and_lateness_is_exact(spark, tmp_path, max_diso
     add_file(tmp_path, "encounters", table_of("encounters", [stay(9)]))
     elsewhere = spark.newSession()
     elsewhere.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
-    assert rows_of(jobs.stream_flag_rate(elsewhere, str(tmp_path), max_disorder=max_disorder)) == [
+    assert rows_of(jobs.stream_flag_rate(elsewhere, str(tmp_path))) == [
         (scored.date().replace(day=day), "Unknown", 1, 1, 0, 1.0) for day in range(2, 9)
     ]
+
+
+def test_a_batch_reads_only_the_days_it_touches_and_the_stream_keeps_no_state(spark, tmp_path):
+    def log(encounter_id: int, day: datetime) -> list[tuple]:
+        row = {"encounter_id": encounter_id, "patient_nbr": 1, "scored_at": day, "logged_at": day, "score": 0.9}
+        add_file(tmp_path, "live_scores", table_of("live_scores", [row]))
+        return rows_of(jobs.stream_flag_rate(spark, str(tmp_path), str(tmp_path / "out")))
+
+    add_file(tmp_path, "encounters", table_of("encounters", [stay(1, race="Asian"), stay(2, race="Other")]))
+    log(1, datetime(2025, 12, 1))
+    (stored,) = tmp_path.glob("out/*/stays/day=2025-12-01/*.parquet")
+    stored.write_bytes(b"spoiled on purpose, so that reading this day again would fail")
+    assert [row[1:3] for row in log(2, datetime(2025, 1, 1))] == [("Other", 1)] * 7 + [("Asian", 1)] * 7
+    assert not list(tmp_path.glob("out/*/progress/state"))

@@ -2,10 +2,13 @@
 
 import argparse
 import inspect
+import sys
+import warnings
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
+from stayrisk.operators.checks import CheckWarning
 from stayrisk.plans import (
     cohort,
     evaluation,
@@ -17,16 +20,19 @@ from stayrisk.plans import (
     ingestion,
     preparation,
     run_explanation,
+    run_service,
+    run_validation,
     sampling,
     serving,
     training,
 )
+from stayrisk.runtime import checkpoint
 from stayrisk.session import build_session
 from stayrisk.streaming import jobs as streams
 
 _JOB_MODULES = (
     ingestion, cohort, features, exploration, sampling, preparation, fitting, training,
-    evaluation, fairness, serving, explanation, run_explanation, streams,
+    evaluation, fairness, serving, explanation, run_validation, run_service, run_explanation, streams,
 )
 
 
@@ -66,13 +72,21 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one job. The exit status is 1 if its result is a list of checks and one of them failed."""
+    """Run one job. The exit status is 1 if a check failed, be it a row of the result or one beside it."""
     arguments = build_parser().parse_args(argv)
     spark = build_session()
     options = {option.name: getattr(arguments, option.name) for option in _job_options(arguments.job)}
-    result = arguments.job(spark, arguments.data_dir, **options)
+    with warnings.catch_warnings(record=True) as caught:
+        warnings.simplefilter("always", CheckWarning)
+        result = arguments.job(spark, arguments.data_dir, **options)
+    lists_checks = "passed" in result.columns
     if arguments.save_result:
         result.write.parquet(arguments.save_result)
         result = spark.read.parquet(arguments.save_result)
+    elif lists_checks:
+        result = checkpoint(result)
     result.show(arguments.show, truncate=40)
-    return int("passed" in result.columns and not result.where("NOT passed").isEmpty())
+    for warning in caught:
+        print(f"warning: {warning.message}", file=sys.stderr)
+    warned = any(warning.category is CheckWarning for warning in caught)
+    return int(warned or (lists_checks and not result.where("NOT passed").isEmpty()))

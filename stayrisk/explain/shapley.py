@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from stayrisk.columns import STAY
 from stayrisk.explain.rows import Scorer, per_feature
 from stayrisk.functions.randomness import random_below
-from stayrisk.functions.sql import derive, doubles, literal, summarise
+from stayrisk.functions.sql import derive, doubles, literal, summarise, texts
 from stayrisk.learning.leaf_model import Leaf, LeafModel
 from stayrisk.operators.matrices import as_matrix, as_vectors
 from stayrisk.operators.splitting import fetch_sample
@@ -67,6 +67,31 @@ def _leaf_game(leaf: Leaf, places: dict[str, int]) -> _LeafGame:
 
 def tree_shapley(model: LeafModel, rows: DataFrame) -> DataFrame:
     """Exact contributions in log-odds, which add up to the row's log-odds minus ``base_value``. No shuffle."""
+    return per_feature(_with_contributions(model, rows), model.features, _RESULT_ARRAYS)
+
+
+def strongest_tree_reasons(model: LeafModel, rows: DataFrame, terms: Sequence[str], top: int) -> DataFrame:
+    """Per row, its ``top`` exact contributions by size and then by name, and the sum of the others. No shuffle.
+
+    The rows also hold the vector ``features``, whose entries are ``terms``; one that no tree reads contributes 0.
+    """
+    places = {name: place for place, name in enumerate(model.features)}
+    by_term = doubles(f"contributions[{places[term]}]" if term in places else "0" for term in terms)
+    reason = f"struct(-abs(share), {texts(terms)}[at] AS term, features[at] AS encoded_value, share AS contribution)"
+    ranked = derive(_with_contributions(model, rows), {
+        "reasons": f"sort_array(transform({by_term}, (share, at) -> {reason}))"
+    })
+    listed = ranked.selectExpr(
+        "*",
+        f"aggregate(slice(reasons.contribution, {top + 1}, {len(terms)}), 0D, (a, b) -> a + b) AS other_contributions",
+        f"slice(reasons, 1, {top}) AS strongest",
+    ).drop("features", "inputs", "contributions", "reasons")
+    exploded = listed.selectExpr("*", "posexplode_outer(strongest) AS (_place, _reason)")
+    fields = (f"_reason.{name}" for name in ("term", "encoded_value", "contribution"))
+    return exploded.selectExpr("*", "_place + 1 AS reason_rank", *fields).drop("strongest", "_place", "_reason")
+
+
+def _with_contributions(model: LeafModel, rows: DataFrame) -> DataFrame:
     places = {name: place for place, name in enumerate(model.features)}
     games = [_leaf_game(leaf, places) for leaf in model.leaves if leaf.path]
     quadrature = leggauss(max((len(game.players) for game in games), default=0) // 2 + 1)
@@ -92,8 +117,7 @@ def tree_shapley(model: LeafModel, rows: DataFrame) -> DataFrame:
         return as_vectors(contributions.T)
 
     base_value = math.fsum(leaf.value * math.prod(branch.fraction for branch in leaf.path) for leaf in model.leaves)
-    attributed = rows.withColumns({"contributions": attribute("inputs"), "base_value": F.lit(base_value)})
-    return per_feature(attributed, model.features, _RESULT_ARRAYS)
+    return rows.withColumns({"contributions": attribute("inputs"), "base_value": F.lit(base_value)})
 
 
 def _walks(background: pa.Table, players: int, orderings: int, rng: np.random.Generator) -> pa.Table:

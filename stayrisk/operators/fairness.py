@@ -60,14 +60,14 @@ def subgroup_metrics(
     })
 
 
-def fairness_gaps(subgroups: DataFrame) -> DataFrame:
+def fairness_gaps(subgroups: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """The widest gaps between the reliable groups of each attribute that has at least two."""
 
     def gap(metric: str) -> str:
         return f"max({metric}) - min({metric})"
 
     impact = ratio("min(selection_rate)", "max(selection_rate)")
-    return summarise(subgroups.where("reliable"), ["attribute"], {
+    return summarise(subgroups.where("reliable"), [*within, "attribute"], {
         "n_groups": "count(*)",
         "demographic_parity_difference": gap("selection_rate"),
         "disparate_impact_ratio": impact,

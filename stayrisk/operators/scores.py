@@ -14,7 +14,7 @@ from stayrisk.functions.sql import derive, literal, named, one_of, summarise, to
 from stayrisk.operators.association import agreement
 from stayrisk.operators.fairness import SENSITIVE
 from stayrisk.operators.ordering import row_numbers
-from stayrisk.policy import CAPACITY
+from stayrisk.policy import CAPACITY, SERVING_THRESHOLD
 from stayrisk.runtime import checkpoint, collect_bounded
 
 MAX_MODELS = 1000
@@ -53,10 +53,12 @@ def model_agreement(scores: DataFrame) -> DataFrame:
     return pairs.withColumnsRenamed({"a": "model_a", "b": "model_b"})
 
 
-def call_list(scores: DataFrame, day: str, capacity: Fraction = CAPACITY) -> DataFrame:
+def call_list(
+    scores: DataFrame, day: str, threshold: float = SERVING_THRESHOLD, capacity: Fraction = CAPACITY
+) -> DataFrame:
     """Each day's highest-scoring stays, as many as the team can call, ranked and routed."""
     ranked = row_numbers(scores, [day], [F.desc("score"), F.desc(STAY)])
     called = ranked.where(f"position <= {share_of('group_size', capacity)}")
-    return derive(called, {"decision": route("score")}).withColumnsRenamed(
+    return derive(called, {"decision": route("score", threshold)}).withColumnsRenamed(
         {"position": "call_rank", "group_size": "n_discharges"}
     )

@@ -9,6 +9,7 @@ from stayrisk.operators.calibration import calibration_by_group
 from stayrisk.operators.scores import usable_scores, with_outcomes
 from stayrisk.plans.inputs import Inputs
 from stayrisk.plans.reports import write_fairness
+from stayrisk.plans.saved_run import threshold_in_service
 from stayrisk.policy import SERVING_MODEL, SERVING_THRESHOLD
 from stayrisk.runtime import checkpoint, concurrently
 from stayrisk.sources.versions import publish
@@ -48,14 +49,17 @@ def calibration_by_race(spark: SparkSession, data_dir: str) -> DataFrame:
     return calibration_by_group(checkpoint(_test_cases(spark, data_dir).select("race", "score", LABEL)), "race")
 
 
-def quarterly_drift_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The subgroup audit on each quarter's live scores, beside the same groups at test time."""
-    inputs = Inputs(spark, data_dir)
+def quarterly_drift_audit(spark: SparkSession, data_dir: str, run: str | None = None) -> DataFrame:
+    """The subgroup audit on each quarter's live scores, beside the same groups at test time.
+
+    With ``run``, a training job's output folder, both sides are judged at that run's threshold.
+    """
+    inputs, threshold = Inputs(spark, data_dir), threshold_in_service(spark, run)
     live = usable_scores(inputs.table("live_scores").dropna(subset="scored_at").drop(PATIENT, "logged_at"))
     dated = derive(live, {"quarter_start": "trunc(date(scored_at), 'quarter')"})
     cases = with_outcomes(dated, inputs.table("encounters"))
     quarters, baseline = concurrently(spark, [
-        lambda: checkpoint(fairness.subgroup_metrics(cases, SERVING_THRESHOLD, within=["quarter_start"])),
-        lambda: subgroup_metrics(spark, data_dir),
+        lambda: checkpoint(fairness.subgroup_metrics(cases, threshold, within=["quarter_start"])),
+        lambda: fairness.subgroup_metrics(_test_cases(spark, data_dir), threshold),
     ])
     return fairness.drift(quarters.drop("fpr", "ppv"), baseline, "quarter_start")

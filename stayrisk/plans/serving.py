@@ -1,25 +1,42 @@
 """Putting saved models to work, and checking that they still do what was recorded."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from stayrisk.columns import LABEL, PATIENT, STAY, require_no_leaking_inputs
+from stayrisk.columns import FEATURES, LABEL, PATIENT, STAY, require_no_leaking_inputs
 from stayrisk.functions.decisions import route
 from stayrisk.functions.sql import derive, literal, summarise
 from stayrisk.operators import checks
 from stayrisk.operators.features import with_features
+from stayrisk.operators.monitoring import DECISION_COUNTS, feature_drift
+from stayrisk.operators.ordering import first_per_key
 from stayrisk.operators.ranking import capacity_metrics
 from stayrisk.operators.scores import call_list, usable_scores
-from stayrisk.operators.serving import route_messages
+from stayrisk.operators.serving import record_features, route_messages
 from stayrisk.operators.thresholds import CONFUSION, confusion_counts, with_decision_metrics
+from stayrisk.plans.ingestion import align_discharge_records
 from stayrisk.plans.inputs import Inputs
-from stayrisk.plans.saved_run import model_in_service
+from stayrisk.plans.saved_run import model_in_service, threshold_in_service
 from stayrisk.policy import BASELINE_MODEL, SERVING_MODEL, SERVING_THRESHOLD
-from stayrisk.runtime import checkpoint, concurrently, small_frame
+from stayrisk.runtime import checkpoint, concurrently, materialise, small_frame, task_count
+from stayrisk.sources.messages import readable_records
 from stayrisk.sources.versions import publish
 
 VALIDATED_METRICS = (
     "roc_auc", "pr_auc", "f1", "precision", "recall", "specificity", "precision_at_10pct", "lift_at_10pct", *CONFUSION
 )
+# The values that a clinician may want to try for each field of a record.
+SCENARIOS = {
+    "age": [f"[{low}-{low + 10})" for low in range(0, 100, 10)],
+    "a1cresult": ["None", "Norm", ">7", ">8"],
+    "discharge_disposition_id": [1, 3, 6],
+    "time_in_hospital": range(1, 15),
+    "number_diagnoses": range(1, 17),
+    "num_medications": range(1, 61),
+    "number_inpatient": range(11),
+    "number_emergency": range(11),
+    "number_outpatient": range(16),
+}
 
 
 def score_discharges(
@@ -48,18 +65,66 @@ def score_tree_ensemble(spark: SparkSession, data_dir: str, output: str | None =
         return version.write_table("scores", scored.select(STAY, "n_leaves", "log_odds", "score"))
 
 
-def daily_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each day's ranked call list, within a capacity of one tenth of its discharges."""
-    log = Inputs(spark, data_dir).table("live_scores")
+def what_if_rescoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the risk and routing of incoming records would change if one field held another value.
+
+    Each of the ``SCENARIOS`` sets its field in every record and derives all features anew. Records are parsed once,
+    and the scenarios are summed up where they are made, so the multiplied rows are never stored or shuffled.
+    """
+    inputs = Inputs(spark, data_dir)
+    model, codes, records = inputs.linear_model(), inputs.codes(), align_discharge_records(spark, data_dir)
+    actual = model.score(record_features(records.selectExpr("*", "struct(*) AS record"), codes))
+    stored = checkpoint(actual.selectExpr("record.*", "score AS actual").repartition(task_count(spark), "message_id"))
+    pairs = (f"struct({literal(name)}, {literal(str(value))})" for name, own in SCENARIOS.items() for value in own)
+    scenarios = stored.selectExpr("*", f"inline(array({', '.join(pairs)})) AS (field_name, field_value)")
+    altered = derive(scenarios, {
+        name: f"IF(field_name = {literal(name)}, try_cast(field_value AS {kind}), {name})"
+        for name, kind in records.dtypes
+        if name in SCENARIOS
+    })
+    routed = derive(model.score(record_features(altered, codes)), {"decision": route("score")})
+    return summarise(routed, ["field_name", "field_value"], {
+        "n": "count(*)",
+        "mean_score": "avg(score)",
+        "mean_actual_score": "avg(actual)",
+        **DECISION_COUNTS,
+        "n_rerouted": f"count_if(decision != {route('actual')})",
+    })
+
+
+def quarterly_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each model input has moved from the training patients, by quarter, before any outcome is known.
+
+    A stay counts once, with its latest readable message.
+    """
+    inputs = Inputs(spark, data_dir)
+    newest_first = [F.desc("received_at"), F.desc("message_id")]
+    latest = first_per_key(readable_records(inputs.table("discharge_feed")), [STAY], newest_first)
+    features = record_features(latest.dropna(subset="discharged_at"), inputs.codes())
+    dated = features.selectExpr("trunc(date(discharged_at), 'quarter') AS quarter_start", *FEATURES.names)
+    records, patients = concurrently(spark, [lambda: materialise(dated), inputs.modelling_table])
+    return feature_drift(records, patients.where("NOT is_held_out"), "quarter_start", FEATURES)
+
+
+def daily_worklist(spark: SparkSession, data_dir: str, run: str | None = None) -> DataFrame:
+    """Each day's ranked call list, within a capacity of one tenth of its discharges.
+
+    With ``run``, a training job's output folder, the decisions follow that run's threshold.
+    """
+    log, threshold = Inputs(spark, data_dir).table("live_scores"), threshold_in_service(spark, run)
     dated = log.selectExpr(STAY, PATIENT, "score", "date(scored_at) AS call_date")
-    return call_list(usable_scores(dated.dropna(subset="call_date")), "call_date").select(
+    return call_list(usable_scores(dated.dropna(subset="call_date")), "call_date", threshold).select(
         "call_date", "call_rank", "n_discharges", STAY, PATIENT, "score", "decision"
     )
 
 
-def routing_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The workload that the routing rule creates on the test set, and the readmission rate behind each decision."""
-    routed = derive(Inputs(spark, data_dir).cases("test", (SERVING_MODEL,)), {"decision": route("score")})
+def routing_summary(spark: SparkSession, data_dir: str, run: str | None = None) -> DataFrame:
+    """The workload that the routing rule creates on the test set, and the readmission rate behind each decision.
+
+    With ``run``, a training job's output folder, the decisions follow that run's threshold.
+    """
+    cases = Inputs(spark, data_dir).cases("test", (SERVING_MODEL,))
+    routed = derive(cases, {"decision": route("score", threshold_in_service(spark, run))})
     per_decision = summarise(routed, ["decision"], {"n": "count(*)", "readmit_rate": f"avg({LABEL})"})
     return derive(per_decision, {"share": "n / sum(n) OVER ()"})
 

@@ -1,6 +1,6 @@
 """DuckDB SQL for the scoring queries. Models are joined to the rows as tables."""
 
-from stayrisk.columns import FEATURES
+from stayrisk.columns import FEATURES, INTEGER_TYPES
 from stayrisk.plans.evaluation_sql import CAPACITY_IMPACT_OF, DECISION_METRICS, RANKING_METRICS_OF
 from stayrisk.plans.ingestion_sql import ALIGNED_RECORDS
 from stayrisk.plans.inputs_sql import (
@@ -12,7 +12,7 @@ from stayrisk.plans.inputs_sql import (
     long_form,
     with_split,
 )
-from stayrisk.plans.serving import VALIDATED_METRICS
+from stayrisk.plans.serving import SCENARIOS, VALIDATED_METRICS
 
 
 def encoded_terms(rows: str, key: str) -> str:
@@ -112,3 +112,75 @@ SELECT 'beats_random', reported, recomputed, coalesce(reported > 0.55, false) FR
 UNION ALL
 SELECT 'not_too_good', reported, recomputed, coalesce(reported < 0.85, false) FROM sides WHERE check_name = 'roc_auc'
 """
+
+_SCENARIO_LIST = ", ".join(f"('{name}', '{value}')" for name, values in SCENARIOS.items() for value in values)
+_ALTERED_FIELDS = ", ".join(
+    f"if(field_name = '{name}', try_cast(field_value AS {INTEGER_TYPES.get(name, 'VARCHAR')}), {name}) AS {name}"
+    for name in SCENARIOS
+)
+
+SCENARIO_EFFECTS = f"""
+WITH altered AS MATERIALIZED (
+    SELECT row_number() OVER () AS case_no, * REPLACE ({_ALTERED_FIELDS}), NULL AS weight
+    FROM (
+        SELECT *, unnest([{_SCENARIO_LIST}]::STRUCT(field_name VARCHAR, field_value VARCHAR)[], recursive := true)
+        FROM ({ALIGNED_RECORDS})
+    )
+),
+rescored AS (SELECT *, {DECISION} AS decision FROM ({_linear_scores(featured("FROM altered"), "case_no")}))
+SELECT field_name, field_value, count(*) AS n, avg(new.score) AS mean_score, avg(old.score) AS mean_actual_score,
+       count(*) FILTER (new.decision = 'FLAG') AS n_flag, count(*) FILTER (new.decision = 'ESCALATE') AS n_escalate,
+       count(*) FILTER (new.decision = 'ROUTINE') AS n_routine,
+       count(*) FILTER (new.decision != old.decision) AS n_rerouted
+FROM altered JOIN rescored AS new USING (case_no) JOIN ({ROUTED_DISCHARGES}) AS old USING (message_id)
+GROUP BY ALL
+"""
+
+
+def _counts_per_quarter(features: tuple[str, ...], kind: str, value: str) -> str:
+    """How often each value occurs in a quarter's ``records`` and in ``training``."""
+    return f"""
+    SELECT quarter_start, feature, {value} AS level,
+           count(*) FILTER (is_new) AS new, count(*) FILTER (NOT is_new) AS old
+    FROM ({long_form("FROM records UNION ALL BY NAME FROM training", features, kind, "quarter_start, is_new")})
+    GROUP BY ALL
+    """
+
+
+FEATURE_DRIFT = f"""
+WITH latest AS (
+    FROM ({RECORD_FEATURES}) JOIN (SELECT DISTINCT message_id, received_at, discharged_at FROM discharge_feed)
+    USING (message_id)
+    QUALIFY row_number() OVER (PARTITION BY encounter_id ORDER BY received_at DESC, message_id DESC) = 1
+),
+records AS MATERIALIZED (
+    SELECT *, date_trunc('quarter', discharged_at)::DATE AS quarter_start, true AS is_new
+    FROM latest WHERE discharged_at IS NOT NULL
+),
+training AS MATERIALIZED (
+    SELECT *, unnest((SELECT list(DISTINCT quarter_start) FROM records)) AS quarter_start, false AS is_new
+    FROM ({FEATURE_TABLE}) ANTI JOIN holdout_patients USING (patient_nbr)
+),
+levels AS (
+    SELECT * EXCLUDE (level), level = 'Unknown' AS is_missing, old = 0 AS is_unseen, true AS is_nominal,
+           abs(new / sum(new) OVER whole - old / nullif(sum(old) OVER whole, 0)) AS gap
+    FROM ({_counts_per_quarter(FEATURES.nominal, "VARCHAR", "coalesce(value, 'Unknown')")})
+    WINDOW whole AS (PARTITION BY quarter_start, feature)
+),
+numbers AS (
+    SELECT * EXCLUDE (level), level IS NULL AS is_missing, false AS is_nominal,
+           level NOT BETWEEN min(level) FILTER (old > 0) OVER whole AND max(level) FILTER (old > 0) OVER whole
+               AS is_unseen,
+           if(level IS NULL, NULL, abs(
+               sum(new) OVER lower / nullif(sum(new) OVER whole, 0)
+               - sum(old) OVER lower / nullif(sum(old) OVER whole, 0)
+           )) AS gap
+    FROM ({_counts_per_quarter(FEATURES.quantitative, "DOUBLE", "value")})
+    WINDOW whole AS (PARTITION BY quarter_start, feature, level IS NULL), lower AS (whole ORDER BY level)
+)
+SELECT quarter_start, feature, sum(new)::BIGINT AS n, sum(new * is_missing::INT) / sum(new) AS missing_rate,
+       sum(old * is_missing::INT) / nullif(sum(old), 0) AS train_missing_rate,
+       (sum(new * is_unseen::INT) FILTER (gap IS NOT NULL))::BIGINT AS n_unseen,
+       if(any_value(is_nominal), sum(gap) / 2, max(gap)) AS distance
+FROM (FROM levels UNION ALL BY NAME FROM numbers) GROUP BY quarter_start, feature
+"""

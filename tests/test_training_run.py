@@ -1,19 +1,31 @@
 """One small but complete training run, and everything that is built on its outputs."""
 
+import json
+import shutil
+from pathlib import Path
+
+import numpy as np
 import pandas as pd
 import pytest
 
+from stayrisk import cli
 from stayrisk.learning.tuning import TUNED_MODELS
+from stayrisk.operators.checks import CheckWarning
+from stayrisk.operators.features import with_features
+from stayrisk.plans.fairness import quarterly_drift_audit
 from stayrisk.plans.fitting import leakage_sensitivity
 from stayrisk.plans.inputs import Inputs
 from stayrisk.plans.run_explanation import explain_trained_run
+from stayrisk.plans.run_lookup import load_or_train
+from stayrisk.plans.run_service import monitor_trained_run, triage_discharges
+from stayrisk.plans.run_validation import validate_trained_run
 from stayrisk.plans.sampling import patient_group_split, stratified_split
 from stayrisk.plans.saved_run import SavedRun
-from stayrisk.plans.serving import score_discharges
+from stayrisk.plans.serving import daily_worklist, routing_summary, score_discharges
 from stayrisk.plans.training import train_fast_run, train_full_run
 from stayrisk.sources.folders import Folder
-from stayrisk.sources.versions import latest
-from stayrisk.streaming.jobs import stream_score_route
+from stayrisk.sources.versions import latest, publish
+from stayrisk.streaming.jobs import stream_flag_rate, stream_score_route
 from tests.support import pairwise_auc
 
 
@@ -51,6 +63,8 @@ def test_a_fast_run_repeats_the_untuned_models_exactly(spark, small_dir, results
     fast = train_fast_run(spark, small_dir, tree_scale=0.005).toPandas().set_index("model")
     untuned = fast.drop(index=list(TUNED_MODELS), columns="is_best")
     pd.testing.assert_frame_equal(untuned, results.loc[untuned.index, untuned.columns], rtol=1e-9)
+    found_again = load_or_train(Inputs(spark, small_dir), None, tree_scale=0.005)
+    assert found_again.folder.path.endswith("v00000001") and fast.is_best[found_again.name("best")]
 
 
 @pytest.mark.parametrize("role", ["best", "ensemble"])
@@ -68,6 +82,8 @@ def test_every_report_is_written(run):
         assert len(report(run.folder, name))
     assert len(report(run.folder, "fairness_per_group")) and len(report(run.folder, "tuning_results")) == 3
     assert run.folder.read_json("significance")["bootstrap_auc"]["n_bootstrap"] == 2000
+    assert "ids_in_inputs" in set(report(run.folder, "leakage_checklist").check_name)
+    assert run.folder.read_csv("feature_rationale") and run.folder.read_json("search")["search_seconds"] > 0
 
 
 def test_the_experiments_keep_their_laws(run):
@@ -103,3 +119,96 @@ def test_the_run_is_explained(spark, small_dir, output, run, results, tmp_path):
     assert folder.read_table("local_attributions").where("rank = 1").count() == results.n_test.iloc[0]
     assert len(report(folder, "permutation_importance")) == 68
     assert set(report(folder, "case_study_surrogates").encounter_id) == set(report(folder, "case_studies").encounter_id)
+
+
+def decisions(scores: pd.Series, threshold: float) -> np.ndarray:
+    return np.where(scores.between(0.4, 0.6), "ESCALATE", np.where(scores >= threshold, "FLAG", "ROUTINE"))
+
+
+def falsify(path: Path, text: str) -> None:
+    """Replace a written file, without the checksum that Spark keeps beside it."""
+    path.write_text(text)
+    path.with_name(f".{path.name}.crc").unlink()
+
+
+@pytest.mark.filterwarnings("ignore:failed cross-checks. test_auc_is_plausible$")
+def test_a_fresh_run_reproduces_all_its_figures(spark, small_dir, output, run, tmp_path):
+    figures = validate_trained_run(spark, small_dir, str(tmp_path), output).toPandas().set_index("check_name")
+    assert len(figures) == 22 and figures.passed.all() and set(figures.model) == {run.name("best")}
+    cross_checks = latest(spark, str(tmp_path)).read_json("cross_checks")
+    assert cross_checks.pop("test_auc_is_plausible") == (0.55 < figures.reported["roc_auc"] < 0.85)
+    assert all(cross_checks.values()) and "row_split_shares_patients" in cross_checks
+
+
+def test_falsified_and_missing_figures_fail_their_own_rows(spark, small_dir, output, run, tmp_path):
+    copy = Path(shutil.copytree(output, tmp_path / "run", ignore=shutil.ignore_patterns("cleaning_audit.csv")))
+    (comparison,) = copy.glob("*/model_comparison_capacity.csv/part-*")
+    (significance,) = copy.glob("*/significance.json")
+    table, tests = pd.read_csv(comparison, dtype=str), json.loads(significance.read_text())
+    falsify(comparison, table.assign(recall="0.999").to_csv(index=False))
+    tests["bootstrap_auc"]["significant"] ^= True
+    falsify(significance, json.dumps(tests))
+
+    with pytest.warns(CheckWarning, match="metadata_matches_comparison"):
+        failed = validate_trained_run(spark, small_dir, run=str(copy)).where("NOT passed").collect()
+    assert {row.check_name for row in failed} == {"recall", "significant", "raw_rows", "cohort_rows"}
+
+
+def test_a_failed_cross_check_alone_fails_the_command(spark, small_dir, output, run, tmp_path, capsys):
+    (chosen,) = Path(shutil.copytree(output, tmp_path / "run")).glob("*/threshold.json")
+    falsify(chosen, json.dumps({"model": run.name("best"), "threshold": 0.001}))
+    assert cli.main(["validate-trained-run", small_dir, "--run", str(tmp_path / "run"), "--show", "30"]) == 1
+    printed = capsys.readouterr()
+    assert "false" not in printed.out and "saved_threshold_matches_comparison" in printed.err
+
+
+def test_triage_gives_the_runs_scores_and_reasons_that_add_up(spark, messy_dir, output, run, tmp_path):
+    reasons = triage_discharges(spark, messy_dir, str(tmp_path), output).toPandas()
+    reasons = reasons.assign(weakness=-reasons.contribution.abs()).sort_values(["message_id", "weakness", "term"])
+    messages = reasons.groupby("message_id").first()
+    assert reasons.reason_rank.tolist() == list(range(1, 11)) * len(messages)
+    total = reasons.groupby("message_id").contribution.sum() + messages.other_contributions + messages.base_value
+    np.testing.assert_allclose(1 / (1 + np.exp(-total)), messages.surrogate_score, atol=1e-9)
+
+    scored = score_discharges(spark, messy_dir, run=output).toPandas().set_index("message_id").sort_index()
+    pd.testing.assert_frame_equal(messages[scored.columns], scored)
+    sent = Inputs(spark, messy_dir).table("discharge_feed").select("message_id").distinct().count()
+    assert 0 < latest(spark, str(tmp_path)).read_table("unreadable").count() == sent - len(messages)
+
+
+def test_monitoring_matches_a_replay_by_hand(spark, medium_dir, output, run, tmp_path):
+    inputs, threshold = Inputs(spark, medium_dir), run.threshold("best")
+    logged = inputs.table("live_scores").select("encounter_id", "scored_at").dropna().distinct()
+    scored = run.model("best").score(with_features(inputs.clean_stays()).join(logged, "encounter_id"))
+    stays = scored.select("encounter_id", "scored_at", "label", "score", "gender", "age").toPandas()
+    stays = stays.sort_values(["score", "encounter_id"], ascending=False)
+    per_day = stays.groupby(stays.scored_at.dt.date).score
+    stays["called"] = per_day.cumcount() < np.maximum(np.rint(per_day.transform("size") / 10), 1)
+    fitted_on = run.splits().where("split != 'test'").toPandas().encounter_id
+
+    quarters = monitor_trained_run(spark, medium_dir, str(tmp_path), output, withdraw_at=0.64).collect()
+    by_hand = stays.groupby(stays.scored_at.dt.to_period("Q").dt.start_time.dt.date)
+    for row, (start, own) in zip(sorted(quarters), by_hand, strict=True):
+        audited, routed = own[~own.encounter_id.isin(fitted_on)], decisions(own.score, threshold).tolist()
+        assert row[:11] == (
+            start, run.name("best"), threshold, len(own), own.label.sum(),
+            *map(routed.count, ("FLAG", "ESCALATE", "ROUTINE")),
+            own.called.sum(), own.label[own.called].sum(), len(audited),
+        )
+        assert row.roc_auc == pytest.approx(pairwise_auc(audited.label, audited.score))
+        assert row.withdraw == (row.roc_auc <= 0.64)
+        for attribute, column in (("gender", "gender"), ("age_band", "age")):
+            groups = (group for _, group in audited.groupby(column) if len(group) >= 100 and group.label.nunique() == 2)
+            rates = [(group.score >= threshold).mean() for group in groups]
+            assert (attribute in row.failed_attributes) == (len(rates) > 1 and min(rates) < 0.8 * (max(rates) or 1))
+    assert {"call_lists", "flag_rates", "subgroup_audit.csv"} <= set(latest(spark, str(tmp_path)).names())
+
+
+def test_call_lists_and_monitors_follow_a_runs_threshold(spark, medium_dir, tmp_path):
+    with publish(spark, run := str(tmp_path)) as version:
+        version.write_json("run_metadata", {"roles": {"best": "m"}, "test_metrics": {"m": {"threshold": 0.0}}})
+    assert daily_worklist(spark, medium_dir, run).where("decision = 'ROUTINE'").isEmpty()
+    assert {row.decision for row in routing_summary(spark, medium_dir, run).collect()} == {"FLAG", "ESCALATE"}
+    audit = quarterly_drift_audit(spark, medium_dir, run).select("selection_rate", "baseline_selection_rate").dropna()
+    assert set(audit.collect()) == {(1.0, 1.0)}
+    assert {row.flag_rate for row in stream_flag_rate(spark, medium_dir, run=run).collect()} == {1.0}

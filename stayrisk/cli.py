@@ -30,13 +30,15 @@ from stayrisk.runtime import checkpoint
 from stayrisk.session import build_session
 from stayrisk.streaming import jobs as streams
 
+type Jobs = dict[str, Callable[..., DataFrame]]
+
 _JOB_MODULES = (
     ingestion, cohort, features, exploration, sampling, preparation, fitting, training,
     evaluation, fairness, serving, explanation, run_validation, run_service, run_explanation, streams,
 )
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
+def jobs() -> Jobs:
     """The public functions of the job modules, by command name."""
     return {
         name.replace("_", "-"): job
@@ -51,10 +53,11 @@ def _job_options(job: Callable) -> list[inspect.Parameter]:
     return list(inspect.signature(job).parameters.values())[2:]
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="stayrisk", description="Thirty-day readmission risk on Spark.")
+def build_parser(offered: Jobs | None = None) -> argparse.ArgumentParser:
+    """A command for each of the ``offered`` jobs, by default those on hospital stays."""
+    parser = argparse.ArgumentParser(prog="stayrisk", description="Run one job on Spark.")
     commands = parser.add_subparsers(required=True, metavar="job")
-    for name, job in jobs().items():
+    for name, job in (offered or jobs()).items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.set_defaults(job=job)
@@ -71,9 +74,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> int:
+def main(argv: Sequence[str] | None = None, offered: Jobs | None = None) -> int:
     """Run one job. The exit status is 1 if a check failed, be it a row of the result or one beside it."""
-    arguments = build_parser().parse_args(argv)
+    arguments = build_parser(offered).parse_args(argv)
     spark = build_session()
     options = {option.name: getattr(arguments, option.name) for option in _job_options(arguments.job)}
     with warnings.catch_warnings(record=True) as caught:

@@ -12,6 +12,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from stayrisk.llm import queries, queries_sql
+from stayrisk.llm.__main__ import main
+from stayrisk.llm.training_shards import read_sequences
 from tests.llm.support import given_texts, unordered, words
 from tests.llm.test_credentials import strong_spans
 from tests.llm.test_packing import count_gapless_sequences, plain_ids
@@ -80,6 +82,11 @@ def test_quality_verdicts(spark, medium_dir):
     assert np.mean([row.kept == (labels[row.doc_id] and not row.base_failed) for row in held_out]) >= 0.98
 
 
+def test_the_command_line_writes_shards_that_a_trainer_can_read(spark, small_dir, tmp_path):
+    assert main(["training-order", small_dir, "--output", str(tmp_path), "--key", "7"]) == 0
+    assert {len(ids) for ids in read_sequences(str(tmp_path))} == {2048}
+
+
 def test_near_copies(spark, medium_dir):
     expected = ((doc_id, f"{value:016x}", owner) for doc_id, value, owner in plain_components(given_texts(medium_dir)))
     assert unordered(queries.near_copies(spark, medium_dir).collect()) == unordered(expected)

@@ -1,8 +1,8 @@
 """Exact deduplication in which Patricia tries over the full texts name the owner of each.
 
 Length and hash only decide where a text is sent; equality is decided byte by byte. Equal texts of one batch
-travel as one parcel while their ids stay behind, so a text that fills a third of the corpus costs its trie
-one insertion per batch, and the answer goes back by parcel without a hot key.
+travel as one parcel while their ids stay behind, and the answer goes back by parcel. A text whose parcels
+would still crowd one task is spread over several tries, whose owners then meet in one more.
 """
 
 import hashlib
@@ -14,19 +14,20 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from stayrisk.llm.arrays import Batches, text_slices
 from stayrisk.llm.corpus import document_id, keep_documents, store, text_key, whole_text
 from stayrisk.llm.radix_trie import RadixTrie
-from stayrisk.runtime import task_count
+from stayrisk.runtime import collect_bounded, small_frame, task_count
 
 type Keep = Literal["smallest", "largest"]
 
 _PARCELS = "text binary, members array<struct<doc_id: long, text_key: long>>"
-_REQUEST = ("route", "text", "parcel", "identifier", "copies")
+_REQUEST = ("text", "parcel", "identifier", "copies")
+_REQUEST_BYTES = 64
 # A trie answers with the owner, or hands a spilled request on with a new route.
 _REPLIES = pa.schema({
     "route": pa.int64(), "text": pa.binary(), "parcel": pa.int64(), "identifier": pa.int64(), "copies": pa.int64(),
@@ -54,7 +55,8 @@ def find_exact_copies(
     ))
     parcels = store(bundled.select(
         F.monotonically_increasing_id().alias("parcel"),
-        F.length("text").alias("length"),
+        F.xxhash64(F.length("text"), F.xxhash64("text")).alias("address"),
+        (F.length("text") + _REQUEST_BYTES).alias("bytes"),
         F.sort_array(members).alias("members"),
         "text",
     ))
@@ -85,21 +87,37 @@ def _bundle(fold_case: bool, batches: Batches) -> Batches:
 
 def _owners(parcels: DataFrame, trie_bytes: int) -> DataFrame:
     """For each parcel, the terminal of its text: the owner's identifier and parcel, and the number of copies."""
-    total_bytes = parcels.agg(F.sum("length")).first()[0] or 0
-    tasks = max(task_count(parcels.sparkSession), total_bytes // max(trie_bytes // 2, 2**20))
-    requests = parcels.select(
-        F.pmod(F.xxhash64("length", F.xxhash64("text")), F.lit(tasks)).alias("route"),
-        "text",
-        "parcel",
-        F.col("members")[0].identifier.alias("identifier"),
-        F.size("members").cast("long").alias("copies"),
-    )
+    spark, total_bytes = parcels.sparkSession, parcels.agg(F.sum("bytes")).first()[0] or 0
+    tasks = max(task_count(spark), total_bytes // max(trie_bytes // 2, 2**20))
+    consult = partial(_consult_tries, tasks=tasks, trie_bytes=trie_bytes)
+
+    # Fewer addresses than there are tasks can each weigh more than a task's share.
+    loads = parcels.groupBy("address").agg(F.sum("bytes").alias("bytes"), F.ceil(F.sqrt(F.count("*"))).alias("salts"))
+    heavy = loads.where((F.col("bytes") > total_bytes / tasks) & (F.col("salts") > 1)).drop("bytes")
+    hot = collect_bounded(heavy, tasks, "hot texts")
+    salts = F.broadcast(small_frame(spark, hot, "address long, salts long"))
+    requests = parcels.join(salts, "address", "left").withColumns({
+        "identifier": F.col("members")[0].identifier, "copies": F.size("members").cast("long")
+    })
+    heats = consult(requests, F.xxhash64("address", F.pmod(F.xxhash64("parcel"), "salts")))
+    if not hot:
+        return heats
+
+    finalists = parcels.join(salts, "address").join(heats.where("parcel = owning_parcel"), "parcel")
+    answer = F.struct(*heats.drop("parcel").columns)
+    finals = consult(finalists, F.col("address")).select(F.col("parcel").alias("owning_parcel"), answer.alias("final"))
+    return heats.join(finals, "owning_parcel", "left").select("parcel", F.inline(F.array(F.coalesce("final", answer))))
+
+
+def _consult_tries(requests: DataFrame, address: Column, tasks: int, trie_bytes: int) -> DataFrame:
+    """Insert the requests of each ``address`` into the same trie, and spilled subtrees into further ones."""
+    requests = requests.select(F.pmod(address, F.lit(tasks)).alias("route"), *_REQUEST)
     answers = []
     while not answers or not requests.isEmpty():
         routed = requests.repartitionById(tasks, F.col("route").cast("int"))
         replies = store(routed.mapInArrow(partial(_resolve, trie_bytes, tasks), from_arrow_schema(_REPLIES)))
         answers.append(replies.where("route IS NULL").drop("route", "text"))
-        requests = replies.where("route IS NOT NULL").select(*_REQUEST)
+        requests = replies.where("route IS NOT NULL").select("route", *_REQUEST)
     return reduce(DataFrame.unionByName, answers)
 
 

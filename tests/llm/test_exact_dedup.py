@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from stayrisk.llm import exact_dedup
 from stayrisk.llm.exact_dedup import drop_exact_copies, find_exact_copies
 from stayrisk.llm.radix_trie import RadixTrie
 from tests.llm.support import ODD_TEXTS, lower, prose, unordered
@@ -46,6 +47,19 @@ def test_spilled_subtrees_and_a_hot_text_give_the_same_owners(documents, as_if_l
     assert_groups(find_exact_copies(documents(rows), trie_bytes=20_000).collect(), rows, str, min)
 
 
+def test_a_heavy_text_in_every_partition_is_settled_in_heats(documents, as_if_large, monkeypatch):
+    passes, consult = [], exact_dedup._consult_tries
+
+    def count_requests(requests, address, **options):
+        passes.append(requests.count())
+        return consult(requests, address, **options)
+
+    monkeypatch.setattr(exact_dedup, "_consult_tries", count_requests)
+    rows = [(number or None, prose(number, 5) if number % 3 else prose(0, 2000)) for number in range(900)]
+    assert_groups(find_exact_copies(documents(rows).repartition(25), "largest").collect(), rows, str, max)
+    assert len(passes) == 2 and 1 < passes[1] <= 5
+
+
 def test_dropping_keeps_one_whole_row_per_text(documents):
     docs = documents(ODD_TEXTS)
     kept = drop_exact_copies(docs, "largest", fold_case=True)

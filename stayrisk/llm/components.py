@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from stayrisk.llm.arrays import Batches
 from stayrisk.llm.corpus import store
+from stayrisk.operators.joins import salted_lookup
 
 LINK_SCHEMA = "node long, parent long"
 
@@ -33,11 +34,13 @@ def connected_components(links: DataFrame) -> DataFrame:
     Links are dealt by their larger end, which keeps the star of a huge component spread over all tasks.
     """
     while True:
-        forest = store(links.repartition("node").mapInArrow(_contract, f"{LINK_SCHEMA}, at_home boolean"))
+        stars = links.repartition("node").mapInArrow(_contract, f"{LINK_SCHEMA}, at_home boolean")
+        forest = store(stars.groupBy("node", "parent").agg(F.bool_or("at_home").alias("at_home")))
         if _only_stars(forest):
             return forest.select("node", F.col("parent").alias("root"))
         above = forest.where("at_home").select(F.col("node").alias("parent"), F.col("parent").alias("grandparent"))
-        links = forest.join(above, "parent", "left").select("node", F.coalesce("grandparent", "parent").alias("parent"))
+        jumped = salted_lookup(forest, above, "parent", "node")
+        links = jumped.select("node", F.coalesce("grandparent", "parent").alias("parent"))
 
 
 def _contract(batches: Batches) -> Batches:

@@ -22,11 +22,13 @@ from pyspark.sql import functions as F
 from stayrisk.llm.arrays import Batches, even_cuts, from_binary, mix, ranges, run_starts, run_sums, to_binary
 from stayrisk.llm.components import LINK_SCHEMA, as_stars
 from stayrisk.llm.corpus import store
+from stayrisk.operators.joins import salted_lookup
 from stayrisk.runtime import task_count
 
 MAX_DISTANCE = 6
 
 _FINGERPRINTS_PER_BUCKET = 256
+_MAX_BROADCAST_BUCKETS = 1_000_000
 _WHOLE_BUCKET = -1
 
 
@@ -113,9 +115,12 @@ def link_fingerprints(fingerprints: DataFrame, max_distance: int, group_variants
     ball = _Ball(max_distance, count)
     parcels = fingerprints.select("fingerprint").mapInArrow(ball.address, "bucket long, variants long, content binary")
     loads = parcels.groupBy("bucket").agg(F.ceil(F.sum("variants") / group_variants).alias("slices"))
-    dealt = parcels.join(store(loads.where("slices > 1")), "bucket", "left").mapInArrow(
-        ball.split_crowded, "bucket long, content binary, slice long"
-    )
+    crowded = store(loads.where("slices > 1"))
+    if crowded.count() <= _MAX_BROADCAST_BUCKETS:
+        marked = parcels.join(F.broadcast(crowded), "bucket", "left")
+    else:
+        marked = salted_lookup(store(parcels), crowded, "bucket", "content")
+    dealt = marked.mapInArrow(ball.split_crowded, "bucket long, content binary, slice long")
     tasks = max(task_count(fingerprints.sparkSession), count * len(ball.flips) // 2**28)
     groups = dealt.repartition(tasks, "bucket", "slice").groupBy("bucket", "slice")
     return groups.applyInArrow(lambda parcels: ball.meet(parcels), LINK_SCHEMA)

@@ -12,6 +12,7 @@ from stayrisk.llm.arrays import Batches
 from stayrisk.llm.components import connected_components
 from stayrisk.llm.corpus import document_id, keep_documents, store, text_key, whole_text
 from stayrisk.llm.hamming_balls import link_fingerprints
+from stayrisk.operators.joins import salted_lookup
 
 _SEED = 42
 _SHINGLES_AT_ONCE = 2**16 - 1
@@ -51,11 +52,11 @@ def find_near_copies(docs: DataFrame, shingle_words: int = 4, max_distance: int
     distinct = store(signed.groupBy("fingerprint").agg(F.min(identity).alias("first")))
     roots = connected_components(link_fingerprints(distinct, max_distance)).withColumnRenamed("node", "fingerprint")
 
-    # Both sides of each join are stored tables, so adaptive execution can split a huge component or group of copies.
-    rooted = distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
-    owners = store(rooted.groupBy("root").agg(F.min("first").alias("owner")))
-    rows = signed.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
-    return rows.join(owners, "root").select(
+    # One component or one fingerprint may hold a large share of all rows, so the owners go back by salted joins.
+    rooted = store(distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint")))
+    owners = rooted.groupBy("root").agg(F.min("first").alias("owner"))
+    owned = salted_lookup(rooted.drop("first"), owners, "root", "fingerprint")
+    return salted_lookup(signed, owned, "fingerprint", "doc_id").select(
         "doc_id",
         "fingerprint",
         F.col("owner.doc_id").alias("component_id"),

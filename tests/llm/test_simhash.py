@@ -40,9 +40,13 @@ def plain_components(rows) -> list[tuple]:
 
 
 @pytest.mark.parametrize(
-    ("max_distance", "group_variants"), [(0, 2**21), (1, 2**21), (3, 2**21), (4, 2**21), (4, 2000)]
+    ("max_distance", "group_variants", "broadcast_buckets"),
+    [(0, 2**21, 0), (1, 2**21, 0), (3, 2**21, 0), (4, 2**21, 0), (4, 2000, 0), (4, 2000, 10**6)],
 )
-def test_links_connect_exactly_what_all_near_pairs_do(frame, max_distance, group_variants):
+def test_links_connect_exactly_what_all_near_pairs_do(
+    frame, monkeypatch, max_distance, group_variants, broadcast_buckets
+):
+    monkeypatch.setattr("stayrisk.llm.hamming_balls._MAX_BROADCAST_BUCKETS", broadcast_buckets)
     rng, values = random.Random(max_distance), [0, 2**64 - 1, 2**63]
     for _ in range(600):
         bits = rng.choice([range(64), range(48, 64)])

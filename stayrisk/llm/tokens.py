@@ -15,6 +15,7 @@ from stayrisk.llm.corpus import document_id, whole_text
 
 _CACHED_WORDS = 2**19
 _WORDS_PER_CALL = 512
+_DIVIDER = " ~ "
 _SPACING_PROBE = " One two,\tthree\n\nit's  4 5\r\n(é)\x0b-\x0c- "
 
 
@@ -45,6 +46,8 @@ def tokenize(docs: DataFrame, tokenizer_path: str, end_id: int = 0, dtype: str =
     shared = docs.sparkSession.sparkContext.broadcast((tokenizer, {}))
 
     def encode(batches: Batches) -> Batches:
+        # Spark already keeps every core busy, so the tokenizer's own threads would only compete with it.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         (model, cache), done = shared.value, 0
         for batch in text_slices(batches):
             texts = batch["text"]
@@ -63,10 +66,10 @@ def tokenize(docs: DataFrame, tokenizer_path: str, end_id: int = 0, dtype: str =
 
 
 def _ignores_spacing(tokenizer: Tokenizer) -> bool:
-    """Whether a text's ids are those of its words, whatever white space stands between them."""
-    texts = [_SPACING_PROBE, *_SPACING_PROBE.split()]
-    whole, *words = (tokenizer.encode(text, add_special_tokens=False).ids for text in texts)
-    return whole == list(chain.from_iterable(words))
+    """Whether a text's ids are those of its words, whatever white space parts them, and the divider has just one."""
+    texts = [_DIVIDER, _SPACING_PROBE, *_SPACING_PROBE.split()]
+    divider, whole, *words = (tokenizer.encode(text, add_special_tokens=False).ids for text in texts)
+    return len(divider) == 1 and whole == list(chain.from_iterable(words))
 
 
 def _encode_whole(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -89,7 +92,13 @@ def _encode_by_word(tokenizer: Tokenizer, cache: dict[str, bytes], texts: pa.Arr
 
 
 def _encode_words(tokenizer: Tokenizer, words: Sequence[str]) -> np.ndarray:
-    """The ids of each word, as bytes."""
-    encoding = tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-    sizes = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(words))
-    return to_binary(np.array(encoding.ids, np.uint32), sizes).to_numpy(zero_copy_only=False)
+    """The ids of each word, as bytes. One text with a divider after every word is far cheaper than many texts."""
+    (encoding,) = tokenizer.encode_batch_fast([_DIVIDER.join([*words, ""])], add_special_tokens=False)
+    ids = np.array(encoding.ids, np.uint32)
+    ends = np.flatnonzero(ids == ids[-1])
+    if len(ends) == len(words):
+        ids, sizes = np.delete(ids, ends), np.diff(ends, prepend=-1) - 1
+    else:
+        # Some word has the divider's id among its own.
+        ids, sizes = _encode_whole(tokenizer, pa.array(words))
+    return to_binary(ids, sizes).to_numpy(zero_copy_only=False)

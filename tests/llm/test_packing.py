@@ -30,6 +30,7 @@ def test_ids_equal_those_of_the_whole_text(documents, name):
     rng = random.Random(0)
     marks = [*" \t\n\r\x0b\x0c\x1f\x85  ́'sStΣİé1²😀.", "<|endoftext|>", "the"]
     rows = [*ODD_TEXTS, *((100 + number, "".join(rng.choices(marks, k=30))) for number in range(2000))]
+    rows.append((99, "~ a~ ~~ ~b"))
     found = tokenize(documents(rows), tokenizer_file(name)).collect()
     as_lists = ((row.doc_id, np.frombuffer(row.ids, "<u4").tolist()) for row in found)
     assert unordered(as_lists) == unordered(plain_ids(tokenizer_file(name), rows))
@@ -44,7 +45,8 @@ def test_large_pieces_pair_with_the_longest_that_fits_and_small_ones_take_the_ti
 def test_odd_documents_come_back_from_their_sequences(documents, tokenizer_path):
     rows = [*ODD_TEXTS, (20, "a " * 63), (21, "a " * 64)]
     packed = pack_pieces(cut_pieces(documents(rows), tokenizer_path, 64), 64, group_pieces=500)
-    sequences = {row.sequence_id: np.frombuffer(row.ids, "<u4").tolist() for row in assemble_sequences(packed).collect()}
+    assembled = assemble_sequences(packed).collect()
+    sequences = {row.sequence_id: np.frombuffer(row.ids, "<u4").tolist() for row in assembled}
     pieces = packed.collect()
     assert count_gapless_sequences(pieces, 64) == len(sequences)
     found = ((*row[:3], sequences[row.sequence_id][row.offset:row.offset + row.length]) for row in pieces)

@@ -83,6 +83,8 @@ def text_slices(batches: Iterable[pa.RecordBatch], limit: int = 2**22) -> Batche
     for batch in batches:
         for rows in even_cuts(pc.binary_length(batch["text"]).to_numpy(), limit):
             yield batch[rows]
+        # Workers outlive their tasks, and would otherwise carry each operator's peak into the next.
+        pa.default_memory_pool().release_unused()
 
 
 class Words(NamedTuple):

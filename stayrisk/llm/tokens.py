@@ -2,18 +2,20 @@
 
 import os
 from collections.abc import Sequence
-from itertools import batched, chain, islice
+from functools import partial
+from itertools import batched, chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from stayrisk.llm.arrays import Batches, Words, ranges, run_starts, run_sums, text_slices, to_binary
+from stayrisk.llm.arrays import Batches, Words, from_binary, run_starts, text_slices, to_binary
 from stayrisk.llm.corpus import document_id, whole_text
 
-_CACHED_WORDS = 2**19
+_CACHED_WORDS = 2**20
 _WORDS_PER_CALL = 512
 _DIVIDER = " ~ "
 _SPACING_PROBE = " One two,\tthree\n\nit's  4 5\r\n(é)\x0b-\x0c- "
@@ -43,15 +45,17 @@ def tokenize(docs: DataFrame, tokenizer_path: str, end_id: int = 0, dtype: str =
     tokenizer = load_tokenizer(tokenizer_path)
     by_word = _ignores_spacing(tokenizer)
     # A worker keeps a broadcast value between tasks, and with it the parsed tokenizer and the words it has seen.
-    shared = docs.sparkSession.sparkContext.broadcast((tokenizer, {}))
+    shared = docs.sparkSession.sparkContext.broadcast({"tokenizer": tokenizer})
 
     def encode(batches: Batches) -> Batches:
         # Spark already keeps every core busy, so the tokenizer's own threads would only compete with it.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        (model, cache), done = shared.value, 0
+        state, done = shared.value, 0
+        if "encode" not in state:
+            model = state["tokenizer"]
+            state["encode"] = _WordCache(model).encode if by_word else partial(_encode_whole, model)
         for batch in text_slices(batches):
-            texts = batch["text"]
-            ids, lengths = _encode_by_word(model, cache, texts) if by_word else _encode_whole(model, texts)
+            ids, lengths = state["encode"](batch["text"])
             ids = np.insert(ids, np.cumsum(lengths), end_id).astype(dtype, copy=False)
             yield pa.record_batch({
                 "doc_id": batch["doc_id"],
@@ -77,21 +81,35 @@ def _encode_whole(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np
     return np.concatenate(ids), np.array([len(own) for own in ids])
 
 
-def _encode_by_word(tokenizer: Tokenizer, cache: dict[str, bytes], texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    words = Words.of(texts)
-    vocabulary = words.vocabulary.to_numpy(zero_copy_only=False)
-    encoded = np.fromiter(map(cache.get, vocabulary), object, len(vocabulary))
-    new = np.flatnonzero(np.equal(encoded, None))
-    found = [ids for some in batched(vocabulary[new], _WORDS_PER_CALL) for ids in _encode_words(tokenizer, some)]
-    encoded[new] = np.fromiter(found, object, len(found))
-    cache.update(islice(zip(vocabulary[new], found, strict=True), _CACHED_WORDS - len(cache)))
+class _WordCache:
+    """The ids of the first words that a worker meets, which are mostly the common ones, in a few flat arrays."""
 
-    sizes = np.fromiter(map(len, encoded), np.int64, len(encoded)) // 4
-    ids = np.frombuffer(b"".join(encoded), np.uint32)[ranges(run_starts(sizes)[words.ids], sizes[words.ids])]
-    return ids, run_sums(sizes[words.ids], words.lengths)
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        self._tokenizer = tokenizer
+        # A word's hash picks a slot, which holds a place in the two arrays. Place 0 is no word.
+        self._slots = np.zeros(4 * _CACHED_WORDS, np.int32)
+        self._words, self._ids = pa.array([""]), pa.array([b""])
 
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        words = Words.of(texts)
+        encoded = self._look_up(words.vocabulary, words.hashes() % len(self._slots))
+        by_text = pa.ListArray.from_arrays(np.append(0, np.cumsum(words.lengths)), encoded.take(words.ids))
+        return from_binary(pc.binary_join(by_text, b""), np.uint32)
 
-def _encode_words(tokenizer: Tokenizer, words: Sequence[str]) -> np.ndarray:
+    def _look_up(self, words: pa.Array, slots: np.ndarray) -> pa.Array:
+        places = self._slots[slots]
+        is_new = pc.not_equal(self._words.take(places), words)
+        new, slots = words.filter(is_new), slots[is_new.to_numpy(zero_copy_only=False)]
+        calls = (_encode_words(self._tokenizer, some) for some in batched(np.asarray(new), _WORDS_PER_CALL))
+        found = pa.concat_arrays([self._ids[:0], *calls])
+        if (kept := np.flatnonzero(self._slots[slots] == 0)[:_CACHED_WORDS - len(self._words)]).size:
+            self._slots[slots[kept]] = len(self._words) + np.arange(len(kept))
+            self._words = pa.concat_arrays([self._words, new.take(kept)])
+            self._ids = pa.concat_arrays([self._ids, found.take(kept)])
+        return pc.replace_with_mask(self._ids.take(places), is_new, found)
+
+
+def _encode_words(tokenizer: Tokenizer, words: Sequence[str]) -> pa.Array:
     """The ids of each word, as bytes. One text with a divider after every word is far cheaper than many texts."""
     (encoding,) = tokenizer.encode_batch_fast([_DIVIDER.join([*words, ""])], add_special_tokens=False)
     ids = np.array(encoding.ids, np.uint32)
@@ -101,4 +119,4 @@ def _encode_words(tokenizer: Tokenizer, words: Sequence[str]) -> np.ndarray:
     else:
         # Some word has the divider's id among its own.
         ids, sizes = _encode_whole(tokenizer, pa.array(words))
-    return to_binary(ids, sizes).to_numpy(zero_copy_only=False)
+    return to_binary(ids, sizes)

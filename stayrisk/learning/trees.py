@@ -1,9 +1,12 @@
 """Single trees, forests and boosted trees, as settings for Spark ML's distributed learners."""
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 from typing import Self
 
+from pyspark.ml import Estimator
 from pyspark.ml.classification import (
     DecisionTreeClassificationModel,
     DecisionTreeClassifier,
@@ -14,11 +17,13 @@ from pyspark.ml.classification import (
 )
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from stayrisk.columns import LABEL
-from stayrisk.functions.sql import derive, summarise
+from stayrisk.functions.sql import summarise
 from stayrisk.learning.training_set import TrainingSet
 from stayrisk.policy import SEED
+from stayrisk.runtime import concurrently
 from stayrisk.sources.folders import Folder
 
 # The deepest tree that Spark ML can grow.
@@ -27,6 +32,9 @@ UNLIMITED_DEPTH = 30
 # learn from a stratified sample of at most this many labelled rows. Preprocessing and scoring use all rows.
 MAX_FIT_ROWS = 250_000
 
+# Much of Spark's work on a forest is bookkeeping in one thread, so a forest is grown in parts, side by side.
+_MOST_PARTS = 8
+_LEAST_PART_TREES = 15
 _SPARK_MODELS = {
     "tree": DecisionTreeClassificationModel,
     "forest": RandomForestClassificationModel,
@@ -36,31 +44,36 @@ _SPARK_MODELS = {
 
 @dataclass(frozen=True)
 class TreeModel:
+    """One Spark ML model, or for a forest several ``parts`` whose trees are averaged together."""
+
     kind: str
-    spark_model: DecisionTreeClassificationModel | RandomForestClassificationModel | GBTClassificationModel
+    parts: list[DecisionTreeClassificationModel | RandomForestClassificationModel | GBTClassificationModel]
 
     def predict(self, encoded: DataFrame, column: str) -> DataFrame:
         """Add the probability of label 1, given ``features``."""
-        scored = self.spark_model.transform(encoded.withColumn("_vector", array_to_vector("features")))
-        return scored.withColumn(column, vector_to_array("_probability")[1]).drop("_vector", "_probability")
+        sizes = [part.getNumTrees if self.kind == "forest" else 1 for part in self.parts]
+        scored = encoded.withColumns({"_vector": array_to_vector("features"), column: F.lit(0.0)})
+        for part, size in zip(self.parts, sizes, strict=True):
+            votes = F.col(column) + size * vector_to_array("_probability")[1]
+            scored = part.transform(scored).withColumn(column, votes).drop("_probability")
+        return scored.withColumn(column, F.col(column) / sum(sizes)).drop("_vector")
 
     def save(self, folder: Folder) -> None:
-        """Also writes the :func:`saved_shape` of the trees."""
-        self.spark_model.write().save((folder / self.kind).path)
-        folder.write_json("shape", saved_shape(folder / self.kind))
+        """Also writes the ``shape`` that was grown: the trees, the most leaves in one, the fewest rows in a leaf."""
+        homes = [folder / (f"{self.kind}-{number}" if number else self.kind) for number in range(len(self.parts))]
+        saves = [partial(part.save, home.path) for part, home in zip(self.parts, homes, strict=True)]
+        concurrently(folder.spark, saves)
+        stored = folder.spark.read.parquet(*((home / "data").path for home in homes))
+        node = ("0 AS treeID", "*") if self.kind == "tree" else ("treeID", "nodeData.*")
+        leaves = stored.selectExpr("split_part(_metadata.file_path, '/', -3) AS part", *node).where("leftChild < 0")
+        trees = summarise(leaves, ["part", "treeID"], {"leaves": "count(*)", "rows": "min(rawCount)"})
+        shape = {"trees": "count(*)", "most_leaves": "max(leaves)", "fewest_leaf_rows": "min(rows)"}
+        folder.write_json("shape", summarise(trees, [], shape).first().asDict())
 
     @classmethod
     def load(cls, folder: Folder, kind: str) -> Self:
-        return cls(kind, _SPARK_MODELS[kind].load((folder / kind).path))
-
-
-def saved_shape(folder: Folder) -> dict[str, int]:
-    """What was really grown: the number of trees, the most leaves in one, and the fewest rows in a leaf."""
-    stored = folder.read_table("data")
-    nodes = stored.select("treeID", "nodeData.*") if "treeID" in stored.columns else derive(stored, {"treeID": "0"})
-    trees = summarise(nodes.where("leftChild < 0"), ["treeID"], {"leaves": "count(*)", "rows": "min(rawCount)"})
-    shape = summarise(trees, [], {"trees": "count(*)", "most_leaves": "max(leaves)", "fewest_leaf_rows": "min(rows)"})
-    return shape.first().asDict()
+        paths = [(folder / name).path for name in folder.names() if name.startswith(kind)]
+        return cls(kind, concurrently(folder.spark, [partial(_SPARK_MODELS[kind].load, path) for path in paths]))
 
 
 @dataclass(frozen=True)
@@ -77,10 +90,14 @@ class Size:
 FULL_SIZE = Size()
 
 
-def _fit(kind: str, estimator, rows: DataFrame, weight: str) -> TreeModel:
+def _fit(kind: str, estimators: Sequence[Estimator], rows: DataFrame, weight: str) -> TreeModel:
     weighted = rows.selectExpr("vector AS _vector", LABEL, f"{weight} AS weight")
-    fitted = estimator.setParams(featuresCol="_vector", labelCol=LABEL, weightCol="weight").fit(weighted)
-    return TreeModel(kind, fitted.setProbabilityCol("_probability").setRawPredictionCol("").setPredictionCol(""))
+
+    def fit(estimator: Estimator):
+        fitted = estimator.setParams(featuresCol="_vector", labelCol=LABEL, weightCol="weight").fit(weighted)
+        return fitted.setProbabilityCol("_probability").setRawPredictionCol("").setPredictionCol("")
+
+    return TreeModel(kind, concurrently(rows.sparkSession, [partial(fit, estimator) for estimator in estimators]))
 
 
 @dataclass(frozen=True)
@@ -101,7 +118,7 @@ class DecisionTree:
         estimator = DecisionTreeClassifier(
             maxDepth=self.depth, minInstancesPerNode=self.leaf_rows, impurity=self.impurity, seed=self.seed
         )
-        return _fit("tree", estimator, train.vectors(counts), counts.balanced_weight)
+        return _fit("tree", [estimator], train.vectors(counts), counts.balanced_weight)
 
 
 @dataclass(frozen=True)
@@ -124,16 +141,21 @@ class Forest:
 
     def fit(self, train: TrainingSet) -> TreeModel:
         counts = train.counts.at_most(self.max_fit_rows)
-        estimator = RandomForestClassifier(
-            numTrees=self.trees,
-            maxDepth=self.depth or UNLIMITED_DEPTH,
-            minInstancesPerNode=self.leaf_rows,
-            featureSubsetStrategy=str(self.columns),
-            subsamplingRate=self.row_share,
-            cacheNodeIds=True,
-            seed=self.seed,
-        )
-        return _fit("forest", estimator, train.vectors(counts), counts.balanced_weight)
+        parts = min(math.ceil(self.trees / _LEAST_PART_TREES), _MOST_PARTS)
+        estimators = [
+            RandomForestClassifier(
+                numTrees=len(range(part, self.trees, parts)),
+                maxDepth=self.depth or UNLIMITED_DEPTH,
+                minInstancesPerNode=self.leaf_rows,
+                featureSubsetStrategy=str(self.columns),
+                subsamplingRate=self.row_share,
+                cacheNodeIds=True,
+                maxMemoryInMB=64,
+                seed=self.seed + (part << 32),
+            )
+            for part in range(parts)
+        ]
+        return _fit("forest", estimators, train.vectors(counts), counts.balanced_weight)
 
 
 @dataclass(frozen=True)
@@ -173,4 +195,4 @@ class Boosted:
             featureSubsetStrategy=str(float(self.column_share)),
             seed=self.seed,
         )
-        return _fit("boosted", estimator, train.vectors(counts), counts.boost_weight)
+        return _fit("boosted", [estimator], train.vectors(counts), counts.boost_weight)

@@ -7,6 +7,7 @@ import numpy as np
 import pandas as pd
 import pyarrow.parquet as pq
 import pytest
+from pyspark.ml.linalg import Vectors
 
 from stayrisk import cli
 from stayrisk.columns import FeatureRoles
@@ -20,7 +21,7 @@ from stayrisk.learning.logistic import Logistic
 from stayrisk.learning.models import LEARNERS, RiskModel
 from stayrisk.learning.preprocessing import Preprocessor
 from stayrisk.learning.training_set import ClassCounts, TrainingSet
-from stayrisk.learning.trees import DecisionTree, Size
+from stayrisk.learning.trees import DecisionTree, Forest, Size, TreeModel
 from stayrisk.plans import fitting
 from stayrisk.plans.inputs import Inputs
 from stayrisk.plans.preparation import prepare_training_matrix
@@ -97,17 +98,26 @@ def test_a_forest_on_many_rows_has_the_leaves_and_depth_that_its_settings_state(
     trial = tuning.Trial("random_forest", 1, {"trees": 300, "depth": depth, "leaf_rows": 5})
     model, folder = trial.learner(Size(tree_scale=0.01)).fit(noise), Folder(spark, str(tmp_path))
     model.save(folder)
-    shape, deepest = folder.read_json("shape"), max(tree.depth for tree in model.spark_model.trees)
+    shape, deepest = folder.read_json("shape"), max(tree.depth for tree in model.parts[0].trees)
     assert (shape["trees"], shape["fewest_leaf_rows"]) == (3, json.loads(trial.params)["leaf_rows"])
     assert deepest == depth if depth else (deepest > 20 and shape["most_leaves"] > 2048)
 
 
+def test_a_forest_grown_in_parts_averages_all_its_trees_and_reloads(spark, noise, tmp_path):
+    model, folder, rows = Forest(trees=31, depth=3).fit(noise), Folder(spark, str(tmp_path)), noise.rows.limit(1)
+    model.save(folder)
+    vector = Vectors.dense(rows.first().features)
+    votes = [tree.predictProbability(vector)[1] for part in model.parts for tree in part.trees]
+    assert len(model.parts) == 3 and len(set(votes)) == 31
+    assert TreeModel.load(folder, "forest").predict(rows, "p").first().p == pytest.approx(np.mean(votes))
+
+
 def test_trees_learn_from_a_stratified_sample_of_the_size_asked_for(noise):
     counts = noise.counts.at_most(2000)
     assert ClassCounts.of(noise.vectors(counts)) == counts == ClassCounts(1500, 500)
     assert noise.counts.at_most(0) == noise.counts.at_most(10**6) == noise.counts
     tree = DecisionTree(depth=30, leaf_rows=500).resized(Size(max_fit_rows=2000)).fit(noise)
-    assert tree.spark_model.numNodes <= 7
+    assert tree.parts[0].numNodes <= 7
 
 
 def test_jobs_grow_all_trees_unless_told_otherwise(spark, small_dir, tmp_path):
@@ -166,7 +176,7 @@ def test_every_learner_ranks_held_out_patients_nearly_as_well_as_the_baseline(he
 def test_a_saved_boosted_model_scores_alike_as_a_table_of_leaves(spark, small_dir, held_out_scores, outputs):
     folder = latest(spark, str(outputs / "boosted_leafwise")) / "model"
     model = RiskModel.load(folder)
-    assert all(tree.numNodes < 2 * 31 for tree in model.members["boosted_leafwise"].spark_model.trees)
+    assert all(tree.numNodes < 2 * 31 for tree in model.members["boosted_leafwise"].parts[0].trees)
 
     names = model.preprocessor.column_names
     leaves = LeafModel.from_saved_boosting(folder / "members" / "boosted_leafwise" / "boosted", names)

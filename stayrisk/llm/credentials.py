@@ -62,27 +62,30 @@ WEAK = (
 )
 
 _SCOPE_BREAK = re.compile(r"\n[ \t\r]*(?=\n|\[[^\]\n]*\][ \t\r]*\n|---[ \t\r]*\n)")
-_SPANS = "array<struct<kind: string, role: string, start: long, end: long, weak: boolean, linked: boolean>>"
+_SPANS = "array<struct<kind string, role string, start long, value_start long, end long, weak boolean, linked boolean>>"
 
 
 class Span(NamedTuple):
     kind: str
     role: str
     start: int
+    value_start: int
     end: int
     weak: bool
     linked: bool = False
 
 
 def scan_secrets(docs: DataFrame, reach: int = 256, mask: str | None = None) -> DataFrame:
-    """``doc_id, spans`` for every row of ``docs``, and with a ``mask`` also the ``text`` with the spans replaced.
+    """``doc_id, spans`` for every row of ``docs``, and with a ``mask`` also the ``text`` with the values replaced.
 
-    A span covers a value, not the name before it, in code points with the end excluded. Spans are ordered by
-    start, then by detector, and those of different kinds may overlap. ``linked`` tells that a complementary part
-    lies at most ``reach`` characters away in the same scope; blank lines, ``[section]`` lines and ``---`` end a
-    scope. No scope leaves its document, so nothing is shuffled.
+    A strong span is its pattern's whole match, in which the value begins at ``value_start``; a weak one is just a
+    value. Places are code points, with the end excluded. Spans are ordered by start, then by detector, and those of
+    different kinds may overlap. ``linked`` tells that a complementary part lies at most ``reach`` characters away in
+    the same scope; blank lines, ``[section]`` lines and ``---`` end a scope. No scope leaves its document, so nothing
+    is shuffled.
 
     Texts of any length are scanned whole. Null and empty ones have no spans; repeated rows and null ids pass through.
+    Other columns are ignored, and no rows give no rows.
     """
     spans_type = to_arrow_type(DataType.fromDDL(_SPANS))
     worth_a_look = "|".join(detector.pattern for detector in STRONG + WEAK if _can_stand_first(detector))
@@ -110,7 +113,7 @@ def _can_stand_first(detector: Detector) -> bool:
 def find_spans(text: str, reach: int) -> list[Span]:
     """The strong spans of one text, and the weak ones that have a complementary part."""
     strong, weak = _matches(text, STRONG, weak=False), _matches(text, WEAK, weak=True)
-    by_place = {(span.start, span.end): span for span in reversed(strong + weak)}
+    by_place = {(span.value_start, span.end): span for span in reversed(strong + weak)}
     parts = strong + [span for span in weak if by_place[span.start, span.end] is span]
     if not parts:
         return []
@@ -129,12 +132,13 @@ def find_spans(text: str, reach: int) -> list[Span]:
 
 
 def _matches(text: str, detectors: Sequence[Detector], weak: bool) -> list[Span]:
-    return [
-        Span(detector.kind, detector.role, *found.span(found.lastindex), weak)
-        for detector in detectors
-        for found in re.finditer(detector.pattern, text, re.ASCII)
-        if len(found[found.lastindex]) >= detector.min_length
-    ]
+    spans = []
+    for kind, role, pattern, min_length in detectors:
+        for found in re.finditer(pattern, text, re.ASCII):
+            value_start, end = found.span(found.lastindex)
+            if end - value_start >= min_length:
+                spans.append(Span(kind, role, value_start if weak else found.start(), value_start, end, weak))
+    return spans
 
 
 def _has_partner(intervals: np.ndarray, partners: np.ndarray, reach: int) -> np.ndarray:
@@ -146,8 +150,8 @@ def _has_partner(intervals: np.ndarray, partners: np.ndarray, reach: int) -> np.
 
 def _masked(text: str, spans: Sequence[Span], mask: str) -> str:
     pieces, done = [], 0
-    for span in spans:
-        if span.start >= done:
-            pieces += [text[done:span.start], mask]
-        done = max(done, span.end)
+    for start, end in sorted((span.value_start, span.end) for span in spans):
+        if start >= done:
+            pieces += [text[done:start], mask]
+        done = max(done, end)
     return "".join(pieces) + text[done:]

@@ -16,7 +16,7 @@ OPAQUE = "MadeUp/ForThisTest+" + "Zz9" * 7
 def strong_spans(text: str | None) -> list[tuple[str, int, int]]:
     assign = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
     text = text or ""
-    found = [("assign", *match.span(2)) for match in re.finditer(assign, text, re.I | re.A) if len(match[2]) >= 8]
+    found = [("assign", *match.span()) for match in re.finditer(assign, text, re.I | re.A) if len(match[2]) >= 8]
     found += [("access", *match.span()) for match in re.finditer("AKIA[A-Z0-9]+", text) if len(match[0]) >= 16]
     found += [("hex", *match.span()) for match in re.finditer("[0-9a-f]+", text) if len(match[0]) >= 32]
     return sorted(found, key=lambda span: span[1])
@@ -41,7 +41,7 @@ def strong_spans(text: str | None) -> list[tuple[str, int, int]]:
     ("toKen = abcd1234", []),
 ])
 def test_weak_parts_need_a_complement_in_their_scope(text, expected):
-    assert [(span.kind, text[span.start:span.end]) for span in find_spans(text, reach=256)] == expected
+    assert [(span.kind, text[span.value_start:span.end]) for span in find_spans(text, reach=256)] == expected
 
 
 def test_interval_join_matches_all_pairs():

@@ -20,16 +20,9 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int
     """``doc_id, piece, start, length, ids``: each document's tokens, cut only where they exceed ``capacity``.
 
     ``ids`` holds little-endian unsigned 32-bit integers. A null or empty text is one piece with just the end id.
-    Every row is a document of its own, also if it is repeated or has no id.
+    Every row is a document of its own, also if it is repeated or has no id. Other columns are ignored.
     """
-    starts = F.sequence(F.lit(0), F.col("n_tokens") - 1, F.lit(capacity))
-    pieces = F.transform(starts, lambda start, piece: F.struct(
-        piece.alias("piece"),
-        start.alias("start"),
-        F.least(F.col("n_tokens") - start, F.lit(capacity)).alias("length"),
-        F.substring("ids", (4 * start + 1).cast("int"), F.lit(4 * capacity)).alias("ids"),
-    ))
-    return tokenize(docs, tokenizer_path, end_id).select("doc_id", F.inline(pieces))
+    return tokenize(docs, tokenizer_path, capacity, end_id).drop("tokens_before")
 
 
 def pack_pieces(pieces: DataFrame, capacity: int, group_pieces: int = 2**15) -> DataFrame:
@@ -38,6 +31,7 @@ def pack_pieces(pieces: DataFrame, capacity: int, group_pieces: int = 2**15) ->
     Pieces are dealt at random into groups of about ``group_pieces``, which are packed side by side from their
     lengths alone; against packing all at once, that costs about one sequence per group. Offsets leave no gaps, and
     pieces of equal length are placed in input order. A null length counts as zero; one over the capacity is an error.
+    Other columns are carried along whatever their names, and no rows give no rows.
     """
     stored = store(pieces.select(
         F.monotonically_increasing_id().alias("item"),

@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from stayrisk.llm.arrays import Batches, Words, from_binary, run_starts, text_slices, to_binary
+from stayrisk.llm.arrays import Batches, Words, from_binary, ranges, run_numbers, run_starts, text_slices, to_binary
 from stayrisk.llm.corpus import document_id, whole_text
 
 _CACHED_WORDS = 2**20
@@ -34,13 +34,14 @@ def load_tokenizer(path: str) -> Tokenizer:
     return tokenizer
 
 
-def tokenize(docs: DataFrame, tokenizer_path: str, end_id: int = 0, dtype: str = "<u4") -> DataFrame:
-    """``doc_id, n_tokens, ids, tokens_before`` for every row of ``docs``.
+def tokenize(docs: DataFrame, tokenizer_path: str, max_length: int, end_id: int = 0, dtype: str = "<u4") -> DataFrame:
+    """``doc_id, piece, start, length, ids, tokens_before``: each row's tokens and ``end_id``, cut every ``max_length``.
 
-    ``ids`` holds values of ``dtype`` and ends in ``end_id``; ``tokens_before`` counts those earlier in the partition.
-    A null or empty text is just the end id. Repeated rows and null ids pass through. The tokenizer is sent to the
-    tasks, so only the submitting machine needs the file. One that ignores white space is asked for each distinct
-    word once, which gives the same ids several times faster.
+    ``ids`` holds values of ``dtype``. ``start`` counts the earlier tokens of the document, and ``tokens_before``
+    those of the partition. A null or empty text is just the end id. Repeated rows and null ids pass through.
+
+    The tokenizer is sent to the tasks, so only the submitting machine needs the file. One that ignores white space
+    is asked for each distinct word once, which gives the same ids several times faster.
     """
     tokenizer = load_tokenizer(tokenizer_path)
     by_word = _ignores_spacing(tokenizer)
@@ -57,15 +58,20 @@ def tokenize(docs: DataFrame, tokenizer_path: str, end_id: int = 0, dtype: str =
         for batch in text_slices(batches):
             ids, lengths = state["encode"](batch["text"])
             ids = np.insert(ids, np.cumsum(lengths), end_id).astype(dtype, copy=False)
+            counts = lengths // max_length + 1
+            owners, pieces = run_numbers(counts), ranges(np.zeros_like(counts), counts)
+            sizes = np.minimum(lengths[owners] + 1 - pieces * max_length, max_length)
             yield pa.record_batch({
-                "doc_id": batch["doc_id"],
-                "n_tokens": lengths + 1,
-                "ids": to_binary(ids, lengths + 1),
-                "tokens_before": done + run_starts(lengths + 1),
+                "doc_id": batch["doc_id"].take(owners),
+                "piece": pieces.astype(np.int32),
+                "start": pieces * max_length,
+                "length": sizes,
+                "ids": to_binary(ids, sizes),
+                "tokens_before": done + run_starts(sizes),
             })
             done += len(ids)
 
-    schema = "doc_id long, n_tokens long, ids binary, tokens_before long"
+    schema = "doc_id long, piece int, start long, length long, ids binary, tokens_before long"
     return docs.select(document_id(), whole_text()).mapInArrow(encode, schema)
 
 

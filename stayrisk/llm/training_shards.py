@@ -32,6 +32,7 @@ _INDEX = (
     "slot long, sequence_id long, shard long, byte_offset long, n_tokens long, ids_crc32 long, doc_ids array<long>"
 )
 _MAX_INPUT_PARTITIONS = 2**22
+_ROW_TOKENS = 2**16
 _TASK_BYTES = 2**28
 
 
@@ -76,20 +77,21 @@ def write_training_shards(
     the same input and ``key`` give the same bytes. The tokens are shuffled once.
 
     A null or empty text is just ``end_id``, which also pads the one incomplete sequence, and a long text runs on
-    over many sequences. Repeated rows and null ids are written like any other. No rows give no shards.
+    over many sequences. Repeated rows and null ids are written like any other. Other columns are ignored, and
+    no rows give no shards.
     """
     spark, folder = docs.sparkSession, Folder(docs.sparkSession, output)
     if folder.names():
         raise FileExistsError(output)
     dtype = "<u2" if max(end_id, *load_tokenizer(tokenizer_path).get_vocab().values()) < 2**16 else "<u4"
-    stream, tokens = _token_stream(tokenize(docs, tokenizer_path, end_id, dtype))
+    stream, tokens = _token_stream(tokenize(docs, tokenizer_path, _ROW_TOKENS, end_id, dtype))
     layout = ShardLayout(tokens, sequence_length, shard_sequences, dtype, end_id, key)
 
     shards_per_task = max(1, min(layout.shards // task_count(spark), _TASK_BYTES // (layout.stride * shard_sequences)))
     tasks = max(1, math.ceil(layout.shards / shards_per_task))
     ranged = _fragments(stream, layout).repartitionById(tasks, F.expr(f"int(shard div {shards_per_task})"))
     written = ranged.sortWithinPartitions("slot", "offset").mapInArrow(partial(_write, folder.uri, layout), _INDEX)
-    index = folder.write_table("index", written)
+    index = folder.write_table("index", written.withColumn("doc_ids", F.array_distinct("doc_ids")))
     folder.write_json("layout", asdict(layout))
     return index
 
@@ -112,9 +114,9 @@ def _shard_name(shard: int) -> str:
 
 
 def _token_stream(tokenized: DataFrame) -> tuple[DataFrame, int]:
-    """Add each document's ``start`` in the stream of all tokens, and count them, without moving any."""
+    """Set each row's ``start`` in the stream of all tokens, and count them, without moving any."""
     stored = store(tokenized.withColumn("part", F.spark_partition_id()), effort=6)
-    parts = sorted(collect_bounded(stored.groupBy("part").sum("n_tokens"), _MAX_INPUT_PARTITIONS, "input partitions"))
+    parts = sorted(collect_bounded(stored.groupBy("part").sum("length"), _MAX_INPUT_PARTITIONS, "input partitions"))
     sizes = np.array([size for _, size in parts], np.int64)
     bases = zip((part for part, _ in parts), run_starts(sizes).tolist(), strict=True)
     placed = stored.join(F.broadcast(small_frame(stored.sparkSession, bases, "part int, base long")), "part")
@@ -126,7 +128,7 @@ def _fragments(stream: DataFrame, layout: ShardLayout) -> DataFrame:
     length, width = layout.sequence_length, np.dtype(layout.dtype).itemsize
     first = f"greatest(start, number * {length})"
     fragments = stream.selectExpr("doc_id", f"""
-        inline(transform(sequence(start div {length}, (start + n_tokens - 1) div {length}), number -> named_struct(
+        inline(transform(sequence(start div {length}, (start + length - 1) div {length}), number -> named_struct(
             'sequence_id', number,
             'offset', {first} % {length},
             'ids', substring(ids, int(({first} - start) * {width} + 1), int(({length} - {first} % {length}) * {width}))

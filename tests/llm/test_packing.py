@@ -31,7 +31,7 @@ def test_ids_equal_those_of_the_whole_text(documents, name):
     marks = [*" \t\n\r\x0b\x0c\x1f\x85  ́'sStΣİé1²😀.", "<|endoftext|>", "the"]
     rows = [*ODD_TEXTS, *((100 + number, "".join(rng.choices(marks, k=30))) for number in range(2000))]
     rows.append((99, "~ a~ ~~ ~b"))
-    found = tokenize(documents(rows), tokenizer_file(name)).collect()
+    found = tokenize(documents(rows), tokenizer_file(name), max_length=10**9).collect()
     as_lists = ((row.doc_id, np.frombuffer(row.ids, "<u4").tolist()) for row in found)
     assert unordered(as_lists) == unordered(plain_ids(tokenizer_file(name), rows))
 

@@ -45,7 +45,8 @@ def find_exact_copies(
     tries of their own in a further pass.
 
     Null texts equal empty ones, and long texts are compared whole. Repeated rows all count, and exactly one
-    row of each group is ``kept``. A row without an id is kept only if its group has no id at all.
+    row of each group is ``kept``. A row without an id is kept only if its group has no id at all. Other columns are
+    ignored, and no rows give no rows.
     """
     # Tries keep the smallest identifier, and flipping all bits reverses the order of ids.
     as_identifier = {"smallest": lambda column: column, "largest": F.bitwise_not}[keep]

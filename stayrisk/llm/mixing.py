@@ -83,6 +83,7 @@ def mix_sources(
 
     A null source is a source of its own. Null and wordless texts have size zero and are never drawn; long ones span
     many blocks. Every row counts as a document, also if it is repeated or has no id. No rows give an empty mix.
+    Other columns, whatever their names, only reappear in :meth:`Mixture.documents`.
     """
     size = F.regexp_count(whole_text(), F.lit(_SPACED_WORD)).cast("long").alias("size")
     row_no = F.monotonically_increasing_id().alias("row_no")

@@ -35,14 +35,15 @@ TOKENIZER = "word_bpe_49k.json"
 SEQUENCE_LENGTH = 2048
 
 
-def fold(folds: int) -> Column:
-    """A document's fold: the CRC-32 of its id as text, modulo ``folds``."""
-    return F.crc32(F.col("doc_id").cast("string")) % folds
+def held_out(folds: int, fold: int) -> Column:
+    """True where the CRC-32 of a document's id, as text, leaves the remainder ``fold``, or there is no id."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % folds == fold, F.lit(True)).alias("held_out")
 
 
 def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quality labels that models may learn from; one fold in three is held out for measuring them."""
-    return read_corpus(spark, data_dir, "labels").where(fold(3) != 1).select("doc_id", F.col("quality").alias("label"))
+    labels = read_corpus(spark, data_dir, "labels")
+    return labels.where(~held_out(3, 1)).select("doc_id", F.col("quality").alias("label"))
 
 
 def weighted_mix(docs: DataFrame) -> Mixture:
@@ -82,11 +83,11 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document under a suffix tree learned from nine folds in ten, beside its unigram score."""
-    blocks = symbol_blocks(read_corpus(spark, data_dir), trains=fold(10) != 0)
+    blocks = symbol_blocks(read_corpus(spark, data_dir), trains=~held_out(10, 0))
     model = fit_suffix_tree(blocks)
     return model.score(blocks).select(
         "doc_id",
-        (fold(10) == 0).alias("held_out"),
+        held_out(10, 0),
         "n_tokens",
         "n_known",
         F.lit(model.training_tokens).cast("long").alias("train_tokens"),
@@ -130,5 +131,5 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every document its probability of good quality under the subword classifier."""
     docs = read_corpus(spark, data_dir)
     return train_subword_classifier(docs, training_labels(spark, data_dir)).score(docs).select(
-        "doc_id", (fold(3) == 1).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
+        "doc_id", held_out(3, 1), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
     )

@@ -38,7 +38,8 @@ def find_near_copies(docs: DataFrame, shingle_words: int = 4, max_distance: int
 
     A text with fewer words than a shingle is one shingle; long texts count whole. Null and wordless texts have
     fingerprint zero, which links like any other. Repeated rows get the same answer each. A row without an id
-    is kept only if its component has no id at all, and that component's id is null.
+    is kept only if its component has no id at all, and that component's id is null. Other columns are ignored, and
+    no rows give no rows.
     """
 
     def sign(batches: Batches) -> Batches:

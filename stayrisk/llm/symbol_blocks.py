@@ -54,6 +54,7 @@ def symbol_blocks(docs: DataFrame, trains: Column | None = None, block_bytes: in
 
     A symbol is the 64-bit hash of a word with A to Z lower-cased. A null or wordless text is just a boundary. Every
     row is a text of its own, also if it is repeated or has no id; one for which ``trains`` is null does not train.
+    Long texts stay whole, other columns are ignored, and no rows give no blocks.
     """
     learnable = F.lit(True) if trains is None else F.coalesce(trains, F.lit(False))
     texts = docs.select(document_id(), learnable.alias("trains"), whole_text())

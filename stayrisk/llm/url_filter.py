@@ -27,7 +27,8 @@ def judge_urls(
     null and the verdict is ``default``. The pages are scanned, never shuffled.
 
     A null url, or one without ``://``, has an empty host and path. Repeated pages and null ids are judged like
-    any other. A rule's null path fits every path; a rule without a host or a known verdict is ignored.
+    any other, other columns are ignored, and no pages give no rows. A rule's null path fits every path; a rule
+    without a host or a known verdict is ignored.
     """
     rules = rules.where(F.col("verdict").isin(*VERDICTS) & (F.col("host") != "")).select(
         ascii_lower(F.col("host")).alias("host"), F.coalesce("path", F.lit("")).alias("path"), "verdict"
@@ -66,7 +67,7 @@ def _possible_keys(rules: DataFrame) -> Column:
         for labels, length in sorted(collect_bounded(shapes, _MAX_RULE_SHAPES, "shapes of rules"))
         for verdict in VERDICTS
     ]
-    return F.expr(f"array({', '.join(keys)})").cast("array<string>")
+    return F.expr(f"array_distinct(array({', '.join(keys)}))").cast("array<string>")
 
 
 def _ranked_rule(key: Column) -> Column:

@@ -2,6 +2,11 @@
 
 Every stage takes the documents that the one before kept, and all but the last return documents again. Each result
 is written to shared storage and read back, so a lost executor repeats at most part of one stage.
+
+In every stage a null text counts as empty, long texts count whole, and an empty table gives an empty one. Extra
+columns of any name travel along until packing. Repeated rows pass the classifier alike and leave exact deduplication
+as one; among copies, a row without an id loses to any row with one. A null source is a source of its own, and texts
+without words end at the mix.
 """
 
 from pyspark.sql import DataFrame, SparkSession

@@ -1,8 +1,7 @@
 """Hashed word and character n-grams, and the labelled sample that the quality models learn from."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
@@ -21,6 +20,7 @@ _CHARACTER_STEP = np.uint32(0x01000193)
 _CHARACTER_SPREAD = np.uint32(0x9E3779B1)
 _DOUBLED_WORD = 1
 _MIN_STEPS = 10_000
+_BYTES_PER_FEATURE = 8
 
 
 class _Ngrams(NamedTuple):
@@ -95,6 +95,11 @@ class Example(NamedTuple):
     shares: np.ndarray
     label: int
 
+    @classmethod
+    def of(cls, row: pa.StructScalar) -> "Example":
+        buckets, shares = row["buckets"].as_buffer(), row["shares"].as_buffer()
+        return cls(np.frombuffer(buckets, np.int32), np.frombuffer(shares, np.float32), row["label"].as_py())
+
 
 class Step(NamedTuple):
     """One step of stochastic gradient descent. Moving the buckets by ``direction`` moves the text's mean by one."""
@@ -131,8 +136,8 @@ def descent_steps(
 
 def labelled_sample(
     docs: DataFrame, labels: DataFrame, hasher: NgramHasher, max_examples: int, max_bytes: int, seed: int
-) -> list[Example]:
-    """A random sample, in random order, of the whole texts that ``labels`` (``doc_id, label``) marks 0 or 1.
+) -> DataFrame:
+    """The features of a random sample of the whole texts that ``labels`` (``doc_id, label``) marks 0 or 1.
 
     It ends at ``max_examples`` texts or ``max_bytes`` of features. Null ids, other labels and ids with both labels
     are ignored, and an id counts once.
@@ -151,15 +156,25 @@ def labelled_sample(
                 "label": batch["label"],
                 "buckets": to_binary(buckets.astype(np.int32), lengths),
                 "shares": to_binary(shares.astype(np.float32), lengths),
-                "size": 8 * lengths,
+                "size": lengths,
             })
 
     schema = "lot long, label int, buckets binary, shares binary, size long"
     examples = store(first_per_key(texts, ["lot"], ["text"]).mapInArrow(featurise, schema))
-    sizes = sorted(collect_bounded(examples.select("lot", "size"), max_examples, "examples"))
-    used = accumulate(row.size for row in sizes)
-    last = max((row.lot for row, total in zip(sizes, used, strict=True) if total <= max_bytes), default=None)
-    return [
-        Example(np.frombuffer(row.buckets, np.int32), np.frombuffer(row.shares, np.float32), row.label)
-        for row in sorted(examples.where(F.col("lot") <= F.lit(last)).toLocalIterator())
-    ]
+    used = 0
+    for lot, size in sorted(collect_bounded(examples.select("lot", "size"), max_examples, "examples")):
+        if (used := used + _BYTES_PER_FEATURE * size) > max_bytes:
+            return examples.where(F.col("lot") < lot)
+    return examples
+
+
+def fit_on_sample(sample: DataFrame, fit: Callable[[list[Example]], Sequence[np.ndarray]]) -> list[np.ndarray]:
+    """Run ``fit`` on a :func:`labelled_sample` in a task, and fetch only the parameters that it returns, flattened."""
+
+    def run(batches: Batches) -> Batches:
+        rows = sorted((row for batch in batches for row in batch.to_struct_array()), key=lambda row: row["lot"].as_py())
+        for parameters in fit([Example.of(row) for row in rows]):
+            yield pa.record_batch({"parameters": [np.asarray(parameters, np.float32).tobytes()]})
+
+    fitted = sample.coalesce(1).mapInArrow(run, "parameters binary").collect()
+    return [np.frombuffer(row.parameters, np.float32) for row in fitted]

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from stayrisk.llm.arrays import sigmoid, text_slices
 from stayrisk.llm.corpus import document_id, whole_text
-from stayrisk.llm.ngram_features import NgramHasher, Step, descent_steps, labelled_sample
+from stayrisk.llm.ngram_features import Example, NgramHasher, Step, descent_steps, fit_on_sample, labelled_sample
 
 
 @dataclass(frozen=True)
@@ -64,17 +64,17 @@ def train_subword_classifier(
     The fit sees a random sample of at most ``max_examples`` whole texts and ``max_bytes`` of features, as
     :func:`labelled_sample` draws it. Without any, every text scores one half.
     """
-    hasher, rng = hasher or NgramHasher(), np.random.default_rng(seed)
-    model = SubwordClassifier(
-        hasher,
-        np.zeros((hasher.buckets, dimensions), np.float32),
-        rng.normal(0, dimensions**-0.5, (2, dimensions)).astype(np.float32),
-        np.zeros(2, np.float32),
-    )
-    examples = labelled_sample(docs, labels, hasher, max_examples, max_bytes, seed)
-    steps = descent_steps(examples, hasher.buckets, epochs, learning_rate, rng)
-    _descend(steps, model.embeddings, model.output, model.bias)
-    return model
+    hasher = hasher or NgramHasher()
+
+    def fit(examples: list[Example]) -> tuple[np.ndarray, ...]:
+        rng = np.random.default_rng(seed)
+        embeddings, bias = np.zeros((hasher.buckets, dimensions), np.float32), np.zeros(2, np.float32)
+        output = rng.normal(0, dimensions**-0.5, (2, dimensions)).astype(np.float32)
+        _descend(descent_steps(examples, hasher.buckets, epochs, learning_rate, rng), embeddings, output, bias)
+        return embeddings, output, bias
+
+    embeddings, output, bias = fit_on_sample(labelled_sample(docs, labels, hasher, max_examples, max_bytes, seed), fit)
+    return SubwordClassifier(hasher, embeddings.reshape(-1, dimensions), output.reshape(-1, dimensions), bias)
 
 
 def _descend(steps: Iterable[Step], embeddings: np.ndarray, output: np.ndarray, bias: np.ndarray) -> None:

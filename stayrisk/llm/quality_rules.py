@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from stayrisk.llm.arrays import Batches, Words, run_numbers, run_sums, sigmoid, text_slices
 from stayrisk.llm.corpus import document_id, whole_text
-from stayrisk.llm.ngram_features import NgramHasher, Step, descent_steps, labelled_sample
+from stayrisk.llm.ngram_features import Example, NgramHasher, Step, descent_steps, fit_on_sample, labelled_sample
 
 STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
@@ -48,17 +48,21 @@ def train_quality_regression(
     :func:`labelled_sample` draws it. Without any, every probability is one half. The model is the mean of one fit
     per fold, calibrated by Platt's method on the margins that each fit gives the fold it did not see.
     """
-    hasher, rng = hasher or NgramHasher(), np.random.default_rng(seed)
-    examples = labelled_sample(docs, labels, hasher, max_examples, max_bytes, seed)
-    weights, margins = np.zeros(hasher.buckets), np.zeros(len(examples))
-    for fold in range(_CALIBRATION_FOLDS):
-        seen = [example for at, example in enumerate(examples) if at % _CALIBRATION_FOLDS != fold]
-        fitted = _descend(descent_steps(seen, hasher.buckets, epochs, learning_rate, rng), hasher.buckets)
-        unseen = slice(fold, None, _CALIBRATION_FOLDS)
-        margins[unseen] = [fitted[example.buckets] @ example.shares for example in examples[unseen]]
-        weights += fitted / _CALIBRATION_FOLDS
-    slope, bias = platt_scaling(margins, np.array([example.label for example in examples], bool))
-    return QualityRegression(hasher, (slope * weights).astype(np.float32), bias)
+    hasher = hasher or NgramHasher()
+
+    def fit(examples: list[Example]) -> tuple[np.ndarray, np.ndarray]:
+        rng, weights, margins = np.random.default_rng(seed), np.zeros(hasher.buckets), np.zeros(len(examples))
+        for fold in range(_CALIBRATION_FOLDS):
+            seen = [example for at, example in enumerate(examples) if at % _CALIBRATION_FOLDS != fold]
+            fitted = _descend(descent_steps(seen, hasher.buckets, epochs, learning_rate, rng), hasher.buckets)
+            unseen = slice(fold, None, _CALIBRATION_FOLDS)
+            margins[unseen] = [fitted[example.buckets] @ example.shares for example in examples[unseen]]
+            weights += fitted / _CALIBRATION_FOLDS
+        slope, bias = platt_scaling(margins, np.array([example.label for example in examples], bool))
+        return slope * weights, np.array([bias])
+
+    weights, (bias,) = fit_on_sample(labelled_sample(docs, labels, hasher, max_examples, max_bytes, seed), fit)
+    return QualityRegression(hasher, weights, float(bias))
 
 
 def apply_quality_rules(

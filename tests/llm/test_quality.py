@@ -50,7 +50,7 @@ def test_sample_is_bounded_repeatable_and_ignores_unusable_labels(corpus, frame)
 
     def sample(docs, labels, max_examples=1000, max_bytes=10**9):
         drawn = labelled_sample(docs, labels, NgramHasher(), max_examples, max_bytes, seed=0)
-        return [(example.buckets.tobytes() + example.shares.tobytes(), example.label) for example in drawn]
+        return [(row.buckets + row.shares, row.label) for row in sorted(drawn.collect())]
 
     drawn = sample(docs, labels, max_examples=40)
     room = sum(len(features) for features, _ in drawn[:7])

@@ -27,7 +27,8 @@ class Prepared:
         preprocessor, counts = concurrently(train.sparkSession, [
             partial(Preprocessor.fit, train, roles, imputation), partial(ClassCounts.of, train)
         ])
-        return cls(preprocessor, TrainingSet.of(preprocessor.encode(train), counts=counts))
+        width = len(preprocessor.column_names)
+        return cls(preprocessor, TrainingSet.of(preprocessor.encode(train), counts=counts, width=width))
 
     def fit(self, name: str, learner: Learner) -> RiskModel:
         return RiskModel(self.preprocessor, {name: learner.fit(self.train)})

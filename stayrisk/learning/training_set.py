@@ -99,18 +99,21 @@ class Block(NamedTuple):
 class TrainingSet:
     """Rows of ``label`` and ``features``, stored once, on first use, in the form that a learner asks for."""
 
-    def __init__(self, rows: DataFrame, counts: ClassCounts, key: str = STAY):
-        self.rows, self.counts, self._key = rows, counts, key
+    def __init__(self, rows: DataFrame, counts: ClassCounts, key: str = STAY, width: int | None = None):
+        self.rows, self.counts, self._key, self._width = rows, counts, key, width
         self._blocks: DataFrame | None = None
         self._vectors: dict[ClassCounts, DataFrame] = {}
         self._lock = threading.Lock()
 
     @classmethod
-    def of(cls, encoded: DataFrame, key: str = STAY, counts: ClassCounts | None = None) -> Self:
+    def of(
+        cls, encoded: DataFrame, key: str = STAY, counts: ClassCounts | None = None, width: int | None = None
+    ) -> Self:
+        """The ``counts`` and the ``width`` of the vectors are measured unless they are given."""
         counts = counts or ClassCounts.of(encoded)
         if not counts.has_both:
             raise ValueError("training data must hold both labels")
-        return cls(encoded.select(key, LABEL, "features"), counts, key)
+        return cls(encoded.select(key, LABEL, "features"), counts, key, width)
 
     def blocks(self) -> DataFrame:
         """All rows, as stored :class:`Block` objects."""
@@ -136,7 +139,7 @@ class TrainingSet:
         return self.rows.where(f"{Lottery(self.rows, self._key, 'fit rows', SEED, LABEL).deal(sizes)} IS NOT NULL")
 
     def _lay_out(self, rows: DataFrame, counts: ClassCounts) -> DataFrame:
-        width = len(rows.first().features)
+        width = self._width or len(rows.first().features)
         dense = array_to_vector("features").alias("dense", metadata={"ml_attr": {"num_attrs": width}})
         compress = VectorAssembler(inputCols=["dense"], outputCol="vector")
         sparse = compress.transform(rows.select(self._key, LABEL, dense))

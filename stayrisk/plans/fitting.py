@@ -29,8 +29,11 @@ def _fit_and_score(
     patients = Inputs(spark, data_dir).modelling_table()
     model = Prepared.of(patients.where("NOT is_held_out")).fit(name, LEARNERS[name].resized(size))
     with publish(spark, output) as version:
-        model.save(version / "model")
-    return model.score(patients.where("is_held_out")).select(STAY, "split", LABEL, "score")
+        scores, _ = concurrently(spark, [
+            lambda: checkpoint(model.score(patients.where("is_held_out")).select(STAY, "split", LABEL, "score")),
+            lambda: model.save(version / "model"),
+        ])
+    return scores
 
 
 def fit_logistic(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

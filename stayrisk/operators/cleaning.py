@@ -21,6 +21,7 @@ PLACEHOLDER_LABELS = ("NULL", "Not Available", "Not Mapped", "Unknown/Invalid")
 
 # Code lists up to this size are compiled into the plan; larger ones are joined.
 MAX_INLINE_CODES = 500
+MAX_BROADCAST_CODES = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -85,9 +86,11 @@ def decode_codes(
     if len(entries) <= max_inline:
         tables = {name: {e.code: e.description for e in entries if e.column_name == name} for name in columns}
         return derive(stays, {f"{name}_desc": lookup(name, table, UNKNOWN) for name, table in tables.items()})
+    # A few codes cover most stays, so a join that shuffles by code is the last resort.
+    is_small = labels.count() <= MAX_BROADCAST_CODES
     for name in columns:
         table = labels.where(F.col("column_name") == name).selectExpr("code AS _code", "description AS _label")
-        joined = stays.join(table, F.col(name) == F.col("_code"), "left")
+        joined = stays.join(F.broadcast(table) if is_small else table, F.col(name) == F.col("_code"), "left")
         stays = derive(joined, {f"{name}_desc": or_unknown("_label")}).drop("_code", "_label")
     return stays
 

@@ -1,7 +1,9 @@
 """The corpus tables, and the steps that all operators on documents share."""
 
+import contextlib
 import string
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,9 +46,26 @@ def store(df: DataFrame, effort: int = 3) -> DataFrame:
     path = (scratch_folder(df.sparkSession) / "rows").path
     options = {"compression": "zstd", "parquet.compression.codec.zstd.level": effort, "parquet.block.size": 2**25}
     df.write.options(**options).parquet(path)
+    _return_freed_memory(df.sparkSession)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def _return_freed_memory(spark: SparkSession) -> None:
+    """Have the session's JVM hand freed native memory back to the system, where it has a command for that.
+
+    Compiling the planner's code over a long series of jobs leaves some hundred megabytes with the C allocator, which
+    count against a container's limit although nothing uses them.
+    """
+    jvm = spark._jvm
+    # Only the interface of the JVM's management object is public, so the method has to be taken from there.
+    methods = jvm.java.lang.Class.forName("javax.management.MBeanServer").getMethods()
+    invoke = next(method for method in methods if method.getName() == "invoke")
+    commands = jvm.javax.management.ObjectName("com.sun.management:type=DiagnosticCommand")
+    arguments = jvm.java.util.ArrayList([commands, "systemTrimNativeHeap", None, None]).toArray()
+    with contextlib.suppress(Py4JJavaError):
+        invoke.invoke(jvm.java.lang.management.ManagementFactory.getPlatformMBeanServer(), arguments)
+
+
 def rows_by_key(docs: DataFrame, key: Column) -> DataFrame:
     """One whole document, as the struct ``row``, for each ``key``; the same one on every run."""
     keyed = docs.select(key.alias("key"), F.struct("*").alias("row"))

@@ -61,7 +61,7 @@ class Logistic:
 
     One-hot columns and derived sums are collinear, which costs a gradient method hundreds of passes over the
     data. With about a hundred columns the Hessian is cheap to aggregate, and Newton's method, started from the
-    optimum of one block, needs about four passes over all rows.
+    optimum of one block, needs only a handful of passes over all rows.
     """
 
     penalty: float = 1.0

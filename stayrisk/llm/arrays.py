@@ -42,6 +42,17 @@ def run_sums(values: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return sums
 
 
+def run_windows(lengths: np.ndarray, size: int) -> Iterator[tuple[int, int, np.ndarray]]:
+    """Cut long runs every ``size`` values: each window's start and stop, and how many values of each run it holds.
+
+    Cuts count from a run's own start, so they do not depend on its neighbours.
+    """
+    edges = np.append(0, np.cumsum(lengths, dtype=np.int64))
+    cuts = (cut for run in np.flatnonzero(lengths > size) for cut in range(edges[run] + size, edges[run + 1], size))
+    for start, stop in pairwise([0, *cuts, int(edges[-1])]):
+        yield start, stop, np.diff(np.clip(edges, start, stop))
+
+
 def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The integers of several ranges, one range after the other."""
     return np.repeat(starts - run_starts(lengths), lengths) + np.arange(lengths.sum())

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
@@ -11,7 +12,17 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stayrisk.llm.arrays import Batches, Words, mix, run_numbers, run_starts, run_sums, text_slices, to_binary
+from stayrisk.llm.arrays import (
+    Batches,
+    Words,
+    mix,
+    run_numbers,
+    run_starts,
+    run_sums,
+    run_windows,
+    text_slices,
+    to_binary,
+)
 from stayrisk.llm.corpus import document_id, store, whole_text
 from stayrisk.operators.ordering import first_per_key
 from stayrisk.runtime import collect_bounded, small_frame
@@ -21,6 +32,8 @@ _CHARACTER_SPREAD = np.uint32(0x9E3779B1)
 _DOUBLED_WORD = 1
 _MIN_STEPS = 10_000
 _BYTES_PER_FEATURE = 8
+_WINDOW = 2**19
+_PIECES_PER_TALLY = 8
 
 
 class _Ngrams(NamedTuple):
@@ -35,7 +48,8 @@ class _Ngrams(NamedTuple):
 class NgramHasher:
     """Sends words, word pairs and character n-grams of ``char_sizes`` to ``2 ** bits`` buckets. Case is kept.
 
-    A word or pair counts ``word_weight`` times, or the far more numerous character n-grams would drown it.
+    A word or pair counts ``word_weight`` times, or the far more numerous character n-grams would drown it. Long
+    texts are hashed window by window, which bounds the memory and loses no n-gram at the cuts.
     """
 
     bits: int = 18
@@ -56,10 +70,12 @@ class NgramHasher:
 
     def shares(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The distinct buckets of each text, their shares of its n-grams, and how many there are per text."""
-        kinds = list(self._ngrams(texts))
-        cells = np.concatenate([run_numbers(kind.lengths) << self.bits | kind.buckets for kind in kinds])
-        entries, cells = pd.factorize(cells, sort=True)
-        counts = np.bincount(entries, np.concatenate([np.full(len(kind.buckets), kind.times) for kind in kinds]))
+        cells, counts = np.zeros(0, np.int64), np.zeros(0)
+        for pieces in batched(self._ngrams(texts), _PIECES_PER_TALLY):
+            found = (run_numbers(piece.lengths) << self.bits | piece.buckets for piece in pieces)
+            times = (np.full(len(piece.buckets), piece.times) for piece in pieces)
+            entries, cells = pd.factorize(np.concatenate([cells, *found]), sort=True)
+            counts = np.bincount(entries, np.concatenate([counts, *times]))
         owners, buckets = np.divmod(cells, self.buckets)
         return buckets, counts / np.bincount(owners, counts)[owners], np.bincount(owners)
 
@@ -69,23 +85,26 @@ class NgramHasher:
 
     def _word_ngrams(self, words: Words) -> Iterator[_Ngrams]:
         """All pairs of a word with itself share a bucket, so that stuttering is known in words never seen before."""
-        current = words.hashes()[words.ids]
-        previous = np.roll(current, 1)
-        previous[run_starts(words.lengths)[words.lengths > 0]] = 0
-        pairs = mix(np.where(previous == current, _DOUBLED_WORD, 3 * previous + current))
-        for hashes in (current, pairs):
-            yield _Ngrams((hashes >> (64 - self.bits)).view(np.int64), words.lengths, self.word_weight)
+        # A text's first word follows a word past the vocabulary's end, whose hash is zero.
+        known, earlier = np.append(words.hashes(), np.uint64(0)), np.roll(words.ids, 1)
+        earlier[run_starts(words.lengths)[words.lengths > 0]] = len(words.vocabulary)
+        for start, stop, lengths in run_windows(words.lengths, _WINDOW):
+            previous, current = known[earlier[start:stop]], known[words.ids[start:stop]]
+            pairs = mix(np.where(previous == current, _DOUBLED_WORD, 3 * previous + current))
+            for hashes in (current, pairs):
+                yield _Ngrams((hashes >> (64 - self.bits)).view(np.int64), lengths, self.word_weight)
 
     def _character_ngrams(self, texts: pa.Array) -> Iterator[_Ngrams]:
         """Spaces between the texts keep every n-gram within one of them, and give an empty text n-grams too."""
         margin = " " * max(self.char_sizes)
-        points = np.frombuffer(margin.join(["", *texts.to_pylist(), ""]).encode("utf-32-le"), "<u4")
-        lengths = pc.utf8_length(texts).to_numpy().astype(np.int64) + len(margin)
-        hashes = np.ones(lengths.sum(), np.uint32)
-        for size in range(1, len(margin) + 1):
-            hashes = hashes * _CHARACTER_STEP + points[size - 1:][:len(hashes)]
-            if size in self.char_sizes:
-                yield _Ngrams(hashes * _CHARACTER_SPREAD >> (32 - self.bits), lengths, 1)
+        joined = margin.join(["", *texts.to_pylist(), ""])
+        for start, stop, lengths in run_windows(pc.utf8_length(texts).to_numpy() + len(margin), _WINDOW):
+            points = np.frombuffer(joined[start:stop + len(margin)].encode("utf-32-le"), "<u4")
+            hashes = np.ones(stop - start, np.uint32)
+            for size in range(1, len(margin) + 1):
+                hashes = hashes * _CHARACTER_STEP + points[size - 1:][:len(hashes)]
+                if size in self.char_sizes:
+                    yield _Ngrams(hashes * _CHARACTER_SPREAD >> (32 - self.bits), lengths, 1)
 
 
 class Example(NamedTuple):

@@ -45,6 +45,16 @@ def test_features_of_a_text_do_not_depend_on_its_neighbours():
     assert hasher.means(pa.array(texts), weights) == pytest.approx(alone)
 
 
+@pytest.mark.parametrize("window", [1, 2, 7, 100])
+def test_features_do_not_depend_on_where_long_texts_are_cut(monkeypatch, window):
+    hasher, texts = NgramHasher(bits=12), pa.array([(text or "")[:300] for _, text in ODD_TEXTS] + ["a a a b"])
+    weights = np.random.default_rng(0).normal(size=hasher.buckets)
+    shares, means = hasher.shares(texts), hasher.means(texts, weights)
+    monkeypatch.setattr("stayrisk.llm.ngram_features._WINDOW", window)
+    np.testing.assert_equal(hasher.shares(texts), shares)
+    assert hasher.means(texts, weights) == pytest.approx(means)
+
+
 def test_sample_is_bounded_repeatable_and_ignores_unusable_labels(corpus, frame):
     _, docs, labels = corpus
 

@@ -1,6 +1,8 @@
 """Near-duplicate detection by SimHash fingerprints of word shingles."""
 
-from itertools import batched, islice, repeat
+import re
+from collections.abc import Iterator
+from itertools import batched, chain, islice, repeat, tee
 
 import numpy as np
 import pyarrow as pa
@@ -16,14 +18,22 @@ from stayrisk.operators.joins import salted_lookup
 
 _SEED = 42
 _SHINGLES_AT_ONCE = 2**16 - 1
+# About 64 kB of text, up to the end of a word.
+_STRETCH = re.compile(rb"(?s).{1,65536}\S*")
+
+
+def _shingles(text: bytes, shingle_words: int) -> Iterator[bytes]:
+    """Split ``text`` stretch by stretch, since a list of all its words would take ten times its size."""
+    words = chain.from_iterable(stretch[0].lower().split() for stretch in _STRETCH.finditer(text))
+    opening = list(islice(words, shingle_words))
+    shifted = (islice(copy, first, None) for first, copy in enumerate(tee(chain(opening, words), len(opening))))
+    return map(b" ".join, zip(*shifted, strict=False))
 
 
 def fingerprint(text: bytes, shingle_words: int) -> int:
     """A bit is set if it is set in the XXH64 of more than half of the shingles, with A to Z lower-cased."""
-    words = text.lower().split()
-    windows = zip(*(islice(words, first, None) for first in range(min(shingle_words, len(words)))), strict=False)
     votes, shingles = np.zeros(64, np.int64), 0
-    for digests in batched(map(xxhash.xxh64_digest, map(b" ".join, windows), repeat(_SEED)), _SHINGLES_AT_ONCE):
+    for digests in batched(map(xxhash.xxh64_digest, _shingles(text, shingle_words), repeat(_SEED)), _SHINGLES_AT_ONCE):
         bits = np.unpackbits(np.frombuffer(b"".join(digests), np.uint8)).reshape(-1, 64)
         votes += bits.sum(axis=0, dtype=np.uint16)
         shingles += len(digests)

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import io
 import json
+from contextlib import closing
 from dataclasses import dataclass
 from typing import Any
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
@@ -85,17 +88,26 @@ class Folder:
         return [row.asDict() for row in rows]
 
     def write_json(self, name: str, document: Any) -> None:
-        file_system, path = (self / f"{name}.json")._locate()
-        stream = file_system.create(path, False)
-        try:
-            stream.write(json.dumps(document, indent=2).encode())
-        finally:
-            stream.close()
+        self._write_bytes(f"{name}.json", json.dumps(document, indent=2).encode())
 
     def read_json(self, name: str) -> Any:
-        file_system, path = (self / f"{name}.json")._locate()
-        stream = file_system.open(path)
-        try:
-            return json.loads(stream.readAllBytes())
-        finally:
-            stream.close()
+        return json.loads(self._read_bytes(f"{name}.json"))
+
+    def write_arrays(self, name: str, **arrays: np.ndarray) -> None:
+        """Write a model's parameters as one ``.npz`` file."""
+        content = io.BytesIO()
+        np.savez(content, **arrays)
+        self._write_bytes(f"{name}.npz", content.getvalue())
+
+    def read_arrays(self, name: str) -> dict[str, np.ndarray]:
+        return dict(np.load(io.BytesIO(self._read_bytes(f"{name}.npz"))))
+
+    def _write_bytes(self, name: str, content: bytes) -> None:
+        file_system, path = (self / name)._locate()
+        with closing(file_system.create(path, False)) as stream:
+            stream.write(content)
+
+    def _read_bytes(self, name: str) -> bytes:
+        file_system, path = (self / name)._locate()
+        with closing(file_system.open(path)) as stream:
+            return stream.readAllBytes()

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stayrisk.operators.ordering import Order, first_per_key
@@ -25,6 +26,7 @@ class KeyedTable:
     key: Sequence[str]
     order: Order
     max_pending: int = 32
+    max_broadcast_keys: int = 2_000_000
 
     def _parts(self) -> list[str]:
         """The change sets since the newest snapshot, and that snapshot."""
@@ -39,10 +41,20 @@ class KeyedTable:
         return bool(self._parts())
 
     def read(self) -> DataFrame:
-        """The table as it is now. Later upserts do not affect the result."""
-        parts = self._parts()
-        rows = self.folder.spark.read.schema(self.schema).parquet(*parts)
-        return first_per_key(rows, self.key, self.order) if len(parts) > 1 else rows
+        """The table as it is now. Later upserts do not affect the result.
+
+        Up to ``max_broadcast_keys`` pending changes, only they and the rows that they contest are shuffled.
+        """
+        parts, reader = self._parts(), self.folder.spark.read.schema(self.schema)
+        if len(parts) <= 1:
+            return reader.parquet(*parts)
+        pending, settled = reader.parquet(*parts[:-1]), reader.parquet(parts[-1])
+        if pending.count() > self.max_broadcast_keys:
+            return first_per_key(settled.union(pending), self.key, self.order)
+        changed = F.broadcast(pending.select(F.struct(*self.key).alias("_changed")))
+        same_key = F.struct(*self.key) == F.col("_changed")
+        contested = settled.join(changed, same_key, "left_semi").union(pending)
+        return settled.join(changed, same_key, "left_anti").union(first_per_key(contested, self.key, self.order))
 
     def upsert(self, rows: DataFrame) -> None:
         changes = first_per_key(rows.select(*StructType.fromDDL(self.schema).names), self.key, self.order)

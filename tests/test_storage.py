@@ -1,8 +1,11 @@
+from collections import Counter
 from types import SimpleNamespace
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from stayrisk.operators.ordering import first_per_key
 from stayrisk.plans.cohort import build_cohort, merge_files_into_cohort
 from stayrisk.runtime import TooManyRows, collect_bounded, scratch_folder
 from stayrisk.sources.folders import Folder
@@ -25,6 +28,14 @@ def test_a_rerun_replaces_outputs_only_when_it_completes(spark, tmp_path):
     assert latest(spark, str(tmp_path)).read_json("result") == {"é": 2}
 
 
+def test_arrays_come_back_with_their_shapes_and_types(spark, tmp_path):
+    folder = Folder(spark, str(tmp_path))
+    arrays = {"matrix": np.eye(3, dtype=np.float32), "key": np.array([2**64 - 1], np.uint64), "none": np.zeros(0, bool)}
+    folder.write_arrays("model", **arrays)
+    for name, array in arrays.items():
+        np.testing.assert_array_equal(folder.read_arrays("model")[name], array, strict=True)
+
+
 def test_scratch_space_lies_in_the_checkpoint_folder(spark):
     assert scratch_folder(spark).path.startswith(spark.sparkContext.getCheckpointDir())
 
@@ -41,9 +52,10 @@ def test_an_oversized_table_is_refused_not_truncated(spark):
         collect_bounded(spark.range(4), 3, "rows")
 
 
-def test_keyed_table_is_indifferent_to_order_repeats_and_snapshots(spark, frame, tmp_path):
+@pytest.mark.parametrize("max_broadcast_keys", [0, 100])
+def test_keyed_table_is_indifferent_to_order_repeats_and_snapshots(spark, frame, tmp_path, max_broadcast_keys):
     schema = "k int, version int"
-    table = KeyedTable(Folder(spark, str(tmp_path)), schema, ["k"], [F.desc("version")], max_pending=2)
+    table = KeyedTable(Folder(spark, str(tmp_path)), schema, ["k"], [F.desc("version")], 2, max_broadcast_keys)
     assert rows_of(table.read()) == []
     for batch in ([(1, 2), (2, 1), (2, 1)], [(1, 1), (3, 5)], [(1, 1), (3, 5)], [], [(2, 9)]):
         table.upsert(frame(schema, batch))
@@ -51,6 +63,21 @@ def test_keyed_table_is_indifferent_to_order_repeats_and_snapshots(spark, frame,
     assert list(tmp_path.glob("*/snapshot"))
 
 
+def test_reading_a_keyed_table_resolves_only_the_changed_keys(spark, frame, tmp_path, monkeypatch):
+    schema, resolved = "k int, part string, version int", []
+    table = KeyedTable(Folder(spark, str(tmp_path)), schema, ["k", "part"], [F.desc("version")])
+    table.upsert(frame(schema, [(k, None, 5) for k in range(100)]))
+    table.upsert(frame(schema, [(0, None, 6), (1, None, 4), (1, "new", 1)]))
+
+    def record(rows, *rule):
+        resolved.append(rows.count())
+        return first_per_key(rows, *rule)
+
+    monkeypatch.setattr("stayrisk.sources.keyed_table.first_per_key", record)
+    expected = [(0, None, 6), (1, "new", 1), *((k, None, 5) for k in range(1, 100))]
+    assert Counter(map(tuple, table.read().collect())) == Counter(expected) and resolved == [5]
+
+
 def test_stored_cohort_lacks_its_constant_columns(spark, small_dir, tmp_path):
     cohort = build_cohort(spark, small_dir, str(tmp_path))
     version = latest(spark, str(tmp_path))

@@ -1,9 +1,9 @@
 """Hashed word and character n-grams, and the labelled sample that the quality models learn from."""
 
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from itertools import batched
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 import numpy as np
 import pandas as pd
@@ -26,6 +26,7 @@ from stayrisk.llm.arrays import (
 from stayrisk.llm.corpus import document_id, store, whole_text
 from stayrisk.operators.ordering import first_per_key
 from stayrisk.runtime import collect_bounded, small_frame
+from stayrisk.sources.folders import Folder
 
 _CHARACTER_STEP = np.uint32(0x01000193)
 _CHARACTER_SPREAD = np.uint32(0x9E3779B1)
@@ -60,6 +61,14 @@ class NgramHasher:
     def buckets(self) -> int:
         return 2**self.bits
 
+    def save(self, folder: Folder) -> None:
+        folder.write_json("hasher", asdict(self))
+
+    @classmethod
+    def load(cls, folder: Folder) -> Self:
+        saved = folder.read_json("hasher")
+        return cls(saved["bits"], tuple(saved["char_sizes"]), saved["word_weight"])
+
     def means(self, texts: pa.Array, weights: np.ndarray) -> np.ndarray:
         """For each text, the mean of ``weights`` over the buckets of its n-grams."""
         sums, sizes = np.zeros(len(texts)), np.zeros(len(texts), np.int64)

@@ -6,6 +6,7 @@ softmax layer turns that mean into the probabilities of the labels 0 and 1.
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from stayrisk.llm.arrays import sigmoid, text_slices
 from stayrisk.llm.corpus import document_id, whole_text
 from stayrisk.llm.ngram_features import Example, NgramHasher, Step, descent_steps, fit_on_sample, labelled_sample
+from stayrisk.sources.folders import Folder
 
 
 @dataclass(frozen=True)
@@ -47,6 +49,14 @@ class SubwordClassifier:
         """The rows, with all their columns, that score ``threshold`` or more."""
         return docs.where(self.probability() >= threshold)
 
+    def save(self, folder: Folder) -> None:
+        self.hasher.save(folder)
+        folder.write_arrays("classifier", embeddings=self.embeddings, output=self.output, bias=self.bias)
+
+    @classmethod
+    def load(cls, folder: Folder) -> Self:
+        return cls(NgramHasher.load(folder), **folder.read_arrays("classifier"))
+
 
 def train_subword_classifier(
     docs: DataFrame,

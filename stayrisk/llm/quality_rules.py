@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable
 from dataclasses import dataclass
+from typing import Self
 
 import numpy as np
 import pandas as pd
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from stayrisk.llm.arrays import Batches, Words, run_numbers, run_sums, sigmoid, text_slices
 from stayrisk.llm.corpus import document_id, whole_text
 from stayrisk.llm.ngram_features import Example, NgramHasher, Step, descent_steps, fit_on_sample, labelled_sample
+from stayrisk.sources.folders import Folder
 
 STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
@@ -31,6 +33,15 @@ class QualityRegression:
     def probabilities(self, texts: pa.Array) -> np.ndarray:
         return sigmoid(self.hasher.means(texts, self.weights) + self.bias)
 
+    def save(self, folder: Folder) -> None:
+        self.hasher.save(folder)
+        folder.write_arrays("regression", weights=self.weights, bias=np.array(self.bias))
+
+    @classmethod
+    def load(cls, folder: Folder) -> Self:
+        saved = folder.read_arrays("regression")
+        return cls(NgramHasher.load(folder), saved["weights"], float(saved["bias"]))
+
 
 def train_quality_regression(
     docs: DataFrame,

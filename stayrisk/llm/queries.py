@@ -1,5 +1,10 @@
-"""The operators applied to the corpus tables with the settings used in production."""
+"""The operators applied to the corpus tables with the settings used in production.
 
+A job that fits a model saves it if given an ``output`` folder. Given that folder as ``model``, it scores with the saved
+model instead of fitting one, so another corpus needs no labels and gets comparable scores.
+"""
+
+from collections.abc import Callable
 from itertools import cycle
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,15 +15,16 @@ from stayrisk.llm.credentials import STRONG, scan_secrets
 from stayrisk.llm.exact_dedup import find_exact_copies
 from stayrisk.llm.mixing import Mixture, mix_sources
 from stayrisk.llm.packing import cut_pieces, pack_pieces
-from stayrisk.llm.quality_classifier import train_subword_classifier
-from stayrisk.llm.quality_rules import apply_quality_rules, train_quality_regression
+from stayrisk.llm.quality_classifier import SubwordClassifier, train_subword_classifier
+from stayrisk.llm.quality_rules import QualityRegression, apply_quality_rules, train_quality_regression
 from stayrisk.llm.simhash import find_near_copies
-from stayrisk.llm.suffix_tree import fit_suffix_tree
+from stayrisk.llm.suffix_tree import SuffixTreeModel, fit_suffix_tree
 from stayrisk.llm.symbol_blocks import symbol_blocks
 from stayrisk.llm.tokens import tokenizer_file
 from stayrisk.llm.training_shards import write_training_shards
 from stayrisk.llm.url_filter import RULE_SCHEMA, judge_urls
 from stayrisk.runtime import scratch_folder, small_frame
+from stayrisk.sources.versions import latest, publish
 
 # Host, path and verdict of each rule for crawled pages.
 URL_RULES = (
@@ -57,6 +63,16 @@ def packing_plan(docs: DataFrame) -> DataFrame:
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_LENGTH)
 
 
+def _load_or_fit[Model: (SubwordClassifier, QualityRegression, SuffixTreeModel)](
+    spark: SparkSession, kind: type[Model], model: str | None, output: str | None, fit: Callable[[], Model]
+) -> Model:
+    fitted = kind.load(latest(spark, model)) if model else fit()
+    if output:
+        with publish(spark, output) as version:
+            fitted.save(version)
+    return fitted
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block every page by the longest rule that fits its url."""
     return judge_urls(read_corpus(spark, data_dir, "pages"), small_frame(spark, URL_RULES, RULE_SCHEMA))
@@ -81,16 +97,18 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def language_model_scores(
+    spark: SparkSession, data_dir: str, output: str | None = None, model: str | None = None
+) -> DataFrame:
     """Score every document under a suffix tree learned from nine folds in ten, beside its unigram score."""
     blocks = symbol_blocks(read_corpus(spark, data_dir), trains=~held_out(10, 0))
-    model = fit_suffix_tree(blocks)
-    return model.score(blocks).select(
+    tree = _load_or_fit(spark, SuffixTreeModel, model, output, lambda: fit_suffix_tree(blocks))
+    return tree.score(blocks).select(
         "doc_id",
         held_out(10, 0),
         "n_tokens",
         "n_known",
-        F.lit(model.training_tokens).cast("long").alias("train_tokens"),
+        F.lit(tree.training_tokens).cast("long").alias("train_tokens"),
         F.col("unigram_score").alias("base_score"),
         "score",
     )
@@ -103,10 +121,16 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+def quality_verdicts(
+    spark: SparkSession, data_dir: str, output: str | None = None, model: str | None = None
+) -> DataFrame:
     """Measure every document, and keep it if it passes the word rules and the calibrated regression."""
     docs = read_corpus(spark, data_dir)
-    return apply_quality_rules(docs, train_quality_regression(docs, training_labels(spark, data_dir)))
+
+    def fit() -> QualityRegression:
+        return train_quality_regression(docs, training_labels(spark, data_dir))
+
+    return apply_quality_rules(docs, _load_or_fit(spark, QualityRegression, model, output, fit))
 
 
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,9 +151,15 @@ def training_order(spark: SparkSession, data_dir: str, output: str | None = None
     return write_training_shards(docs, folder, tokenizer_file(TOKENIZER), SEQUENCE_LENGTH, key=key)
 
 
-def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def quality_scores(
+    spark: SparkSession, data_dir: str, output: str | None = None, model: str | None = None
+) -> DataFrame:
     """Give every document its probability of good quality under the subword classifier."""
     docs = read_corpus(spark, data_dir)
-    return train_subword_classifier(docs, training_labels(spark, data_dir)).score(docs).select(
+
+    def fit() -> SubwordClassifier:
+        return train_subword_classifier(docs, training_labels(spark, data_dir))
+
+    return _load_or_fit(spark, SubwordClassifier, model, output, fit).score(docs).select(
         "doc_id", held_out(3, 1), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
     )

@@ -12,8 +12,10 @@ never cut; they stay sharded, and blocks of text send their distinct lookups to
 import math
 from dataclasses import dataclass
 from functools import partial
+from typing import Self
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +25,7 @@ from stayrisk.llm.context_tree import ROOT, ContextTree, frequent_contexts
 from stayrisk.llm.successor_counts import PAIR_SCHEMA, Counts, Sharding, count_successors
 from stayrisk.llm.symbol_blocks import Block
 from stayrisk.runtime import collect_bounded
+from stayrisk.sources.folders import Folder
 
 _SCORES = "doc_id long, n_tokens long, n_known long, unigram_score double, score double"
 
@@ -120,6 +123,30 @@ class SuffixTreeModel:
         answers = asked.cogroup(held).applyInArrow(answer, "block long, shard long, unigrams binary, logs binary")
         return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(add_up, _SCORES)
 
+    def save(self, folder: Folder) -> None:
+        """The nodes become one file; the counts stay a table, which tasks write."""
+        smoothing, tree = self.smoothing, self.smoothing.tree
+        folder.write_table("counts", self.counts)
+        folder.write_arrays(
+            "nodes",
+            keys=tree.keys.to_numpy(),
+            parents=tree.parents,
+            depths=tree.depths,
+            totals=smoothing.totals,
+            kinds=smoothing.kinds,
+            retained=self.retained,
+        )
+        folder.write_json("suffix_tree", {
+            "discount": smoothing.discount, "pseudo_count": smoothing.pseudo_count, "shards": self.sharding.shards
+        })
+
+    @classmethod
+    def load(cls, folder: Folder) -> Self:
+        nodes, settings = folder.read_arrays("nodes"), folder.read_json("suffix_tree")
+        tree = ContextTree(pd.Index(nodes["keys"]), nodes["parents"], nodes["depths"])
+        smoothing = Smoothing(tree, nodes["totals"], nodes["kinds"], settings["discount"], settings["pseudo_count"])
+        return cls(smoothing, nodes["retained"], Sharding(tree, settings["shards"]), folder.read_table("counts"))
+
 
 def fit_suffix_tree(
     blocks: DataFrame,

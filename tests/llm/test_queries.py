@@ -115,3 +115,12 @@ def test_quality_scores_are_right_on_held_out_rows_and_blind_to_their_labels(spa
     pq.write_table(pa.Table.from_pylist(flipped, table.schema), tmp_path / "labels.parquet")
     (tmp_path / "documents.parquet").symlink_to(f"{medium_dir}/documents.parquet")
     assert sorted(queries.quality_scores(spark, str(tmp_path)).collect()) == found
+
+
+@pytest.mark.parametrize("query", [queries.quality_scores, queries.quality_verdicts, queries.language_model_scores])
+def test_a_saved_model_scores_another_corpus_alike_without_labels(spark, small_dir, tmp_path, query):
+    fitted = {row.doc_id: row for row in query(spark, small_dir, output=f"{tmp_path}/model").collect()}
+    some = pq.read_table(f"{small_dir}/documents.parquet").slice(50, 30)
+    pq.write_table(some, tmp_path / "documents.parquet")
+    loaded = query(spark, str(tmp_path), model=f"{tmp_path}/model").collect()
+    assert sorted(loaded) == sorted(fitted[doc_id] for doc_id in some["doc_id"].to_pylist())

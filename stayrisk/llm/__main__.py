@@ -5,6 +5,7 @@ from collections.abc import Sequence
 
 from stayrisk import cli
 from stayrisk.llm import queries
+from stayrisk.llm.training_shards import verify_shards
 
 _JOBS = (
     queries.url_verdicts,
@@ -17,6 +18,7 @@ _JOBS = (
     queries.source_mix,
     queries.packed_sequences,
     queries.training_order,
+    verify_shards,
 )
 
 

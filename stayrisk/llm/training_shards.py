@@ -12,13 +12,14 @@ import zlib
 from collections.abc import Iterator
 from dataclasses import asdict, dataclass
 from functools import partial
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.fs
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stayrisk.llm.arrays import Batches, even_cuts, run_starts
@@ -96,19 +97,55 @@ def write_training_shards(
     return index
 
 
-def read_sequences(folder: str, first_slot: int = 0) -> Iterator[np.ndarray]:
-    """The sequences in ``folder`` (a URI or an absolute path) in training order, from ``first_slot`` on."""
+def read_sequences(folder: str, first_slot: int = 0, rank: int = 0, ranks: int = 1) -> Iterator[np.ndarray]:
+    """The sequences in ``folder`` (a URI or an absolute path) in training order, from ``first_slot`` on.
+
+    Data-parallel readers, each with its own ``rank`` below ``ranks``, take the slots in turn. Together they read the
+    same order however many they are, so a run may resume with another number of them.
+    """
+    if first_slot < 0 or not 0 <= rank < ranks:
+        raise ValueError("first_slot and rank cannot be negative, and rank must be below ranks")
     file_system, path = pyarrow.fs.FileSystem.from_uri(folder)
     with file_system.open_input_stream(f"{path}/layout.json") as file:
         layout = ShardLayout(**json.loads(file.read()))
-    first_shard, skipped = divmod(min(first_slot, layout.sequences), layout.shard_sequences)
-    for shard in range(first_shard, layout.shards):
+    own_slots = range(first_slot + rank, layout.sequences, ranks)
+    for shard, slots in groupby(own_slots, lambda slot: slot // layout.shard_sequences):
         with file_system.open_input_file(f"{path}/{_shard_name(shard)}") as file:
-            file.seek(skipped * layout.stride if shard == first_shard else 0)
-            while record := file.read(layout.stride):
+            for slot in slots:
+                record = file.read_at(layout.stride, slot % layout.shard_sequences * layout.stride)
+                if len(record) < layout.stride:
+                    raise EOFError(f"{_shard_name(shard)} ends before the end of slot {slot}")
                 yield np.frombuffer(record, layout.dtype)
 
 
+def verify_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Check every shard in ``folder`` against the checksums of its index.
+
+    Returns ``shard, sequences, damaged, passed``. A sequence that is altered, cut short or in a missing file counts as
+    ``damaged``. A shard has ``passed`` if it has no such sequence and no further bytes. Only the index is shuffled.
+    """
+    stored = Folder(spark, folder)
+    uri, layout = stored.uri, ShardLayout(**stored.read_json("layout"))
+
+    def verify(index: pa.Table) -> pa.Table:
+        shard, (file_system, path) = index["shard"][0].as_py(), pyarrow.fs.FileSystem.from_uri(uri)
+        try:
+            with file_system.open_input_stream(f"{path}/{_shard_name(shard)}") as file:
+                content = memoryview(file.read())
+        except FileNotFoundError:
+            content = memoryview(b"")
+        found = [zlib.crc32(content[start:start + layout.stride]) for start in index["byte_offset"].to_pylist()]
+        damaged = np.count_nonzero(found != index["ids_crc32"].to_numpy())
+        passed = not damaged and len(content) == len(found) * layout.stride
+        return pa.table({"shard": [shard], "sequences": [len(found)], "damaged": [damaged], "passed": [passed]})
+
+    # The index is tiny beside the files that it describes, so their size sets the number of tasks.
+    tasks = max(task_count(spark), layout.sequences * layout.stride // _TASK_BYTES)
+    checksums = stored.read_table("index").select("shard", "byte_offset", "ids_crc32")
+    by_shard = checksums.repartition(tasks, "shard").groupBy("shard")
+    return by_shard.applyInArrow(verify, "shard long, sequences long, damaged long, passed boolean")
+
+
 def _shard_name(shard: int) -> str:
     return f"shard-{shard:08d}.bin"
 

@@ -5,9 +5,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from stayrisk.llm.__main__ import main
 from stayrisk.llm.permutation import permute
-from stayrisk.llm.training_shards import read_sequences, write_training_shards
-from tests.llm.support import ODD_TEXTS
+from stayrisk.llm.training_shards import read_sequences, verify_shards, write_training_shards
+from tests.llm.support import ODD_TEXTS, prose
 from tests.llm.test_packing import plain_ids
 
 
@@ -40,6 +41,9 @@ def test_shards_hold_every_token_once_and_reading_can_resume(documents, tokenize
 
     for slot in (32, 77, len(sequences), len(sequences) + 100):
         assert [ids.tolist() for ids in read_sequences(str(tmp_path / "first"), slot)] == sequences[slot:]
+    for rank, ranks in ((0, 3), (2, 3), (5, 70)):
+        own = read_sequences(str(tmp_path / "first"), 77, rank, ranks)
+        assert [ids.tolist() for ids in own] == sequences[77 + rank::ranks]
     assert write("again", key=1) == (index, sequences)
     _, reordered = write("other key", key=2)
     assert reordered != sequences and sorted(reordered) == sorted(sequences)
@@ -47,6 +51,24 @@ def test_shards_hold_every_token_once_and_reading_can_resume(documents, tokenize
         write("first", key=1)
 
 
-def test_no_documents_give_no_shards(documents, tokenizer_path, tmp_path):
+def test_no_documents_give_no_shards(spark, documents, tokenizer_path, tmp_path):
     assert write_training_shards(documents([]), str(tmp_path), tokenizer_path).collect() == []
     assert list(read_sequences(str(tmp_path))) == []
+    assert verify_shards(spark, str(tmp_path)).collect() == []
+
+
+def test_damaged_shards_are_found_and_never_read_past(spark, documents, tokenizer_path, tmp_path):
+    write_training_shards(documents([(1, prose(1, 2000))]), str(tmp_path), tokenizer_path, 50, shard_sequences=8)
+    assert main(["verify-shards", str(tmp_path)]) == 0
+
+    # The damage is made up for the test: a file cut at a record's end, a flipped bit, a stray byte and a lost file.
+    cut, flipped, extended, lost, *_ = sorted(tmp_path.glob("shard-*.bin"))
+    cut.write_bytes(cut.read_bytes()[:500])
+    flipped.write_bytes(bytes([flipped.read_bytes()[0] ^ 1]) + flipped.read_bytes()[1:])
+    extended.write_bytes(extended.read_bytes() + b"\0")
+    lost.unlink()
+    failed = verify_shards(spark, str(tmp_path)).where("NOT passed").select("shard", "damaged")
+    assert dict(failed.collect()) == {0: 3, 1: 1, 2: 0, 3: 8}
+    assert main(["verify-shards", str(tmp_path)]) == 1
+    with pytest.raises(EOFError, match="slot 5"):
+        list(read_sequences(str(tmp_path)))

@@ -68,11 +68,29 @@ def _return_freed_memory(spark: SparkSession) -> None:
 
 def rows_by_key(docs: DataFrame, key: Column) -> DataFrame:
     """One whole document, as the struct ``row``, for each ``key``; the same one on every run."""
-    keyed = docs.select(key.alias("key"), F.struct("*").alias("row"))
-    return first_per_key(keyed, ["key"], [F.col("row").dropFields("text").cast("string")])
+    return _one_per_key(_keyed(docs, key))
 
 
-def keep_documents(docs: DataFrame, winners: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose ``doc_id`` and ``text_key`` are in ``winners``; a repeated row stays once."""
-    rows = rows_by_key(docs, F.struct(document_id(), text_key()))
-    return rows.join(winners.select(F.struct("doc_id", "text_key").alias("key")), "key", "left_semi").select("row.*")
+def keep_documents(docs: DataFrame, verdicts: DataFrame, max_broadcast_keys: int = 2**21) -> DataFrame:
+    """The rows of ``docs`` that ``verdicts`` (``doc_id, text_key, kept`` per row) keeps; a repeated one stays once.
+
+    If at most ``max_broadcast_keys`` documents go or are repeated, their keys are broadcast and all other texts stay
+    where they are. Beyond that, the texts are shuffled once to meet their verdicts. The result is the same.
+    """
+    by_key = verdicts.groupBy(F.struct("doc_id", "text_key").alias("key"))
+    affected = store(by_key.agg(F.expr("bool_or(kept) AS kept"), F.expr("count(*) AS n")).where("n > 1 OR NOT kept"))
+    rows = _keyed(docs, F.struct(document_id(), text_key()))
+    if affected.count() > max_broadcast_keys:
+        return _one_per_key(rows).join(affected.where("NOT kept"), "key", "left_anti").select("row.*")
+    untouched = rows.join(F.broadcast(affected), "key", "left_anti")
+    if (stay_once := affected.where("kept")).isEmpty():
+        return untouched.select("row.*")
+    return untouched.unionByName(_one_per_key(rows.join(F.broadcast(stay_once), "key", "left_semi"))).select("row.*")
+
+
+def _keyed(docs: DataFrame, key: Column) -> DataFrame:
+    return docs.select(key.alias("key"), F.struct("*").alias("row"))
+
+
+def _one_per_key(rows: DataFrame) -> DataFrame:
+    return first_per_key(rows, ["key"], [F.col("row").dropFields("text").cast("string")])

@@ -74,7 +74,7 @@ def find_exact_copies(
 
 def drop_exact_copies(docs: DataFrame, keep: Keep = "smallest", fold_case: bool = False) -> DataFrame:
     """The rows of ``docs`` that :func:`find_exact_copies` keeps, with all their columns."""
-    return keep_documents(docs, find_exact_copies(docs, keep, fold_case).where("kept"))
+    return keep_documents(docs, find_exact_copies(docs, keep, fold_case))
 
 
 def _bundle(fold_case: bool, batches: Batches) -> Batches:

@@ -78,4 +78,4 @@ def find_near_copies(docs: DataFrame, shingle_words: int = 4, max_distance: int
 
 def drop_near_copies(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
     """One row of ``docs``, with all its columns, for each component of :func:`find_near_copies`."""
-    return keep_documents(docs, find_near_copies(docs, shingle_words, max_distance).where("kept"))
+    return keep_documents(docs, find_near_copies(docs, shingle_words, max_distance))

@@ -28,9 +28,9 @@ _MAY_REPEAT = ("encounters", "model_scores", "live_scores", "discharge_feed")
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """Started outside the repository, so that tasks cannot import the package, as on a cluster."""
+    """As on a cluster, a failed task is tried again, and tasks cannot import the package from the working folder."""
     with contextlib.chdir(tmp_path_factory.mktemp("spark")):
-        session = build_session("local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"})
+        session = build_session("local[*,2]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"})
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

@@ -89,7 +89,9 @@ def keep_documents(docs: DataFrame, verdicts: DataFrame, max_broadcast_keys: int
 
 
 def _keyed(docs: DataFrame, key: Column) -> DataFrame:
-    return docs.select(key.alias("key"), F.struct("*").alias("row"))
+    """``key`` is a struct. Its fields are made nullable, as stored ones are, or a join would cast and reshuffle it."""
+    stored_type = docs.select(key).schema[0].dataType.toNullable()
+    return docs.select(key.cast(stored_type).alias("key"), F.struct("*").alias("row"))
 
 
 def _one_per_key(rows: DataFrame) -> DataFrame:

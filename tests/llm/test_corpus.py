@@ -1,7 +1,10 @@
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
-from stayrisk.llm.corpus import document_id, keep_documents, text_key
+from stayrisk.llm.corpus import document_id, keep_documents, store, text_key
+from stayrisk.llm.mixing import mix_sources
 from tests.llm.support import ODD_TEXTS, unordered
 
 
@@ -18,7 +21,13 @@ def test_the_same_rows_stay_with_or_without_a_broadcast(documents, as_if_large,
     assert unordered(row[:2] for row in kept.collect()) == unordered({row for row in rows if (row[0] or 0) % 2 == 0})
 
 
-def test_dropping_few_documents_shuffles_no_text(documents, as_if_large, capsys):
-    docs = documents([(doc_id, f"text {doc_id}") for doc_id in range(10)])
-    keep_documents(docs, verdicts_of(docs)).explain()
-    assert "hashpartitioning" not in capsys.readouterr().out
+def shuffles_of_whole_rows(df, capsys) -> int:
+    df.explain("formatted")
+    return len(re.findall(r"\) Exchange\nInput .*\brow#", capsys.readouterr().out))
+
+
+def test_texts_are_shuffled_once_at_most_and_not_at_all_if_few_go(documents, as_if_large, capsys):
+    docs = store(documents([(doc_id, f"text {doc_id}", "web") for doc_id in range(10)]))
+    assert shuffles_of_whole_rows(keep_documents(docs, verdicts_of(docs)), capsys) == 0
+    assert shuffles_of_whole_rows(keep_documents(docs, verdicts_of(docs), max_broadcast_keys=0), capsys) == 1
+    assert shuffles_of_whole_rows(mix_sources(docs, {"web": 1}).documents(), capsys) == 1

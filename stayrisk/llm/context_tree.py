@@ -78,6 +78,9 @@ def _report(max_depth: int, share: float, batches: Batches) -> Batches:
         enough, parents = share * len(at), np.zeros(len(at), np.uint64)
         for depth in range(1, max_depth + 1):
             earlier = block.tokens[at - depth]
+            # A context is no more frequent than its earliest word, which is cheaper to count.
+            possible = np.flatnonzero((np.bincount(earlier) >= enough)[earlier])
+            at, parents, earlier = at[possible], parents[possible], earlier[possible]
             contexts, keys = pd.factorize(mix(parents + block.symbols[earlier]))
             counts, parent_keys = np.bincount(contexts), np.empty_like(keys)
             parent_keys[contexts] = parents

@@ -2,6 +2,8 @@
 
 import contextlib
 import string
+from collections.abc import Iterable
+from functools import reduce
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -50,6 +52,17 @@ def store(df: DataFrame, effort: int = 3) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def store_in_turn(parts: Iterable[DataFrame]) -> DataFrame:
+    """Store the union of ``parts`` part by part, so that the disks hold the shuffles of only one at a time."""
+    stored = []
+    for part in parts:
+        # Spark lets go of a shuffle's files when the JVM collects its plan, which lives on until the next query.
+        part.sparkSession.range(0).collect()
+        part.sparkSession._jvm.System.gc()
+        stored.append(store(part))
+    return reduce(DataFrame.unionByName, stored)
+
+
 def _return_freed_memory(spark: SparkSession) -> None:
     """Have the session's JVM hand freed native memory back to the system, where it has a command for that.
 

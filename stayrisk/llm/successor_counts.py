@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -53,6 +54,20 @@ class Counts:
         return np.append(self.counts, 0)[found].reshape(asked.shape)
 
 
+class Pairs(NamedTuple):
+    """A block's distinct pairs, sorted by token and node. ``places`` has the pair at each position in the block.
+
+    ``homes`` are their shards; ``order`` sorts them by these, and ``moved`` says where that puts each.
+    """
+
+    tokens: np.ndarray
+    nodes: np.ndarray
+    places: np.ndarray
+    homes: np.ndarray
+    order: np.ndarray
+    moved: np.ndarray
+
+
 @dataclass(frozen=True)
 class Sharding:
     """Which of ``shards`` holds a pair of context and symbol.
@@ -65,15 +80,19 @@ class Sharding:
     tree: ContextTree
     shards: int
 
-    def deal(self, symbols: np.ndarray, tokens: np.ndarray, nodes: np.ndarray) -> tuple[pa.RecordBatch, np.ndarray]:
-        """A block's distinct pairs in one row per shard, and each token's place among them."""
-        places, pairs = pd.factorize(tokens << 32 | nodes, sort=True)
+    def pairs(self, symbols: np.ndarray, tokens: np.ndarray, nodes: np.ndarray) -> Pairs:
+        places, pairs = _distinct_pairs(tokens, nodes)
         tokens, nodes = pairs >> 32, (pairs & (2**32 - 1)).astype(np.int32)
         last_words = self.tree.deepest_among(self.tree.depths == 1)
         salts = np.where(self.tree.node_of(symbols)[tokens] == ROOT, ROOT, last_words[nodes]).astype(np.uint64)
         homes = (mix(symbols[tokens] + salts) % self.shards).astype(np.min_scalar_type(self.shards))
         order, moved = np.argsort(homes, kind="stable"), np.empty(len(homes), np.int64)
         moved[order] = np.arange(len(order))
+        return Pairs(tokens, nodes, places, homes, order, moved)
+
+    def deal(self, symbols: np.ndarray, tokens: np.ndarray, nodes: np.ndarray) -> tuple[pa.RecordBatch, np.ndarray]:
+        """A block's distinct pairs in one row per shard, and each token's place among them."""
+        tokens, nodes, places, homes, order, moved = self.pairs(symbols, tokens, nodes)
         shards, lengths = np.unique(homes[order], return_counts=True)
         rows = pa.record_batch({
             "shard": shards.astype(np.int64),
@@ -109,6 +128,18 @@ def count_successors(blocks: DataFrame, sharding: Sharding) -> DataFrame:
     return store(shards.applyInArrow(merge, "shard long, symbols binary, contexts binary, nodes binary, counts binary"))
 
 
+def _distinct_pairs(tokens: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each pair's place among the distinct ones, and those in order. Most lie at the root, and need no hashing."""
+    below, codes, kinds = np.flatnonzero(nodes != ROOT), tokens.copy(), tokens.max(initial=0) + 1
+    found, longer = pd.factorize(tokens[below] << 32 | nodes[below])
+    codes[below] = kinds + found
+    used = np.flatnonzero(np.bincount(codes))
+    pairs = np.append(np.arange(kinds) << 32, longer)[used]
+    order, places = np.argsort(pairs), np.empty(kinds + len(longer), np.int64)
+    places[used[order]] = np.arange(len(used))
+    return places[codes], pairs[order]
+
+
 def _with_suffixes(counts: Counts, tree: ContextTree) -> Iterator[Counts]:
     """What follows a context also follows each of its suffixes."""
     while len(counts.nodes):

@@ -1,12 +1,12 @@
 """A probabilistic suffix tree over words (Ron, Singer and Tishby, "The Power of Amnesia", 1996).
 
-A frequent context is retained if its next-word distribution diverges from that of its suffix. The divergence is
+A context is retained if its next-word distribution diverges from that of its suffix. The divergence is
 estimated with each occurrence left out in turn, since over a large vocabulary any context differs from its suffix
 by chance. Distributions are smoothed by absolute discounting into the suffix, down to additive smoothing at the
 root, and every token is predicted from the longest retained context before it.
 
-The tree's nodes are bounded by ``min_share`` and go to every task. The vocabulary and the next-word counts are
-never cut; they stay sharded, and blocks of text send their distinct lookups to the shards.
+No context, word or count is cut. The few contexts too frequent for one shard are nodes that go to every task, with
+their next-word counts spread over the shards. All others stay in a table of subtrees, to which the tokens are sent.
 """
 
 import math
@@ -20,62 +20,45 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stayrisk.llm.arrays import Batches, from_binary, run_sums, to_binary
+from stayrisk.llm.arrays import Batches, run_sums
 from stayrisk.llm.context_tree import ROOT, ContextTree, frequent_contexts
-from stayrisk.llm.successor_counts import PAIR_SCHEMA, Counts, Sharding, count_successors
-from stayrisk.llm.symbol_blocks import Block
+from stayrisk.llm.counted_blocks import CountedBlock, counted_blocks
+from stayrisk.llm.smoothing import Smoothing
+from stayrisk.llm.subtrees import SubtreeWalk, grow_subtrees, score_texts
+from stayrisk.llm.successor_counts import Counts, Sharding, count_successors
 from stayrisk.runtime import collect_bounded
 from stayrisk.sources.folders import Folder
 
-_SCORES = "doc_id long, n_tokens long, n_known long, unigram_score double, score double"
+_UNIGRAM_SCORES = "block long, text long, doc_id long, n_tokens long, n_known long, unigram_score double"
 
-
-@dataclass(frozen=True)
-class Smoothing:
-    """Turns counts into probabilities. Per node, ``totals`` counts the tokens after it and ``kinds`` the distinct."""
-
-    tree: ContextTree
-    totals: np.ndarray
-    kinds: np.ndarray
-    discount: float
-    pseudo_count: float
-
-    def at_root(self, counts: np.ndarray, left_out: int = 0) -> np.ndarray:
-        """Unigram probabilities; all unknown words together are one more kind."""
-        everything = self.totals[ROOT] - left_out + self.pseudo_count * (self.kinds[ROOT] + 1)
-        return (counts - left_out + self.pseudo_count) / everything
-
-    def descend(
-        self, shard: Counts, symbols: np.ndarray, nodes: np.ndarray, left_out: int = 0
-    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """For each pair: the symbol's count, its probability after the node's suffix, and that after the node."""
-        tree = self.tree
-        paths = np.stack([tree.deepest_among(tree.depths <= depth)[nodes] for depth in range(tree.height + 1)])
-        counts, own_nodes = shard.get(symbols, paths), tree.node_of(symbols)
-        unigrams = np.where(own_nodes == ROOT, counts[0], self.totals[own_nodes])
-        shorter, longer = self.at_root(unigrams, left_out), self.at_root(unigrams, left_out)
-        for depth in range(1, tree.height + 1):
-            at = np.flatnonzero((tree.depths[nodes] >= depth) & (self.totals[paths[depth]] > left_out))
-            node, count = paths[depth, at], counts[depth, at] - left_out
-            freed = self.discount * (self.kinds[node] - left_out * (count == 0))
-            shorter[at] = longer[at]
-            longer[at] = (np.maximum(count - self.discount, 0) + freed * longer[at]) / (self.totals[node] - left_out)
-        return unigrams, shorter, longer
+# A context that would fill this much of a shard is spread over many. This moves contexts, and drops none.
+_FREQUENT_FILL = 1 / 4
 
 
 @dataclass(frozen=True)
 class SuffixTreeModel:
-    """A fitted tree. ``retained`` marks the nodes that serve as states, and ``counts`` is the table of shards."""
+    """A fitted tree. Its states are the frequent contexts that ``retained`` marks, and all those in ``subtrees``.
+
+    ``counts`` has the next words of the frequent contexts. ``fitted_on`` pairs the training blocks with their counted
+    form, which scoring them uses again.
+    """
 
     smoothing: Smoothing
     retained: np.ndarray
     sharding: Sharding
+    max_depth: int
     counts: DataFrame
+    subtrees: DataFrame
+    fitted_on: tuple[DataFrame, DataFrame] | None = None
 
     @property
     def training_tokens(self) -> int:
         return int(self.smoothing.totals[ROOT])
 
+    def count_states(self) -> int:
+        """The retained contexts, the empty one included."""
+        return int(self.retained.sum()) + (self.subtrees.agg(F.sum("n_states")).first()[0] or 0)
+
     def score(self, blocks: DataFrame) -> DataFrame:
         """``doc_id, n_tokens, n_known, unigram_score, score`` for every text in ``blocks``, of this corpus or another.
 
@@ -85,48 +68,19 @@ class SuffixTreeModel:
         smoothing, sharding, states = self.smoothing, self.sharding, self.sharding.tree.deepest_among(self.retained)
         # For a corpus larger than the training one, each shard is copied so that no copy answers more than its share.
         copies = max(1, (blocks.agg(F.sum("n_tokens")).first()[0] or 0) // max(self.training_tokens, 2**20))
-
-        def lookups(block: Block) -> tuple[pa.RecordBatch, np.ndarray]:
-            return sharding.deal(block.symbols, block.tokens, states[sharding.tree.longest_contexts(block)])
-
-        def ask(batches: Batches) -> Batches:
-            for number, block in Block.each(batches):
-                rows, _ = lookups(block)
-                yield rows.append_column("block", pa.array(np.full(rows.num_rows, number)))
-
-        def answer(asked: pa.Table, held: pa.Table) -> pa.Table:
-            shard = next(Counts.each(held.to_batches()), None) or Counts.summed([])
-            symbols, lengths = from_binary(asked["symbols"], np.uint64)
-            unigrams, _, probabilities = smoothing.descend(shard, symbols, from_binary(asked["nodes"], np.int32)[0])
-            return pa.table({
-                "block": asked["block"],
-                "shard": asked["shard"],
-                "unigrams": to_binary(unigrams, lengths),
-                "logs": to_binary(np.log10(probabilities).astype(np.float32), lengths),
-            })
-
-        def add_up(stored: pa.Table, answers: pa.Table) -> pa.Table:
-            ((_, block),) = Block.each(stored.to_batches())
-            answers, places, lengths = answers.sort_by("shard"), lookups(block)[1], block.lengths
-            unigrams, logs = from_binary(answers["unigrams"], np.int64)[0], from_binary(answers["logs"], np.float32)[0]
-            return pa.table({
-                "doc_id": block.doc_ids,
-                "n_tokens": lengths,
-                "n_known": run_sums((unigrams > 0)[places], lengths),
-                "unigram_score": run_sums(np.log10(smoothing.at_root(unigrams))[places], lengths),
-                "score": run_sums(logs[places], lengths),
-            })
-
-        asked = blocks.mapInArrow(ask, f"{PAIR_SCHEMA}, block long")
-        asked = asked.withColumn("copy", F.pmod(F.xxhash64("block"), F.lit(copies))).groupBy("shard", "copy")
-        held = self.counts.withColumn("copy", F.expr(f"explode(sequence(0L, {copies - 1}L))")).groupBy("shard", "copy")
-        answers = asked.cogroup(held).applyInArrow(answer, "block long, shard long, unigrams binary, logs binary")
-        return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(add_up, _SCORES)
+        if self.fitted_on and blocks is self.fitted_on[0]:
+            counted = self.fitted_on[1]
+        else:
+            counted = counted_blocks(blocks, self.counts, sharding, smoothing, copies)
+        scores = score_texts(counted, SubtreeWalk(smoothing, sharding, self.max_depth), self.subtrees, states, copies)
+        texts = counted.mapInArrow(partial(_unigram_scores, smoothing), _UNIGRAM_SCORES)
+        return texts.join(scores, ["block", "text"]).drop("block", "text")
 
     def save(self, folder: Folder) -> None:
-        """The nodes become one file; the counts stay a table, which tasks write."""
+        """The nodes become one file; the counts and subtrees stay tables, which tasks write."""
         smoothing, tree = self.smoothing, self.smoothing.tree
         folder.write_table("counts", self.counts)
+        folder.write_table("subtrees", self.subtrees)
         folder.write_arrays(
             "nodes",
             keys=tree.keys.to_numpy(),
@@ -137,7 +91,10 @@ class SuffixTreeModel:
             retained=self.retained,
         )
         folder.write_json("suffix_tree", {
-            "discount": smoothing.discount, "pseudo_count": smoothing.pseudo_count, "shards": self.sharding.shards
+            "discount": smoothing.discount,
+            "pseudo_count": smoothing.pseudo_count,
+            "shards": self.sharding.shards,
+            "max_depth": self.max_depth,
         })
 
     @classmethod
@@ -145,13 +102,13 @@ class SuffixTreeModel:
         nodes, settings = folder.read_arrays("nodes"), folder.read_json("suffix_tree")
         tree = ContextTree(pd.Index(nodes["keys"]), nodes["parents"], nodes["depths"])
         smoothing = Smoothing(tree, nodes["totals"], nodes["kinds"], settings["discount"], settings["pseudo_count"])
-        return cls(smoothing, nodes["retained"], Sharding(tree, settings["shards"]), folder.read_table("counts"))
+        tables = folder.read_table("counts"), folder.read_table("subtrees")
+        return cls(smoothing, nodes["retained"], Sharding(tree, settings["shards"]), settings["max_depth"], *tables)
 
 
 def fit_suffix_tree(
     blocks: DataFrame,
     max_depth: int = 4,
-    min_share: float = 1e-4,
     min_divergence: float = 2.0,
     discount: float = 0.9,
     pseudo_count: float = 0.1,
@@ -159,12 +116,13 @@ def fit_suffix_tree(
 ) -> SuffixTreeModel:
     """Learn from all training texts in ``blocks``, which :func:`symbol_blocks` makes.
 
-    A context of up to ``max_depth`` words is tested if it precedes ``min_share`` of the tokens. It is retained, with
-    its suffixes, if its count times its divergence in nats reaches ``min_divergence``. The model does not depend on
-    how the texts are ordered or cut into blocks. Without training texts every token has probability one.
+    Every context of up to ``max_depth`` words that occurs twice or more is tested; one that occurs once cannot
+    diverge. It is retained, with its suffixes, if its count times its divergence in nats reaches ``min_divergence``.
+    The model does not depend on ``shard_tokens``, nor on how the texts are ordered or cut into blocks. Without
+    training texts every token has probability one.
     """
     tokens = blocks.agg(F.sum("n_training")).first()[0] or 0
-    tree = frequent_contexts(blocks, tokens, max_depth, min_share)
+    tree = frequent_contexts(blocks, tokens, max_depth, _FREQUENT_FILL * shard_tokens / max(tokens, 1))
     sharding = Sharding(tree, max(1, math.ceil(tokens / shard_tokens)))
     counts = count_successors(blocks, sharding)
 
@@ -173,10 +131,28 @@ def fit_suffix_tree(
     smoothing = Smoothing(tree, totals.astype(np.int64), kinds.astype(np.int64), discount, pseudo_count)
 
     (gains,) = _sum_by_node(counts.mapInArrow(partial(_divergences, smoothing), "node long, gain double"), tree)
-    retained = (totals >= min_share * tokens) & (gains >= min_divergence)
+    counted = counted_blocks(blocks, counts, sharding, smoothing)
+    subtrees = grow_subtrees(counted, SubtreeWalk(smoothing, sharding, max_depth), min_divergence)
+
+    stems = collect_bounded(subtrees.select(F.explode("stems")).distinct(), tree.size, "nodes")
+    retained = gains >= min_divergence
+    retained[[ROOT, *(node for (node,) in stems)]] = True
     for _ in range(tree.height):
         retained[tree.parents[retained]] = True
-    return SuffixTreeModel(smoothing, retained, sharding, counts)
+    return SuffixTreeModel(smoothing, retained, sharding, max_depth, counts, subtrees, (blocks, counted))
+
+
+def _unigram_scores(smoothing: Smoothing, batches: Batches) -> Batches:
+    for number, block in CountedBlock.each(batches):
+        lengths, unigrams = block.lengths.astype(np.int64), block.counts[0]
+        yield pa.record_batch({
+            "block": np.full(len(lengths), number),
+            "text": np.arange(len(lengths)),
+            "doc_id": block.doc_ids,
+            "n_tokens": lengths,
+            "n_known": run_sums((unigrams > 0)[block.tokens], lengths),
+            "unigram_score": run_sums(np.log10(smoothing.at_root(unigrams))[block.tokens], lengths),
+        })
 
 
 def _sizes(tree: ContextTree, batches: Batches) -> Batches:
@@ -190,7 +166,8 @@ def _sizes(tree: ContextTree, batches: Batches) -> Batches:
 
 def _divergences(smoothing: Smoothing, batches: Batches) -> Batches:
     for shard in Counts.each(batches):
-        _, shorter, longer = smoothing.descend(shard, shard.symbols, shard.nodes, left_out=1)
+        counts = smoothing.path_counts(shard, shard.symbols, shard.nodes)
+        shorter, longer = smoothing.descend(counts, shard.nodes, left_out=1)
         nodes, entries = np.unique(shard.nodes, return_inverse=True)
         yield pa.record_batch({"node": nodes, "gain": np.bincount(entries, shard.counts * np.log(longer / shorter))})
 

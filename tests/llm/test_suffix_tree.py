@@ -5,8 +5,9 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from stayrisk.llm.suffix_tree import fit_suffix_tree
+from stayrisk.llm.suffix_tree import SuffixTreeModel, fit_suffix_tree
 from stayrisk.llm.symbol_blocks import symbol_blocks
+from stayrisk.runtime import scratch_folder
 from tests.llm.support import ODD_TEXTS, lower, words
 
 END = None
@@ -15,15 +16,15 @@ END = None
 class PlainSuffixTree:
     """The same model from dictionaries of all contexts."""
 
-    def __init__(self, texts, max_depth=4, min_share=1e-4):
+    def __init__(self, texts, max_depth=4):
         self.max_depth, self.after = max_depth, defaultdict(Counter)
         for text in texts:
             for context, token in self.events(text):
                 for start in range(len(context) + 1):
                     self.after[context[start:]][token] += 1
         self.totals = Counter({context: following.total() for context, following in self.after.items()})
-        frequent = [c for c, total in self.totals.items() if c and total >= min_share * self.totals[()]]
-        self.states = {()} | {c[start:] for c in frequent if self.divergence(c) >= 2 for start in range(len(c))}
+        diverging = [c for c in self.totals if c and self.divergence(c) >= 2]
+        self.states = {()} | {c[start:] for c in diverging for start in range(len(c))}
 
     def events(self, text):
         tokens = (END, *words(lower(text)), END)
@@ -69,19 +70,29 @@ def phrases(seed: int) -> str:
     return " ".join(rng.choices(choices, k=rng.randint(0, 30)))
 
 
-@pytest.mark.parametrize(("block_bytes", "shard_tokens"), [(2**23, 2**20), (2000, 3000)])
+@pytest.mark.parametrize(("block_bytes", "shard_tokens"), [(2**23, 2**20), (2000, 3000), (20_000, 400)])
 def test_scores_match_a_plain_model_under_any_layout(documents, block_bytes, shard_tokens):
     rows = [*ODD_TEXTS, *((doc_id, phrases(doc_id)) for doc_id in range(100, 700))]
     blocks = symbol_blocks(documents(rows), F.col("doc_id") % 10 != 0, block_bytes)
-    model = fit_suffix_tree(blocks, min_share=2e-3, shard_tokens=shard_tokens)
-    plain = PlainSuffixTree([text for doc_id, text in rows if doc_id is not None and doc_id % 10], min_share=2e-3)
+    model = fit_suffix_tree(blocks, shard_tokens=shard_tokens)
+    plain = PlainSuffixTree([text for doc_id, text in rows if doc_id is not None and doc_id % 10])
     assert ("the", "red", "fox") in plain.states and ("a", "red", "fox", "sleeps") not in plain.states
-    assert (model.retained.sum(), model.training_tokens) == (len(plain.states), plain.totals[()])
+    assert (model.count_states(), model.training_tokens) == (len(plain.states), plain.totals[()])
     assert_scores(model.score(blocks).collect(), plain, rows)
 
 
+@pytest.mark.parametrize("shard_tokens", [2**20, 10_000])
+def test_a_context_seen_twice_is_learned_however_small_its_share(documents, shard_tokens):
+    rare = ["north gate of the harbour", "south gate of the market"]
+    rows = list(enumerate([*rare, *rare, *["most of the day " * 500] * 30]))
+    blocks, plain = symbol_blocks(documents(rows)), PlainSuffixTree(text for _, text in rows)
+    context = ("north", "gate", "of", "the")
+    assert context in plain.states and plain.totals[context] == 2 and plain.totals[()] > 60_000
+    assert_scores(fit_suffix_tree(blocks, shard_tokens=shard_tokens).score(blocks).collect(), plain, rows)
+
+
 def test_next_word_probabilities_sum_to_one():
-    plain = PlainSuffixTree(map(phrases, range(300)), min_share=2e-3)
+    plain = PlainSuffixTree(map(phrases, range(300)))
     for state in plain.states:
         assert sum(plain.probability(state, token) for token in [*plain.after[()], "unknown"]) == pytest.approx(1)
 
@@ -96,6 +107,14 @@ def test_a_model_scores_another_and_much_larger_corpus(documents):
     assert found[0].score > found[1].score + 2 and len({row[1:] for row in found[3:]}) == 1 and len(found) == 11
 
 
+def test_a_saved_model_keeps_the_contexts_of_all_shards(spark, documents):
+    training, rows = ([(doc_id, phrases(doc_id)) for doc_id in ids] for ids in (range(200), range(180, 260)))
+    fit_suffix_tree(symbol_blocks(documents(training)), 3, shard_tokens=1000).save(folder := scratch_folder(spark))
+    model, plain = SuffixTreeModel.load(folder), PlainSuffixTree((text for _, text in training), 3)
+    assert model.count_states() == len(plain.states) > model.retained.sum()
+    assert_scores(model.score(symbol_blocks(documents(rows))).collect(), plain, rows)
+
+
 def test_without_training_texts_every_token_is_certain(documents):
     blocks = symbol_blocks(documents([(1, "some words")]), F.lit(False))
     assert [tuple(row) for row in fit_suffix_tree(blocks).score(blocks).collect()] == [(1, 3, 0, 0.0, 0.0)]

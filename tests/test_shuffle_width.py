@@ -1,3 +1,5 @@
+import re
+
 from stayrisk import session
 from stayrisk.plans.inputs import Inputs
 from tests.support import add_file, stay, table_of
@@ -5,9 +7,10 @@ from tests.support import add_file, stay, table_of
 FIRST_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 
 
-def test_shuffles_widen_with_the_stays_and_never_narrow(spark, tmp_path, monkeypatch, as_if_large):
+def test_shuffles_widen_with_the_stays_and_never_narrow(spark, tmp_path, monkeypatch):
     def partitions() -> int:
-        return Inputs(spark, str(tmp_path)).first_stays().select("label").rdd.getNumPartitions()
+        plan = Inputs(spark, str(tmp_path)).first_stays().select("label")._jdf.queryExecution().executedPlan()
+        return int(re.search(r"hashpartitioning\(patient_nbr#\w+, (\d+)\)", plan.toString())[1])
 
     stays = table_of("encounters", [stay(1), stay(2)])
     add_file(tmp_path, "encounters", stays)

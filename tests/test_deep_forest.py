@@ -68,6 +68,21 @@ def test_every_node_has_the_best_split_of_all_its_drawn_rows(train, task_rows, d
     assert not nodes
 
 
+@pytest.mark.parametrize(("sizes", "count"), [([2] * 70 + [1, 5], 900), ([2, 4], 0), ([3, 4], 50), ([2, 2], 50)])
+def test_two_valued_columns_are_counted_exactly_from_their_packed_bits(sizes, count):
+    rng, bins = np.random.default_rng(2), Bins([np.arange(size - 1) + 0.5 for size in sizes])
+    points, labels = rng.integers(0, sizes, (900, len(sizes))), LABELS[:900].astype(np.uint8)
+    draws, nodes = rng.choice(np.uint8([1, 2, 3, 200]), 900), rng.choice([0, 2], count)
+    growth = Growth(bins, 40, 30, 1, 1.0, (1, 1), 0)
+    candidates = growth.candidates(0, np.arange(4, 7))
+    rows = Rows(labels, bins.pack(points), (points * (bins.sizes > 2)).T.astype(np.uint8))
+    expected = [
+        np.bincount(2 * points[:count, column] + labels[:count], draws[:count] * (nodes == node), 2 * sizes[column])
+        for (_, node), column in np.ndenumerate(candidates)
+    ]
+    assert list(growth.histograms(rows, draws, np.arange(count), nodes, candidates)) == list(np.concatenate(expected))
+
+
 @pytest.mark.parametrize(("columns", "expected"), [("sqrt", 13), ("log2", 8), ("all", 150), (0.3, 45), (1.0, 150)])
 def test_each_node_draws_its_own_distinct_columns(columns, expected):
     count = trees.Forest(columns=columns).column_count(150)

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stayrisk.columns import FeatureRoles
-from stayrisk.learning import stored_features
+from stayrisk.learning import stored_features, training_set
 from stayrisk.learning.cross_validation import Folds, Prepared
 from stayrisk.learning.logistic import Logistic
 from stayrisk.learning.preprocessing import Preprocessor
@@ -55,3 +55,12 @@ def test_folds_read_each_rows_features_once(watched):
     rows, reads = watched
     folds = Folds(rows, ROLES.only(["x"]), folds=2)
     assert folds.scores({"logistic": Logistic()}).count() == reads.value == 200
+
+
+def test_bins_are_made_without_vectors_and_equal_those_made_from_them(watched, monkeypatch):
+    monkeypatch.setattr(training_set, "MAX_TASK_ROWS", 60)
+    train = Prepared.of(watched[0], ROLES.only(["x"])).train
+    few = train.counts.at_most(150)
+    direct, plain = train.binned(few), TrainingSet.of(train.rows).binned(few)
+    assert not train._vectors and list(map(list, direct.bins.cuts)) == list(map(list, plain.bins.cuts))
+    assert direct.blocks.count() == 3 and direct.blocks.collect() == plain.blocks.collect()

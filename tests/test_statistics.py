@@ -65,6 +65,21 @@ def test_rank_correlation_ranks_each_pair_on_its_complete_rows(spark, any_layout
         assert rho == (None if b == "flat" else pytest.approx(expected.loc[a, b]))
 
 
+def test_complete_columns_with_few_ties_are_ranked_once_and_not_once_per_pair(spark, monkeypatch):
+    rows = spark.range(0, 60, 1, 2).selectExpr("id AS x", "id * id % 47 AS y", "id % 3 AS a")
+    ranked_cells, rank = [], association._with_centred_ranks
+
+    def counted(cells, *sides):
+        ranked_cells.append(cells.count())
+        return rank(cells, *sides)
+
+    monkeypatch.setattr(association, "_with_centred_ranks", counted)
+    found = sorted(association.rank_correlations(rows, rows.columns, few_ties=True).collect())
+    expected = rows.toPandas().rank().corr()
+    assert [row[:3] for row in found] == [("x", "a", 60), ("x", "y", 60), ("y", "a", 60)] and ranked_cells == [180]
+    assert [row.spearman_rho for row in found] == pytest.approx([expected[row.a][row.b] for row in found], abs=1e-12)
+
+
 def test_a_leaked_label_fails_the_guard_and_holds_all_information(frame):
     table = frame("label int, leak int, flat int", [(n % 2, n % 2 * 9, 3) for n in range(40)])
     assert rows_of(association.label_correlations(table, ["leak", "flat"])) == [

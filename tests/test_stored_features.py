@@ -4,9 +4,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from stayrisk.columns import FeatureRoles
-from stayrisk.learning import stored_features, training_set
+from stayrisk.learning import stored_features, training_set, trees
 from stayrisk.learning.cross_validation import Folds, Prepared
 from stayrisk.learning.logistic import Logistic
+from stayrisk.learning.models import score_together
 from stayrisk.learning.preprocessing import Preprocessor
 from stayrisk.learning.training_set import TrainingSet
 from tests.support import rows_of
@@ -64,3 +65,15 @@ def test_bins_are_made_without_vectors_and_equal_those_made_from_them(watched, m
     direct, plain = train.binned(few), TrainingSet.of(train.rows).binned(few)
     assert not train._vectors and list(map(list, direct.bins.cuts)) == list(map(list, plain.bins.cuts))
     assert direct.blocks.count() == 3 and direct.blocks.collect() == plain.blocks.collect()
+
+
+def test_ensembles_score_stored_features_exactly_as_rows_but_without_vectors(watched, monkeypatch):
+    monkeypatch.setattr(trees, "SHARED_TASK_ROWS", 150)
+    rows = watched[0].withColumn("note", F.expr("IF(label = 1, 'é', NULL)"))
+    stored = stored_features.StoredFeatures.of(rows, ROLES.only(["x"]), also_keep=["note", "x"])
+    prepared = Prepared.of_stored(stored)
+    learners = {"forest": trees.Forest(trees=2, depth=2), "boosted": trees.Boosted(trees=2, depth=2)}
+    models = {name: prepared.fit(name, learner) for name, learner in learners.items()}
+    scored = score_together(models, stored)
+    assert rows_of(scored) == rows_of(score_together(models, rows).select(scored.columns))
+    assert "features" not in scored._jdf.queryExecution().optimizedPlan().toString()

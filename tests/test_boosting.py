@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from stayrisk.learning import boosting, training_set, trees
+from stayrisk.learning import boosting, models, training_set, trees
 from stayrisk.learning.leaf_model import LeafModel
 from stayrisk.learning.training_set import TrainingSet
 from stayrisk.operators.matrices import as_vectors
@@ -63,3 +63,16 @@ def test_every_round_draws_its_own_rows_and_columns_repeatably(train):
 def test_rows_that_cannot_be_split_get_even_odds(train):
     model = fit_in_three_tasks(trees.Boosted(trees=2, leaf_rows=len(POINTS), row_share=1.0), train)
     assert scores(model, train) == pytest.approx([0.5] * len(POINTS))
+
+
+def test_boosters_share_their_passes_and_grow_the_trees_that_they_grow_alone(spark, train, monkeypatch):
+    learners = [trees.Boosted(trees=1, depth=1), trees.Boosted(trees=3, depth=2), trees.Boosted(3, 0.5, 1, seed=1)]
+    alone = [fit_in_three_tasks(learner, train).trees for learner in learners]
+    monkeypatch.setattr(trees, "SHARED_TASK_ROWS", 500)
+    monkeypatch.setattr(boosting, "_STORED_EVERY", 2)
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", "three boosters")
+    try:
+        assert [model.trees for model in models.fit_all(learners, train)] == alone
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("three boosters")) == 3 * 2

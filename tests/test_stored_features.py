@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stayrisk.columns import FeatureRoles
-from stayrisk.learning import stored_features, training_set, trees
+from stayrisk.learning import experiments, stored_features, training_set, trees
 from stayrisk.learning.cross_validation import Folds, Prepared
 from stayrisk.learning.logistic import Logistic
 from stayrisk.learning.models import score_together
@@ -77,3 +77,10 @@ def test_ensembles_score_stored_features_exactly_as_rows_but_without_vectors(wat
     scored = score_together(models, stored)
     assert rows_of(scored) == rows_of(score_together(models, rows).select(scored.columns))
     assert "features" not in scored._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_both_ways_of_splitting_stays_share_one_reading_of_the_features(watched):
+    rows, reads = watched
+    found = rows_of(experiments.leakage_sensitivity(rows, trees.DecisionTree(1, 5), ROLES.only(["x"])))
+    assert [row[:4] for row in found] == [("patient_split", 200, 160, 40), ("row_split", 200, 160, 40)]
+    assert found[0][4] == 0 < found[1][4] and reads.value == 200

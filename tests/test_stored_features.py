@@ -10,7 +10,8 @@ from stayrisk.learning.logistic import Logistic
 from stayrisk.learning.models import score_together
 from stayrisk.learning.preprocessing import Preprocessor
 from stayrisk.learning.training_set import TrainingSet
-from tests.support import rows_of
+from stayrisk.plans import fitting, inputs
+from tests.support import add_file, rows_of, stay, table_of
 
 ROLES = FeatureRoles(numeric=("x", "flat"), flags=("flag",), nominal=("a", "a_b"))
 
@@ -84,3 +85,14 @@ def test_both_ways_of_splitting_stays_share_one_reading_of_the_features(watched)
     found = rows_of(experiments.leakage_sensitivity(rows, trees.DecisionTree(1, 5), ROLES.only(["x"])))
     assert [row[:4] for row in found] == [("patient_split", 200, 160, 40), ("row_split", 200, 160, 40)]
     assert found[0][4] == 0 < found[1][4] and reads.value == 200
+
+
+def test_a_single_fit_neither_writes_nor_encodes_wide_rows(spark, tmp_path, monkeypatch):
+    stays = [stay(n, insulin=("No", "Up")[n % 2], readmitted=("NO", "<30")[n % 2]) for n in range(1, 201)]
+    held_out = [{"patient_nbr": 1, "split": "val"}, {"patient_nbr": 2, "split": "test"}]
+    for name, rows in {"encounters": stays, "holdout_patients": held_out, "code_lines": []}.items():
+        add_file(tmp_path, name, table_of(name, rows))
+    monkeypatch.delattr(inputs, "materialise")
+    monkeypatch.delattr(Preprocessor, "encode")
+    returning, other = rows_of(fitting.fit_boosted_leafwise(spark, str(tmp_path), tree_scale=0.002))
+    assert (returning[:3], other[:3]) == ((1, "val", 1), (2, "test", 0)) and other[3] < 0.5 < returning[3]

@@ -5,8 +5,9 @@ import pytest
 from stayrisk.columns import PATIENT, STAY
 from stayrisk.operators import cleaning
 from stayrisk.operators.features import with_diagnoses
+from stayrisk.plans.inputs import Inputs
 from stayrisk.sources.tables import read_table
-from tests.support import add_file, stay, table_of
+from tests.support import add_file, rows_of, stay, table_of
 
 
 @pytest.fixture
@@ -33,3 +34,15 @@ def test_stays_are_bundled_straight_from_the_scan(stays, clean):
 
 def test_diagnoses_take_two_projections(stays):
     assert len(projections(with_diagnoses(stays))) == 2
+
+
+def test_the_recorded_split_is_joined_to_narrow_rows_and_stays_as_listed(spark, stays, tmp_path):
+    add_file(tmp_path, "holdout_patients", table_of("holdout_patients", [{"patient_nbr": 2, "split": "?"}]))
+    add_file(tmp_path, "code_lines", table_of("code_lines", []))
+    inputs = Inputs(spark, str(tmp_path))
+    patients = inputs.modelling_rows()
+    assert rows_of(patients) == rows_of(inputs.with_split(inputs.feature_table()).select(patients.columns))
+    node = patients._jdf.queryExecution().optimizedPlan()
+    while node.nodeName() != "Join":
+        node = node.children().head()
+    assert node.left().schema().size() <= 10
